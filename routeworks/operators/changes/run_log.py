@@ -1,0 +1,77 @@
+"""Reading the log of earlier runs back into the request sheet."""
+
+from pyspark.sql import DataFrame
+
+from routeworks.functions.relational import aggregate
+from routeworks.functions.text import cleaned, is_blank, one_of, trimmed
+from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED, STEPS_OF_PHASE
+from routeworks.operators.requests import request_cells, typed_key
+
+RESULT_COLUMNS = tuple(f"result_{phase}" for phase in STEPS_OF_PHASE)
+
+
+def logged_outcomes(run_log: DataFrame) -> DataFrame:
+    """The lines that have a result, with `status` spelled out. Unknown text counts as a failure."""
+    status = f"""CASE lower({trimmed("status")})
+        WHEN 'done' THEN '{DONE}' WHEN 'skipped' THEN '{SKIPPED}' ELSE '{FAILED}'
+    END"""
+    return run_log.where(f"NOT {is_blank('status')}").selectExpr("* EXCEPT (status)", f"{status} AS status")
+
+
+def request_history(run_log: DataFrame) -> DataFrame:
+    """Per request: its latest result in each phase, `last_statuses` by step, `attempts` and `logged_key`.
+
+    Statuses are kept by step, so that an old creation does not make a later deletion look finished.
+    """
+    lines = logged_outcomes(run_log).selectExpr(
+        "*",
+        f"concat_ws(': ', status, nullif({trimmed('message')}, '')) AS result",
+        f"struct({cleaned('routing_group')} AS routing_group, {cleaned('group_counter')} AS group_counter) AS key",
+    )
+    statuses = ", ".join(
+        f"'{step}', max_by(status, log_id) FILTER (WHERE step = '{step}')"
+        for steps in STEPS_OF_PHASE.values()
+        for step in steps
+    )
+    return aggregate(
+        lines,
+        ["row_id"],
+        *(
+            f"max_by(result, log_id) FILTER (WHERE {one_of('step', steps)}) AS result_{phase}"
+            for phase, steps in STEPS_OF_PHASE.items()
+        ),
+        f"map({statuses}) AS last_statuses",
+        "count(DISTINCT log_id) AS attempts",
+        "max_by(key, log_id) FILTER (WHERE key.routing_group <> '' AND key.group_counter <> '') AS logged_key",
+    )
+
+
+def with_history(requests: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Add `last_statuses` to validated requests. The routing last worked on replaces a request's key."""
+    history = request_history(run_log).select("row_id", "last_statuses", "logged_key")
+    logged_key = typed_key("logged_key.routing_group", "logged_key.group_counter")
+    return requests.join(history, "row_id", "left").selectExpr(
+        "* EXCEPT (request_key, logged_key)", f"if(logged_key IS NULL, request_key, {logged_key}) AS request_key"
+    )
+
+
+def merge_run_results(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Each request's result columns, routing key and number of attempts."""
+    key_cells = ["routing_group", "group_counter"]
+    merged = request_cells(sheet, text=key_cells).join(request_history(run_log), "row_id", "left")
+    return merged.selectExpr(
+        "row_id",
+        *RESULT_COLUMNS,
+        *(f"coalesce(logged_key.{name}, {name}) AS {name}" for name in key_cells),
+        "coalesce(attempts, 0) AS attempts",
+    )
+
+
+def step_statuses(run_log: DataFrame) -> DataFrame:
+    """The latest status of every request and step that has one."""
+    return aggregate(logged_outcomes(run_log), ["row_id", "step"], "max_by(status, log_id) AS status")
+
+
+def unseen_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each line whose `log_id` is not yet stored."""
+    return lines.distinct().join(stored.select("log_id"), "log_id", "left_anti")
