@@ -1,0 +1,139 @@
+"""Queries that plan, run and apply the changes that the sheet asks for."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.operators.changes import components, layouts, review, routings, run_log, targets, versions
+from routeworks.operators.changes.steps import Selection
+from routeworks.operators.requests import validate_requests
+from routeworks.plans import changes, release, runs
+from routeworks.plans.changes import ChangePlan
+from routeworks.plans.reports import publish
+from routeworks.queries.inputs import open_inputs, open_log, open_sheet
+from routeworks.rules import ADD, DELETE
+from routeworks.sources.scratch import materialize, scratch_folder
+
+
+def match_routings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The existing routing that each valid request means, or why that is unclear."""
+    plan = _plan(spark, data_dir)
+    return targets.match_routings(plan.valid, plan.catalog).selectExpr(
+        "row_id",
+        "match_count",
+        "active_count",
+        "best.routing_key AS best_key",
+        "best.flagged AS best_flagged",
+        "match_problem AS problem",
+    )
+
+
+def assign_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operation layout and routing description of each Add, and the inputs it lacks."""
+    typed = materialize(validate_requests(open_sheet(spark, data_dir)))
+    adds = layouts.assign_layouts(typed.where(f"error IS NULL AND action = '{ADD}'"))
+    return adds.selectExpr("row_id", "layout", "description", "layout_problem AS problem")
+
+
+def select_copy_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing that each Add would be copied from, or why none qualifies."""
+    plan = _plan(spark, data_dir, ADD)
+    sourced = targets.with_copy_source(plan.valid, targets.copy_sources(plan.valid, plan.catalog))
+    return sourced.selectExpr("row_id", "source.routing_key AS source_key", "fits", "source_problem AS problem")
+
+
+def routing_creations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new routing header of each Add, or the reason to skip it."""
+    return routings.routing_creations(_plan(spark, data_dir, ADD).components).drop("material")
+
+
+def plan_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What someone should know about each planned routing and version before the run."""
+    return review.plan_warnings(_plan(spark, data_dir, ADD).components)
+
+
+def operation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values to set on the operations of each planned routing."""
+    plan = _plan(spark, data_dir, ADD)
+    return routings.operation_changes(plan.routings, plan.master)
+
+
+def setup_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copied operations that need a default setup time."""
+    plan = _plan(spark, data_dir, ADD)
+    return routings.setup_defaults(plan.routings, plan.master)
+
+
+def routing_inactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header update of each Delete, or the reason to skip it."""
+    return routings.routing_inactivations(_plan(spark, data_dir, DELETE).targets)
+
+
+def component_alt_boms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing and the alternatives on which each request allocates components."""
+    return components.component_alt_boms(_plan(spark, data_dir).components)
+
+
+def component_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operation for each unassigned component of each request."""
+    plan = _plan(spark, data_dir)
+    return components.component_allocations(plan.components, plan.master)
+
+
+def missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alternatives for which each Add still needs a production version."""
+    return versions.missing_versions(_plan(spark, data_dir, ADD).decisions)
+
+
+def version_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new production versions with their texts and numbers."""
+    _, inserts = changes.version_changes(*open_inputs(spark, data_dir))
+    return inserts
+
+
+def version_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production versions that each Delete removes."""
+    plan = _plan(spark, data_dir, DELETE)
+    return versions.version_deletes(plan.targets, plan.master)
+
+
+def request_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds that other requests of the same sheet undercut."""
+    return review.request_collisions(materialize(_plan(spark, data_dir).routings.select(*routings.OUTCOME_COLUMNS)))
+
+
+def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dry-run plan: one line per request with its steps, source, target, skips and warnings."""
+    plan = _plan(spark, data_dir)
+    return review.plan_table(plan.decisions, plan.invalid).drop("dept", "resource", "tool", "existing_versions")
+
+
+def run_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state in which the next run finds each step: finished, skipped, waiting or pending."""
+    plan = ChangePlan(*open_inputs(spark, data_dir), run_log=open_log(spark, data_dir))
+    return runs.step_states(plan.decisions, plan.phases)
+
+
+def merge_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's latest logged results and the routing it was last run on."""
+    return run_log.merge_run_results(open_sheet(spark, data_dir), open_log(spark, data_dir))
+
+
+def apply_routing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored routing catalog, after merging the planned creations and inactivations into it."""
+    return changes.store_routing_changes(*open_inputs(spark, data_dir), scratch_folder(spark, "routings"))
+
+
+def apply_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of production versions, after merging the planned deletes and inserts into it."""
+    return changes.store_version_changes(*open_inputs(spark, data_dir), scratch_folder(spark, "versions"))
+
+
+def release_changes_to_mes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ERP change sets and the MES uploads, and tell how far each request got in both."""
+    output = scratch_folder(spark, "release")
+    report = release.release_changes_to_mes(*open_inputs(spark, data_dir), open_log(spark, data_dir), output)
+    publish(report, output)
+    return report["releases"]
+
+
+def _plan(spark: SparkSession, data_dir: str, action: str | None = None) -> ChangePlan:
+    return ChangePlan(*open_inputs(spark, data_dir), Selection(action=action))

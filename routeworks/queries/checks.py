@@ -1,0 +1,110 @@
+"""Queries that check the request sheet against the master data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.operators.checks import materials, operations, routings, summary, versions
+from routeworks.queries.inputs import open_inputs
+
+_MATCH = ("match_method", "routing_group", "group_counter")
+_CAPACITY_VERDICTS = ("check_0020", "check_sorting", "check_final")
+_CAVITY_AUDIT = ("header_qty", "operation_qty", "check_header")
+_FACTOR_AUDIT = ("rtg_efficiency", "rtg_utilization", "eff_check", "util_check")
+
+
+def check_routing_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request's routing exists, is inactive, is safe to add, or has no material here."""
+    return routings.check_routing_condition(*open_inputs(spark, data_dir)).drop("material")
+
+
+def check_alt_bom_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of active alternative BOMs of each request's material."""
+    return materials.check_alt_bom_count(*open_inputs(spark, data_dir))
+
+
+def preflight_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing condition and alternative BOM count together."""
+    return routings.preflight(*open_inputs(spark, data_dir))
+
+
+def check_delete_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routings that make each request's material on its resource, with their deletion flag."""
+    return routings.check_delete_status(*open_inputs(spark, data_dir))
+
+
+def find_work_centers_by_tool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines and cavity counts for each request's material and tool, as lists."""
+    return routings.list_machines(routings.find_machines(*open_inputs(spark, data_dir)))
+
+
+def work_centers_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines and cavity counts for each request's material and tool, one per row."""
+    return routings.expand_machines(routings.find_machines(*open_inputs(spark, data_dir)))
+
+
+def check_tool_plan_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the MES holds tool plan details for each request's material."""
+    return materials.check_tool_plan_exists(*open_inputs(spark, data_dir))
+
+
+def check_version_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of production versions of each request's material."""
+    return materials.check_version_count(*open_inputs(spark, data_dir))
+
+
+def lookup_versions_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production versions of the routing that each request names."""
+    return versions.lookup_versions_by_group(*open_inputs(spark, data_dir))
+
+
+def lookup_versions_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production versions that use each request's resource, tool and lubricant."""
+    return versions.lookup_versions_by_attributes(*open_inputs(spark, data_dir))
+
+
+def lookup_versions_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's production versions by routing key, or else by attributes."""
+    return versions.lookup_versions_fallback(*open_inputs(spark, data_dir))
+
+
+def check_version_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request's routing and alternative BOM have a production version."""
+    return versions.check_version_exists(*open_inputs(spark, data_dir))
+
+
+def check_operation_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All verdicts of the operation audit."""
+    return _audit(spark, data_dir, *_MATCH, *_CAPACITY_VERDICTS, "std_value_check", *_CAVITY_AUDIT, *_FACTOR_AUDIT)
+
+
+def audit_routing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routing that the audit picks for each request."""
+    return _audit(spark, data_dir, *_MATCH, "description")
+
+
+def audit_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested capacities against the base quantities at production, sorting and the final operation."""
+    return _audit(spark, data_dir, "qty_0020", "qty_sorting", "qty_final", *_CAPACITY_VERDICTS)
+
+
+def audit_standard_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether setup, machine and labor are each one hour at the production operation."""
+    return _audit(spark, data_dir, "setup", "machine", "labor", "std_value_check")
+
+
+def audit_header_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested cavity count against the unit conversion of the production operation."""
+    return _audit(spark, data_dir, *_CAVITY_AUDIT)
+
+
+def audit_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested efficiency and utilization against those of the production operation."""
+    return _audit(spark, data_dir, *_FACTOR_AUDIT)
+
+
+def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests got each verdict of each check."""
+    return summary.check_summary(*open_inputs(spark, data_dir))
+
+
+def _audit(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return operations.audit_operations(*open_inputs(spark, data_dir)).select("row_id", *columns)

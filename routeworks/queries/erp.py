@@ -1,0 +1,91 @@
+"""Queries over the ERP's routings, BOMs and versions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.functions.text import listed
+from routeworks.operators.erp import boms, routings, versions, work_centers
+from routeworks.operators.erp.routings import ROUTING_NAME
+from routeworks.queries.inputs import open_master
+from routeworks.sources.master import MasterData
+
+
+def routings_at_operation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work center of each routing at the production operation."""
+    return routings.routings_at_operation(open_master(spark, data_dir))
+
+
+def plant_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operation of every unflagged routing."""
+    return routings.plant_operations(open_master(spark, data_dir))
+
+
+def routing_delete_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delete marks of each routing and its production operation, beside the material status."""
+    return routings.routing_delete_flags(open_master(spark, data_dir))
+
+
+def routing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per routing with its ordered operations."""
+    master = open_master(spark, data_dir)
+    return routings.with_group_size(routings.routing_catalog(master), master).select(
+        *ROUTING_NAME, "description", "status", "flagged", "trial", "operation_count", "operations", "group_size"
+    )
+
+
+def routing_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with one row per operation; a routing without operations keeps one row."""
+    return routings.routing_operations(open_master(spark, data_dir)).select(
+        *ROUTING_NAME, "description", "status", "flagged", "plnkn", "number", "steus", "work_center", "bmsch"
+    )
+
+
+def routing_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production, sorting and final operation of every routing."""
+    return routings.routing_catalog(open_master(spark, data_dir)).select(
+        *ROUTING_NAME,
+        "production_center",
+        "production_qty",
+        "sorting_operation",
+        "sorting_center",
+        "final_operation",
+        "final_qty",
+    )
+
+
+def operation_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities, standard values and factors of the operations that the audit reads."""
+    return routings.operation_values(open_master(spark, data_dir))
+
+
+def efficiency_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One efficiency and utilization per work center. The sheet is kept by hand, so it is verified."""
+    return work_centers.efficiency_factors(MasterData.from_folder(spark, data_dir))
+
+
+def active_alt_boms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each material's active alternative numbers, which may have gaps."""
+    return boms.alt_bom_lists(open_master(spark, data_dir)).selectExpr(
+        "material",
+        f"{listed('active_boms')} AS alt_boms",
+        "bigint(size(active_boms)) AS bom_count",
+        "active_boms[0] AS first_bom",
+    )
+
+
+def versions_by_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live production versions with the routing and alternative that they point to."""
+    return versions.versions_by_routing(open_master(spark, data_dir)).drop("routing_key")
+
+
+def version_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines and tools behind each production version."""
+    return versions.version_attributes(open_master(spark, data_dir)).selectExpr(
+        "material",
+        "verid",
+        "version_text",
+        "plnty",
+        "plnnr AS routing_group",
+        "group_counter",
+        f"{listed('sort_array(resources)')} AS resources",
+        f"{listed('sort_array(tools)')} AS tools",
+    )

@@ -1,0 +1,76 @@
+"""Queries that analyse the master data of the whole plant."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.operators.insights import consistency, machines, networks, quantities, rate_history
+from routeworks.queries.inputs import open_inputs, open_log, open_master
+
+
+def version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each released routing has a version for each active alternative."""
+    return consistency.version_coverage(open_master(spark, data_dir))
+
+
+def orphan_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions on vanished or inactive routings, or on inactive alternatives."""
+    return consistency.orphan_versions(open_master(spark, data_dir))
+
+
+def erp_mes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ERP and the MES each hold under every route name."""
+    return consistency.erp_mes_reconciliation(open_master(spark, data_dir))
+
+
+def cycle_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each MES rate against the range that its ERP routing allows."""
+    return consistency.cycle_time_drift(open_master(spark, data_dir))
+
+
+def standard_value_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many production operations break the standard values, with totals."""
+    return quantities.standard_value_exceptions(open_master(spark, data_dir))
+
+
+def base_quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base quantities a hundred times above or below their work center's median."""
+    return quantities.base_quantity_outliers(open_master(spark, data_dir))
+
+
+def approx_capacity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated usual range of base quantities of each work center."""
+    return quantities.approx_capacity_percentiles(open_master(spark, data_dir))
+
+
+def work_center_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many materials each machine makes, and how many have no other."""
+    return machines.work_center_dependence(open_master(spark, data_dir))
+
+
+def approx_materials_per_work_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of materials that pass through each work center, per plant and in all."""
+    return machines.approx_materials_per_work_center(open_master(spark, data_dir))
+
+
+def suggest_resource_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work center that each misspelt resource probably means."""
+    return machines.suggest_resource_names(*open_inputs(spark, data_dir))
+
+
+def tool_plan_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each machine, tool and route kept one rate."""
+    return rate_history.tool_plan_rate_history(open_master(spark, data_dir))
+
+
+def routing_copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original behind each copied routing."""
+    return networks.routing_copy_lineage(open_log(spark, data_dir))
+
+
+def discontinued_component_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materials that contain a discontinued component at any depth."""
+    return networks.discontinued_component_impact(open_master(spark, data_dir))
+
+
+def tool_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families of materials that shared production tools connect."""
+    return networks.tool_families(open_master(spark, data_dir))

@@ -1,0 +1,28 @@
+"""Queries that prepare a request sheet."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.operators import requests
+from routeworks.operators.changes import steps
+from routeworks.plans import intake
+from routeworks.queries.inputs import open_inputs, open_sheet
+from routeworks.sources.scratch import materialize, scratch_folder
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its typed values, or with its first error and nothing else."""
+    values = ("action", "dept", "material", "resource", "tool", "sorting", "alt_bom", "capacity", "tool_cavity")
+    typed = requests.validate_requests(open_sheet(spark, data_dir))
+    return typed.selectExpr("row_id", "error", *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in values))
+
+
+def request_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of the valid requests in the order of a run; those of discontinued materials are skipped."""
+    sheet, master = open_inputs(spark, data_dir)
+    typed = requests.validate_requests(sheet).select("row_id", "error", "action", "dept", "material", "assign_components")
+    return steps.request_steps(steps.with_steps(materialize(typed).where("error IS NULL")), master)
+
+
+def extract_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ERP rows of the requested materials, and count per material what was stored."""
+    return intake.extract_master_data(*open_inputs(spark, data_dir), scratch_folder(spark, "extract"))["row_counts"]

@@ -1,0 +1,52 @@
+"""What each query returns, stated in plain DuckDB SQL over the input tables.
+
+The statements are written for clarity rather than scale and share no code with the Spark operators,
+so the tests can hold one against the other. A file may select from any other by its name.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+_WHITE_SPACE = r"[\s\x0b\x{85}\pZ]"
+
+# Shorthands that the files may apply to a column.
+_SHORTHANDS = {
+    "as_number": (
+        r"CASE WHEN regexp_full_match(trimmed(@), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+        " AND abs(try_cast(trimmed(@) AS DOUBLE)) < 1e15 THEN try_cast(trimmed(@) AS DOUBLE) END"
+    ),
+    "as_alternative": "CASE WHEN regexp_full_match(trimmed(@), '[0-9]*') THEN ('0' || trimmed(@))::BIGINT END",
+    "as_counter": "regexp_replace(trimmed(@), '^0+(.)', '\\1')",
+    "cleaned": r"regexp_replace(trimmed(@), '\.0$', '')",
+    "trimmed": f"regexp_replace(coalesce(@, ''), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')",
+}
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def names() -> set[str]:
+    return set(_texts())
+
+
+def statement(name: str) -> str:
+    return compose(_texts()[name])
+
+
+def compose(query: str) -> str:
+    """One self-contained statement: the query, preceded by the files it selects from."""
+    views = ",\n".join(f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _sources(query))
+    text = f"WITH {views}\nSELECT * FROM (\n{query})" if views else query
+    for name, body in _SHORTHANDS.items():
+        text = re.sub(rf"\b{name}\(([\w.]+)\)", body.replace("\\", r"\\").replace("@", r"\1"), text)
+    return text
+
+
+@cache
+def _sources(query: str) -> tuple[str, ...]:
+    """The files that a query needs, each after those that it needs itself."""
+    direct = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query) if name in _texts()]
+    return tuple(dict.fromkeys(source for name in direct for source in (*_sources(_texts()[name]), name)))

@@ -1,0 +1,31 @@
+"""Queries that run a stream over the files of a table and return what it has stored."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.queries.inputs import open_master, open_stream
+from routeworks.sources.scratch import scratch_folder
+from routeworks.streaming import intake, run_monitor, tool_plans
+
+
+def stream_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrived request with its error, or with its routing condition and BOM count."""
+    requests = open_stream(spark, data_dir, "change_requests")
+    return intake.check_arriving_requests(requests, open_master(spark, data_dir), scratch_folder(spark, "stream"))
+
+
+def stream_tool_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current tool plan details after all captured changes."""
+    changes = open_stream(spark, data_dir, "tool_plan_matrix")
+    return tool_plans.track_current_details(changes, scratch_folder(spark, "stream"))
+
+
+def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Done, skipped and failed attempts per hour and step."""
+    lines = open_stream(spark, data_dir, "run_log")
+    return run_monitor.track_hourly_outcomes(lines, scratch_folder(spark, "stream"))
+
+
+def stream_request_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each request was picked up, and which waited over a day."""
+    requests, lines = open_stream(spark, data_dir, "change_requests"), open_stream(spark, data_dir, "run_log")
+    return run_monitor.track_turnaround(requests, lines, scratch_folder(spark, "stream"))

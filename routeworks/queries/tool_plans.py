@@ -1,0 +1,87 @@
+"""Queries over the tool plan matrix and the requests that change it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.functions.relational import union_all
+from routeworks.operators.mes import tool_plan_edits, tool_plan_requests, tool_plans
+from routeworks.operators.mes.tool_plans import DETAIL_COLUMNS, DETAIL_IDENTITY
+from routeworks.plans import tool_plans as jobs
+from routeworks.queries.inputs import open_inputs, open_master
+from routeworks.sources.scratch import materialize, scratch_folder
+
+_DETAIL = ("matrix_id", "matrix_name", "detail_id")
+
+
+def tool_plan_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All undeleted details of all undeleted matrices, superseded ones included."""
+    return tool_plans.tool_plan_listing(open_master(spark, data_dir)).select(
+        *_DETAIL, "resource", "tool_plan", "spec", "ideal_cycle_time", "prod_version", "priority", "route_name"
+    )
+
+
+def tool_plan_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current details of every matrix."""
+    current = tool_plans.tool_plan_current(open_master(spark, data_dir))
+    return current.select(*_DETAIL, *DETAIL_IDENTITY, "ideal_cycle_time", "prod_version")
+
+
+def inherit_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specs that each matrix's new machine rows and sorting rows would take over."""
+    return tool_plans.inherit_specs(tool_plans.captured_specs(open_master(spark, data_dir)))
+
+
+def ideal_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's rate, with the capacity and the factors it was computed from."""
+    rates = tool_plan_requests.ideal_cycle_times(*open_inputs(spark, data_dir))
+    return rates.select("row_id", "capacity_source", "final_efficiency", "final_utilization", "rate", "route_name")
+
+
+def tool_plan_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cycle time requests reach the matrix, and why the others do not."""
+    return tool_plan_requests.tool_plan_triage(*open_inputs(spark, data_dir)).drop("priority")
+
+
+def sorting_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested sorting rates, with contradictory ones set aside."""
+    return tool_plan_requests.sorting_rate_requests(*open_inputs(spark, data_dir))
+
+
+def priority_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which priority requests apply to the matrix, and why the others do not."""
+    return tool_plan_requests.priority_request_triage(*open_inputs(spark, data_dir))
+
+
+def add_tool_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete detail lists of the requested materials after upserting the requested rates."""
+    upload = tool_plan_edits.as_upload(jobs.RateUpsert.prepare(*open_inputs(spark, data_dir)).rows)
+    return upload.select("execute", "matrix_name", *DETAIL_COLUMNS, "row_type")
+
+
+def tool_plan_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new rate of every existing detail that the upsert touches."""
+    rows = jobs.RateUpsert.prepare(*open_inputs(spark, data_dir)).rows
+    audits = (
+        tool_plan_edits.rate_audit(rows, f"{kind}_rate").selectExpr(f"'{kind}' AS kind", "*")
+        for kind in ("machine", "sorting")
+    )
+    return union_all(*audits).select("kind", "matrix_name", "detail_id", "old_cycle_time", "new_cycle_time", "changed")
+
+
+def delete_tool_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of the requested materials, marked as deleted or remaining."""
+    sheet, master = open_inputs(spark, data_dir)
+    marked = jobs.marked_deletions(jobs.delete_requests(sheet), master)
+    return marked.select("matrix_name", "detail_id", *DETAIL_COLUMNS, "row_type")
+
+
+def update_tool_plan_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of the affected materials with their old and new priority."""
+    sheet, master = open_inputs(spark, data_dir)
+    rows = jobs.prioritized_rows(materialize(tool_plan_requests.priority_requests(sheet)), master)
+    unchanged = ("matrix_name", "detail_id", "tool_plan", "spec", "resource", "ideal_cycle_time", "route_name")
+    return rows.select(*unchanged, "old_priority", "priority", "changed", "row_type")
+
+
+def apply_tool_plan_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of the current details, after merging the rate upload into it."""
+    return jobs.store_upload(*open_inputs(spark, data_dir), scratch_folder(spark, "tool-plans"))

@@ -1,0 +1,87 @@
+"""Queries over the MES workflows and the requests that add to them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routeworks.operators.mes import workflow_clones, workflow_requests, workflows
+from routeworks.operators.requests import ACCEPTED
+from routeworks.plans import workflows as jobs
+from routeworks.queries.inputs import open_inputs, open_master
+from routeworks.sources.scratch import materialize
+
+
+def workflow_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of every current workflow in order, with the next step and the ERP route."""
+    return workflows.workflow_steps(open_master(spark, data_dir))
+
+
+def workflow_duplicate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that share a sequence number within a current workflow."""
+    current = workflows.current_workflows(open_master(spark, data_dir))
+    return workflows.duplicate_sequences(workflows.ordered_steps(current))
+
+
+def orders_by_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manufacturing orders that run on the workflows named in the sheet."""
+    sheet, master = open_inputs(spark, data_dir)
+    return workflows.orders_by_workflow(master, workflow_requests.requested_workflows(sheet))
+
+
+def spec_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tool plan details whose spec is not the production step of a workflow on their route."""
+    finding = ("matrix_id", "detail_id", "workflow_id", "step_name")
+    return workflows.spec_misalignment(open_master(spark, data_dir)).select(
+        *finding, "matrix_name", "resource", "tool_plan", "spec", "route_name", "workflow_name"
+    )
+
+
+def workflow_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workflow that each request asks for, its outcome, and whether the ERP knows its counter."""
+    sheet, master = open_inputs(spark, data_dir)
+    targets = workflow_requests.with_erp_presence(workflow_requests.workflow_targets(sheet), master)
+    material, description, in_erp = (
+        f"if(target IS NULL, NULL, {name}) AS {name}" for name in ("material", "description", "in_erp")
+    )
+    return targets.selectExpr("row_id", material, "target", description, "outcome", in_erp)
+
+
+def workflow_source_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workflow that each requested material's new workflows are cloned from."""
+    sheet, master = open_inputs(spark, data_dir)
+    return jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master).sources
+
+
+def workflow_next_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next free revision of each requested workflow."""
+    sheet, master = open_inputs(spark, data_dir)
+    accepted = workflow_requests.workflow_targets(sheet).where(f"outcome = '{ACCEPTED}'")
+    return workflow_requests.with_next_revision(accepted, master).selectExpr(
+        "target", "current_revision", "stored_revisions", "new_revision", "revision_problem AS reason"
+    )
+
+
+def add_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step rows that create or revise each requested workflow."""
+    sheet, master = open_inputs(spark, data_dir)
+    wanted = jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master)
+    return jobs.cloned_steps(wanted.revisions, master).drop("copied_from")
+
+
+def workflow_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requested workflows are skipped, and warnings for counters that the ERP lacks."""
+    sheet, master = open_inputs(spark, data_dir)
+    outcomes = workflow_requests.workflow_targets(sheet)
+    revisions = workflow_requests.with_erp_presence(jobs.targets_to_clone(outcomes, master).revisions, master)
+    return workflow_requests.workflow_issues(outcomes, materialize(revisions), master.plant)
+
+
+def compare_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested workflow against its material's source, step by step."""
+    sheet, master = open_inputs(spark, data_dir)
+    pairs = jobs.targets_to_compare(sheet, master).pairs
+    return workflow_clones.compare_steps(pairs, workflows.current_workflows(master))
+
+
+def workflow_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested workflow: whether it exists, has a source, and matches it."""
+    names = workflows.current_workflow_names(open_master(spark, data_dir))
+    return workflow_clones.summarize_comparison(compare_workflows(spark, data_dir), names)
