@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A job has its session to itself. A class loader per session only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs reuse the same expressions in many stages; the default cache forgets them in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when a later operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,5 +34,5 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "routeworks", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and `spark.checkpoint.dir` come from spark-submit."""
-    base = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return apply_defaults(SparkSession.builder.appName(name).config(map=base | (settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
+    return apply_defaults(builder.getOrCreate())
