@@ -58,8 +58,9 @@ def cleaned_tool(cell: str) -> str:
 
 def number(cell: str) -> str:
     """The cell as a double, or null if it is anything but a plain decimal ('1,200', '85%', 'NaN')."""
-    value = f"double(nullif(regexp_extract({cell}, r'{_DECIMAL}'), ''))"
-    return f"CASE WHEN abs({value}) < {LARGEST_NUMBER} THEN {value} END"
+    value = f"try_cast(regexp_extract(nullif({cell}, ''), r'{_DECIMAL}') AS double)"
+    # Unlike `abs`, this has the value twice in the condition, which makes Spark parse the cell only once.
+    return f"CASE WHEN greatest({value}, -{value}) < {LARGEST_NUMBER} THEN {value} END"
 
 
 def digits_value(text: str) -> str:

@@ -14,6 +14,12 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when a later operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are short but costly; a megabyte of them is worth more than one core. Large shuffles ignore this.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join by hash instead of sorting both sides wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and cleaning a wide sheet in one would be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Names are upper-cased to compare codes; loading ICU for that costs seconds in every JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streams never drop late rows, so their state has to be able to outgrow the heap.
