@@ -13,7 +13,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.operators.changes.steps import PHASES, Selection
-from routeworks.plans import changes, checks, intake, listings, predictions, release, runs, streams, tool_plans, workflows
+from routeworks.operators.erp.extracts import narrow_to_sheet
+from routeworks.plans import (
+    changes,
+    checks,
+    intake,
+    listings,
+    predictions,
+    release,
+    runs,
+    streams,
+    tool_plans,
+    workflows,
+)
 from routeworks.plans.reports import protect_input, publish
 from routeworks.rules import ACTIONS, DEFAULT_PLANT
 from routeworks.session import build_session
@@ -26,6 +38,7 @@ from routeworks.sources.sinks import FORMATS, Report
 log = logging.getLogger("routeworks")
 
 JOBS: tuple[Callable[..., Report], ...] = (
+    intake.land_master_data,
     intake.ingest_requests,
     intake.validate_requests,
     intake.extract_master_data,
@@ -94,6 +107,7 @@ PLAIN_OPTIONS = {
     "operation": {"help": "operation number (default: %(default)s)"},
     "sequence": {"type": int, "help": "sequence number of the production step (default: %(default)s)"},
     "factor": {"type": float, "help": "how many times off the median stands out (default: %(default)s)"},
+    "replica": {"required": True, "help": "catalog namespace that holds the raw tables"},
     "request_folder": {"required": True, "help": "folder where request files arrive"},
     "log_folder": {"required": True, "help": "folder where run log files arrive"},
     "change_folder": {"required": True, "help": "folder where captured tool plan changes arrive"},
@@ -126,7 +140,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, float]:
         sheet = read_sheet(spark, arguments.input, file_format=arguments.input_format)
         inputs["sheet"] = protect_input(sheet, arguments.input, arguments.output)
     if "master" in wanted:
-        inputs["master"] = _open_master(spark, arguments)
+        master = _open_master(spark, arguments)
+        inputs["master"] = narrow_to_sheet(master, inputs["sheet"]) if "sheet" in wanted else master
     if "run_log" in wanted:
         inputs["run_log"] = _open_log(spark, arguments)
     if "selection" in wanted:

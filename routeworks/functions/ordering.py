@@ -31,6 +31,12 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def groups_at_cuts(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of the groups that open a slice, the only ones that a cut can run through."""
+    one_row_per_slice = slices.where("place = 0").select(*group)
+    return lookup(slices, F.broadcast(one_row_per_slice), group, "left_semi")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps, in an `order` that has no ties."""
     slices = sliced(rows, order)
@@ -67,4 +73,4 @@ def running_total(
         sums.append(f"in_slice + coalesce(in_other_slices, 0) AS {total}")
     # Only the groups that a cut runs through need a correction: at most two per slice.
     corrections = elsewhere.where("in_earlier_slices <> 0 OR in_other_slices <> 0")
-    return lookup(local, corrections, [*group, "slice"]).selectExpr(*rows.columns, *sums)
+    return lookup(local, F.broadcast(corrections), [*group, "slice"]).selectExpr(*rows.columns, *sums)

@@ -42,7 +42,8 @@ def component_examples(master: MasterData) -> DataFrame:
 
 def fit(examples: DataFrame) -> PipelineModel:
     """Train on each distinct wording once, weighted by how often it occurs."""
-    wordings = materialize(aggregate(examples.selectExpr(_WORDS, "assigned"), ["words", "assigned"], "count(*) AS weight"))
+    worded = examples.selectExpr(_WORDS, "assigned")
+    wordings = materialize(aggregate(worded, ["words", "assigned"], "count(*) AS weight"))
     if wordings.isEmpty():
         wordings = examples.sparkSession.range(1).selectExpr(
             "array('') AS words", f"'{PRODUCTION_OPERATION}' AS assigned", "1L AS weight"

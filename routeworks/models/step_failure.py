@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, union_all
 from routeworks.functions.text import cleaned, cleaned_tool
-from routeworks.operators.changes.run_log import logged_outcomes
+from routeworks.operators.changes.history import logged_outcomes
 from routeworks.operators.changes.steps import FAILED
 from routeworks.operators.requests import REQUEST_KEY, request_cells
 from routeworks.rules import ALL_BOMS
@@ -47,7 +47,8 @@ def fit(examples: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(union_all(weighted, prior).selectExpr("*", "double(failed) AS label")))
+    training = union_all(weighted, prior).selectExpr("*", "double(failed) AS label")
+    return Pipeline(stages=stages).fit(materialize(training))
 
 
 def score(steps: DataFrame, model: PipelineModel) -> DataFrame:

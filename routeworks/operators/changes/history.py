@@ -50,7 +50,7 @@ def with_history(requests: DataFrame, run_log: DataFrame) -> DataFrame:
     """Add `last_statuses` to validated requests. The routing last worked on replaces a request's key."""
     history = request_history(run_log).select("row_id", "last_statuses", "logged_key")
     logged_key = typed_key("logged_key.routing_group", "logged_key.group_counter")
-    return requests.join(history, "row_id", "left").selectExpr(
+    return requests.drop("last_statuses").join(history, "row_id", "left").selectExpr(
         "* EXCEPT (request_key, logged_key)", f"if(logged_key IS NULL, request_key, {logged_key}) AS request_key"
     )
 

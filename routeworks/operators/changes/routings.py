@@ -136,7 +136,7 @@ def assign_counters(routings: DataFrame, master: MasterData, taken: DataFrame) -
     Headers of every plant and state count, since the ERP never reuses a counter. `taken` lists further
     (routing_group, group_counter) pairs that the replica may not show yet.
     """
-    stored = master.table("routing_header").selectExpr("plnnr AS routing_group", "plnal AS group_counter")
+    stored = master.whole.table("routing_header").selectExpr("plnnr AS routing_group", "plnal AS group_counter")
     used = stored.unionByName(taken.select("routing_group", "group_counter"))
     highest = aggregate(used, ["routing_group"], f"max({digits_value(counter('group_counter'))}) AS highest")
     numbered = number_within(routings, ["routing_group"], ["row_id"], "offset")

@@ -24,7 +24,8 @@ NO_ROUTING = "No routing found"
 
 def check_routing_condition(sheet: DataFrame, master: MasterData) -> DataFrame:
     """Whether each request's routing exists, is inactive, is safe to add, or has no material here."""
-    return routing_condition(sheet, routing_resources(master), materials_at_plant(master))
+    asked = request_cells(sheet, required=["resource"], text=["resource"]).selectExpr("resource AS work_center")
+    return routing_condition(sheet, routing_resources(master, only=asked.distinct()), materials_at_plant(master))
 
 
 def routing_condition(sheet: DataFrame, resources: DataFrame, materials: DataFrame) -> DataFrame:

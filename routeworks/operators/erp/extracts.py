@@ -1,6 +1,6 @@
 """Cutting the ERP tables down to the materials of one request sheet."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.operators.erp.routings import ROUTING_ID
 from routeworks.operators.requests import distinct_questions, request_cells
 from routeworks.sources.master import MasterData
+from routeworks.sources.scratch import stage, stage_counting
 
 # The tables that carry a material, and what their row counts are called.
 MATERIAL_TABLES = {
@@ -16,24 +17,36 @@ MATERIAL_TABLES = {
     "material_bom": "bom_rows",
     "production_version": "version_rows",
 }
+EXTRACTED_TABLES = (*MATERIAL_TABLES, "routing_operation")
 ROW_COUNTS = ("plant_rows", "header_rows", "operation_rows", "bom_rows", "version_rows")
 
+# Up to here the keys fit in a broadcast. Beyond, filtering by them would cost a shuffle of every table.
+SMALL_SHEET_MATERIALS = 100_000
+
 
 def requested_materials(sheet: DataFrame) -> DataFrame:
     return distinct_questions(request_cells(sheet), ["material"])
 
 
-def keyed_scan(master: MasterData, table: str, materials: DataFrame) -> DataFrame:
-    """The plant's rows of one table, unchanged, for a set of distinct materials."""
-    return lookup(master.at_plant(table), materials, ["material"], "left_semi").drop("material")
+def keyed_scan(master: MasterData, materials: DataFrame, table: str) -> DataFrame:
+    """The plant's rows of a table, unchanged, for a set of materials. Other tables than the ERP's stay whole.
+
+    A routing that several of the materials share brings its operations once.
+    """
+    if table in MATERIAL_TABLES:
+        return lookup(master.at_plant(table), materials, ["material"], "left_semi").drop("material")
+    if table == "routing_operation":
+        used = stage(keyed_scan(master, materials, "routing_header").select(*ROUTING_ID).distinct())
+        return lookup(master.table(table), used, ROUTING_ID, "left_semi")
+    return master.table(table)
 
 
-def extract_tables(master: MasterData, materials: DataFrame) -> Mapping[str, DataFrame]:
-    """The ERP tables for some materials. A routing that they share brings its operations once."""
-    extracts = {table: keyed_scan(master, table, materials) for table in MATERIAL_TABLES}
-    used = extracts["routing_header"].select(*ROUTING_ID).distinct()
-    operations = lookup(master.table("routing_operation"), used, ROUTING_ID, "left_semi")
-    return extracts | {"routing_operation": operations}
+def narrow_to_sheet(master: MasterData, sheet: DataFrame) -> MasterData:
+    """For a small sheet, master data that drops the rows of all other materials as it is scanned."""
+    materials, (count,) = stage_counting(requested_materials(sheet), "true")
+    if count > SMALL_SHEET_MATERIALS:
+        return master
+    return MasterData(partial(keyed_scan, master, materials), master.plant, whole=master)
 
 
 def count_material_rows(master: MasterData, materials: DataFrame) -> DataFrame:

@@ -76,10 +76,16 @@ def tool_name(entry: str) -> str:
     return f"if({is_blank(f'{entry}.loekz')}, {name}, '')"
 
 
-def routing_resources(master: MasterData) -> DataFrame:
-    """Every named work center of every linked task list, flagged ones and all list types included."""
-    used = operations(master, UNDELETED).where("work_center <> ''").select(*ROUTING_ID, "work_center")
-    return routings(master, UNDELETED, LINKED).join(used.distinct(), ROUTING_ID)
+def routing_resources(master: MasterData, only: DataFrame | None = None) -> DataFrame:
+    """Every named work center of every linked task list, flagged ones and all list types included.
+
+    Most operations prepare or pack. Passing the `work_center` names of interest drops them at the scan.
+    """
+    centers = work_centers(master).where("work_center <> ''")
+    if only is not None:
+        centers = centers.join(only, "work_center", "left_semi")
+    used = master.table("routing_operation").where(UNDELETED).join(centers, "arbid")
+    return routings(master, UNDELETED, LINKED).join(used.select(*ROUTING_ID, "work_center").distinct(), ROUTING_ID)
 
 
 def routing_delete_flags(master: MasterData) -> DataFrame:

@@ -6,7 +6,7 @@ from routeworks.functions.erp import AT_PRODUCTION, IS_ROUTING, LIVE, UNDELETED
 from routeworks.functions.graphs import connected_components, nearest_goals, trace_roots
 from routeworks.functions.relational import aggregate, flag_present, lookup
 from routeworks.functions.text import all_of, is_blank, without_leading_zeros
-from routeworks.operators.changes.run_log import logged_outcomes
+from routeworks.operators.changes.history import logged_outcomes
 from routeworks.operators.changes.steps import CREATE_ROUTING, DONE
 from routeworks.operators.erp.boms import active_boms
 from routeworks.operators.erp.materials import discontinued_materials

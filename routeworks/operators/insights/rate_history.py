@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from routeworks.functions.ordering import sliced
+from routeworks.functions.ordering import groups_at_cuts, sliced
 from routeworks.functions.relational import aggregate, lookup
 from routeworks.operators.mes.tool_plans import CAPTURE_ORDER
 from routeworks.sources.master import MasterData
@@ -20,25 +20,31 @@ def tool_plan_rate_history(master: MasterData) -> DataFrame:
     it, and shifted afterwards so that a run which crosses a cut gets one number on both sides.
     """
     captured = master.table("tool_plan_matrix").where("detail_id IS NOT NULL AND hvr_change_time IS NOT NULL")
-    # The struct tells a null rate from the lack of a previous row.
-    captures = captured.select(*SERIES, *CAPTURE_ORDER, "ideal_cycle_time").distinct()
-    runs = sliced(captures, [*SERIES, *CAPTURE_ORDER]).selectExpr("*", "struct(ideal_cycle_time) AS rate")
-    runs = runs.selectExpr("*", f"int(NOT rate <=> lag(rate) {_WITHIN_SLICE}) AS starts")
-    runs = runs.selectExpr("*", f"sum(starts) {_WITHIN_SLICE} AS run")
-
-    # Each capture counts in its own period and bounds the one before, which spares a self-join.
-    shares = lookup(runs, _run_offsets(runs), [*SERIES, "slice"]).selectExpr(
-        "*", "run + coalesce(offset, 0) AS period"
-    ).selectExpr("*", "stack(2, period, true, period - 1, false) AS (period_no, own)")
-    periods = aggregate(
-        shares.where("own OR (starts = 1 AND period_no > 0)"),
+    captures = sliced(captured.select(*SERIES, *CAPTURE_ORDER, "ideal_cycle_time"), [*SERIES, *CAPTURE_ORDER])
+    offsets = _run_offsets(_runs(groups_at_cuts(captures, SERIES)))
+    numbered = lookup(_runs(captures), offsets, [*SERIES, "slice"])
+    numbered = numbered.selectExpr("*", "run + coalesce(offset, 0) AS period")
+    # A period's first capture also ends the period before, which spares a self-join.
+    shares = numbered.selectExpr("*", "stack(2, period, true, period - 1, false) AS (period_no, own)")
+    return aggregate(
+        shares.where("own OR (starts AND period_no > 0)"),
         [*SERIES, "period_no"],
         "max(ideal_cycle_time) FILTER (WHERE own) AS ideal_cycle_time",
         "min(hvr_change_time) FILTER (WHERE own) AS valid_from",
         "min(hvr_change_time) FILTER (WHERE NOT own) AS valid_to",
         "count_if(own) AS captures",
     )
-    return periods
+
+
+def _runs(captures: DataFrame) -> DataFrame:
+    """Number the runs of equal rates within each slice, and drop repeated rows, which are neighbours there."""
+    compared = captures.selectExpr(
+        "*",
+        f"lag(detail_id) {_WITHIN_SLICE} AS previous_id",
+        f"lag(ideal_cycle_time) {_WITHIN_SLICE} AS previous_rate",
+    ).where("NOT previous_id <=> detail_id")
+    marked = compared.selectExpr("*", "previous_id IS NULL OR NOT previous_rate <=> ideal_cycle_time AS starts")
+    return marked.selectExpr("*", f"count_if(starts) {_WITHIN_SLICE} AS run")
 
 
 def _run_offsets(runs: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from routeworks.sources.sheets import with_all_cells
 # Outcomes of the requests that `settle` finds no fault with.
 ACCEPTED = "Accepted"
 DUPLICATE = "Duplicate"
+IS_ACCEPTED = f"outcome = '{ACCEPTED}'"
+IS_REJECTED = f"outcome NOT IN ('{ACCEPTED}', '{DUPLICATE}')"
 
 # Ways to say no in the assign_components cell.
 REFUSALS = ("no", "n", "0", "false")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.erp import key_counter, key_group
 from routeworks.operators.changes import components, layouts, review, routings, steps, targets, versions
-from routeworks.operators.changes.run_log import with_history
+from routeworks.operators.changes.history import with_history
 from routeworks.operators.changes.steps import EVERYTHING, FAILED, Selection
 from routeworks.operators.erp.routings import catalog_routings, routing_catalog
 from routeworks.operators.erp.versions import versions_by_routing
@@ -155,7 +155,7 @@ def store_routing_changes(sheet: DataFrame, master: MasterData, path: str) -> Da
     table = SnapshotTable(sheet.sparkSession, path)
     stored, decisions = concurrently(
         sheet.sparkSession,
-        lambda: table.read_or_create(routings.as_stored_routings(catalog_routings(master))),
+        lambda: table.read_or_create(routings.as_stored_routings(catalog_routings(master.whole))),
         lambda: materialize(ChangePlan(sheet, master).routings.select(*routings.OUTCOME_COLUMNS)),
     )
     return table.commit(routings.merge_routing_changes(stored, decisions, master))
@@ -173,7 +173,7 @@ def store_version_changes(sheet: DataFrame, master: MasterData, path: str) -> Da
     table = SnapshotTable(sheet.sparkSession, path)
     stored, changes = concurrently(
         sheet.sparkSession,
-        lambda: table.read_or_create(versions.as_stored_versions(versions_by_routing(master))),
+        lambda: table.read_or_create(versions.as_stored_versions(versions_by_routing(master.whole))),
         lambda: version_changes(sheet, master),
     )
     return table.commit(versions.merge_version_changes(stored, *changes))

@@ -1,12 +1,14 @@
 """Jobs that bring a request sheet, and the master data it concerns, into the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from routeworks.functions.relational import union_all
 from routeworks.operators import requests
-from routeworks.operators.erp.extracts import count_material_rows, extract_tables, requested_materials
-from routeworks.plans.reports import SUMMARY, count_by
+from routeworks.operators.erp.extracts import EXTRACTED_TABLES, count_material_rows, keyed_scan, requested_materials
+from routeworks.plans.reports import SUMMARY, count_by, count_where
+from routeworks.sources import replicas
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import materialize
+from routeworks.sources.scratch import materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
 from routeworks.sources.sinks import Report, write_report
 
@@ -31,8 +33,21 @@ def extract_master_data(sheet: DataFrame, master: MasterData, output: str) -> Re
 
     That folder has the layout of a data folder, so later checks of the sheet can run against it.
     """
-    materials = materialize(requested_materials(sheet))
+    materials = stage(requested_materials(sheet))
     folder = f"{output}/extract"
-    write_report({f"{name}.parquet": rows for name, rows in extract_tables(master, materials).items()}, folder)
+    _write_data_folder({name: keyed_scan(master.whole, materials, name) for name in EXTRACTED_TABLES}, folder)
     stored = MasterData.from_folder(sheet.sparkSession, folder, master.plant, verify=False)
     return {"row_counts": count_material_rows(stored, materials)}
+
+
+def land_master_data(spark: SparkSession, replica: str, output: str) -> Report:
+    """Join the raw tables of the ERP and MES replicas into the data folder `<output>/data`."""
+    folder = f"{output}/data"
+    tables = replicas.master_tables(lambda name: spark.table(f"{replica}.{name}"))
+    _write_data_folder(tables, folder)
+    landed = MasterData.from_folder(spark, folder, verify=False)
+    return {SUMMARY: union_all(*(count_where(landed.table(name), {name: "true"}) for name in tables))}
+
+
+def _write_data_folder(tables: Report, folder: str) -> None:
+    write_report({f"{name}.parquet": rows for name, rows in tables.items()}, folder)

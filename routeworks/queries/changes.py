@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeworks.operators.changes import components, layouts, review, routings, run_log, targets, versions
+from routeworks.operators.changes import components, history, layouts, review, routings, targets, versions
 from routeworks.operators.changes.steps import Selection
 from routeworks.operators.requests import validate_requests
 from routeworks.plans import changes, release, runs
@@ -78,6 +78,13 @@ def component_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_allocations(plan.components, plan.master)
 
 
+def component_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many components each request sends to packing and to production, per alternative."""
+    plan = _plan(spark, data_dir)
+    decisions = materialize(plan.components.select("row_id", "material", "target_sorting", "component_boms"))
+    return components.allocation_tally(decisions, components.component_allocations(decisions, plan.master))
+
+
 def missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternatives for which each Add still needs a production version."""
     return versions.missing_versions(_plan(spark, data_dir, ADD).decisions)
@@ -114,7 +121,7 @@ def run_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's latest logged results and the routing it was last run on."""
-    return run_log.merge_run_results(open_sheet(spark, data_dir), open_log(spark, data_dir))
+    return history.merge_run_results(open_sheet(spark, data_dir), open_log(spark, data_dir))
 
 
 def apply_routing_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.functions.text import listed
-from routeworks.operators.erp import boms, routings, versions, work_centers
+from routeworks.operators.erp import boms, materials, routings, versions, work_centers
 from routeworks.operators.erp.routings import ROUTING_NAME
 from routeworks.queries.inputs import open_master
 from routeworks.sources.master import MasterData
 
 
+def materials_at_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materials that are linked to a routing at the plant."""
+    return materials.materials_at_plant(open_master(spark, data_dir))
+
+
+def material_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plant status of each material, and whether it is marked for deletion."""
+    return materials.material_status(open_master(spark, data_dir)).distinct()
+
+
+def routing_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work centers that each task list uses, flagged lists included."""
+    resources = routings.routing_resources(open_master(spark, data_dir))
+    return resources.select(*ROUTING_NAME, "plnty", "description", "flagged", "work_center")
+
+
+def production_work_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machine and unit conversion at each production operation of the unflagged routings."""
+    production = routings.production_work_centers(open_master(spark, data_dir))
+    return production.select(*ROUTING_NAME, "plnkn", "description", "work_center", "umrez", "umren")
+
+
+def group_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric routing counters of each usable material, after which its workflows are named."""
+    return routings.group_counters(open_master(spark, data_dir))
+
+
 def routings_at_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work center of each routing at the production operation."""
     return routings.routings_at_operation(open_master(spark, data_dir))

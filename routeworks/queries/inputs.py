@@ -13,7 +13,7 @@ def open_master(spark: SparkSession, data_dir: str) -> MasterData:
 
 
 def open_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_sheet(apply_defaults(spark), table_path(data_dir, "change_requests"))
+    return read_sheet(apply_defaults(spark), table_path(data_dir, "change_requests"), verify_ids=False)
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MasterData]:

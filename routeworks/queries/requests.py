@@ -19,8 +19,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of the valid requests in the order of a run; those of discontinued materials are skipped."""
     sheet, master = open_inputs(spark, data_dir)
-    typed = requests.validate_requests(sheet).select("row_id", "error", "action", "dept", "material", "assign_components")
-    return steps.request_steps(steps.with_steps(materialize(typed).where("error IS NULL")), master)
+    typed = requests.validate_requests(sheet)
+    typed = materialize(typed.select("row_id", "error", "action", "dept", "material", "assign_components"))
+    return steps.request_steps(steps.with_steps(typed.where("error IS NULL")), master)
 
 
 def extract_master_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ SELECT row_id, if(no_target IS NULL, best_key, NULL) AS target_key,
        CASE WHEN no_target IS NOT NULL THEN no_target
             WHEN alt_bom = 'ALL BOM' THEN if(active IS NULL, 'no active alt BOM', NULL)
             WHEN NOT list_contains(string_split(coalesce(active, ''), ', '), alt_bom)
-                THEN 'alt BOM ' || alt_bom || ' not active (active: ' || coalesce(active, 'none') || ')' END AS skip_reason,
+                THEN 'alt BOM ' || alt_bom
+                    || ' not active (active: ' || coalesce(active, 'none') || ')' END AS skip_reason,
        CASE WHEN skip_reason IS NOT NULL THEN '' WHEN alt_bom = 'ALL BOM' THEN 'B' || replace(active, ', ', ', B')
             ELSE 'B' || alt_bom END AS alt_boms
 FROM aimed

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT row_id, routing_key, flagged,
-           row_number() OVER (PARTITION BY row_id ORDER BY flagged, counter_number DESC, routing_group, group_counter) AS place
+           row_number() OVER (PARTITION BY row_id
+               ORDER BY flagged, counter_number DESC, routing_group, group_counter) AS place
     FROM valid_requests r JOIN catalog_profiles c USING (material)
     WHERE if(own_key IS NOT NULL, own_key = routing_key,
              list_contains(centers, resource) AND contains(description, tool) AND contains(description, sorting)

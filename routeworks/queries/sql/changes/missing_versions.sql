@@ -4,7 +4,8 @@ WITH needs AS (
     FROM wanted_versions
     GROUP BY row_id
 ), labels AS (
-    SELECT material, routing_group || '/' || group_counter AS existing_key, string_agg(label, ', ' ORDER BY label) AS labels
+    SELECT material, routing_group || '/' || group_counter AS existing_key, string_agg(label, ', '
+           ORDER BY label) AS labels
     FROM versions_by_routing
     GROUP BY ALL
 )

@@ -19,5 +19,6 @@ SELECT row_id, slot, role, center AS work_center,
        if(on_line, tool_cavity, NULL) AS cavity, if(on_line, efficiency, NULL) AS efficiency,
        if(on_line, utilization, NULL) AS utilization, if(moulds, 1, NULL)::DOUBLE AS setup,
        CASE WHEN moulds OR role = 'tool'
-            THEN (SELECT w.description FROM work_center w WHERE trimmed(arbpl) = center ORDER BY objid LIMIT 1) END AS op_text
+            THEN (SELECT w.description FROM work_center w WHERE trimmed(arbpl) = center
+                ORDER BY objid LIMIT 1) END AS op_text
 FROM placed

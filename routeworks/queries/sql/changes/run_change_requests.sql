@@ -24,10 +24,12 @@ WITH last_results AS (
 ), aimed AS (
     SELECT *,
            CASE WHEN best IS NULL THEN 'routing not found'
-                WHEN len(active_keys) > 1 THEN len(active_keys) || ' routings match (' || array_to_string(active_keys, ', ')
+                WHEN len(active_keys) > 1 THEN len(active_keys)
+                    || ' routings match (' || array_to_string(active_keys, ', ')
                     || '), fill group / group counter' END AS problem,
            CASE WHEN action = 'Delete' THEN coalesce(if(problem IS NULL, best.routing_key, NULL), run_key)
-                ELSE coalesce(best.routing_key, if(routed AND length(new_description) <= 40, run_key, NULL)) END AS target,
+                ELSE coalesce(best.routing_key,
+                    if(routed AND length(new_description) <= 40, run_key, NULL)) END AS target,
            NOT routed AND best IS NULL AND creation_problem IS NULL AS planned,
            coalesce(best.description, new_description) AS description,
            string_split(if(alt_bom = 'ALL BOM', active, alt_bom), ', ') AS wanted
@@ -63,7 +65,8 @@ WITH last_results AS (
             WHEN best.trial OR description ILIKE '%trial%' THEN 'trial routing ' || target || ', no production version'
             WHEN len(lacking) = 0 THEN 'versions exist: ' || labels
             ELSE 'Production version text longer than 40: '''
-                || [trimmed(short) || ' B' || n FOR n IN lacking IF length(trimmed(short) || ' B' || n) > 40][1] || '''' END
+                || [trimmed(short) || ' B' || n FOR n IN lacking IF length(trimmed(short) || ' B' || n) > 40][1]
+                    || '''' END
         WHEN target IS NULL THEN 'no routing (' || problem || ')'
         WHEN labels IS NULL THEN 'no production version on ' || target
     END AS skip_reason

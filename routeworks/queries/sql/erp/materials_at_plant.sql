@@ -1,0 +1 @@
+SELECT DISTINCT material FROM plant_headers WHERE linked AND plnty = 'N' AND material <> ''

@@ -10,6 +10,7 @@ WITH RECURSIVE uses AS (
     SELECT r.material, theirs.material
     FROM relatives r JOIN uses ours ON ours.material = r.relative JOIN uses theirs USING (tool)
 )
-SELECT r.material, min(relative) AS family, count(DISTINCT relative) AS family_size, count(DISTINCT tool) AS family_tools
+SELECT r.material, min(relative) AS family, count(DISTINCT relative) AS family_size,
+       count(DISTINCT tool) AS family_tools
 FROM relatives r JOIN uses ON uses.material = r.relative
 GROUP BY r.material

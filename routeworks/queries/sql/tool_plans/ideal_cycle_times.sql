@@ -1,5 +1,6 @@
 SELECT row_id,
-       CASE WHEN ideal_cycle_time IS NOT NULL THEN 'Ideal cycle time' WHEN capacity_pcs IS NOT NULL THEN 'Capacity(Pcs/hr)'
+       CASE WHEN ideal_cycle_time IS NOT NULL THEN 'Ideal cycle time'
+           WHEN capacity_pcs IS NOT NULL THEN 'Capacity(Pcs/hr)'
             WHEN capacity IS NOT NULL THEN 'Capacity' ELSE '' END AS capacity_source,
        CASE WHEN upper(dept) = 'MD' THEN coalesce(nullif(r.efficiency, 0), f.efficiency, 1)
             WHEN upper(dept) = 'AS' THEN 1

@@ -1,4 +1,5 @@
-SELECT matrix_id, matrix_name, detail_id, spec, resource, tool_plan, route_name, priority, ideal_cycle_time, prod_version
+SELECT matrix_id, matrix_name, detail_id, spec, resource, tool_plan, route_name, priority, ideal_cycle_time,
+       prod_version
 FROM (SELECT DISTINCT matrix_id, matrix_name FROM tool_plan_matrix WHERE matrix_is_deleted = 0)
 LEFT JOIN (
     SELECT * FROM tool_plan_matrix

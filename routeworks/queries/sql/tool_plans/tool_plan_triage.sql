@@ -8,7 +8,8 @@ WITH screened AS (
                 WHEN rate IS NULL THEN 'Missing Capacity / Ideal cycle time' END AS fault
     FROM request_cells JOIN ideal_cycle_times USING (row_id)
 ), ranked AS (
-    SELECT *, CASE WHEN fault IS NULL THEN nullif(max(counter) OVER (PARTITION BY fault, material, resource, tool), counter)
+    SELECT *, CASE WHEN fault IS NULL THEN nullif(max(counter)
+           OVER (PARTITION BY fault, material, resource, tool), counter)
               END AS kept_counter
     FROM screened
 )

@@ -6,7 +6,7 @@ WITH accepted AS (
     SELECT *, max(counter) FILTER (WHERE name IN (SELECT workflow_name FROM workflow_steps))
               OVER (PARTITION BY material) AS chosen
     FROM (SELECT *, if(counter = 1, material, material || '-' || counter) AS name
-          FROM erp_counters ANTI JOIN accepted USING (material, counter))
+          FROM group_counters ANTI JOIN accepted USING (material, counter))
 )
 SELECT material, max(chosen)::INTEGER AS source_counter, max(name) FILTER (WHERE counter = chosen) AS source_workflow,
        coalesce(string_agg(counter::VARCHAR, ', ' ORDER BY counter DESC), '') AS candidate_counters,

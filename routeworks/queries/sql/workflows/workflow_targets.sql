@@ -8,7 +8,7 @@ SELECT row_id, material, target, description,
        CASE WHEN count(DISTINCT [resource, tool, description]) OVER same > 1
                 THEN 'Same target workflow with different Resource/Tool/Description in input'
             WHEN row_id = max(row_id) OVER same THEN 'Accepted' ELSE 'Duplicate' END AS outcome,
-       EXISTS (SELECT 1 FROM erp_counters c WHERE c.material = r.material AND c.counter = r.counter_number) AS in_erp
+       EXISTS (SELECT 1 FROM group_counters c WHERE c.material = r.material AND c.counter = r.counter_number) AS in_erp
 FROM named r
 WINDOW same AS (PARTITION BY target)
 UNION ALL BY NAME

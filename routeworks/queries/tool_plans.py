@@ -67,13 +67,29 @@ def tool_plan_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*audits).select("kind", "matrix_name", "detail_id", "old_cycle_time", "new_cycle_time", "changed")
 
 
+def tool_plan_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machine and sorting rate requests that the upsert sets aside, with their reasons."""
+    sheet, master = open_inputs(spark, data_dir)
+    rates = tool_plan_requests.tool_plan_triage(sheet, master)
+    return tool_plan_requests.skipped_rate_requests(rates, tool_plan_requests.sorting_rate_requests(sheet, master))
+
+
 def delete_tool_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of the requested materials, marked as deleted or remaining."""
     sheet, master = open_inputs(spark, data_dir)
-    marked = jobs.marked_deletions(jobs.delete_requests(sheet), master)
+    marked = jobs.marked_deletions(tool_plan_requests.delete_requests(sheet), master)
     return marked.select("matrix_name", "detail_id", *DETAIL_COLUMNS, "row_type")
 
 
+def tool_plan_delete_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delete requests that remove nothing: those with a blank key, and the first of each unknown pair."""
+    sheet, master = open_inputs(spark, data_dir)
+    requests = materialize(tool_plan_requests.delete_requests(sheet))
+    plans = tool_plans.requested_tool_plans(tool_plans.tool_plan_current(master), requests)
+    rejects = union_all(tool_plan_requests.unmatched_deletes(requests, plans), requests.where("NOT has_key"))
+    return rejects.selectExpr("row_id", "material", "resource", "if(NOT has_key, 'Blank key', 'Not Found') AS reason")
+
+
 def update_tool_plan_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of the affected materials with their old and new priority."""
     sheet, master = open_inputs(spark, data_dir)

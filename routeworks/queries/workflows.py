@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.operators.mes import workflow_clones, workflow_requests, workflows
-from routeworks.operators.requests import ACCEPTED
+from routeworks.operators.requests import IS_ACCEPTED
 from routeworks.plans import workflows as jobs
 from routeworks.queries.inputs import open_inputs, open_master
 from routeworks.sources.scratch import materialize
@@ -53,7 +53,7 @@ def workflow_source_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_next_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next free revision of each requested workflow."""
     sheet, master = open_inputs(spark, data_dir)
-    accepted = workflow_requests.workflow_targets(sheet).where(f"outcome = '{ACCEPTED}'")
+    accepted = workflow_requests.workflow_targets(sheet).where(IS_ACCEPTED)
     return workflow_requests.with_next_revision(accepted, master).selectExpr(
         "target", "current_revision", "stored_revisions", "new_revision", "revision_problem AS reason"
     )
@@ -61,9 +61,12 @@ def workflow_next_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step rows that create or revise each requested workflow."""
-    sheet, master = open_inputs(spark, data_dir)
-    wanted = jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master)
-    return jobs.cloned_steps(wanted.revisions, master).drop("copied_from")
+    return _cloned_steps(spark, data_dir).drop("copied_from")
+
+
+def workflow_generation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks of the workflow upload, each with the workflow it copies and its number of steps."""
+    return workflow_clones.generated_blocks(_cloned_steps(spark, data_dir))
 
 
 def workflow_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,16 @@ def workflow_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested workflow: whether it exists, has a source, and matches it."""
     names = workflows.current_workflow_names(open_master(spark, data_dir))
     return workflow_clones.summarize_comparison(compare_workflows(spark, data_dir), names)
+
+
+def workflow_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested workflows that the MES lacks, and those without a source to compare with."""
+    sheet, master = open_inputs(spark, data_dir)
+    pairs = materialize(jobs.targets_to_compare(sheet, master).pairs)
+    return workflow_clones.missing_workflows(pairs, workflows.current_workflow_names(master))
+
+
+def _cloned_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheet, master = open_inputs(spark, data_dir)
+    wanted = jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master)
+    return jobs.cloned_steps(wanted.revisions, master)

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has its session to itself. A class loader per session only slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Jobs reuse the same expressions in many stages; the default cache forgets them in between.
@@ -18,6 +19,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hash instead of sorting both sides wherever every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a sketch per work center in a hash map, rather than sorting the input after the first 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM never compiles a longer method, and cleaning a wide sheet in one would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Names are upper-cased to compare codes; loading ICU for that costs seconds in every JVM.

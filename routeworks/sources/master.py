@@ -1,6 +1,6 @@
 """Access to the ERP and MES tables of a plant."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cache
 from typing import Self
 
@@ -31,11 +31,15 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 class MasterData:
-    """The master tables, opened on first use, and the plant that the jobs look at."""
+    """The master tables, opened on first use, and the plant that the jobs look at.
 
-    def __init__(self, load: Callable[[str], DataFrame], plant: str = DEFAULT_PLANT):
+    If the tables are cut down to some materials, `whole` is the master data that they were cut from.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame], plant: str = DEFAULT_PLANT, whole: Self | None = None):
         self._load = cache(load)
         self.plant = plant
+        self.whole = whole or self
 
     @classmethod
     def from_folder(
@@ -55,10 +59,6 @@ class MasterData:
         """Tables or views named `<namespace>.<name>` in any catalog the session knows."""
         return cls(lambda name: conform(spark.table(f"{namespace}.{name}"), name), plant)
 
-    def replacing(self, tables: Mapping[str, DataFrame]) -> Self:
-        """The same plant with some tables swapped, for instance for extracts."""
-        return type(self)(lambda name: tables[name] if name in tables else self.table(name), self.plant)
-
     def table(self, name: str) -> DataFrame:
         return self._load(name)
 

@@ -32,21 +32,30 @@ _FORMAT_OF_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "
 
 
 def read_sheet(
-    spark: SparkSession, path: str, required: Iterable[str] = (), file_format: str | None = None
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    file_format: str | None = None,
+    verify_ids: bool = True,
 ) -> DataFrame:
     """Read a sheet, given as one file or a folder of files, with every cell as text.
 
-    Known headers get their canonical names and unknown columns pass through. Rows keep their
-    `row_id`; if the files have none, they are numbered once, by file name and then by line.
-    A job's output folder stands for the sheet that the job wrote into it.
+    Known headers get their canonical names and unknown columns pass through. A job's output folder
+    stands for the sheet that the job wrote into it.
+
+    Rows keep their `row_id`. If the files have none, rows are numbered once, by file name and then by
+    line. With `verify_ids` that also happens if ids repeat or are missing, as they do after a check
+    that lists several lines per request; the old ones are kept as `source_row_id`.
     """
     raw = read_files(spark, path, file_format)
     names = canonical_headers(raw.columns)
     sheet = raw.toDF(*names)
     require_columns(sheet, required, "The request sheet")
-    if "row_id" not in names:
+    if "row_id" in names and verify_ids and not _ids_are_unique(sheet):
+        sheet = sheet.drop("source_row_id").withColumnRenamed("row_id", "source_row_id")
+    if "row_id" not in sheet.columns:
         sheet = _numbered(sheet)
-    others = [name for name in names if name != "row_id"]
+    others = [name for name in sheet.columns if name != "row_id"]
     return sheet.selectExpr(*map(_typed, ["row_id", *others]))
 
 
@@ -128,6 +137,11 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_DIALECT, enforceSchema=not checked).schema(schema).csv(path)
 
 
+def _ids_are_unique(sheet: DataFrame) -> bool:
+    uses = sheet.selectExpr(_typed("row_id")).groupBy("row_id").count()
+    return uses.where("count > 1 OR row_id IS NULL").isEmpty()
+
+
 def _numbered(sheet: DataFrame) -> DataFrame:
     position = {
         "_file": "input_file_name()",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, lookup, union_all
-from routeworks.operators.changes.run_log import logged_outcomes
+from routeworks.operators.changes.history import logged_outcomes
 from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED
 from routeworks.sources.stored import KeyedTable
 from routeworks.streaming.arrivals import run_stream

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from random import Random
 
+from routeworks.operators.changes.steps import STEPS_OF_PHASE
 from tests.plant import START, ZERO_ID, Plant
 
 MATERIALS = [*(str(number) for number in range(701, 721)), "7(2+1", "123456789012345678"]
@@ -13,7 +14,7 @@ COUNTERS = ["00", "01", "02", "09", "10", "A1"]
 NUMBERS = ["1000", "1000", "2.5", "3.5", "8", "8.0", ".5", "1e3", "-2", "0", "0.4", "1234567.5", "1,200", "NaN", "1e15"]
 QUANTITIES = [1000.0, 1000.0, 1000.0, 8000.0, 1000.0005, 2.5, 0.0, 1e6, -1.0, None]
 SPECS = ["Production", " production ", "Sorting", "Production Sort", "LUBRICATION", "Production.0", "", None]
-STEPS = ["CreateRouting", "InactivateRouting", "AllocateComponents", "CreateProductionVersion", "DeleteProductionVersion"]
+STEPS = [step for steps in STEPS_OF_PHASE.values() for step in steps]
 
 
 class Dice(Random):
@@ -24,7 +25,7 @@ class Dice(Random):
         """A value as someone might type it."""
         if self.random() < blank:
             return self.choice([None, "", " "])
-        return self.mostly("{}", " {}\n", "\t{}\xa0", "{}.0", "　{} ").format(self.choice(pool))
+        return self.mostly("{}", " {}\n", "\t{}\xa0", "{}.0", "\u3000{} ").format(self.choice(pool))
 
     def erp_row(self, material: str) -> dict:
         return {"material": material, "werks": self.mostly("1901", "3615", "1901"), "dw_soft_delete_flag": self.bit()}
@@ -111,7 +112,11 @@ def _boms(plant: Plant, dice: Dice, material: str) -> None:
     keys = sorted({(dice.choice("AB"), dice.mostly(dice.choice(["01", "02"]), "10", "Z1", "  ")) for _ in range(3)})
     for stlnr, stlal in keys[: dice.mostly(3, 0)]:
         parts = [
-            (dice.choice([dice.choice(MATERIALS), "600", "601", ""]), dice.choice(texts), dice.choice(["", None, "0020"]))
+            (
+                dice.choice([dice.choice(MATERIALS), "600", "601", ""]),
+                dice.choice(texts),
+                dice.choice(["", None, "0020"]),
+            )
             for _ in range(dice.randrange(4))
         ]
         plant.bom(stlal, parts, stlnr=stlnr, stlst=dice.mostly("01", "02", None), **dice.erp_row(material))
@@ -134,7 +139,8 @@ def _versions(plant: Plant, dice: Dice, material: str) -> None:
 
 
 def _tool_plans(plant: Plant, dice: Dice, material: str) -> None:
-    matrix = {"material": material, "matrix_name": dice.mostly(material, f"{material} "), "matrix_is_deleted": dice.bit()}
+    name = dice.mostly(material, f"{material} ")
+    matrix = {"material": material, "matrix_name": name, "matrix_is_deleted": dice.bit()}
     details = dice.choice([0, 2, 10, 10, 40])
     if not details:
         empty = ("detail_id", "hvr_change_time", "hvr_is_deleted", "spec", "ideal_cycle_time", "priority", "route_name")
@@ -159,8 +165,9 @@ def _workflows(plant: Plant, dice: Dice, material: str) -> None:
         name, route_id = dice.route(material), f"r{len(routes):04d}"
         route = {"erp_route_id": route_id, "erp_route_base_id": f"b{name}", "route_name": name, "revision": "A"}
         routes.append({**route, "rev_of_rcd_id": dice.choice([route_id, None]), "status": dice.choice([1, 2, None])})
+        names = [*SPECS, "End Spec "]
         steps = [
-            {"step_sequence": dice.choice([1, 2, 3, 3, None]), "step_name": dice.choice([*SPECS, "End Spec "]), "x_location": x}
+            {"step_sequence": dice.choice([1, 2, 3, 3, None]), "step_name": dice.choice(names), "x_location": x}
             for x in range(dice.randrange(5))
         ]
         plant.workflow(

@@ -18,7 +18,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def assert_scalable(rows: DataFrame) -> DataFrame:
     """No join without a key, no row-wise Python and no window over a whole table."""
-    assert not _UNSCALABLE.findall(physical_plan(rows))
+    found = _UNSCALABLE.findall(physical_plan(rows))
+    assert not found, found
     return rows
 
 
@@ -44,10 +45,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.schema.types == expected.schema.types, actual.schema
     found, wanted = _multiset(actual), _multiset(expected)
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    assert found == wanted, f"unexpected {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
 
 def _multiset(table: pa.Table) -> Counter:

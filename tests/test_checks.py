@@ -50,7 +50,8 @@ def test_alternatives_are_counted_once_and_a_blank_material_has_none(plant):
 def test_capacity_audit(plant):
     plant.status()
     plant.routing("1", "plain", production("M1"), final("0030", bmsch=8000.0))
-    plant.routing("2", "sorted", production("M2", bmsch=923.0), operation("0030", "YMHI-1", bmsch=1e5), final(bmsch=7384.0))
+    sorting = operation("0030", "YMHI-1", bmsch=1e5)
+    plant.routing("2", "sorted", production("M2", bmsch=923.0), sorting, final(bmsch=7384.0))
     plant.routing("3", "trial", production("M3"), final(steus="ZP04"))
     plant.routing("4", "open ended", production("M4"))
     plant.request(tool_cavity="8")
@@ -73,10 +74,10 @@ def test_standard_values_cavity_and_factors(plant):
     plant.status()
     plant.routing("1", "off", production(vgw01=0.0, vge02=" ", vge03="min", umrez=8.0, usr04=0.99, usr05=0.9))
     plant.request(tool_cavity="16", efficiency="0.80")
-    verdicts = by_row(plant.ask(checks.check_operation_values), "std_value_check", "check_header", "eff_check", "util_check")
-    assert verdicts == [
-        ("Setup 0.000; Machine unit blank; Labor unit MIN", "Header 8, Tool Cavity 16", "Mismatch", "No Excel utilization")
-    ]
+    verdicts = plant.ask(checks.check_operation_values).first()
+    assert verdicts.std_value_check == "Setup 0.000; Machine unit blank; Labor unit MIN"
+    assert verdicts.check_header == "Header 8, Tool Cavity 16"
+    assert (verdicts.eff_check, verdicts.util_check) == ("Mismatch", "No Excel utilization")
 
 
 def test_audit_takes_the_named_routing_or_the_lowest_counter_as_text(plant):

@@ -5,8 +5,6 @@ import inspect
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
-
 from routeworks import cli, read_sheet
 from tests.plant import production
 from tests.results import by_row, tuples
@@ -55,7 +53,8 @@ def test_failures_exit_with_a_message(plant, tmp_path, capsys):
 def test_selection_options():
     options = ["--rows", "5-7,10", "--only", "assign components", "--phase", "version", "--dry-run"]
     parsed = cli.build_parser().parse_args(["run-change-requests", "-i", "a", "-o", "b", "--data", "c", *options])
-    assert (parsed.rows, parsed.only, parsed.phase, parsed.dry_run) == (((5, 7), (10, 10)), "Assign Components", ["version"], True)
+    assert parsed.rows == ((5, 7), (10, 10))
+    assert (parsed.only, parsed.phase, parsed.dry_run) == ("Assign Components", ["version"], True)
 
 
 def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
@@ -76,6 +75,7 @@ def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
         command = [job.__name__.replace("_", "-"), "--output", output, "--format", "csv", *given]
         return cli.main(list(map(str, command))) == 0 and any(output.glob("*/*.csv"))
 
+    on_landed_data = [job for job in cli.JOBS if "replica" not in inspect.signature(job).parameters]
     with ThreadPoolExecutor(5) as pool:
-        outcomes = dict(zip(cli.JOBS, pool.map(succeeds, cli.JOBS), strict=True))
+        outcomes = dict(zip(on_landed_data, pool.map(succeeds, on_landed_data), strict=True))
     assert [job.__name__ for job, succeeded in outcomes.items() if not succeeded] == []

@@ -120,7 +120,8 @@ def test_plan_has_a_line_for_every_row(busy_plant):
 
 
 def test_applying_routing_changes_twice_adds_nothing(busy_plant, tmp_path):
-    once, twice = (jobs.store_routing_changes(busy_plant.sheet, busy_plant.master, str(tmp_path / "t")) for _ in range(2))
+    path = str(tmp_path / "stored")
+    once, twice = (jobs.store_routing_changes(busy_plant.sheet, busy_plant.master, path) for _ in range(2))
     assert tuples(once, "group_counter", "status", "change") == [
         ("1", "4", "Unchanged"),
         ("2", "1", "Inactivated"),
@@ -131,7 +132,8 @@ def test_applying_routing_changes_twice_adds_nothing(busy_plant, tmp_path):
 
 def test_applying_version_changes_twice_keeps_a_reused_number(busy_plant, tmp_path):
     busy_plant.request(resource="M4")
-    once, twice = (jobs.store_version_changes(busy_plant.sheet, busy_plant.master, str(tmp_path / "t")) for _ in range(2))
+    path = str(tmp_path / "stored")
+    once, twice = (jobs.store_version_changes(busy_plant.sheet, busy_plant.master, path) for _ in range(2))
     assert tuples(once, "verid", "row_id") == [("0001", None), ("0002", 1), ("0003", 5)]
     assert tuples(twice) == tuples(once)
 

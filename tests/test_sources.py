@@ -16,7 +16,21 @@ from tests.plant import production
 from tests.results import by_row, tuples
 
 # Made-up remarks with everything that tends to break text files.
-REMARKS = ['say "hi"', "a,b", "ends with \\", '\\"', "one\ntwo", "one\r\ntwo", "cr\ronly", " padded\t", "# no comment", "Ø 日本 😀", '""', "x" * 70_000, None]
+REMARKS = [
+    'say "hi"',
+    '""',
+    "a,b",
+    "ends with \\",
+    '\\"',
+    "one\ntwo",
+    "one\r\ntwo",
+    "cr\ronly",
+    " padded\t",
+    "# no comment",
+    "Ø 日本 😀",
+    "x" * 70_000,
+    None,
+]
 
 
 def write_csv(path, *lines):
@@ -47,6 +61,15 @@ def test_spreadsheet_export_gets_canonical_columns_and_row_numbers(spark, tmp_pa
     assert by_row(sheet, "matnr")[0] == "0" * 17 + "1"
 
 
+def test_repeated_row_ids_are_replaced(spark, tmp_path):
+    path = write_csv(tmp_path / "sheet.csv", ["row_id", "material"], [7, "a"], [7, "b"], [None, "c"])
+    assert tuples(read_sheet(spark, path), "row_id", "source_row_id", "material") == [
+        (2, "7", "a"),
+        (3, "7", "b"),
+        (4, None, "c"),
+    ]
+
+
 def test_best_alias_wins_and_other_headers_stay_distinct():
     headers = ["Sorting/ Lubricant Capacity", "Sorting Capacity", "Tool Cavity", "Tool", "TOOL", ""]
     assert canonical_headers(headers) == [

@@ -13,35 +13,30 @@ from tests import messy_plant
 from tests.plant import write_rows
 from tests.results import assert_same_rows, run_sql
 
+# Each stream with the tables that it follows.
 STREAMS = {
-    "stream_request_intake": lambda arriving, master, output: intake.check_arriving_requests(
-        arriving("change_requests"), master, output
-    ),
-    "stream_tool_plan_changes": lambda arriving, _, output: tool_plans.track_current_details(
-        arriving("tool_plan_matrix"), output
-    ),
-    "stream_hourly_outcomes": lambda arriving, _, output: run_monitor.track_hourly_outcomes(arriving("run_log"), output),
-    "stream_request_turnaround": lambda arriving, _, output: run_monitor.track_turnaround(
-        arriving("change_requests"), arriving("run_log"), output
-    ),
+    "stream_request_intake": (intake.check_arriving_requests, ["change_requests"]),
+    "stream_tool_plan_changes": (tool_plans.track_current_details, ["tool_plan_matrix"]),
+    "stream_hourly_outcomes": (run_monitor.track_hourly_outcomes, ["run_log"]),
+    "stream_request_turnaround": (run_monitor.track_turnaround, ["change_requests", "run_log"]),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_stop_after_a_write(plant, tmp_path, monkeypatch, name):
+    stream, tables = STREAMS[name]
     messy_plant.fill(plant, seed=11)
+    master = [plant.master] if stream is intake.check_arriving_requests else []
     monkeypatch.setattr(stored, "FULL_COPY_INTERVAL", 2)
 
     def deliver(part):
-        for table in ("change_requests", "run_log", "tool_plan_matrix"):
+        for table in tables:
             rows = Random(5).sample(plant.rows[table], len(plant.rows[table]))
             write_rows(table, rows[part::3], tmp_path / table / f"{part}.parquet")
 
     def follow():
-        def arriving(table):
-            return read_arrivals(plant.spark, str(tmp_path / table), table, files_per_batch=1)
-
-        return STREAMS[name](arriving, plant.master, str(tmp_path / "out"))
+        arrivals = [read_arrivals(plant.spark, str(tmp_path / table), table, files_per_batch=1) for table in tables]
+        return stream(*arrivals, *master, str(tmp_path / "out"))
 
     write = stored.BatchTable.write
 
@@ -59,6 +54,6 @@ def test_shuffled_batches_with_a_stop_after_a_write(plant, tmp_path, monkeypatch
     deliver(2)
     result = follow()
     assert_same_rows(result.toArrow(), run_sql(sql.statement(name), plant.folder))
-    if name == "stream_request_intake":
+    if stream is intake.check_arriving_requests:
         quarantined = stored.BatchTable(plant.spark, str(tmp_path / "out" / "quarantine")).read()
         assert quarantined.count() == result.where("error IS NOT NULL").count() > 0

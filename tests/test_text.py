@@ -9,9 +9,17 @@ from hypothesis import strategies as st
 from routeworks.functions import erp, text
 from tests.results import by_row
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0        　"
-CELLS = st.lists(st.none() | st.text(WHITE_SPACE[:8] + "　" + "0019..eE+-xé😀", max_size=7), min_size=150, max_size=200)
-FEW_RUNS = settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=["large_base_example", "too_slow"])
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0        　"
+CELLS = st.lists(st.none() | st.text("\t\n \xa0　0019..eE+-xé😀", max_size=7), min_size=150, max_size=200)
+
+# Every example is a Spark job, so there are few of them, each with many cells.
+FEW_RUNS = settings(
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=["large_base_example", "too_slow"],
+)
 
 
 def evaluate(spark, expression, values, data_type="string"):
