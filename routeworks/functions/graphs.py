@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.sources.scratch import stage, stage_counting
 
+# A deep search merges its levels this often, so that the plan of a pass does not grow with the depth.
+_LEVELS_PER_TABLE = 12
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow (node, parent) links, one per node, to a parent that has no link; adds root and depth.
@@ -47,16 +50,19 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """
     edges = stage(edges)
     frontier = goals.selectExpr("node", "node AS goal")
-    levels = []
+    levels, depth = [], 0
     while True:
+        depth += 1
         reached = lookup(edges, frontier.selectExpr("node AS child", "goal"), ["child"], "inner")
-        level = aggregate(reached, ["node"], f"{len(levels) + 1} AS depth", "min(goal) AS goal")
+        level = aggregate(reached, ["node"], f"{depth} AS depth", "min(goal) AS goal")
         if levels:
             level = level.join(union_all(*levels), "node", "left_anti")
         frontier, (found,) = stage_counting(level, "true")
         levels.append(frontier)
         if not found:
             return union_all(*levels)
+        if len(levels) == _LEVELS_PER_TABLE:
+            levels = [stage(union_all(*levels))]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -123,11 +123,12 @@ def spec_misalignment(master: MasterData, sequence: int = PRODUCTION_SEQUENCE) -
         "stack(2, false, erp_route_id, true, erp_route_base_id) AS (by_base, route_id)", "route_name"
     )
     on_routes = lookup(steps.where("step_name IS NOT NULL"), route_names.distinct(), _POINTER, "inner")
-    details = (
-        live_matrices(master)
-        .where(f"{IS_DETAIL} AND spec IS NOT NULL")
-        .select("matrix_id", "detail_id", "matrix_name", "resource", "tool_plan", "spec", "priority", "route_name")
-        .distinct()
+    details = live_matrices(master).where(f"{IS_DETAIL} AND spec IS NOT NULL")
+    # Steps meet the few distinct specs of their route first, so only findings are ever paired with details.
+    misaligned = (
+        on_routes.drop(*_POINTER)
+        .join(details.select("route_name", "spec").distinct(), "route_name")
+        .where(f"spec <> step_name AND lower({trimmed('spec')}) <> lower({trimmed('step_name')})")
     )
-    pairs = details.join(on_routes.drop(*_POINTER), "route_name")
-    return pairs.where(f"spec <> step_name AND lower({trimmed('spec')}) <> lower({trimmed('step_name')})")
+    shown = ["matrix_id", "detail_id", "matrix_name", "resource", "tool_plan", "spec", "priority", "route_name"]
+    return lookup(details.select(*shown), misaligned, ["route_name", "spec"], "inner").distinct()

@@ -44,7 +44,7 @@ def read_sheet(
     stands for the sheet that the job wrote into it.
 
     Rows keep their `row_id`. If the files have none, rows are numbered once, by file name and then by
-    line. With `verify_ids` that also happens if ids repeat or are missing, as they do after a check
+    line. With `verify_ids` that also happens if ids are unreadable, or repeat as they do after a check
     that lists several lines per request; the old ones are kept as `source_row_id`.
     """
     raw = read_files(spark, path, file_format)
@@ -138,7 +138,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _ids_are_unique(sheet: DataFrame) -> bool:
-    uses = sheet.selectExpr(_typed("row_id")).groupBy("row_id").count()
+    uses = sheet.selectExpr("try_cast(row_id AS bigint) AS row_id").groupBy("row_id").count()
     return uses.where("count > 1 OR row_id IS NULL").isEmpty()
 
 
