@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, lookup, union_all
-from routeworks.sources.scratch import stage, stage_counting
+from routeworks.sources.scratch import materialize, stage, stage_counting
 
 # A deep search merges its levels this often, so that the plan of a pass does not grow with the depth.
 _LEVELS_PER_TABLE = 12
@@ -72,22 +72,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the lowest hash. The graph loses a constant share of its nodes per pass, whatever its shape,
     and no node's neighbours are ever gathered. Nodes with only a loop to themselves are left out.
     """
-    edges, (remaining,) = stage_counting(_simple_edges(edges), "true")
-    merges = [edges.selectExpr("a AS node", "b AS component").limit(0)] if not remaining else []
-    while remaining:
-        ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        ranked = [f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS node)" for end in "ab"]
-        lowest = aggregate(ends, ["a"], f"min(least({', '.join(ranked)})).node AS component")
-        merges.append(stage(lowest.withColumnRenamed("a", "node")))
+    merges = []
+    while True:
+        simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, (remaining,) = stage_counting(simple, "true")
+        if merges and not remaining:
+            return reduce(_follow_merges, reversed(merges))
+        choices = _lowest_neighbours(edges, seed=len(merges))
+        # Following the chosen neighbour's own choice costs a join per pass and saves whole passes.
+        merges.append(materialize(_follow_merges(choices, choices)))
         for end in "ab":
             edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("component", end)
-        edges, (remaining,) = stage_counting(_simple_edges(edges), "true")
-    return reduce(_follow_merges, reversed(merges))
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ends.columns)
+    return aggregate(ends, ["node"], f"min(least({ranked})).id AS component")
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:

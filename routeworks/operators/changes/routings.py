@@ -71,7 +71,7 @@ def routing_creations(decisions: DataFrame) -> DataFrame:
     """One row per Add: the header to insert into its source's group, or the reason to skip it."""
     header = {
         "source_key": "source.routing_key",
-        "routing_group": "source.seniority.routing_group",
+        "routing_group": "source.routing_group",
         "description": "description",
         "status": f"'{RELEASED_STATUS}'",
         "alt_bom": "coalesce(get(wanted_boms, 0), 1)",
@@ -110,8 +110,8 @@ def setup_defaults(decisions: DataFrame, master: MasterData) -> DataFrame:
     copies = decisions.where("creates").selectExpr(
         "row_id",
         "source.routing_key AS source_key",
-        "source.seniority.routing_group AS plnnr",
-        "source.seniority.plnal",
+        "source.routing_group AS plnnr",
+        "source.plnal",
     )
     lacking = catalog_operations(master).where("vgw01 IS NULL OR vgw01 = 0")
     lacking = lacking.select("plnnr", "plnal", "plnkn", "vornr", "vgw01", "vge01").distinct()
@@ -127,7 +127,7 @@ def setup_defaults(decisions: DataFrame, master: MasterData) -> DataFrame:
 
 
 def new_routings(decisions: DataFrame) -> DataFrame:
-    return decisions.where("creates").select("row_id", "material", "source.seniority.routing_group", "description")
+    return decisions.where("creates").select("row_id", "material", "source.routing_group", "description")
 
 
 def assign_counters(routings: DataFrame, master: MasterData, taken: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from routeworks.rules import ADD, RELEASED_STATUS, SORTING_MARK, TRIAL_MARK
 PLANNING_COLUMNS = (
     "material",
     "routing_key",
+    "routing_group",
+    "plnal",
     "seniority",
     "description",
     "status",
@@ -27,12 +29,11 @@ PLANNING_COLUMNS = (
 
 _MATCH_QUESTION = ["material", "request_key", "resource", "tool", "sorting"]
 _SOURCE_QUESTION = ["material", "copy_key", "resource", "sorting", "dept"]
-_SHAPE = ["material", "trial", "sorts"]
 
 # Only moulding has a layout with a sorting slot.
 _LAYOUT_HAS_ROOM = "(sorting = '' OR dept = 'MD')"
 _SOURCE = """struct(
-    seniority, routing_key, description, status, flagged, trial,
+    routing_key, routing_group, plnal, description, status, flagged, trial,
     production_center IS NOT NULL AS produces,
     sorting_center IS NOT NULL AS sorts,
     final_operation IS NOT NULL AS finishes
@@ -76,11 +77,11 @@ def match_routings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def copy_sources(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The `source` routing for each distinct kind of Add: the one it names, or else the best ranked."""
     questions = distinct_questions(requests.where(f"action = '{ADD}'"), _SOURCE_QUESTION)
-    routings = catalog.selectExpr("*", f"{_SOURCE} AS source")
-    named = questions.join(
-        routings.selectExpr("material", "routing_key AS copy_key", "source"), ["material", "copy_key"]
-    )
-    return named.unionByName(_best_sources(questions.where("copy_key IS NULL"), routings.where(RELEASED)))
+    named = questions.where("copy_key IS NOT NULL").selectExpr("*", "copy_key AS routing_key")
+    ranked = _best_sources(questions.where("copy_key IS NULL"), catalog.where(RELEASED))
+    routing = ["material", "routing_key"]
+    sources = catalog.selectExpr(*routing, f"{_SOURCE} AS source")
+    return lookup(named.unionByName(ranked), sources, routing, "inner").drop("routing_key")
 
 
 def with_copy_source(requests: DataFrame, sources: DataFrame) -> DataFrame:
@@ -114,34 +115,25 @@ def _best_sources(questions: DataFrame, eligible: DataFrame) -> DataFrame:
     routings are reduced to a winner for each resource and sorting work center they could be asked
     for, null standing for any, and a question picks among the at most four winners that concern it.
     """
+    wish = ["material", "trial", "sorts", "has_room", "on_resource", "on_sorting"]
     offers = eligible.selectExpr(
-        "material",
-        "trial",
-        "source.sorts",
-        "source",
+        "*",
+        "sorting_center IS NOT NULL AS sorts",
+        "explode(array_distinct(array(true, sorting_center IS NULL))) AS has_room",
         "explode(array_append(work_centers, string(NULL))) AS on_resource",
         "explode(array_distinct(array(sorting_center, NULL))) AS on_sorting",
-    )
-    wish = [*_SHAPE, "on_resource", "on_sorting"]
+    ).selectExpr("*", "production_center IS NULL OR final_operation IS NULL OR NOT has_room AS misfit")
     wishes = questions.selectExpr(
         "*",
         f"{names_trial('resource')} AS trial",
         "sorting <> '' AS sorts",
+        f"{_LAYOUT_HAS_ROOM} AS has_room",
         "explode(array(resource, NULL)) AS on_resource",
         "explode(array_distinct(array(nullif(sorting, ''), NULL))) AS on_sorting",
     )
-    winners = aggregate(
-        offers,
-        wish,
-        "min(source) AS newest",
-        "min(source) FILTER (WHERE source.produces AND source.finishes) AS newest_complete",
-    )
+    winners = first_per_group(offers, wish, ["misfit", "seniority"], "routing_key")
     candidates = lookup(wishes, winners, wish, "inner").selectExpr(
-        *_SOURCE_QUESTION,
-        f"newest_complete IS NULL OR NOT {_LAYOUT_HAS_ROOM} AS misfit",
-        "on_resource IS NULL AS any_resource",
-        "on_sorting IS NULL AS any_sorting",
-        "if(misfit, newest, newest_complete) AS source",
+        "*", "on_resource IS NULL AS any_resource", "on_sorting IS NULL AS any_sorting"
     )
-    best = first_per_group(candidates, _SOURCE_QUESTION, ["misfit", "any_resource", "any_sorting", "source"])
-    return best.select(*_SOURCE_QUESTION, "source")
+    rank = ["misfit", "any_resource", "any_sorting", "seniority"]
+    return first_per_group(candidates, _SOURCE_QUESTION, rank, "routing_key").drop(*rank)

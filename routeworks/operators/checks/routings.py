@@ -13,7 +13,7 @@ from routeworks.operators.erp.routings import (
     routing_delete_flags,
     routing_resources,
 )
-from routeworks.operators.requests import distinct_questions, request_cells
+from routeworks.operators.requests import distinct_questions, request_cells, requested_resources
 from routeworks.sources.master import MasterData
 
 # The reason behind each skip code, from code 0 to code 3.
@@ -24,8 +24,8 @@ NO_ROUTING = "No routing found"
 
 def check_routing_condition(sheet: DataFrame, master: MasterData) -> DataFrame:
     """Whether each request's routing exists, is inactive, is safe to add, or has no material here."""
-    asked = request_cells(sheet, required=["resource"], text=["resource"]).selectExpr("resource AS work_center")
-    return routing_condition(sheet, routing_resources(master, only=asked.distinct()), materials_at_plant(master))
+    resources = routing_resources(master, only=requested_resources(sheet))
+    return routing_condition(sheet, resources, materials_at_plant(master))
 
 
 def routing_condition(sheet: DataFrame, resources: DataFrame, materials: DataFrame) -> DataFrame:

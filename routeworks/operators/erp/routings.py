@@ -18,7 +18,7 @@ from routeworks.functions.erp import (
     names_trial,
     routing_key,
 )
-from routeworks.functions.relational import aggregate, lookup
+from routeworks.functions.relational import aggregate, flag_present, lookup
 from routeworks.functions.text import all_of, digits_value, is_blank, listed, trimmed, without_leading_zeros
 from routeworks.operators.erp.materials import by_material, of_usable_materials
 from routeworks.operators.erp.work_centers import work_centers
@@ -81,9 +81,7 @@ def routing_resources(master: MasterData, only: DataFrame | None = None) -> Data
 
     Most operations prepare or pack. Passing the `work_center` names of interest drops them at the scan.
     """
-    centers = work_centers(master).where("work_center <> ''")
-    if only is not None:
-        centers = centers.join(only, "work_center", "left_semi")
+    centers = work_centers(master, only).where("work_center <> ''")
     used = master.table("routing_operation").where(UNDELETED).join(centers, "arbid")
     return routings(master, UNDELETED, LINKED).join(used.select(*ROUTING_ID, "work_center").distinct(), ROUTING_ID)
 
@@ -175,21 +173,23 @@ def routing_operations(master: MasterData) -> DataFrame:
     return catalog_routings(master).join(steps.distinct(), ROUTING_ID, "left")
 
 
-def routing_catalog(master: MasterData) -> DataFrame:
+def routing_catalog(master: MasterData, only: DataFrame | None = None) -> DataFrame:
     """One row per material and routing, with its ordered operations and the roles among them.
 
     Production is the first operation 0020. Sorting is the first later operation on a sorting work
     center, and the final operation is the last later one with the final control key. Without a
-    production operation every operation counts as later. Spark computes only the aggregates whose
-    columns the caller selects.
+    production operation every operation counts as later.
+
+    Spark computes just the aggregates whose columns the caller selects. The array `work_centers`, by
+    which routings are searched, is bounded by the work center table and can list `only` some names.
     """
     sorts = f"startswith(upper(work_center), '{SORTING_MARK}')"
     step = "struct(number, plnkn, work_center)"
     roles = aggregate(
-        catalog_operations(master),
+        flag_present(catalog_operations(master), work_centers(master, only), ["arbid"], "searched"),
         ROUTING_ID,
         f"sort_array(collect_set({step})) AS steps",
-        "collect_set(work_center) AS centers",
+        "collect_set(work_center) FILTER (WHERE searched) AS centers",
         f"bool_or({names_trial('work_center')}) AS on_trial_center",
         f"""min(struct(plnkn, work_center, bmsch, umrez, usr04, usr05))
             FILTER (WHERE number = '{PRODUCTION_OPERATION}') AS production""",
@@ -206,6 +206,7 @@ def routing_catalog(master: MasterData) -> DataFrame:
     return joined.selectExpr(
         *ROUTING_NAME,
         "routing_key",
+        "plnal",
         f"{NEWEST_FIRST} AS seniority",
         "description",
         "status",

@@ -8,15 +8,19 @@ from routeworks.functions.text import cleaned, number, trimmed
 from routeworks.sources.master import MasterData
 
 
-def work_centers(master: MasterData) -> DataFrame:
-    """One row per `arbid`. The table also holds other capacity objects, which are not `is_machine`."""
-    return master.table("work_center").selectExpr(
+def work_centers(master: MasterData, only: DataFrame | None = None) -> DataFrame:
+    """One row per `arbid`, optionally `only` for some `work_center` names.
+
+    The table also holds other capacity objects, which are not `is_machine`.
+    """
+    centers = master.table("work_center").selectExpr(
         "objid AS arbid",
         f"{trimmed('arbpl')} AS work_center",
         "description AS machine_name",
         "objty = 'A' AS is_machine",
         f"{LIVE} AS center_live",
     )
+    return centers if only is None else centers.join(only, "work_center", "left_semi")
 
 
 def machine_names(master: MasterData) -> DataFrame:

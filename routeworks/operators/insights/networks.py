@@ -12,7 +12,7 @@ from routeworks.operators.erp.boms import active_boms
 from routeworks.operators.erp.materials import discontinued_materials
 from routeworks.operators.erp.routings import ROUTING_ID, catalog_routings, tool_name
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import stage
+from routeworks.sources.scratch import materialize
 
 _COPY_MESSAGE = "^([A-Za-z0-9]+/[A-Za-z0-9]+) copied from ([A-Za-z0-9]+/[A-Za-z0-9]+)"
 
@@ -52,17 +52,17 @@ def tool_families(master: MasterData) -> DataFrame:
     tools = production.selectExpr(*ROUTING_ID, "explode(tools) AS entry")
     tools = tools.selectExpr(*ROUTING_ID, f"{tool_name('entry')} AS tool").where("tool <> ''")
     active = catalog_routings(master).where("NOT flagged")
-    uses = stage(active.join(tools, ROUTING_ID).select("material", "tool").distinct())
+    uses = materialize(active.join(tools, ROUTING_ID).select("material", "tool").distinct())
 
     # Linking each user of a tool to its first user connects them all with one edge per use.
     owners = aggregate(uses, ["tool"], "min(material) AS owner")
-    links = stage(lookup(uses, owners, ["tool"]))
+    links = materialize(lookup(uses, owners, ["tool"]))
     labels = connected_components(links.selectExpr("material AS a", "owner AS b"))
     materials = aggregate(links, ["material"], "count_if(material = owner) AS owned_tools")
     members = materials.join(labels.withColumnRenamed("node", "material"), "material", "left").selectExpr(
         "material", "owned_tools", "coalesce(component, material) AS component"
     )
-    members = stage(members)
+    members = materialize(members)
     families = aggregate(
         members,
         ["component"],

@@ -76,6 +76,11 @@ def distinct_questions(requests: DataFrame, question: Sequence[str]) -> DataFram
     return requests.select(*question).distinct().where("material <> ''")
 
 
+def requested_resources(sheet: DataFrame) -> DataFrame:
+    """The distinct `work_center` names that a sheet asks for."""
+    return request_cells(sheet, required=["resource"], work_center=cleaned("resource")).select("work_center").distinct()
+
+
 def normalize_requests(sheet: DataFrame) -> DataFrame:
     """The sheet with canonical keys, the padded ERP material `matnr` and the printed `routing_key`."""
     require_columns(sheet, ["material"], "The request sheet")
@@ -91,10 +96,11 @@ def normalize_requests(sheet: DataFrame) -> DataFrame:
     return with_all_cells(sheet).withColumns({name: F.expr(sql) for name, sql in canonical.items()})
 
 
-def validate_requests(sheet: DataFrame) -> DataFrame:
+def validate_requests(sheet: DataFrame, *kept: str) -> DataFrame:
     """Type every request, or give it its first `error`; the values of such a row mean nothing.
 
     A value that the action has no use for is null, except that a Delete's `sorting` is ''.
+    The `kept` columns of the sheet pass through.
     """
     cells = request_cells(
         sheet,
@@ -108,6 +114,7 @@ def validate_requests(sheet: DataFrame) -> DataFrame:
         assign_components=f"NOT {one_of(f'lower({cleaned("assign_components")})', REFUSALS)}",
         request_key=REQUEST_KEY,
         copy_key=typed_key("copy_from_group", "copy_from_gc"),
+        **{name: name for name in kept},
     ).selectExpr(
         "*",
         f"""CASE
@@ -124,6 +131,7 @@ def validate_requests(sheet: DataFrame) -> DataFrame:
     add_only = ("capacity", "sorting_capacity", "efficiency", "utilization", "assign_components", "copy_key")
     return cells.selectExpr(
         "row_id",
+        *kept,
         f"""CASE
             WHEN action IS NULL THEN {unknown_action}
             WHEN NOT {one_of("dept", DEPARTMENTS)} THEN {unknown_dept}

@@ -11,7 +11,7 @@ from routeworks.operators.changes.history import with_history
 from routeworks.operators.changes.steps import EVERYTHING, FAILED, Selection
 from routeworks.operators.erp.routings import catalog_routings, routing_catalog
 from routeworks.operators.erp.versions import versions_by_routing
-from routeworks.operators.requests import annotate, validate_requests
+from routeworks.operators.requests import annotate, requested_resources, validate_requests
 from routeworks.plans.reports import SUMMARY, count_by
 from routeworks.rules import PRODUCTION_BOM_USAGE, ROUTING_LIST_TYPE
 from routeworks.sources.master import MasterData
@@ -39,7 +39,8 @@ class ChangePlan:
         requests = validate_requests(sheet)
         if run_log is not None:
             requests = with_history(requests, run_log)
-        requests, self.catalog = materialize_all(requests, routing_catalog(master).select(*targets.PLANNING_COLUMNS))
+        catalog = routing_catalog(master, only=requested_resources(sheet)).select(*targets.PLANNING_COLUMNS)
+        requests, self.catalog = materialize_all(requests, catalog)
         self.requests = selection.apply(requests)
         self.valid = steps.with_steps(self.requests.where("error IS NULL"), self.phases)
         self.invalid = self.requests.where("error IS NOT NULL")

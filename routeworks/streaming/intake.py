@@ -31,8 +31,7 @@ def check_arriving_requests(
 
     def check(sheet: DataFrame, batch: int) -> None:
         findings = with_count(routing_condition(sheet, resources, materials), bom_counts)
-        errors = validate_requests(sheet).select("row_id", "error")
-        rows = sheet.select("row_id", "submitted_at").join(errors, "row_id").join(findings, "row_id")
+        rows = validate_requests(sheet, "submitted_at").join(findings, "row_id")
         if_valid = (f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in _FINDINGS)
         stored = checked.write(batch, rows.selectExpr("row_id", "submitted_at", "error", *if_valid))
         rejected.write(batch, quarantine(sheet, stored))
