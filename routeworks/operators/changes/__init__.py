@@ -1,5 +1,17 @@
 """Planning changes to the ERP for a whole request sheet at once.
 
-Each module adds its decisions as columns to one frame with a row per valid request, and derives its
-change sets from that frame. All requests see the same snapshot of the master data.
+Planning adds columns to one frame with a row per valid request, and the change sets are derived from
+that frame. All requests see the same snapshot of the master data. In the order in which they are added:
+
+    steps.with_steps              <phase>_step, <phase>_status, <phase>_open
+    targets.match_routings        best, match_problem
+    layouts.assign_layouts        layout, description, layout_problem
+    steps.with_material_block     blocked
+    routings.decide_targets       target_key, target_description, inactivates
+    targets.with_copy_source      source, source_problem
+    routings.decide_creations     routing_skip, creates
+    components.with_wanted_boms   active_boms, wanted_boms
+    components.decide_components  components_skip, component_boms
+    versions.decide_versions      existing_versions, version_skip, version_boms
+    steps.with_states             <phase>_state
 """

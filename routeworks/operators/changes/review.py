@@ -6,35 +6,33 @@ from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.functions.text import listed, message
 from routeworks.operators.changes.components import WANTS_INACTIVE_BOM, bom_labels
 from routeworks.operators.changes.steps import PHASES
-from routeworks.rules import ADD, FINAL_CONTROL_KEY, PRODUCTION_OPERATION, SORTING_MARK
+from routeworks.rules import ADD, SORTING_MARK
 
-_SOURCE = "copy source {source.routing_key}"
-
-# Condition and text of each warning, in the order of their numbers.
-_WARNINGS = (
-    (
-        f"creates AND contains(upper(source.description), '{SORTING_MARK}') <> source.sorts",
-        f"{_SOURCE}: name and operations disagree about {SORTING_MARK}"
-        " ('{source.description}'); the operations were used",
+# Each warning and when it applies, in the order of their numbers.
+_WARNINGS = {
+    "copy source {key}: name and operations disagree about YMHI ('{name}'); the operations were used": (
+        f"creates AND contains(upper(source.description), '{SORTING_MARK}') <> source.sorts"
     ),
-    ("creates AND NOT source.produces", f"{_SOURCE} has no production operation {PRODUCTION_OPERATION}"),
-    (
-        "creates AND source.sorts AND layout <> 'MD_SORTING'",
-        f"{_SOURCE} has a {SORTING_MARK} sorting operation, layout {{layout}} expects none",
+    "copy source {key} has no production operation 0020": "creates AND NOT source.produces",
+    "copy source {key} has a YMHI sorting operation, layout {layout} expects none": (
+        "creates AND source.sorts AND layout <> 'MD_SORTING'"
     ),
-    ("creates AND NOT source.finishes", f"{_SOURCE} has no final step ({FINAL_CONTROL_KEY})"),
-    ("creates", "layout {layout} not verified on ERP yet"),
-    (
-        f"version_open AND blocked IS NULL AND {WANTS_INACTIVE_BOM}",
-        "alt BOM {alt_bom} is not an active alt BOM ({active})",
+    "copy source {key} has no final step (PP94)": "creates AND NOT source.finishes",
+    "layout {layout} not verified on ERP yet": "creates",
+    "alt BOM {alt_bom} is not an active alt BOM ({active})": (
+        f"version_open AND blocked IS NULL AND {WANTS_INACTIVE_BOM}"
     ),
-)
+}
 
 
 def _warning_texts() -> str:
     """An array with one entry per warning, null where it does not apply."""
-    active = f"if(active_boms IS NULL, 'none', '[' || {listed('active_boms')} || ']')"
-    texts = (f"CASE WHEN {condition} THEN {message(text, active=active)} END" for condition, text in _WARNINGS)
+    fields = {
+        "key": "source.routing_key",
+        "name": "source.description",
+        "active": f"if(active_boms IS NULL, 'none', '[' || {listed('active_boms')} || ']')",
+    }
+    texts = (f"CASE WHEN {condition} THEN {message(text, **fields)} END" for text, condition in _WARNINGS.items())
     return f"array({', '.join(texts)})"
 
 

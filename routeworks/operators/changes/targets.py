@@ -8,7 +8,7 @@ from routeworks.functions.text import listed, message
 from routeworks.operators.erp.routings import RELEASED
 from routeworks.operators.erp.search import find_routings
 from routeworks.operators.requests import distinct_questions
-from routeworks.rules import ADD, RELEASED_STATUS, SORTING_MARK, TRIAL_MARK
+from routeworks.rules import ADD
 
 # The catalog columns that planning reads.
 PLANNING_COLUMNS = (
@@ -30,10 +30,17 @@ PLANNING_COLUMNS = (
 _MATCH_QUESTION = ["material", "request_key", "resource", "tool", "sorting"]
 _SOURCE_QUESTION = ["material", "copy_key", "resource", "sorting", "dept"]
 
+# The reasons why an Add has nothing to copy from.
+_NO_SOURCE = "no {kind} of this material to copy from {shape} (status 4, not flagged)"
+_SOURCE_NOT_FOUND = "COPY_FROM {copy_key} not found"
+_WRONG_KIND = "COPY_FROM {copy_key} must be a {kind}, status 4, not flagged"
+_WRONG_SHAPE = "COPY_FROM {copy_key} must be a routing {shape}"
+
 # Only moulding has a layout with a sorting slot.
 _LAYOUT_HAS_ROOM = "(sorting = '' OR dept = 'MD')"
-_SOURCE = """struct(
-    routing_key, routing_group, plnal, description, status, flagged, trial,
+_SOURCE = f"""struct(
+    routing_key, routing_group, plnal, description, trial,
+    {RELEASED} AS released,
     production_center IS NOT NULL AS produces,
     sorting_center IS NOT NULL AS sorts,
     final_operation IS NOT NULL AS finishes
@@ -87,20 +94,16 @@ def copy_sources(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_copy_source(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """Add to each Add either its `source` and whether that `fits` its layout, or a `source_problem`."""
     words = {
-        "kind": f"if({names_trial('resource')}, 'trial routing', 'normal (not {TRIAL_MARK}) routing')",
-        "shape": f"if(sorting <> '', 'with', 'without') || ' a {SORTING_MARK} sorting step'",
-        "state": f"'status {RELEASED_STATUS}, not flagged'",
+        "kind": f"if({names_trial('resource')}, 'trial routing', 'normal (not TRIAL) routing')",
+        "shape": "if(sorting <> '', 'with a YMHI sorting step', 'without a YMHI sorting step')",
     }
     return lookup(requests, sources.withColumnRenamed("source", "offer"), _SOURCE_QUESTION).selectExpr(
         "* EXCEPT (offer)",
         f"""CASE
-            WHEN offer IS NULL AND copy_key IS NULL
-                THEN {message("no {kind} of this material to copy from {shape} ({state})", **words)}
-            WHEN offer IS NULL THEN {message("COPY_FROM {copy_key} not found")}
-            WHEN offer.status <> '{RELEASED_STATUS}' OR offer.flagged OR offer.trial <> {names_trial("resource")}
-                THEN {message("COPY_FROM {copy_key} must be a {kind}, {state}", **words)}
-            WHEN offer.sorts <> (sorting <> '')
-                THEN {message("COPY_FROM {copy_key} must be a routing {shape}", **words)}
+            WHEN offer IS NULL AND copy_key IS NULL THEN {message(_NO_SOURCE, **words)}
+            WHEN offer IS NULL THEN {message(_SOURCE_NOT_FOUND)}
+            WHEN NOT offer.released OR offer.trial <> {names_trial("resource")} THEN {message(_WRONG_KIND, **words)}
+            WHEN offer.sorts <> (sorting <> '') THEN {message(_WRONG_SHAPE, **words)}
         END AS source_problem""",
         "CASE WHEN source_problem IS NULL THEN offer END AS source",
         f"""CASE WHEN source_problem IS NULL

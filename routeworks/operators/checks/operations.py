@@ -66,9 +66,8 @@ def _audit_profiles(master: MasterData) -> DataFrame:
         f"min({in_order}) FILTER (WHERE steus = '{FINAL_CONTROL_KEY}') AS final",
         f"bool_or(steus <=> '{TRIAL_CONTROL_KEY}') AS has_trial_step",
     )
-    return auditable_routings(master).join(roles, ROUTING_ID).selectExpr(
-        "*", f"{routing_key('routing_group', 'group_counter')} AS routing_key"
-    )
+    profiles = auditable_routings(master).join(roles, ROUTING_ID)
+    return profiles.selectExpr("*", f"{routing_key('routing_group', 'group_counter')} AS routing_key")
 
 
 def _match_routings(sheet: DataFrame, master: MasterData) -> DataFrame:

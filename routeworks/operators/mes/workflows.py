@@ -51,11 +51,11 @@ def ordered_steps(workflows: DataFrame) -> DataFrame:
     A workflow's steps already share a row, so they are sorted there and need no shuffle.
     """
     ranked = "transform(steps, (step, place) -> struct(step.step_sequence, place, step))"
-    pairs = (
-        workflows.selectExpr("* EXCEPT (steps)", f"sort_array({ranked}).step AS steps")
-        .selectExpr("* EXCEPT (steps)", "steps.step_name AS names", "posexplode_outer(steps) AS (index, step)")
+    ordered = workflows.selectExpr("* EXCEPT (steps)", f"sort_array({ranked}).step AS steps")
+    rows = ordered.selectExpr(
+        "* EXCEPT (steps)", "steps.step_name AS names", "posexplode_outer(steps) AS (index, step)"
     )
-    return pairs.selectExpr(
+    return rows.selectExpr(
         "* EXCEPT (names, index, step)",
         "coalesce(index, 0) + 1 AS step_position",
         "step.*",

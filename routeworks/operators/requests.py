@@ -17,7 +17,7 @@ from routeworks.functions.text import (
     without_leading_zeros,
     zero_padded,
 )
-from routeworks.rules import ACTIONS, ADD, ALL_BOMS, ASSIGN, DELETE, DEPARTMENTS, MATERIAL_WIDTH
+from routeworks.rules import ADD, ALL_BOMS, ASSIGN, DELETE, DEPARTMENTS, MATERIAL_WIDTH
 from routeworks.sources.schemas import require_columns
 from routeworks.sources.sheets import with_all_cells
 
@@ -125,9 +125,9 @@ def validate_requests(sheet: DataFrame, *kept: str) -> DataFrame:
         "upper(dept_cell) AS dept",
         f"if(alt_bom_cell = '', '1', {typed_alt_bom('alt_bom_cell')}) AS alt_bom",
     )
-    unknown_action = message("Action '{action_cell}' unknown (use " + ", ".join(ACTIONS) + ")")
-    unknown_dept = message("Dept '{dept_cell}' unknown (use " + ", ".join(DEPARTMENTS) + ")")
-    unreadable_bom = message("Alt Bom '{alt_bom_cell}' is not a number or " + ALL_BOMS)
+    unknown_action = message("Action '{action_cell}' unknown (use Add, Delete, Assign Components)")
+    unknown_dept = message("Dept '{dept_cell}' unknown (use MD, AS, PLT, STP)")
+    unreadable_bom = message("Alt Bom '{alt_bom_cell}' is not a number or ALL BOM")
     add_only = ("capacity", "sorting_capacity", "efficiency", "utilization", "assign_components", "copy_key")
     return cells.selectExpr(
         "row_id",

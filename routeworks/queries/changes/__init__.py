@@ -1,4 +1,7 @@
-"""Queries that plan, run and apply the changes that the sheet asks for."""
+"""Queries that plan, run and apply the changes that the sheet asks for.
+
+The single change sets are written together, by the jobs `build_change_sets` and `run_change_requests`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -3,7 +3,7 @@ WITH adds AS (
            if(sorting = '', 'without a YMHI sorting step', 'with a YMHI sorting step') AS shape
     FROM valid_requests
     WHERE action = 'Add'
-), judged AS (
+), screened AS (
     SELECT *, status = '4' AND NOT flagged AND trial = (resource ILIKE '%trial%') AS usable,
            (sorting_operation IS NOT NULL) = (sorting <> '') AS shaped,
            production_center IS NOT NULL AND final_operation IS NOT NULL
@@ -11,7 +11,7 @@ WITH adds AS (
     FROM adds JOIN catalog_profiles USING (material)
 ), picked AS (
     SELECT row_id, routing_key, usable, shaped, fitting
-    FROM judged
+    FROM screened
     WHERE if(copy_key IS NULL, usable AND shaped, routing_key = copy_key)
     QUALIFY row_number() OVER (
         PARTITION BY row_id

@@ -10,11 +10,11 @@ WITH held AS (
                + row_number() OVER (PARTITION BY material, length(version_text) > 40 ORDER BY row_id, alt_bom) AS number
     FROM wanted_versions JOIN missing_versions USING (row_id) LEFT JOIN held USING (material)
     WHERE skip_reason IS NULL AND NOT present
-), judged AS (
+), screened AS (
     SELECT *, CASE WHEN too_long THEN 'text too long'
                    WHEN number > 5000 OR list_contains(numbers, number) THEN 'no free version number' END AS error
     FROM numbered
 )
 SELECT row_id, alt_bom, material, existing_key AS target_key, version_text,
        if(error IS NULL, printf('%04d', number), NULL) AS verid, error
-FROM judged
+FROM screened

@@ -3,7 +3,7 @@ WITH typed AS (
                                  WHEN 'assign components' THEN 'Assign Components' END AS kind,
            CASE upper(alt_bom) WHEN 'ALL BOM' THEN 'ALL BOM' WHEN '' THEN '1' ELSE bom_digits END AS choice
     FROM request_cells
-), judged AS (
+), screened AS (
     SELECT *, CASE
         WHEN kind IS NULL THEN 'Action ''' || action || ''' unknown (use Add, Delete, Assign Components)'
         WHEN upper(dept) NOT IN ('MD', 'AS', 'PLT', 'STP') THEN 'Dept ''' || dept || ''' unknown (use MD, AS, PLT, STP)'
@@ -18,6 +18,6 @@ SELECT row_id, error, kind AS action, upper(dept) AS dept, material, resource, r
        if(kind = 'Delete', '', real_sorting) AS sorting, if(kind = 'Delete', NULL, choice) AS alt_bom,
        if(kind = 'Add', capacity, NULL) AS capacity,
        if(kind = 'Add', nullif(trunc(tool_cavity)::BIGINT, 0), NULL) AS tool_cavity
-FROM judged WHERE error IS NULL
+FROM screened WHERE error IS NULL
 UNION ALL BY NAME
-SELECT row_id, error FROM judged WHERE error IS NOT NULL
+SELECT row_id, error FROM screened WHERE error IS NOT NULL

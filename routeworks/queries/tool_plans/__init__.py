@@ -1,4 +1,7 @@
-"""Queries over the tool plan matrix and the requests that change it."""
+"""Queries over the tool plan matrix and the requests that change it.
+
+The triage results are written, as the tables of rejected requests, by the job that builds the upload.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -17,8 +17,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows are short but costly; a megabyte of them is worth more than one core. Large shuffles ignore this.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Join by hash instead of sorting both sides wherever every partition is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep a sketch per work center in a hash map, rather than sorting the input after the first 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM never compiles a longer method, and cleaning a wide sheet in one would be interpreted.
