@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.operators.changes.steps import PHASES, Selection
@@ -30,7 +31,7 @@ from routeworks.plans.reports import protect_input, publish
 from routeworks.rules import ACTIONS, DEFAULT_PLANT
 from routeworks.session import build_session
 from routeworks.sources import files
-from routeworks.sources.master import MasterData, conform, table_path
+from routeworks.sources.master import MasterData, conform
 from routeworks.sources.schemas import SCHEMAS
 from routeworks.sources.sheets import read_files, read_sheet
 from routeworks.sources.sinks import FORMATS, Report
@@ -39,6 +40,7 @@ log = logging.getLogger("routeworks")
 
 JOBS: tuple[Callable[..., Report], ...] = (
     intake.land_master_data,
+    intake.bucket_master_data,
     intake.ingest_requests,
     intake.validate_requests,
     intake.extract_master_data,
@@ -108,6 +110,8 @@ PLAIN_OPTIONS = {
     "sequence": {"type": int, "help": "sequence number of the production step (default: %(default)s)"},
     "factor": {"type": float, "help": "how many times off the median stands out (default: %(default)s)"},
     "replica": {"required": True, "help": "catalog namespace that holds the raw tables"},
+    "namespace": {"required": True, "help": "catalog namespace to store the tables in"},
+    "buckets": {"type": int, "help": "about one per 500 MB of operations (default: %(default)s)"},
     "request_folder": {"required": True, "help": "folder where request files arrive"},
     "log_folder": {"required": True, "help": "folder where run log files arrive"},
     "change_folder": {"required": True, "help": "folder where captured tool plan changes arrive"},
@@ -120,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     try:
         summary = run(build_session(f"routeworks {arguments.command}"), arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     except Exception:
@@ -180,7 +184,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Report]) -
         source.add_argument("--catalog", help="catalog namespace that holds the master tables")
         command.add_argument("--plant", default=DEFAULT_PLANT, help="default: %(default)s")
     if "run_log" in wanted:
-        command.add_argument("--log", required="master" not in wanted, help="log of earlier runs")
+        command.add_argument("--log", required="master" not in wanted, help="log of this sheet's earlier runs")
     if "selection" in wanted:
         command.add_argument("--rows", type=row_ranges, default=(), help="row ids, such as 5-12,20")
         command.add_argument("--only", type=str.title, choices=ACTIONS, help="only requests with this action")
@@ -199,10 +203,7 @@ def _open_master(spark: SparkSession, arguments: argparse.Namespace) -> MasterDa
 
 
 def _open_log(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """The log that --log names, else the one in the data folder, else an empty one for a first run."""
-    path = arguments.log
-    if not path and arguments.data and files.exists(spark, table_path(arguments.data, "run_log")):
-        path = table_path(arguments.data, "run_log")
-    if not path:
+    """A log belongs to one sheet's row ids, so it is never guessed: without --log there is none."""
+    if not arguments.log:
         return spark.createDataFrame([], SCHEMAS["run_log"]).limit(0)
-    return protect_input(conform(read_files(spark, path), "run_log"), path, arguments.output)
+    return protect_input(conform(read_files(spark, arguments.log), "run_log"), arguments.log, arguments.output)

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from routeworks.functions.relational import union_all
 from routeworks.operators import requests
 from routeworks.operators.erp.extracts import EXTRACTED_TABLES, count_material_rows, keyed_scan, requested_materials
+from routeworks.operators.erp.routings import ROUTING_ID
 from routeworks.plans.reports import SUMMARY, count_by, count_where
 from routeworks.sources import replicas
 from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
-from routeworks.sources.sinks import Report, write_report
+from routeworks.sources.sinks import Report, save_bucketed, write_report
 
 
 def ingest_requests(sheet: DataFrame) -> Report:
@@ -49,5 +50,21 @@ def land_master_data(spark: SparkSession, replica: str, output: str) -> Report:
     return {SUMMARY: union_all(*(count_where(landed.table(name), {name: "true"}) for name in tables))}
 
 
+def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024) -> Report:
+    """Store the master tables in a catalog namespace, laid out for repeated use with --catalog.
+
+    The operations, by far the largest table, are bucketed by routing, so jobs group and join them
+    where they lie. Tables with a plant are partitioned by it, so a job reads only its own.
+    """
+    for name in replicas.BUILDERS:
+        rows, table = master.table(name), f"{namespace}.{name}"
+        if name == "routing_operation":
+            save_bucketed(rows, table, ROUTING_ID, buckets)
+        else:
+            plant = "werks" if "werks" in rows.columns else None
+            rows.write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=plant)
+    return {}
+
+
 def _write_data_folder(tables: Report, folder: str) -> None:
     write_report({f"{name}.parquet": rows for name, rows in tables.items()}, folder)

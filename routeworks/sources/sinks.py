@@ -1,6 +1,6 @@
 """Writing result tables: one folder per table, replacing what an earlier run wrote there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,15 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     rows.write.format(file_format).options(**options).mode("overwrite").save(path)
 
 
+def save_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
+    """Replace a catalog table with one that joins and groups by `keys` without a shuffle.
+
+    Partitioning by the same keys first gives every bucket one sorted file instead of one per task.
+    """
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table, format="parquet", mode="overwrite")
+
+
 def write_report(tables: Report, folder: str, file_format: str = "parquet") -> None:
     """Write each table to `<folder>/<name>`. Nothing else in the folder is touched."""
     if tables:

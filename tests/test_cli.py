@@ -6,6 +6,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 from routeworks import cli, read_sheet
+from routeworks.plans import intake
 from tests.plant import production
 from tests.results import by_row, tuples
 
@@ -50,6 +51,18 @@ def test_failures_exit_with_a_message(plant, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_first_run_needs_no_log_and_continues_from_its_own(plant, tmp_path, capsys):
+    plant.routing("1", "M1", production())
+    sheet = write_sheet(tmp_path / "in", ["Action", "Dept", "Material", "Resource"], ["Delete", "AS", "700", "M1"])
+    output = str(tmp_path / "out")
+    command = ["run-change-requests", "--data", plant.folder, "--format", "csv", "-o", output]
+    assert cli.main([*command, "-i", sheet]) == 0
+    assert capsys.readouterr().out.startswith("Pending: 1\nSkipped: 1\n")
+    assert cli.main([*command, "-i", output, "--log", f"{output}/run_log"]) == 0
+    assert capsys.readouterr().out.startswith("Finished: 2\n")
+    assert by_row(read_sheet(plant.spark, output), "result_routing", "attempts") == [("Done: G/1 inactive", "2")]
+
+
 def test_selection_options():
     options = ["--rows", "5-7,10", "--only", "assign components", "--phase", "version", "--dry-run"]
     parsed = cli.build_parser().parse_args(["run-change-requests", "-i", "a", "-o", "b", "--data", "c", *options])
@@ -75,7 +88,7 @@ def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
         command = [job.__name__.replace("_", "-"), "--output", output, "--format", "csv", *given]
         return cli.main(list(map(str, command))) == 0 and any(output.glob("*/*.csv"))
 
-    on_landed_data = [job for job in cli.JOBS if "replica" not in inspect.signature(job).parameters]
+    reporting = [job for job in cli.JOBS if job not in (intake.land_master_data, intake.bucket_master_data)]
     with ThreadPoolExecutor(5) as pool:
-        outcomes = dict(zip(on_landed_data, pool.map(succeeds, on_landed_data), strict=True))
+        outcomes = dict(zip(reporting, pool.map(succeeds, reporting), strict=True))
     assert [job.__name__ for job, succeeded in outcomes.items() if not succeeded] == []

@@ -1,14 +1,17 @@
 """Landing raw replica tables, and cutting master data down to a sheet."""
 
+import pytest
+
 from routeworks import MasterData
 from routeworks.operators.checks.summary import check_summary
 from routeworks.operators.erp import extracts
+from routeworks.operators.erp.routings import routing_catalog
 from routeworks.plans import changes, intake
 from routeworks.queries import sql
 from routeworks.sources import replicas
 from tests import messy_plant
 from tests.plant import START, production
-from tests.results import assert_same_rows, run_sql, tuples
+from tests.results import assert_same_rows, physical_plan, run_sql, tuples
 
 MATNR = "700".zfill(18)
 LIST = {"mandt": "1", "plnty": "N", "plnnr": "G"}
@@ -92,6 +95,18 @@ def test_raw_tables_land_as_the_master_tables(plant, tmp_path):
     assert dict(tuples(report["summary"]))["routing_header"] == 2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_bucketed_operations_are_grouped_without_a_shuffle(plant):
+    messy_plant.fill(plant, seed=6)
+    intake.bucket_master_data(plant.master, "default", buckets=4)
+    # Only the work center table is small enough to be broadcast.
+    plant.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    bucketed, plain = map(routing_catalog, (MasterData.from_catalog(plant.spark, "default"), plant.master))
+    assert physical_plan(bucketed).count("Exchange hash") == physical_plan(plain).count("Exchange hash") - 1
+    assert "PartitionFilters: [isnotnull(werks" in physical_plan(bucketed)
+    assert tuples(bucketed.drop("work_centers")) == tuples(plain.drop("work_centers"))
+
+
 def test_narrowed_master_data_gives_the_same_answers(plant, tmp_path, monkeypatch):
     messy_plant.fill(plant, seed=5)
     plant.rows["change_requests"] = [row for row in plant.rows["change_requests"] if "70" in (row["material"] or "")]
