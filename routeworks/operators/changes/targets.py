@@ -53,13 +53,9 @@ def match_routings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     A request without a key matches by resource, tool and sorting, and trial resources match only
     trial routings. Several active matches are a problem, because guessing could change the wrong one.
     """
-    matches = find_routings(
-        distinct_questions(requests, _MATCH_QUESTION),
-        catalog,
-        f"contains(description, tool) AND contains(description, sorting) AND trial = {names_trial('resource')}",
-    )
+    matches = find_routings(distinct_questions(requests, _MATCH_QUESTION), catalog, ["tool", "sorting"])
     answers = aggregate(
-        matches,
+        matches.where(f"request_key IS NOT NULL OR trial = {names_trial('resource')}"),
         _MATCH_QUESTION,
         "count(*) AS matches",
         "min(struct(flagged, seniority, routing_key, description, trial, sorting_center)) AS best",

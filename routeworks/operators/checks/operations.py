@@ -83,9 +83,7 @@ def _match_routings(sheet: DataFrame, master: MasterData) -> DataFrame:
             THEN {routing_key("routing_group", counter("group_counter"))} END AS request_key""",
     )
     question = ["material", "request_key", "resource", "tool"]
-    matches = find_routings(
-        distinct_questions(requests, question), _audit_profiles(master), "contains(description, tool)"
-    )
+    matches = find_routings(distinct_questions(requests, question), _audit_profiles(master), ["tool"])
     profile = ["description", "production", "sorting", "final", "has_trial_step"]
     best = first_per_group(matches, question, ["group_counter", "routing_group"], *profile)
     return lookup(requests, best, question)

@@ -13,6 +13,7 @@ from routeworks.operators.erp.routings import (
     routing_delete_flags,
     routing_resources,
 )
+from routeworks.operators.erp.search import described_by
 from routeworks.operators.requests import distinct_questions, request_cells, requested_resources
 from routeworks.sources.master import MasterData
 
@@ -34,19 +35,11 @@ def routing_condition(sheet: DataFrame, resources: DataFrame, materials: DataFra
     A routing matches if it uses the resource and its description holds the tool, the work center
     text and the sorting work center. Of several, an unflagged one wins, and then the newest.
     """
-    cells = ["resource", "tool", "work_center_text", "sorting"]
-    question = ["material", *cells]
-    requests = request_cells(sheet, required=["resource"], text=cells)
-    matches = (
-        distinct_questions(requests, question)
-        .join(resources.withColumnRenamed("work_center", "resource"), ["material", "resource"])
-        .where(
-            """contains(description, tool)
-            AND contains(description, work_center_text)
-            AND contains(description, sorting)"""
-        )
-        .selectExpr("*", f"{NEWEST_FIRST} AS seniority")
-    )
+    texts = ["tool", "work_center_text", "sorting"]
+    question = ["material", "resource", *texts]
+    requests = request_cells(sheet, required=["resource"], text=["resource", *texts])
+    offered = resources.selectExpr("*", "work_center AS resource", f"{NEWEST_FIRST} AS seniority")
+    matches = described_by(distinct_questions(requests, question), offered, ["material", "resource"], texts)
     found = ["routing_group", "group_counter", "description"]
     best = first_per_group(matches, question, ["flagged", "seniority"], *found)
     checked = flag_present(lookup(requests, best, question), materials, ["material"], "at_plant").selectExpr(
@@ -93,11 +86,9 @@ def find_machines(sheet: DataFrame, master: MasterData) -> DataFrame:
     """
     question = ["material", "tool"]
     requests = request_cells(sheet, required=["tool"], text=["tool"])
-    matches = (
-        distinct_questions(requests, question)
-        .join(production_work_centers(master), "material")
-        .where("contains(description, tool) AND work_center <> tool")
-    )
+    matches = described_by(
+        distinct_questions(requests, question), production_work_centers(master), ["material"], ["tool"]
+    ).where("work_center <> tool")
     first_use = first_per_group(matches, [*question, "work_center"], ["plnnr", "plnal", "plnkn"], "umrez")
     machine = "struct(work_center, coalesce(string(try_cast(umrez AS bigint)), '') AS cavity)"
     machines = aggregate(first_use, question, f"sort_array(collect_list({machine})) AS machines")

@@ -1,10 +1,14 @@
 """Hand-worked cases for the request checks."""
 
+import pytest
+
 from routeworks import MasterData
 from routeworks.operators.checks.routings import check_routing_condition
-from routeworks.queries import checks
+from routeworks.operators.erp import search
+from routeworks.queries import changes, checks, sql
+from tests import messy_plant
 from tests.plant import final, operation, production
-from tests.results import by_row
+from tests.results import assert_same_rows, by_row, run_sql
 
 
 def test_routing_condition_codes_and_best_match(plant):
@@ -138,3 +142,11 @@ def test_a_key_beats_the_attributes(plant):
         (None, "not found"),
         ("0001, 0002", "attributes"),
     ]
+
+
+@pytest.mark.parametrize("query", [checks.check_summary, checks.find_work_centers_by_tool, changes.match_routings])
+def test_crowded_keys_give_the_same_matches(plant, monkeypatch, query):
+    monkeypatch.setattr(search, "CROWD_SIZE", 2)
+    monkeypatch.setattr(search, "MOST_CROWDS", 60)
+    messy_plant.fill(plant, seed=9)
+    assert_same_rows(plant.ask(query).toArrow(), run_sql(sql.statement(query.__name__), plant.folder))
