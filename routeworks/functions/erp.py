@@ -39,7 +39,7 @@ def route_name(material: str, group_counter: str) -> str:
 
 def alt_bom_number(cell: str) -> str:
     """An alternative BOM as a number: 0 if blank, null if it has letters."""
-    return f"if({is_blank(cell)}, 0, {digits_value(trimmed(cell))})"
+    return digits_value(f"concat('0', {trimmed(cell)})")
 
 
 def names_trial(text: str) -> str:

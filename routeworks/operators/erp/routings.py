@@ -41,6 +41,9 @@ NEWEST_FIRST = f"struct(-coalesce({digits_value('group_counter')}, 0) AS age, ro
 # Catalog rows that production can use.
 RELEASED = f"status = '{RELEASED_STATUS}' AND NOT flagged"
 
+# A catalog operation in a form that sorts in operation order.
+_STEP = "struct(number, plnkn, work_center)"
+
 
 def headers(master: MasterData, *conditions: str) -> DataFrame:
     """The plant's live header rows that meet the conditions, with readable columns added."""
@@ -173,61 +176,76 @@ def routing_operations(master: MasterData) -> DataFrame:
     return catalog_routings(master).join(steps.distinct(), ROUTING_ID, "left")
 
 
-def routing_catalog(master: MasterData, only: DataFrame | None = None) -> DataFrame:
-    """One row per material and routing, with its ordered operations and the roles among them.
+def routing_catalog(master: MasterData, searched: DataFrame | None = None) -> DataFrame:
+    """One row per material and routing, with its production, sorting and final operation.
 
     Production is the first operation 0020. Sorting is the first later operation on a sorting work
     center, and the final operation is the last later one with the final control key. Without a
     production operation every operation counts as later.
 
-    Spark computes just the aggregates whose columns the caller selects. The array `work_centers`, by
-    which routings are searched, is bounded by the work center table and can list `only` some names.
+    The array `work_centers` tells which of the `searched` work center names the routing uses.
     """
-    sorts = f"startswith(upper(work_center), '{SORTING_MARK}')"
-    step = "struct(number, plnkn, work_center)"
-    roles = aggregate(
-        flag_present(catalog_operations(master), work_centers(master, only), ["arbid"], "searched"),
+    steps = catalog_operations(master)
+    if searched is None:
+        steps = steps.selectExpr("*", "false AS searched")
+    else:
+        steps = flag_present(steps, work_centers(master, only=searched), ["arbid"], "searched")
+    return (
+        catalog_routings(master)
+        .join(_roles(steps), ROUTING_ID, "left")
+        .selectExpr(
+            *ROUTING_NAME,
+            "routing_key",
+            "plnal",
+            f"{NEWEST_FIRST} AS seniority",
+            "description",
+            "status",
+            "flagged",
+            f"{names_trial('description')} OR coalesce(on_trial_center, false) AS trial",
+            "coalesce(centers, array()) AS work_centers",
+            "production.work_center AS production_center",
+            "production.bmsch AS production_qty",
+            "production.umrez AS cavity",
+            "production.usr04 AS efficiency",
+            "production.usr05 AS utilization",
+            "sorting.number AS sorting_operation",
+            "sorting.work_center AS sorting_center",
+            "final.number AS final_operation",
+            "final.bmsch AS final_qty",
+        )
+    )
+
+
+def catalog_listing(master: MasterData) -> DataFrame:
+    """The catalog with each routing's operations spelled out in order, and the size of its group."""
+    steps = f"sort_array(collect_set({_STEP}))"
+    printed = listed(f"transform({steps}, step -> concat(step.number, ':', step.work_center))")
+    lists = aggregate(
+        catalog_operations(master), ROUTING_ID, f"bigint(size({steps})) AS operation_count", f"{printed} AS operations"
+    )
+    group = ["material", "routing_group"]
+    catalog = routing_catalog(master).join(
+        lists.drop("plnty").withColumnRenamed("plnnr", "routing_group"), ["routing_group", "plnal"], "left"
+    )
+    sized = lookup(catalog, aggregate(catalog_routings(master), group, "count(*) AS group_size"), group)
+    return sized.fillna({"operation_count": 0, "operations": ""}).drop("plnal", "seniority", "work_centers")
+
+
+def _roles(steps: DataFrame) -> DataFrame:
+    """Spark computes only those of these aggregates that the caller goes on to select."""
+    produces, finishes = f"number = '{PRODUCTION_OPERATION}'", f"steus = '{FINAL_CONTROL_KEY}'"
+    firsts = aggregate(
+        steps.where(f"searched OR runs_trials OR sorts OR {produces} OR {finishes}"),
         ROUTING_ID,
-        f"sort_array(collect_set({step})) AS steps",
         "collect_set(work_center) FILTER (WHERE searched) AS centers",
-        f"bool_or({names_trial('work_center')}) AS on_trial_center",
-        f"""min(struct(plnkn, work_center, bmsch, umrez, usr04, usr05))
-            FILTER (WHERE number = '{PRODUCTION_OPERATION}') AS production""",
-        f"min({step}) FILTER (WHERE {sorts}) AS first_sorting",
-        f"min({step}) FILTER (WHERE {sorts} AND number > '{PRODUCTION_OPERATION}') AS later_sorting",
-        f"max(struct(number, plnkn, bmsch)) FILTER (WHERE steus = '{FINAL_CONTROL_KEY}') AS last_final",
-    ).selectExpr(
+        "bool_or(runs_trials) AS on_trial_center",
+        f"min(struct(plnkn, work_center, bmsch, umrez, usr04, usr05)) FILTER (WHERE {produces}) AS production",
+        f"min({_STEP}) FILTER (WHERE sorts) AS first_sorting",
+        f"min({_STEP}) FILTER (WHERE sorts AND number > '{PRODUCTION_OPERATION}') AS later_sorting",
+        f"max(struct(number, plnkn, bmsch)) FILTER (WHERE {finishes}) AS last_final",
+    )
+    return firsts.selectExpr(
         "*",
         "if(production IS NULL, first_sorting, later_sorting) AS sorting",
-        f"""CASE WHEN production IS NULL OR last_final.number > '{PRODUCTION_OPERATION}'
-            THEN last_final END AS final""",
+        f"if(production IS NULL OR last_final.number > '{PRODUCTION_OPERATION}', last_final, NULL) AS final",
     )
-    joined = catalog_routings(master).join(roles, ROUTING_ID, "left")
-    return joined.selectExpr(
-        *ROUTING_NAME,
-        "routing_key",
-        "plnal",
-        f"{NEWEST_FIRST} AS seniority",
-        "description",
-        "status",
-        "flagged",
-        f"{names_trial('description')} OR coalesce(on_trial_center, false) AS trial",
-        "bigint(coalesce(array_size(steps), 0)) AS operation_count",
-        listed("transform(steps, step -> concat(step.number, ':', step.work_center))") + " AS operations",
-        "coalesce(centers, array()) AS work_centers",
-        "production.work_center AS production_center",
-        "production.bmsch AS production_qty",
-        "production.umrez AS cavity",
-        "production.usr04 AS efficiency",
-        "production.usr05 AS utilization",
-        "sorting.number AS sorting_operation",
-        "sorting.work_center AS sorting_center",
-        "final.number AS final_operation",
-        "final.bmsch AS final_qty",
-    )
-
-
-def with_group_size(catalog: DataFrame, master: MasterData) -> DataFrame:
-    """Add how many catalog routings the material has in the same group."""
-    group = ["material", "routing_group"]
-    return lookup(catalog, aggregate(catalog_routings(master), group, "count(*) AS group_size"), group)

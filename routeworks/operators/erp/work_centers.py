@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from routeworks.functions.erp import LIVE
+from routeworks.functions.erp import LIVE, names_trial
 from routeworks.functions.relational import first_per_group, last_per_group
 from routeworks.functions.text import cleaned, number, trimmed
+from routeworks.rules import SORTING_MARK
 from routeworks.sources.master import MasterData
 
 
@@ -19,6 +20,8 @@ def work_centers(master: MasterData, only: DataFrame | None = None) -> DataFrame
         "description AS machine_name",
         "objty = 'A' AS is_machine",
         f"{LIVE} AS center_live",
+        f"startswith(upper(work_center), '{SORTING_MARK}') AS sorts",
+        f"{names_trial('work_center')} AS runs_trials",
     )
     return centers if only is None else centers.join(only, "work_center", "left_semi")
 

@@ -39,7 +39,7 @@ class ChangePlan:
         requests = validate_requests(sheet)
         if run_log is not None:
             requests = with_history(requests, run_log)
-        catalog = routing_catalog(master, only=requested_resources(sheet)).select(*targets.PLANNING_COLUMNS)
+        catalog = routing_catalog(master, searched=requested_resources(sheet)).select(*targets.PLANNING_COLUMNS)
         requests, self.catalog = materialize_all(requests, catalog)
         self.requests = selection.apply(requests)
         self.valid = steps.with_steps(self.requests.where("error IS NULL"), self.phases)

@@ -30,8 +30,7 @@ def routing_delete_flags(master: MasterData) -> Report:
 
 def routing_catalog(master: MasterData) -> Report:
     """Build one row per routing with its ordered operations and their roles."""
-    catalog = routings.with_group_size(routings.routing_catalog(master), master)
-    return {"catalog": catalog.drop("plnal", "seniority", "work_centers")}
+    return {"catalog": routings.catalog_listing(master)}
 
 
 def operation_values(master: MasterData) -> Report:

@@ -53,8 +53,7 @@ def routing_delete_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per routing with its ordered operations."""
-    master = open_master(spark, data_dir)
-    return routings.with_group_size(routings.routing_catalog(master), master).select(
+    return routings.catalog_listing(open_master(spark, data_dir)).select(
         *ROUTING_NAME, "description", "status", "flagged", "trial", "operation_count", "operations", "group_size"
     )
 

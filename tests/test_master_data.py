@@ -104,7 +104,7 @@ def test_bucketed_operations_are_grouped_without_a_shuffle(plant):
     bucketed, plain = map(routing_catalog, (MasterData.from_catalog(plant.spark, "default"), plant.master))
     assert physical_plan(bucketed).count("Exchange hash") == physical_plan(plain).count("Exchange hash") - 1
     assert "PartitionFilters: [isnotnull(werks" in physical_plan(bucketed)
-    assert tuples(bucketed.drop("work_centers")) == tuples(plain.drop("work_centers"))
+    assert tuples(bucketed) == tuples(plain)
 
 
 def test_narrowed_master_data_gives_the_same_answers(plant, tmp_path, monkeypatch):
