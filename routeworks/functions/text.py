@@ -16,7 +16,7 @@ LARGEST_NUMBER = "1e15"
 # (?U) makes \s cover all Unicode white space, such as the no-break space.
 _TRIMMED = r"(?Us)^\s*+(.*\S)"
 _CLEANED = r"(?Us)^\s*+(.*(?=\.0\s*\z)|.*\S)"
-_DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*\z"
+_DECIMAL = r"(?U)^\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*\z"
 
 
 def quoted(value: str) -> str:
@@ -58,7 +58,7 @@ def cleaned_tool(cell: str) -> str:
 
 def number(cell: str) -> str:
     """The cell as a double, or null if it is anything but a plain decimal ('1,200', '85%', 'NaN')."""
-    value = f"try_cast(regexp_extract(nullif({cell}, ''), r'{_DECIMAL}') AS double)"
+    value = f"CASE WHEN {cell} RLIKE r'{_DECIMAL}' THEN try_cast({trimmed(cell)} AS double) END"
     # Unlike `abs`, this has the value twice in the condition, which makes Spark parse the cell only once.
     return f"CASE WHEN greatest({value}, -{value}) < {LARGEST_NUMBER} THEN {value} END"
 

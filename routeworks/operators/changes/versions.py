@@ -110,45 +110,19 @@ def version_inserts(
     """The new versions, each with either a `verid` or an `error`.
 
     A material's numbers count on, in sheet order, from its highest one that survives `deletes`.
-    `reserved` are the inserts of earlier runs, which the replica may not show yet: their numbers are
-    taken, and a request that is retried does not get those versions a second time.
+    `reserved` are the inserts of earlier runs, which the replica may not show yet. Their numbers are
+    taken, and a step that is retried gets its own ones again, so that it cannot leave duplicates.
     """
     wanted = decisions.selectExpr(
         "row_id", "explode(version_boms) AS alt_bom", "material", "target_key", "target_description"
-    ).selectExpr(
-        "* EXCEPT (target_description)",
-        f"{version_text('alt_bom')} AS version_text",
-        f"length(version_text) > {TEXT_LIMIT} AS too_long",
-    )
-    held = live_versions(master).selectExpr("material", f"{trimmed('verid')} AS verid")
-    held = _without(held, deletes)
-    if reserved is not None:
-        held = held.unionByName(reserved.select("material", "verid"))
-        wanted = wanted.join(reserved, ["row_id", "alt_bom", "material"], "left_anti")
-    in_use = aggregate(
-        held.selectExpr("material", f"{digits_value('verid')} AS number"),
-        ["material"],
-        f"max(number) FILTER (WHERE number < {VERSION_LIMIT}) AS highest",
-        f"bool_or(number = {VERSION_LIMIT}) AS limit_taken",
-    )
-    numbered = number_within(wanted, ["material", "too_long"], ["row_id", "alt_bom"], "offset")
-    checked = lookup(numbered, in_use, ["material"]).selectExpr(
-        "*",
-        "coalesce(highest, 0) + offset AS number",
-        f"""CASE
-            WHEN too_long THEN 'text too long'
-            WHEN number > {VERSION_LIMIT} OR (number = {VERSION_LIMIT} AND limit_taken) THEN 'no free version number'
-        END AS error""",
-    )
-    return checked.selectExpr(
-        "row_id",
-        "alt_bom",
-        "material",
-        "target_key",
-        "version_text",
-        "CASE WHEN error IS NULL THEN lpad(number, 4, '0') END AS verid",
-        "error",
-    )
+    ).selectExpr("* EXCEPT (target_description)", f"{version_text('alt_bom')} AS version_text")
+    held = _without(live_versions(master).selectExpr("material", f"{trimmed('verid')} AS verid"), deletes)
+    if reserved is None:
+        return _numbered(wanted, held)
+    version = ["row_id", "alt_bom", "material"]
+    reserved = reserved.select(*version, "verid").distinct()
+    fresh = _numbered(wanted.join(reserved, version, "left_anti"), union_all(held, reserved))
+    return union_all(fresh, wanted.join(reserved, version))
 
 
 def as_stored_versions(versions: DataFrame) -> DataFrame:
@@ -168,6 +142,27 @@ def merge_version_changes(stored: DataFrame, deletes: DataFrame, inserts: DataFr
     return union_all(kept, added)
 
 
+def _numbered(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """Add `verid` or `error` to the wanted versions, given the (material, verid) pairs in use."""
+    in_use = aggregate(
+        held.selectExpr("material", f"{digits_value('verid')} AS number"),
+        ["material"],
+        f"max(number) FILTER (WHERE number < {VERSION_LIMIT}) AS highest",
+        f"bool_or(number = {VERSION_LIMIT}) AS limit_taken",
+    )
+    measured = wanted.selectExpr("*", f"length(version_text) > {TEXT_LIMIT} AS too_long")
+    numbered = number_within(measured, ["material", "too_long"], ["row_id", "alt_bom"], "offset")
+    checked = lookup(numbered, in_use, ["material"]).selectExpr(
+        "*",
+        "coalesce(highest, 0) + offset AS number",
+        f"""CASE
+            WHEN too_long THEN 'text too long'
+            WHEN number > {VERSION_LIMIT} OR (number = {VERSION_LIMIT} AND limit_taken) THEN 'no free version number'
+        END AS error""",
+    )
+    return checked.selectExpr(*wanted.columns, "if(error IS NULL, lpad(number, 4, '0'), NULL) AS verid", "error")
+
+
 def _without(versions: DataFrame, deletes: DataFrame) -> DataFrame:
     removed = deletes.where("verid IS NOT NULL").select("material", "verid").distinct()
     return lookup(versions, removed, ["material", "verid"], "left_anti")

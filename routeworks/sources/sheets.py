@@ -55,8 +55,8 @@ def read_sheet(
         sheet = sheet.drop("source_row_id").withColumnRenamed("row_id", "source_row_id")
     if "row_id" not in sheet.columns:
         sheet = _numbered(sheet)
-    others = [name for name in sheet.columns if name != "row_id"]
-    return sheet.selectExpr(*map(_typed, ["row_id", *others]))
+    row_id_first = sorted(sheet.dtypes, key=lambda column: column[0] != "row_id")
+    return sheet.selectExpr(*(_typed(name, stored_type) for name, stored_type in row_id_first))
 
 
 def read_files(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -101,10 +101,13 @@ def _spelling(header: str) -> str:
     return re.sub(r"[\W_]", "", header.lower())
 
 
-def _typed(name: str) -> str:
+def _typed(name: str, stored_type: str) -> str:
     """A broken row id fails the read, since results are tied to it; a broken time is just unknown."""
     if name not in _COLUMN_TYPES:
         return "`" + name.replace("`", "``") + "`"
+    if name in REQUEST_CELLS and stored_type in ("float", "double"):
+        # A converted workbook stores material numbers as floats, which a plain cast would print as 7.0E9.
+        return f"if({name} = try_cast({name} AS bigint), string(try_cast({name} AS bigint)), string({name})) AS {name}"
     cast = "try_cast" if name == "submitted_at" else "cast"
     return f"{cast}({name} AS {_COLUMN_TYPES[name]}) AS {name}"
 

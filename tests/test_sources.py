@@ -61,6 +61,12 @@ def test_spreadsheet_export_gets_canonical_columns_and_row_numbers(spark, tmp_pa
     assert by_row(sheet, "matnr")[0] == "0" * 17 + "1"
 
 
+def test_numbers_of_a_converted_workbook_read_as_typed(spark, tmp_path):
+    rows = [(1, 7000000001.0, 0.95), (2, None, float("nan"))]
+    spark.createDataFrame(rows, ["row_id", "Material", "Efficiency"]).write.parquet(str(tmp_path / "sheet"))
+    assert tuples(read_sheet(spark, str(tmp_path / "sheet"))) == [(1, "7000000001", "0.95"), (2, None, "NaN")]
+
+
 def test_repeated_row_ids_are_replaced(spark, tmp_path):
     path = write_csv(tmp_path / "sheet.csv", ["row_id", "material"], [7, "a"], [7, "b"], [None, "c"])
     assert tuples(read_sheet(spark, path), "row_id", "source_row_id", "material") == [
