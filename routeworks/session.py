@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without the web page, nobody reads the formatted plan that Spark would print anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has its session to itself. A class loader per session only slows down code generation.

@@ -1,8 +1,11 @@
 """Landing raw replica tables, and cutting master data down to a sheet."""
 
+from functools import partial
+
 import pytest
 
 from routeworks import MasterData
+from routeworks.operators.checks.operations import audit_operations
 from routeworks.operators.checks.summary import check_summary
 from routeworks.operators.erp import extracts
 from routeworks.operators.erp.routings import routing_catalog
@@ -101,10 +104,12 @@ def test_bucketed_operations_are_grouped_without_a_shuffle(plant):
     intake.bucket_master_data(plant.master, "default", buckets=4)
     # Only the work center table is small enough to be broadcast.
     plant.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
-    bucketed, plain = map(routing_catalog, (MasterData.from_catalog(plant.spark, "default"), plant.master))
-    assert physical_plan(bucketed).count("Exchange hash") == physical_plan(plain).count("Exchange hash") - 1
-    assert "PartitionFilters: [isnotnull(werks" in physical_plan(bucketed)
-    assert tuples(bucketed) == tuples(plain)
+    for view in (routing_catalog, partial(audit_operations, plant.sheet)):
+        bucketed, plain = map(view, (MasterData.from_catalog(plant.spark, "default"), plant.master))
+        by_routing = "Exchange hashpartitioning(plnty"
+        assert physical_plan(bucketed).count(by_routing) == physical_plan(plain).count(by_routing) - 1
+        assert "PartitionFilters: [isnotnull(werks" in physical_plan(bucketed)
+        assert tuples(bucketed) == tuples(plain)
 
 
 def test_narrowed_master_data_gives_the_same_answers(plant, tmp_path, monkeypatch):
