@@ -34,7 +34,7 @@ SLICE_ROWS = 512
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-type Columns = Mapping[str, ArrayLike]
+Columns = Mapping[str, ArrayLike]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
