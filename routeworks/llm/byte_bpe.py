@@ -11,7 +11,6 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from routeworks.llm.documents import TEXT, let, slices
-from routeworks.llm.lexicon import Codebook, Lexicon
+from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon
 from routeworks.llm.words import bounds_of
 
 # Contractions, then runs of letters, digits or other marks with one leading space, then white space.
@@ -116,7 +115,9 @@ def _fold_merges(word: str) -> str:
             slice(state.pairs, 1, best - 2),
             transform({beside}, pair -> {_rank("pair")}),
             slice(state.pairs, best + 2, {MAX_FOLDED_BYTES})))"""
-    turn = let("best", "int(array_position(state.pairs, array_min(state.pairs)))", f"IF(best IS NULL, state, {merge})")
+    # The place rides in the low digits of the rank, since `array_position` alone would take most of the time.
+    lowest = f"array_min(transform(state.pairs, (rank, place) -> rank * {MAX_FOLDED_BYTES} + place))"
+    turn = let("best", f"{lowest} % {MAX_FOLDED_BYTES} + 1", f"IF(best IS NULL, state, {merge})")
     finish = f"transform(array_compact(state.pieces), piece -> {_rank('piece')})"
     fold = f"aggregate(sequence(2, length({word})), {start}, (state, turn) -> {turn}, state -> {finish})"
     return f"IF({_rank(word)} IS NULL, {fold}, array({_rank(word)}))"
@@ -150,9 +151,9 @@ def _split(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
     """One row per block of texts: their words as numbers, and the words that this task has not met yet."""
     find_words = regex.compile(vocabulary.split_pattern).findall
     lexicon = Lexicon()
-    for block in (batch[part] for batch in batches for part in slices(batch["text"])):
-        words = [find_words(text, concurrent=False) for text in block["text"].to_pylist()]
-        numbers, new_words, first_new = lexicon.number(pa.array(list(chain.from_iterable(words)), pa.binary()))
+    for block in (batch[part] for batch in batches for part in slices(batch["text"], BLOCK_BYTES)):
+        words = [pa.array(find_words(text.as_py(), concurrent=False), pa.binary()) for text in block["text"]]
+        numbers, new_words, first_new = lexicon.number(pa.concat_arrays(words))
         ids: list[list[int] | None] = [None] * len(new_words)
         for index in np.flatnonzero(pc.binary_length(new_words).to_numpy() > MAX_FOLDED_BYTES):
             ids[index] = _merge_by_heap(new_words[index].as_py(), vocabulary.ranks)

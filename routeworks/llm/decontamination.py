@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import union_all
 from routeworks.llm import edit_distance
-from routeworks.llm.documents import IDENTITY, Columns, expand, identified, join_facts, settle
+from routeworks.llm.documents import IDENTITY, Columns, expand, identified, join_facts, save_step
 from routeworks.llm.words import bounds_of
 
 _FIELDS = {"item_id": "long", "item_chars": "int", "distance": "int", "passage": "string"}
@@ -71,7 +71,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of `docs`, unchanged, that contain no item of the benchmark."""
-    contaminated = settle(find_benchmark_items(docs, benchmark, matching).select(*IDENTITY))
+    contaminated = save_step(find_benchmark_items(docs, benchmark, matching).select(*IDENTITY))
     return join_facts(docs, contaminated, "left_anti")
 
 

@@ -29,9 +29,9 @@ TEXT = "coalesce(text, '')"
 
 # Tasks work through their texts in slices, so that numpy's temporaries fit in the processor's cache.
 SLICE_BYTES = 1 << 19
-SLICE_ROWS = 512
+_LEAST_ROW_BYTES = 1 << 9
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, ArrayLike]
@@ -64,27 +64,29 @@ def attach(docs: DataFrame, facts: DataFrame, **outputs: str) -> DataFrame:
 
 def let(name: str, value: str, body: str) -> str:
     """SQL that computes `value` once for `body`; inside a lambda it would be computed per element."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, (bound, nothing) -> bound, {name} -> {body})"
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows of about `max_bytes`. A text is never cut."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    """Consecutive runs of rows of about `max_bytes`. A text is never cut, and even an empty one takes room."""
+    ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES))
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(ends, max_bytes + (ends[start - 1] if start else 0), "right"))
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
 
 
-def annotate(docs: DataFrame, measure: Callable[..., Columns], fields: str, *inputs: str) -> DataFrame:
+def annotate(
+    docs: DataFrame, measure: Callable[..., Columns], fields: str, *inputs: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add `fields`, which `measure` computes from Arrow arrays of the texts and of further SQL `inputs`."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def measure_batch(*columns: pa.Array) -> pa.Array:
-        parts = (measure(*(column[rows] for column in columns)) for rows in slices(columns[0]))
+        parts = (measure(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes))
         return pa.concat_arrays([pa.record_batch(dict(part), schema).to_struct_array() for part in parts])
 
     # Spark would run a deterministic function a second time to push a filter on its result below it.
@@ -112,7 +114,7 @@ def expand(rows: DataFrame, produce: Callable[..., tuple[ArrayLike, Columns]], f
     return rows.mapInArrow(expand_partition, struct)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared checkpoint folder, and let go of the shuffles that led to it.
 
     The table outlives any executor. Without the release, the shuffles of all steps would stay on the

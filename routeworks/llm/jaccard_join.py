@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from routeworks.functions.graphs import connected_components
 from routeworks.functions.relational import aggregate, lookup, union_all
-from routeworks.llm.documents import IDENTITY, annotate, expand, identified, join_facts, settle
+from routeworks.llm.documents import IDENTITY, annotate, expand, identified, join_facts, save_step
 from routeworks.llm.segments import POSTING_FIELDS, SET_FIELDS, Segmentation
 
 # A block holds about this many shingles; a small set counts as `_LEAST_WEIGHT`, which bounds their number.
@@ -54,16 +54,16 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     """
     scheme = Segmentation(width, Fraction(str(threshold)))
     texts = identified(docs)
-    rows = settle(annotate(texts, scheme.describe, SET_FIELDS).drop("text"))
-    sets = settle(_distinct_sets(rows))
-    suspects = settle(_suspects(sets, texts, scheme))
-    probes = settle(_allocate(settle(_index(suspects, scheme))))
-    followers = settle(_follow_leaders(suspects, probes, scheme))
+    rows = save_step(annotate(texts, scheme.describe, SET_FIELDS).drop("text"))
+    sets = save_step(_distinct_sets(rows))
+    suspects = save_step(_suspects(sets, texts, scheme))
+    probes = save_step(_allocate(save_step(_index(suspects, scheme))))
+    followers = save_step(_follow_leaders(suspects, probes, scheme))
     between_blocks = _block_pairs(followers, probes, suspects).mapInArrow(
         partial(_verify_blocks, scheme=scheme), ", ".join(f"{name} long" for name in _LINK)
     )
     to_leaders = followers.where("attached AND set_id <> leader").selectExpr("set_id AS a", "leader AS b", *_LINK[2:])
-    links = settle(union_all(to_leaders, between_blocks))
+    links = save_step(union_all(to_leaders, between_blocks))
 
     named = lookup(links, sets.selectExpr("set_id AS a", "doc_id"), ["a"])
     named = lookup(named, sets.selectExpr("set_id AS b", "doc_id AS other_id"), ["b"])
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of several rows of that document, the one whose other columns come first as JSON stays.
     """
     firsts = jaccard_join(docs, width, threshold).documents.where("is_first")
-    firsts = settle(aggregate(firsts, IDENTITY, "count(*) > 1 AS repeated"))
+    firsts = save_step(aggregate(firsts, IDENTITY, "count(*) > 1 AS repeated"))
     single = join_facts(docs, firsts.where("NOT repeated"), "left_semi")
     if firsts.where("repeated").isEmpty():
         return single
@@ -174,7 +174,7 @@ def _block_pairs(followers: DataFrame, probes: DataFrame, suspects: DataFrame) -
 
     list_key, block = ["signature", "whole", "seeks_whole"], ["n_blocks", "clan", "place"]
     entries = lookup(probes.drop("centrality"), members, ["set_id"], "inner")
-    entries = settle(aggregate(entries, [*list_key, *block], "bool_or(chosen) AS chosen"))
+    entries = save_step(aggregate(entries, [*list_key, *block], "bool_or(chosen) AS chosen"))
     listed_clans = entries.selectExpr(
         "signature", "seeks_whole AS whole", "whole AS seeks_whole", "struct(n_blocks, clan) AS other"
     ).distinct()
@@ -230,7 +230,7 @@ def _spanning_forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 def _classes(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
     labelled = lookup(sets.drop("budgets"), components, ["set_id"])
-    labelled = settle(labelled.withColumn("component", F.coalesce("component", "set_id")))
+    labelled = save_step(labelled.withColumn("component", F.coalesce("component", "set_id")))
     classes = aggregate(
         labelled,
         ["component"],

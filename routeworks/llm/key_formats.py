@@ -1,4 +1,4 @@
-"""Recognise key material by its structure. Each function names what it has parsed, or returns None."""
+"""Recognise key material by its structure. A parser names what it has found, or returns None."""
 
 import base64
 import binascii
@@ -10,6 +10,8 @@ _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06,
 _MAX_NESTING = 16
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# A sequence of less than 64 KiB whose first element is a version or an algorithm identifier.
+_DER_OPENING = re.compile(rb"(?s)\x30(?:[\x00-\x7f]|\x81.|\x82..)(?:\x02\x01[\x00\x01]|\x30\x81?.\x06)")
 
 # Signature bytes of the JSON Web Algorithms (RFC 7518, RFC 8037); RSA goes by the size of the key.
 _SIGNATURE_SIZES = {
@@ -34,6 +36,11 @@ def from_hex(text: str) -> bytes:
     return binascii.unhexlify(text[: len(text) // 2 * 2])
 
 
+def opens_like_key(data: bytes) -> bool:
+    """Whether a key can begin with these first 15 or more bytes, so that decoding the rest is worthwhile."""
+    return data.startswith(_OPENSSH_MAGIC) or bool(_DER_OPENING.match(data))
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The format and the length in bytes of a private key with which `data` begins."""
     try:

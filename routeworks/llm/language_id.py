@@ -130,7 +130,7 @@ def fit_language_model(
     rates = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, max_examples / len(sizes) / size)))
     drawn = usable.where(F.col("draw") < rates[F.col("lang")]) if sizes else usable
     profiled = annotate(drawn, lambda texts: {"profile": learning.pack(_profiles(texts))}, "profile binary")
-    sample = learning.lowest_draws(profiled.drop("text").distinct(), max_examples)
+    sample = learning.lowest_draws(profiled.drop("text"), max_examples)
 
     family_of = {language: family for family, members in families.items() for language in members}
     features = learning.unpack([row.profile for row in sample], _WIDTH)

@@ -15,8 +15,8 @@ def draw(*columns: str) -> str:
 
 
 def lowest_draws(rows: DataFrame, most: int) -> list[Row]:
-    """Collect the at most `most` rows with the lowest `draw`, in its order."""
-    return rows.orderBy("draw").limit(most).collect()
+    """Collect the at most `most` distinct rows with the lowest `draw`, in its order."""
+    return rows.distinct().orderBy("draw").limit(most).collect()
 
 
 def root_frequencies(counts: np.ndarray) -> np.ndarray:

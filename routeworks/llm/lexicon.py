@@ -10,7 +10,10 @@ from routeworks.llm.words import bounds_of, ranges
 
 # A task that has met more words, or more bytes of them, forgets them all and starts anew.
 MAX_WORDS = 1 << 20
-MAX_WORD_BYTES = 1 << 24
+MAX_WORD_BYTES = 1 << 25
+
+# Numbering hashes the known words anew, which only a large block of texts makes up for.
+BLOCK_BYTES = 1 << 24
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,20 +27,15 @@ class Lexicon:
     """Numbers distinct words in the order in which they appear."""
 
     def __init__(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._bytes = 0
+        self._known = pa.array([], pa.binary())
 
     def number(self, words: pa.Array) -> tuple[np.ndarray, pa.Array, int]:
         """The number of each word, the words that are new, and the number of the first of those."""
-        if len(self._numbers) > MAX_WORDS or self._bytes > MAX_WORD_BYTES:
-            self._numbers, self._bytes = {}, 0
-        known, first_new = self._numbers, len(self._numbers)
-        coded = words.dictionary_encode()
-        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        numbers = np.array([known.setdefault(word, len(known)) for word in spellings], np.int32)
-        new_words = coded.dictionary.filter(numbers >= first_new)
-        self._bytes += new_words.nbytes
-        return numbers[coded.indices.to_numpy()], new_words, first_new
+        full = len(self._known) > MAX_WORDS or self._known.nbytes > MAX_WORD_BYTES
+        first_new = 0 if full else len(self._known)
+        coded = pa.concat_arrays([self._known[:first_new], words]).dictionary_encode()
+        self._known = coded.dictionary
+        return coded.indices[first_new:].to_numpy(), self._known[first_new:], first_new
 
 
 class Codebook:

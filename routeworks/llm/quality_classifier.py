@@ -89,6 +89,7 @@ def fit_quality_model(
         undecided = {view: Linear(np.zeros(width), 0.0) for view, width in _WIDTHS.items()}
         return QualityModel(undecided, tuple(metadata_columns), dict.fromkeys(_WIDTHS, 0))
 
+    # Both classes are held out in proportion, and the first and the last row keep both in training.
     sample.sort(key=lambda row: row.good)
     held_out = sample[1:-1:_CALIBRATE_ON_EVERY]
     del sample[1:-1:_CALIBRATE_ON_EVERY]

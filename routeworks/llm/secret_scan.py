@@ -23,21 +23,21 @@ _PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-# Kinds whose first group must also parse.
+# Kinds that begin a word and whose first group must also parse.
 _PARSED = {
-    "signed_token": (r"\b(e[wy][\w-]{8,}\.[\w-]+\.[\w-]+)", key_formats.signed_token),
-    "credentials": (r"\b(?i:basic)\x20+([A-Za-z0-9+/]{12,}=*)", key_formats.basic_credentials),
+    "signed_token": (r"(e[wy][\w-]{8,}\.[\w-]+\.[\w-]+)", key_formats.signed_token),
+    "credentials": (r"(?i:basic)\x20+([A-Za-z0-9+/]{12,}=*)", key_formats.basic_credentials),
 }
 # A key may be wrapped over lines, or sit in a string literal with its line breaks escaped. Its digits
 # open with an ASN.1 sequence or with OpenSSH's magic. Per encoding: opening, digit, bits of one, decoder.
 _LINE_BREAK = r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t]*)"
 _KEY_ENCODINGS = (
     (r"(?:M[A-I]|b3Bl)", r"[A-Za-z0-9+/_-]", 6, key_formats.from_base64),
-    (r"30", r"[0-9A-Fa-f]", 4, key_formats.from_hex),
+    (r"(?:30|6[Ff]70)", r"[0-9A-Fa-f]", 4, key_formats.from_hex),
 )
 _DIGITS_AFTER_OPENING = 28
-# Holds a 16384-bit RSA key in wrapped hex, the longest that key generators make.
-_LONGEST_KEY_TEXT = 32768
+# Room for 64 KiB in wrapped hex; a 16384-bit RSA key has 9.
+_LONGEST_KEY_TEXT = 1 << 18
 
 PATTERN_KINDS = tuple(_PATTERNS)
 KINDS = (*PATTERN_KINDS, *_PARSED, "private_key")
@@ -85,7 +85,7 @@ def _by_pattern(text: str) -> Iterator[Secret]:
 
 def _by_parsing(text: str) -> Iterator[Secret]:
     for kind, (pattern, parse) in _PARSED.items():
-        for match in re.finditer(pattern, text, re.ASCII):
+        for match in re.finditer(rf"(?<![\w-]){pattern}", text, re.ASCII):
             if parsed := parse(match[1]):
                 yield Secret(kind, *match.span(1), parsed)
 
@@ -95,8 +95,9 @@ def _private_keys(text: str) -> Iterator[Secret]:
     for opening, digit, bits, decode in _KEY_ENCODINGS:
         wrapped = re.compile(f"{digit}+(?:{_LINE_BREAK}{digit}+)*")
         end = 0
-        for candidate in re.finditer(f"{opening}(?={digit}{{{_DIGITS_AFTER_OPENING}}})", text):
-            if (start := candidate.start()) < end:
+        for candidate in re.finditer(f"{opening}(?=({digit}{{{_DIGITS_AFTER_OPENING}}}))", text):
+            start = candidate.start()
+            if start < end or not key_formats.opens_like_key(decode(candidate[0] + candidate[1])):
                 continue
             written = wrapped.match(text, start, start + _LONGEST_KEY_TEXT)[0]
             if key := key_formats.private_key(decode(re.sub(_LINE_BREAK, "", written))):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, lookup
 from routeworks.llm.chaining import Passages
-from routeworks.llm.documents import IDENTITY, Columns, attach, expand, identified, join_facts, settle
+from routeworks.llm.documents import IDENTITY, Columns, attach, expand, identified, join_facts, save_step
 from routeworks.llm.words import Words, window_hashes
 
 _SPAN = ("start", "end", "source_start", "source_end", "n_words", "edits")
@@ -25,7 +25,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     A verbatim passage is always found, unless parts of it first appear in still earlier documents.
     """
     texts = docs.select("doc_id", "text")
-    pairs = settle(_anchored_pairs(identified(docs), passages))
+    pairs = save_step(_anchored_pairs(identified(docs), passages))
     with_text = join_facts(texts, pairs, "inner").selectExpr(
         "source.*", "struct(fact.doc_id, fact.text_hash) AS later", "text AS later_text", "anchors"
     )

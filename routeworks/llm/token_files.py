@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +24,12 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from routeworks.llm import varbyte
-from routeworks.llm.documents import Columns, annotate, settle, slices
-from routeworks.llm.lexicon import Codebook, Lexicon
+from routeworks.llm.documents import Columns, annotate, save_step, slices
+from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon
 from routeworks.llm.words import Words, binaries, bounds_of, ranges, raw_bytes
 
 _SPACING_PROBE = " Two  words,\ta line's\r\nend \v\f42 (and more) "
+_WORDS_PER_CALL = 256
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str | Path, folder: str, end_id: int) -> None:
@@ -40,9 +42,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str | Path, folder: str,
     tokenize = _Tokenize(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
     id_type, id_count = tokenize.id_type, tokenize.id_count
     texts = docs.selectExpr("doc_id", "hash(text) AS text_hash", "text")
+    tokenized = annotate(texts, tokenize, "ids binary", slice_bytes=BLOCK_BYTES).drop("text")
     # The serial number lets the range partitioner cut through a row that is repeated very often.
-    tokenized = annotate(texts, tokenize, "ids binary").withColumn("serial", F.monotonically_increasing_id())
-    tokenized = settle(tokenized.drop("text"))
+    tokenized = save_step(tokenized.withColumn("serial", F.monotonically_increasing_id()))
 
     by_frequency = _ids_by_frequency(tokenized, id_type, id_count)
     rank_of = np.argsort(by_frequency).astype(np.uint32)
@@ -129,11 +131,13 @@ class _Tokenize:
 
     def _by_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        numbers, new_words, first_new = self.lexicon.number(words.strings())
-        spellings = new_words.to_numpy(zero_copy_only=False).tolist()
-        encoded = self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(spellings))
-        self.codebook.learn(first_new, np.array(encoded.ids, np.int32), counts)
+        numbers, new_words, first_new = self.lexicon.number(words.spellings())
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for some in batched(new_words.view(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.int32))
+            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        self.codebook.learn(first_new, np.concatenate(ids), np.concatenate(counts))
         return self.codebook.spell(numbers, words.bounds)
 
 

@@ -87,10 +87,10 @@ class Words:
         start, stop = (len(self.data[opening:place].tobytes().decode()) for place in places)
         return start, stop
 
-    def strings(self) -> pa.Array:
-        """The words themselves."""
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
         words_and_gaps = binaries(self.data, np.append(np.stack([self.starts, self.ends], axis=1), len(self.data)))
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).view(pa.string())
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
