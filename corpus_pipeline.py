@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeworks.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_classifier
-from routeworks.llm.documents import prepare, settle
+from routeworks.llm.documents import prepare, save_step
 from routeworks.llm.lexicon import tokenizer_file
 from routeworks.llm.queries import BYTE_RANKS, open_table
 
@@ -62,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the checkpoint folder and reread."""
     docs = open_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = save_step(stage(spark, docs, sf_dir))
     return docs
