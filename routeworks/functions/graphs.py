@@ -8,11 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import aggregate, first_per_group, lookup, union_all
+from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.sources.scratch import materialize, stage, stage_counting
 
-# Doubling the stride of a search costs about as much as this many passes.
-_PASSES_PER_STRIDE = 4
+# A search joins the nodes that it has visited into one table after this many levels, to keep its plan short.
+_LEVELS_PER_TABLE = 8
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -46,38 +46,22 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For every node that reaches a goal in one or more (node, child) steps: (node, depth, goal).
 
     The search runs backwards from all goals at once and visits a node once. Of several goals at the
-    least depth the lowest is named. A pass covers `stride` levels; the stride doubles every few passes
-    unless that would enlarge the graph, so a long chain does not take a pass per link.
+    least depth the lowest is named. Each pass covers one level, until a level is empty.
     """
-    edges, (edge_count,) = stage_counting(edges.select("node", "child"), "true")
+    edges = stage(edges.select("node", "child"))
     frontier = goals.selectExpr("node", "0 AS depth", "node AS goal")
-    found, stride, explored = [], 1, 0
+    found = []
     while True:
-        explored += stride
         reached = lookup(edges, frontier.withColumnRenamed("node", "child"), ["child"], "inner")
-        reached = reached.selectExpr("node", f"depth + {stride} AS depth", "goal")
-        nearest = first_per_group(reached, ["node"], ["depth", "goal"])
+        nearest = aggregate(reached, ["node"], "min(depth) + 1 AS depth", "min(goal) AS goal")
         if found:
             nearest = nearest.join(union_all(*found), "node", "left_anti")
-        frontier, (on_last_level,) = stage_counting(nearest, f"depth = {explored}")
+        frontier, (arrivals,) = stage_counting(nearest, "true")
         found.append(frontier)
-        if not on_last_level:
+        if not arrivals:
             return union_all(*found)
-        if len(found) > _PASSES_PER_STRIDE:
+        if len(found) > _LEVELS_PER_TABLE:
             found = [stage(union_all(*found))]
-            if (longer := _double_steps(edges, found[0], limit=edge_count)) is not None:
-                edges, stride = longer, 2 * stride
-                frontier = found[0].where(f"depth > {explored - stride}")
-
-
-def _double_steps(edges: DataFrame, visited: DataFrame, limit: int) -> DataFrame | None:
-    """The walks of two edges from the unvisited nodes, or None if the degrees show more than `limit`."""
-    first = lookup(edges, visited.select("node"), ["node"], "left_anti").toDF("node", "via")
-    second = edges.toDF("via", "child")
-    degrees = aggregate(union_all(first, second), ["via"], "double(count(node)) * count(child) AS walks")
-    if degrees.selectExpr("coalesce(sum(walks), 0)").first()[0] > limit:
-        return None
-    return stage(lookup(first, second, ["via"], "inner").select("node", "child").distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

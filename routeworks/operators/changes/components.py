@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, lookup
 from routeworks.functions.text import contains_any, is_blank, listed, message, one_of
-from routeworks.operators.erp.boms import active_boms, alt_bom_lists, bom_components
+from routeworks.operators.erp.boms import active_boms, bom_components
 from routeworks.rules import ADD, ALL_BOMS, ASSIGN, PACKING_OPERATION, PRODUCTION_OPERATION
 from routeworks.sources.master import MasterData
 
@@ -23,9 +23,9 @@ def bom_labels(numbers: str) -> str:
     return listed(f"transform({numbers}, number -> concat('B', number))")
 
 
-def with_wanted_boms(requests: DataFrame, master: MasterData) -> DataFrame:
-    """Add the material's `active_boms` and the `wanted_boms`; both are null rather than empty."""
-    return lookup(requests, alt_bom_lists(master), ["material"]).selectExpr(
+def with_wanted_boms(requests: DataFrame) -> DataFrame:
+    """Add the `wanted_boms`, null rather than empty. Reads the columns of `with_material_facts`."""
+    return requests.selectExpr(
         "*",
         f"""CASE
             WHEN alt_bom = '{ALL_BOMS}' THEN active_boms

@@ -29,7 +29,7 @@ OUTCOME_COLUMNS = ("row_id", "action", "material", "description", "source", "tar
 def decide_targets(requests: DataFrame) -> DataFrame:
     """Add `target_key`, the existing routing that a request works on, and what follows from it.
 
-    Reads the columns of `with_steps`, `with_material_block`, `match_routings` and `assign_layouts`.
+    Reads the columns of `with_steps`, `with_material_facts`, `match_routings` and `assign_layouts`.
     If the routing step is not open, the target is the request's own key. A routing that an earlier
     run created counts as existing even while the replica still lacks it.
     """

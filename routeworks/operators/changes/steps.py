@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from routeworks.functions.ordering import number_rows
-from routeworks.functions.relational import flag_present
+from routeworks.functions.relational import aggregate, flag_present, lookup, union_all
 from routeworks.functions.text import quoted
+from routeworks.operators.erp.boms import active_boms
 from routeworks.operators.erp.materials import discontinued_materials
 from routeworks.rules import ACTIONS, ADD, ASSIGN, DELETE, DISCONTINUED_STATUS
 from routeworks.sources.master import MasterData
@@ -37,6 +38,9 @@ _STEP_IN_PHASE = {
     "version": f"CASE action WHEN '{ADD}' THEN '{CREATE_VERSION}' WHEN '{DELETE}' THEN '{DELETE_VERSION}' END",
 }
 
+# The reason to skip every step of a request.
+_BLOCKED = f"CASE WHEN discontinued THEN 'material status {DISCONTINUED_STATUS} (not active in this plant)' END"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -57,7 +61,7 @@ class Selection:
         if self.rows:
             requests = requests.where(" OR ".join(f"row_id BETWEEN {low:d} AND {high:d}" for low, high in self.rows))
         if self.action:
-            requests = requests.where(f"error IS NOT NULL OR action = {quoted(self.action)}")
+            requests = requests.where(f"action = {quoted(self.action)} OR error IS NOT NULL")
         return requests
 
 
@@ -80,11 +84,16 @@ def with_steps(requests: DataFrame, phases: tuple[str, ...] = PHASES) -> DataFra
     return requests.selectExpr("*", *columns).drop("last_statuses")
 
 
-def with_material_block(requests: DataFrame, master: MasterData) -> DataFrame:
-    """Add `blocked`: the reason to skip every step of a request whose material is discontinued."""
-    reason = f"material status {DISCONTINUED_STATUS} (not active in this plant)"
-    flagged = flag_present(requests, discontinued_materials(master), ["material"], "discontinued")
-    return flagged.selectExpr("* EXCEPT (discontinued)", f"CASE WHEN discontinued THEN '{reason}' END AS blocked")
+def with_material_facts(requests: DataFrame, master: MasterData) -> DataFrame:
+    """Add the material's `active_boms`, null rather than empty, and any reason why it is `blocked`."""
+    mentions = union_all(
+        discontinued_materials(master).selectExpr("material", "true AS discontinued"),
+        active_boms(master).select("material", "alt_bom"),
+    )
+    facts = aggregate(
+        mentions, ["material"], "bool_or(discontinued) AS discontinued", "sort_array(collect_set(alt_bom)) AS boms"
+    ).selectExpr("material", f"{_BLOCKED} AS blocked", "CASE WHEN size(boms) > 0 THEN boms END AS active_boms")
+    return lookup(requests, facts, ["material"])
 
 
 def with_states(decisions: DataFrame) -> DataFrame:
@@ -127,5 +136,6 @@ def in_run_order(steps: DataFrame, name: str, start: int = 1) -> DataFrame:
 
 def request_steps(requests: DataFrame, master: MasterData, phases: tuple[str, ...] = PHASES) -> DataFrame:
     """One row per step, in `run_order`, of valid requests that have been through `with_steps`."""
-    steps = step_rows(with_material_block(requests, master), phases, "action", "blocked AS skip_reason")
+    flagged = flag_present(requests, discontinued_materials(master), ["material"], "discontinued")
+    steps = step_rows(flagged, phases, "action", f"{_BLOCKED} AS skip_reason")
     return in_run_order(steps, "run_order").select("row_id", "step", "phase", "skip_reason", "run_order")

@@ -16,30 +16,37 @@ from routeworks.operators.erp.routings import (
 from routeworks.operators.erp.search import described_by
 from routeworks.operators.requests import distinct_questions, request_cells, requested_resources
 from routeworks.sources.master import MasterData
+from routeworks.sources.scratch import materialize
 
 # The reason behind each skip code, from code 0 to code 3.
 SKIP_REASONS = ("Safe to add", "Routing already exists", "Material not at plant", "Inactive")
 
 NO_ROUTING = "No routing found"
 
+_DESCRIBING_CELLS = ["tool", "work_center_text", "sorting"]
+
 
 def check_routing_condition(sheet: DataFrame, master: MasterData) -> DataFrame:
     """Whether each request's routing exists, is inactive, is safe to add, or has no material here."""
-    resources = routing_resources(master, only=requested_resources(sheet))
-    return routing_condition(sheet, resources, materials_at_plant(master))
+    requests = materialize(condition_requests(sheet))
+    resources = routing_resources(master, only=requested_resources(requests))
+    return routing_condition(requests, resources, materials_at_plant(master))
+
+
+def condition_requests(sheet: DataFrame) -> DataFrame:
+    """The cleaned cells that a routing's condition depends on."""
+    return request_cells(sheet, required=["resource"], text=["resource", *_DESCRIBING_CELLS])
 
 
-def routing_condition(sheet: DataFrame, resources: DataFrame, materials: DataFrame) -> DataFrame:
-    """`check_routing_condition` against prepared `routing_resources` and `materials_at_plant`.
+def routing_condition(requests: DataFrame, resources: DataFrame, materials: DataFrame) -> DataFrame:
+    """Check `condition_requests` against prepared `routing_resources` and `materials_at_plant`.
 
     A routing matches if it uses the resource and its description holds the tool, the work center
     text and the sorting work center. Of several, an unflagged one wins, and then the newest.
     """
-    texts = ["tool", "work_center_text", "sorting"]
-    question = ["material", "resource", *texts]
-    requests = request_cells(sheet, required=["resource"], text=["resource", *texts])
+    question = ["material", "resource", *_DESCRIBING_CELLS]
     offered = resources.selectExpr("*", "work_center AS resource", f"{NEWEST_FIRST} AS seniority")
-    matches = described_by(distinct_questions(requests, question), offered, ["material", "resource"], texts)
+    matches = described_by(distinct_questions(requests, question), offered, ["material", "resource"], _DESCRIBING_CELLS)
     found = ["routing_group", "group_counter", "description"]
     best = first_per_group(matches, question, ["flagged", "seniority"], *found)
     checked = flag_present(lookup(requests, best, question), materials, ["material"], "at_plant").selectExpr(

@@ -13,6 +13,9 @@ from routeworks.operators.checks.routings import (
 )
 from routeworks.operators.checks.versions import check_version_exists, lookup_versions_fallback
 from routeworks.sources.master import MasterData
+from routeworks.sources.schemas import require_columns
+
+_REQUIRED = ("material", "resource", "tool", "capacity", "routing_group", "group_counter")
 
 
 def tally(findings: DataFrame, **verdicts: str) -> DataFrame:
@@ -29,6 +32,7 @@ def as_problem(verdict: str) -> str:
 
 def check_summary(sheet: DataFrame, master: MasterData) -> DataFrame:
     """How many requests got each verdict. The counts of every check add up to the sheet's rows."""
+    require_columns(sheet, _REQUIRED, "The request sheet")
     fixed = ("check_0020", "check_sorting", "check_final", "eff_check", "util_check")
     spelled_out = ("std_value_check", "check_header")
     audit = {name: name for name in fixed} | {name: as_problem(name) for name in spelled_out}

@@ -1,14 +1,15 @@
 """Cutting the ERP tables down to the materials of one request sheet."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import aggregate, lookup, union_all
+from routeworks.functions.relational import aggregate, union_all
 from routeworks.operators.erp.routings import ROUTING_ID
 from routeworks.operators.requests import distinct_questions, request_cells
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import stage, stage_counting
+from routeworks.sources.scratch import stage
 
 # The tables that carry a material, and what their row counts are called.
 MATERIAL_TABLES = {
@@ -17,47 +18,52 @@ MATERIAL_TABLES = {
     "material_bom": "bom_rows",
     "production_version": "version_rows",
 }
-EXTRACTED_TABLES = (*MATERIAL_TABLES, "routing_operation")
+EXTRACTED_TABLES = (*MATERIAL_TABLES, "routing_operation", "work_center")
 ROW_COUNTS = ("plant_rows", "header_rows", "operation_rows", "bom_rows", "version_rows")
 
-# Up to here the keys fit in a broadcast. Beyond, filtering by them would cost a shuffle of every table.
-SMALL_SHEET_MATERIALS = 100_000
-
 
 def requested_materials(sheet: DataFrame) -> DataFrame:
     return distinct_questions(request_cells(sheet), ["material"])
 
 
 def keyed_scan(master: MasterData, materials: DataFrame, table: str) -> DataFrame:
-    """The plant's rows of a table, unchanged, for a set of materials. Other tables than the ERP's stay whole.
+    """The plant's rows of an ERP table, unchanged, for a set of materials. Any other table stays whole.
 
     A routing that several of the materials share brings its operations once.
     """
     if table in MATERIAL_TABLES:
-        return lookup(master.at_plant(table), materials, ["material"], "left_semi").drop("material")
+        return master.at_plant(table).join(materials, "material", "left_semi").drop("material")
+    rows = master.table(table)
     if table == "routing_operation":
-        used = stage(keyed_scan(master, materials, "routing_header").select(*ROUTING_ID).distinct())
-        return lookup(master.table(table), used, ROUTING_ID, "left_semi")
-    return master.table(table)
+        used = stage(keyed_scan(master, materials, "routing_header").select(*ROUTING_ID))
+        return rows.join(used, ROUTING_ID, "left_semi").select(*rows.columns)
+    return rows
+
 
+def narrow(master: MasterData, materials: DataFrame) -> MasterData:
+    """Master data whose ERP tables hold only the `materials`, which should come from a staged table.
 
-def narrow_to_sheet(master: MasterData, sheet: DataFrame) -> MasterData:
-    """For a small sheet, master data that drops the rows of all other materials as it is scanned."""
-    materials, (count,) = stage_counting(requested_materials(sheet), "true")
-    if count > SMALL_SHEET_MATERIALS:
-        return master
-    return MasterData(partial(keyed_scan, master, materials), master.plant, whole=master)
+    Spark then knows their size. It filters by few keys while it scans; by many it partitions a table the
+    way that the grouping which follows would anyway.
+    """
+    return MasterData(partial(keyed_scan, master, materials), master.plant, whole=master.whole)
 
 
 def count_material_rows(master: MasterData, materials: DataFrame) -> DataFrame:
     """How many rows each of the materials has in each ERP table."""
     sizes = aggregate(master.table("routing_operation"), ROUTING_ID, "count(*) AS operation_rows")
     links = master.at_plant("routing_header").select("material", *ROUTING_ID).distinct()
-    shares = union_all(
-        materials.selectExpr("material", "true AS requested"),
-        lookup(links, sizes, ROUTING_ID, "inner").select("material", "operation_rows"),
+    return add_up(
+        materials,
+        ROW_COUNTS,
+        links.join(sizes, ROUTING_ID).select("material", "operation_rows"),
         *(master.at_plant(table).selectExpr("material", f"1L AS {n}") for table, n in MATERIAL_TABLES.items()),
     )
-    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ROW_COUNTS)
-    counted = aggregate(shares, ["material"], *totals, "bool_or(requested) AS requested")
+
+
+def add_up(materials: DataFrame, counts: Sequence[str], *shares: DataFrame) -> DataFrame:
+    """Per one of the `materials`, the sums of the `counts` over frames that each have some of them."""
+    stacked = union_all(materials.selectExpr("material", "true AS requested"), *shares)
+    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in counts)
+    counted = aggregate(stacked, ["material"], *totals, "bool_or(requested) AS requested")
     return counted.where("requested").drop("requested")

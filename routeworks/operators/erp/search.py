@@ -1,41 +1,19 @@
-"""Finding the routings or versions that questions may mean, without trying every pair."""
+"""Finding the routings that questions may mean."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from routeworks.functions.relational import aggregate, lookup
+from routeworks.functions.relational import lookup
 
-# With more questions than this on one key, listing its offers under their terms is cheaper than pairing.
-CROWD_SIZE = 500
 
-# Bounds the broadcast of the crowded keys. Any less crowded ones beyond it are joined plainly.
-MOST_CROWDS = 100_000
-
-_PIECE_WIDTHS = (8, 4, 2, 1)
-
-
-def candidates(questions: DataFrame, offers: DataFrame, on: Sequence[str], term: str, terms: str) -> DataFrame:
-    """The pairs with equal `on` columns that are worth testing; the caller applies the test.
+def described_by(questions: DataFrame, routings: DataFrame, on: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The pairs with equal `on` columns whose routing's `description` holds all of the question's `texts`.
 
-    A pair can only pass if the question's `term` is in the offer's array `terms`. Where a key is
-    crowded, that becomes part of the join key, so the work grows with the sum of the key's questions
-    and offers instead of with their product.
+    A material has a few dozen routings, so each question meets few of them. The texts are tested inside
+    the join, and adaptive execution splits a material that is asked about very often.
     """
-    sizes = aggregate(questions, on, "count(*) AS crowd").where(f"crowd > {CROWD_SIZE}")
-    crowds = F.broadcast(sizes.orderBy(["crowd", *on], ascending=False).limit(MOST_CROWDS))
-    asked = lookup(questions, crowds, on).selectExpr("* EXCEPT (crowd)", f"if(crowd > 0, {term}, NULL) AS term")
-    listed = lookup(offers, crowds, on).selectExpr(
-        "* EXCEPT (crowd)", f"explode_outer(if(crowd > 0, {terms}, NULL)) AS term"
-    )
-    return lookup(asked, listed, [*on, "term"], "inner").drop("term")
-
-
-def described_by(questions: DataFrame, routings: DataFrame, on: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    """The pairs with equal `on` columns whose routing's `description` holds all of the question's `texts`."""
-    filled = " ".join(f"WHEN {text} <> '' THEN {text}" for text in texts)
-    pairs = candidates(questions, routings, on, _piece(f"CASE {filled} ELSE '' END"), _pieces("description"))
+    pairs = lookup(questions, routings, on, "inner")
     return pairs.where(" AND ".join(f"contains(description, {text})" for text in texts))
 
 
@@ -52,15 +30,3 @@ def find_routings(questions: DataFrame, routings: DataFrame, texts: Sequence[str
     asked = questions.selectExpr("*", "request_key IS NOT NULL AS by_key", "coalesce(request_key, resource) AS entry")
     unless_keyed = [f"if(by_key, '', {text})" for text in texts]
     return described_by(asked, listed, ["material", "by_key", "entry"], unless_keyed).drop("by_key", "entry")
-
-
-def _pieces(text: str) -> str:
-    """All substrings of the piece widths, and ''. They include the `_piece` of whatever the text contains."""
-    arrays = (f"regexp_extract_all({text}, '(?s)(?=(.{{{width}}}))')" for width in _PIECE_WIDTHS)
-    return f"array_distinct(concat({', '.join(arrays)}, array('')))"
-
-
-def _piece(text: str) -> str:
-    """A substring of the widest piece width that fits."""
-    widest_first = "|".join(f".{{{width}}}" for width in _PIECE_WIDTHS)
-    return f"regexp_extract({text}, '(?s){widest_first}', 0)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from routeworks.functions.erp import IS_ROUTING, LIVE, UNDELETED, alt_bom_number, counter, routing_key
-from routeworks.functions.relational import aggregate, lookup
+from routeworks.functions.relational import aggregate
 from routeworks.functions.text import is_blank, trimmed
 from routeworks.operators.erp.routings import operations, tool_name
 from routeworks.sources.master import MasterData
@@ -63,4 +63,4 @@ def version_attributes(master: MasterData) -> DataFrame:
         f"array_remove(collect_set({tool_name('entry')}), '') AS tools",
     )
     versions = live_versions(master).select("material", "verid", "version_text", *task_list).distinct()
-    return lookup(versions, attributes, task_list, "inner")
+    return versions.join(attributes, task_list)

@@ -41,6 +41,7 @@ def discontinued_component_impact(master: MasterData) -> DataFrame:
     """Every material that contains a discontinued one at any depth, with the nearest such component."""
     lines = active_boms(master).selectExpr("material AS node", "explode(components.idnrk) AS idnrk")
     edges = lines.selectExpr("node", f"{without_leading_zeros('idnrk')} AS child").distinct()
+    edges = edges.where(f"NOT {is_blank('node')} AND NOT {is_blank('child')}")
     discontinued = discontinued_materials(master).where(f"NOT {is_blank('material')}").distinct()
     affected = nearest_goals(edges, discontinued.toDF("node")).toDF("material", "depth", "blocking_material")
     return flag_present(affected, discontinued, ["material"], "self_discontinued")

@@ -76,9 +76,9 @@ def distinct_questions(requests: DataFrame, question: Sequence[str]) -> DataFram
     return requests.select(*question).distinct().where("material <> ''")
 
 
-def requested_resources(sheet: DataFrame) -> DataFrame:
-    """The distinct `work_center` names that a sheet asks for."""
-    return request_cells(sheet, required=["resource"], work_center=cleaned("resource")).select("work_center").distinct()
+def requested_resources(requests: DataFrame) -> DataFrame:
+    """The distinct `work_center` names that cleaned requests ask for."""
+    return requests.selectExpr("resource AS work_center").distinct()
 
 
 def normalize_requests(sheet: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from routeworks.functions.erp import key_counter, key_group
 from routeworks.operators.changes import components, layouts, review, routings, steps, targets, versions
 from routeworks.operators.changes.history import with_history
 from routeworks.operators.changes.steps import EVERYTHING, FAILED, Selection
+from routeworks.operators.erp.extracts import narrow
 from routeworks.operators.erp.routings import catalog_routings, routing_catalog
 from routeworks.operators.erp.versions import versions_by_routing
-from routeworks.operators.requests import annotate, requested_resources, validate_requests
+from routeworks.operators.requests import annotate, distinct_questions, requested_resources, validate_requests
 from routeworks.plans.reports import SUMMARY, count_by
 from routeworks.rules import PRODUCTION_BOM_USAGE, ROUTING_LIST_TYPE
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import concurrently, materialize, materialize_all
+from routeworks.sources.scratch import concurrently, materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
 from routeworks.sources.sinks import Report
 from routeworks.sources.stored import SnapshotTable
@@ -24,10 +25,12 @@ from routeworks.sources.stored import SnapshotTable
 class ChangePlan:
     """The decisions on a sheet's requests, built up stage by stage as far as a caller needs them.
 
-    Creating a plan validates the sheet and builds the routing catalog, each once. With a `run_log`,
-    the steps that earlier runs finished are not planned again.
+    Creating a plan validates the selected rows and builds the routing catalog of their materials, each
+    once. With a `run_log`, the steps that earlier runs finished are not planned again.
     """
 
+    catalog_columns = targets.PLANNING_COLUMNS
+
     def __init__(
         self,
         sheet: DataFrame,
@@ -35,21 +38,28 @@ class ChangePlan:
         selection: Selection = EVERYTHING,
         run_log: DataFrame | None = None,
     ):
-        self.sheet, self.master, self.phases = sheet, master, selection.phases
-        requests = validate_requests(sheet)
-        if run_log is not None:
-            requests = with_history(requests, run_log)
-        catalog = routing_catalog(master, searched=requested_resources(sheet)).select(*targets.PLANNING_COLUMNS)
-        requests, self.catalog = materialize_all(requests, catalog)
-        self.requests = selection.apply(requests)
+        self.sheet, self.phases = sheet, selection.phases
+        selected = selection.apply(validate_requests(sheet))
+        self.requests, (self.master, self.catalog) = concurrently(
+            sheet.sparkSession,
+            lambda: materialize(selected if run_log is None else with_history(selected, run_log)),
+            lambda: self._load(selected, master),
+        )
         self.valid = steps.with_steps(self.requests.where("error IS NULL"), self.phases)
         self.invalid = self.requests.where("error IS NOT NULL")
 
+    def _load(self, requests: DataFrame, master: MasterData) -> tuple[MasterData, DataFrame]:
+        """The master data of the requests' materials, and its catalog."""
+        asked = stage(distinct_questions(requests, ["material", "resource"]))
+        narrowed = narrow(master, asked.select("material"))
+        catalog = routing_catalog(narrowed, searched=requested_resources(asked))
+        return narrowed, materialize(catalog.select(*self.catalog_columns))
+
     @cached_property
     def targets(self) -> DataFrame:
         """The valid requests with the existing routing that each works on."""
         matched = targets.match_routings(self.valid, self.catalog)
-        return routings.decide_targets(steps.with_material_block(layouts.assign_layouts(matched), self.master))
+        return routings.decide_targets(layouts.assign_layouts(steps.with_material_facts(matched, self.master)))
 
     @cached_property
     def routings(self) -> DataFrame:
@@ -60,7 +70,7 @@ class ChangePlan:
     @cached_property
     def components(self) -> DataFrame:
         """`routings`, with the components phase decided."""
-        return components.decide_components(components.with_wanted_boms(self.routings, self.master))
+        return components.decide_components(components.with_wanted_boms(self.routings))
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -84,7 +94,7 @@ def plan_changes(sheet: DataFrame, master: MasterData, selection: Selection = EV
     decisions = materialize(plan.decisions)
     return {
         **plan.report(decisions),
-        "steps": steps.request_steps(plan.valid, master, plan.phases).orderBy("run_order"),
+        "steps": steps.request_steps(plan.valid, plan.master, plan.phases).orderBy("run_order"),
         "warnings": review.plan_warnings(decisions),
         "collisions": review.request_collisions(decisions),
         SUMMARY: count_by(plan.requests, "if(error IS NULL, 'planned: ' || action, 'invalid')"),
@@ -145,7 +155,7 @@ def build_change_sets(
     decisions = materialize(plan.decisions)
     states = steps.step_rows(decisions, plan.phases, state="state", skip_reason="skip")
     return {
-        **change_sets(decisions, master, run_date or date.today()),
+        **change_sets(decisions, plan.master, run_date or date.today()),
         "skipped": states.where("skip_reason IS NOT NULL").drop("state"),
         SUMMARY: count_by(states, "step || ': ' || state"),
     }
@@ -156,7 +166,7 @@ def store_routing_changes(sheet: DataFrame, master: MasterData, path: str) -> Da
     table = SnapshotTable(sheet.sparkSession, path)
     stored, decisions = concurrently(
         sheet.sparkSession,
-        lambda: table.read_or_create(routings.as_stored_routings(catalog_routings(master.whole))),
+        lambda: table.read_or_create(routings.as_stored_routings(catalog_routings(master))),
         lambda: materialize(ChangePlan(sheet, master).routings.select(*routings.OUTCOME_COLUMNS)),
     )
     return table.commit(routings.merge_routing_changes(stored, decisions, master))
@@ -164,9 +174,10 @@ def store_routing_changes(sheet: DataFrame, master: MasterData, path: str) -> Da
 
 def version_changes(sheet: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame]:
     """A sheet's version deletes and inserts; the numbers of the inserts depend on the deletes."""
-    decisions = materialize(ChangePlan(sheet, master).decisions.select(*versions.OUTCOME_COLUMNS))
-    deletes = versions.version_deletes(decisions, master)
-    return deletes, versions.version_inserts(decisions, deletes, master)
+    plan = ChangePlan(sheet, master)
+    decisions = materialize(plan.decisions.select(*versions.OUTCOME_COLUMNS))
+    deletes = versions.version_deletes(decisions, plan.master)
+    return deletes, versions.version_inserts(decisions, deletes, plan.master)
 
 
 def store_version_changes(sheet: DataFrame, master: MasterData, path: str) -> DataFrame:
@@ -174,7 +185,7 @@ def store_version_changes(sheet: DataFrame, master: MasterData, path: str) -> Da
     table = SnapshotTable(sheet.sparkSession, path)
     stored, changes = concurrently(
         sheet.sparkSession,
-        lambda: table.read_or_create(versions.as_stored_versions(versions_by_routing(master.whole))),
+        lambda: table.read_or_create(versions.as_stored_versions(versions_by_routing(master))),
         lambda: version_changes(sheet, master),
     )
     return table.commit(versions.merge_version_changes(stored, *changes))

@@ -32,11 +32,11 @@ def validate_requests(sheet: DataFrame) -> Report:
 def extract_master_data(sheet: DataFrame, master: MasterData, output: str) -> Report:
     """Store the ERP tables for just the requested materials in `<output>/extract`.
 
-    That folder has the layout of a data folder, so later checks of the sheet can run against it.
+    That folder has the layout of a data folder and all work centers, so the sheet's ERP checks can run on it.
     """
     materials = stage(requested_materials(sheet))
     folder = f"{output}/extract"
-    _write_data_folder({name: keyed_scan(master.whole, materials, name) for name in EXTRACTED_TABLES}, folder)
+    _write_data_folder({name: keyed_scan(master, materials, name) for name in EXTRACTED_TABLES}, folder)
     stored = MasterData.from_folder(sheet.sparkSession, folder, master.plant, verify=False)
     return {"row_counts": count_material_rows(stored, materials)}
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE parts AS (
     SELECT DISTINCT material, ltrim(part.idnrk, '0') AS component
     FROM (SELECT material, unnest(components) AS part FROM active_bom_rows)
+    WHERE trimmed(material) <> '' AND trimmed(component) <> ''
 ), retired AS (
     SELECT material FROM plant_materials WHERE discontinued
 ), paths AS (

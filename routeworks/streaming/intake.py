@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from routeworks.operators.checks.materials import with_count
-from routeworks.operators.checks.routings import routing_condition
+from routeworks.operators.checks.routings import condition_requests, routing_condition
 from routeworks.operators.erp.boms import alt_bom_counts
 from routeworks.operators.erp.materials import materials_at_plant
 from routeworks.operators.erp.routings import routing_resources
@@ -30,7 +30,7 @@ def check_arriving_requests(
     )
 
     def check(sheet: DataFrame, batch: int) -> None:
-        findings = with_count(routing_condition(sheet, resources, materials), bom_counts)
+        findings = with_count(routing_condition(condition_requests(sheet), resources, materials), bom_counts)
         rows = validate_requests(sheet, "submitted_at").join(findings, "row_id")
         if_valid = (f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in _FINDINGS)
         stored = checked.write(batch, rows.selectExpr("row_id", "submitted_at", "error", *if_valid))

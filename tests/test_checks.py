@@ -1,14 +1,17 @@
 """Hand-worked cases for the request checks."""
 
+import re
+
 import pytest
 
 from routeworks import MasterData
-from routeworks.operators.checks.routings import check_routing_condition
-from routeworks.operators.erp import search
+from routeworks.operators.checks.routings import check_routing_condition, condition_requests
+from routeworks.operators.erp.routings import routing_resources
+from routeworks.operators.erp.search import described_by
 from routeworks.queries import changes, checks, sql
 from tests import messy_plant
 from tests.plant import final, operation, production
-from tests.results import assert_same_rows, by_row, run_sql
+from tests.results import assert_same_rows, by_row, physical_plan, run_sql
 
 
 def test_routing_condition_codes_and_best_match(plant):
@@ -145,8 +148,20 @@ def test_a_key_beats_the_attributes(plant):
 
 
 @pytest.mark.parametrize("query", [checks.check_summary, checks.find_work_centers_by_tool, changes.match_routings])
-def test_crowded_keys_give_the_same_matches(plant, monkeypatch, query):
-    monkeypatch.setattr(search, "CROWD_SIZE", 2)
-    monkeypatch.setattr(search, "MOST_CROWDS", 60)
+def test_searches_on_another_messy_plant(plant, query):
     messy_plant.fill(plant, seed=9)
     assert_same_rows(plant.ask(query).toArrow(), run_sql(sql.statement(query.__name__), plant.folder))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_many_tools_with_one_stem_on_one_material_split_the_search(plant):
+    for counter in range(40):
+        plant.routing(str(counter), f"M1 - TOOLING-{100 * counter:06d}", production())
+    for number in range(4000):
+        plant.request(tool=f"TOOLING-{number:06d}")
+        plant.request(material=str(1000 + number % 50))
+    asked = condition_requests(plant.sheet.repartition(8))
+    offered = routing_resources(plant.master).withColumnRenamed("work_center", "resource")
+    matches = described_by(asked, offered, ["material", "resource"], ["tool"]).select("tool", "group_counter")
+    assert sorted(matches.collect()) == [(f"TOOLING-{100 * counter:06d}", str(counter)) for counter in range(40)]
+    assert re.search(r"Join\(skew=true\).*Contains\(description", physical_plan(matches))

@@ -5,6 +5,8 @@ import inspect
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from routeworks import cli, read_sheet
 from routeworks.plans import intake
 from tests.plant import production
@@ -51,6 +53,21 @@ def test_failures_exit_with_a_message(plant, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "missing"),
+    [
+        ("check-operation-values", "capacity, material, resource"),
+        ("check-routing-condition", "material, resource"),
+        ("check-summary", "capacity, group_counter, material, resource, routing_group"),
+        ("plan-changes", "action, dept, material, resource"),
+    ],
+)
+def test_all_missing_columns_are_named_at_once(plant, tmp_path, capsys, job, missing):
+    sheet = write_sheet(tmp_path / "in", ["Tool"], ["T1"])
+    assert cli.main([job, "-i", sheet, "-o", str(tmp_path / "out"), "--data", plant.folder]) == 1
+    assert f"missing required columns: {missing}\n" in capsys.readouterr().err
+
+
 def test_a_first_run_needs_no_log_and_continues_from_its_own(plant, tmp_path, capsys):
     plant.routing("1", "M1", production())
     sheet = write_sheet(tmp_path / "in", ["Action", "Dept", "Material", "Resource"], ["Delete", "AS", "700", "M1"])

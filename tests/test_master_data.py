@@ -6,6 +6,7 @@ import pytest
 
 from routeworks import MasterData
 from routeworks.operators.checks.operations import audit_operations
+from routeworks.operators.checks.routings import check_routing_condition
 from routeworks.operators.checks.summary import check_summary
 from routeworks.operators.erp import extracts
 from routeworks.operators.erp.routings import routing_catalog
@@ -112,21 +113,33 @@ def test_bucketed_operations_are_grouped_without_a_shuffle(plant):
         assert tuples(bucketed) == tuples(plain)
 
 
-def test_narrowed_master_data_gives_the_same_answers(plant, tmp_path, monkeypatch):
+@pytest.fixture
+def partly_requested(plant):
+    """A messy plant whose sheet asks for about half of its materials."""
     messy_plant.fill(plant, seed=5)
     plant.rows["change_requests"] = [row for row in plant.rows["change_requests"] if "70" in (row["material"] or "")]
-    narrowed = extracts.narrow_to_sheet(plant.master, plant.sheet)
-    for table in extracts.EXTRACTED_TABLES:
+    return plant
+
+
+def test_a_plan_loads_only_its_materials_and_gives_the_same_answers(partly_requested, tmp_path):
+    plant = partly_requested
+    narrowed = changes.ChangePlan(plant.sheet, plant.master).master
+    for table in (*extracts.MATERIAL_TABLES, "routing_operation"):
         assert 0 < narrowed.table(table).count() < len(plant.rows[table]) * 0.8
     for name, result in {
         "check_summary": check_summary(plant.sheet, narrowed),
-        "apply_routing_changes": changes.store_routing_changes(plant.sheet, narrowed, str(tmp_path / "routings")),
-        "apply_version_changes": changes.store_version_changes(plant.sheet, narrowed, str(tmp_path / "versions")),
+        "apply_routing_changes": changes.store_routing_changes(plant.sheet, plant.master, str(tmp_path / "routings")),
+        "apply_version_changes": changes.store_version_changes(plant.sheet, plant.master, str(tmp_path / "versions")),
     }.items():
         assert_same_rows(result.toArrow(), run_sql(sql.statement(name), plant.folder))
 
-    monkeypatch.setattr(extracts, "SMALL_SHEET_MATERIALS", 3)
-    assert extracts.narrow_to_sheet(narrowed.whole, plant.sheet) is narrowed.whole
+
+def test_the_erp_checks_give_the_same_rows_on_an_extract(partly_requested, tmp_path):
+    plant = partly_requested
+    intake.extract_master_data(plant.sheet, plant.master, str(tmp_path))
+    extract = MasterData.from_folder(plant.spark, str(tmp_path / "extract"))
+    for check in (check_routing_condition, audit_operations):
+        assert tuples(check(plant.sheet, extract)) == tuples(check(plant.sheet, plant.master))
 
 
 def test_a_sheet_without_materials_replaces_the_extracts_with_empty_ones(plant, tmp_path):
