@@ -1,6 +1,9 @@
 """Checking requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routeworks.operators.checks.materials import with_count
 from routeworks.operators.checks.routings import condition_requests, routing_condition
@@ -9,28 +12,34 @@ from routeworks.operators.erp.materials import materials_at_plant
 from routeworks.operators.erp.routings import routing_resources
 from routeworks.operators.requests import quarantine, validate_requests
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import materialize_all
+from routeworks.sources.scratch import concurrently, stage
 from routeworks.sources.stored import BatchTable
 from routeworks.streaming.arrivals import run_stream
 
 _FINDINGS = ("skip", "routing_group", "group_counter", "alt_bom_count")
 
+# Materials are hashed into this many slots, which bounds the list of those that a batch needs.
+_SLOTS = 4096
+_SLOT = f"pmod(hash(material), {_SLOTS})"
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def check_arriving_requests(
     requests: DataFrame, master: MasterData, output: str, interval: str | None = None
 ) -> DataFrame:
     """Append every request to `<output>/checked`, and the invalid ones, as typed, to `<output>/quarantine`.
 
-    The master data is prepared once, when the stream starts, and serves all of its batches.
+    The master data is prepared once, when the stream starts. A batch reads only the part with its materials.
     """
     spark = requests.sparkSession
     checked, rejected = BatchTable(spark, f"{output}/checked"), BatchTable(spark, f"{output}/quarantine")
-    resources, materials, bom_counts = materialize_all(
-        routing_resources(master), materials_at_plant(master), alt_bom_counts(master)
-    )
+    views = routing_resources(master), materials_at_plant(master), alt_bom_counts(master)
+    prepared = concurrently(spark, *(partial(store_by_material, view) for view in views))
 
     def check(sheet: DataFrame, batch: int) -> None:
-        findings = with_count(routing_condition(condition_requests(sheet), resources, materials), bom_counts)
+        asked = condition_requests(sheet)
+        resources, materials, bom_counts = read_near(asked, *prepared)
+        findings = with_count(routing_condition(asked, resources, materials), bom_counts)
         rows = validate_requests(sheet, "submitted_at").join(findings, "row_id")
         if_valid = (f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in _FINDINGS)
         stored = checked.write(batch, rows.selectExpr("row_id", "submitted_at", "error", *if_valid))
@@ -38,3 +47,15 @@ def check_arriving_requests(
 
     run_stream(requests, check, f"{output}/progress/intake", interval)
     return checked.read()
+
+
+def store_by_material(rows: DataFrame) -> DataFrame:
+    """Stage rows in the order of their material's `slot`, in small row groups that a scan can skip."""
+    ordered = rows.withColumn("slot", F.expr(_SLOT)).repartitionByRange("slot").sortWithinPartitions("slot")
+    return stage(ordered, options={"parquet.block.size": _ROW_GROUP_BYTES})
+
+
+def read_near(requests: DataFrame, *stored: DataFrame) -> list[DataFrame]:
+    """Of each table from `store_by_material`, the slots that hold the requests' materials."""
+    slots = [str(slot) for (slot,) in requests.selectExpr(_SLOT).distinct().collect()]
+    return [rows.where(f"slot IN ({', '.join(slots) or 'NULL'})").drop("slot") for rows in stored]

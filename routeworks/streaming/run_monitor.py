@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import aggregate, lookup, union_all
+from routeworks.functions.relational import aggregate, union_all
 from routeworks.operators.changes.history import logged_outcomes
 from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED
 from routeworks.sources.stored import KeyedTable
@@ -32,40 +32,25 @@ def track_hourly_outcomes(lines: DataFrame, output: str, interval: str | None =
 def track_turnaround(requests: DataFrame, lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep each request's wait for its first attempt in `<output>/turnaround`.
 
-    Spark's outer join of two streams needs a watermark and would drop late rows. So both streams are
-    stored as narrow events, and each batch recomputes just the requests that it mentions.
+    Spark's outer join of two streams needs a watermark and would drop late rows. So the stream's state holds,
+    per request, its submission and the times of its attempts. A batch reads and writes only the requests
+    that it mentions, however late a line is.
     """
-    spark = requests.sparkSession
-    events = KeyedTable(spark, f"{output}/turnaround_events", ["row_id", "log_id"])
-    table = KeyedTable(spark, f"{output}/turnaround", ["row_id"])
-
-    def update(arrived: DataFrame, batch: int) -> None:
-        events.upsert(arrived.distinct(), batch)
-        low, high = arrived.selectExpr("min(row_id)", "max(row_id)").first()
-        stored = events.read()
-        # The range reaches the Parquet scan, which then skips the files of long settled requests.
-        nearby = stored.where(stored.row_id.between(low, high))
-        table.upsert(turnaround(lookup(nearby, arrived.select("row_id").distinct(), ["row_id"], "left_semi")), batch)
-
+    table = KeyedTable(requests.sparkSession, f"{output}/turnaround", ["row_id"])
     arrivals = union_all(
-        requests.selectExpr("row_id", "submitted_at AS happened_at"),
-        lines.selectExpr("row_id", "logged_at AS happened_at", "log_id"),
+        requests.selectExpr("row_id", "struct(submitted_at) AS submission"),
+        lines.selectExpr("row_id", "struct(log_id, logged_at) AS line"),
     )
-    run_stream(arrivals, update, f"{output}/progress/turnaround", interval)
-    return table.read()
-
-
-def turnaround(events: DataFrame) -> DataFrame:
-    """Per submitted request, its attempts within the pickup limit. An event without `log_id` submits."""
-    submissions = events.where("log_id IS NULL").selectExpr("row_id", "happened_at AS submitted_at")
-    in_time = f"log_id IS NOT NULL AND waited BETWEEN 0 AND {PICKUP_SECONDS * 10**6}"
-    timed = lookup(events, submissions, ["row_id"], "inner").selectExpr(
-        "*", "unix_micros(happened_at) - unix_micros(submitted_at) AS waited"
+    known = aggregate(arrivals, ["row_id"], "max(submission) AS submission", "collect_set(line) AS lines")
+    waited = "(unix_micros({}) - unix_micros(submission.submitted_at))".format
+    in_time = f"filter(lines.logged_at, logged -> {waited('logged')} BETWEEN 0 AND {PICKUP_SECONDS * 10**6})"
+    turnaround = known.where("submission IS NOT NULL").selectExpr(
+        "row_id",
+        "submission.submitted_at",
+        f"array_min({in_time}) AS first_logged_at",
+        f"{waited('first_logged_at')} DIV 1000000 AS wait_seconds",
+        f"bigint(size({in_time})) AS attempts",
+        "attempts = 0 AS overdue",
     )
-    return aggregate(
-        timed,
-        ["row_id", "submitted_at"],
-        f"min(happened_at) FILTER (WHERE {in_time}) AS first_logged_at",
-        f"min(waited DIV 1000000) FILTER (WHERE {in_time}) AS wait_seconds",
-        f"count_if({in_time}) AS attempts",
-    ).selectExpr("*", "attempts = 0 AS overdue")
+    run_stream(turnaround, table.upsert, f"{output}/progress/turnaround", interval)
+    return table.read()

@@ -1,17 +1,18 @@
 """Streams give their batch result however the rows are cut into files, and despite a stop."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from routeworks.queries import sql
+from routeworks.queries import sql, streams
 from routeworks.sources import stored
 from routeworks.streaming import intake, run_monitor, tool_plans
 from routeworks.streaming.arrivals import read_arrivals
 from tests import messy_plant
-from tests.plant import write_rows
-from tests.results import assert_same_rows, run_sql
+from tests.plant import START, production, write_rows
+from tests.results import assert_same_rows, by_row, run_sql, tuples
 
 # Each stream with the tables that it follows.
 STREAMS = {
@@ -27,7 +28,7 @@ def test_shuffled_batches_with_a_stop_after_a_write(plant, tmp_path, monkeypatch
     stream, tables = STREAMS[name]
     messy_plant.fill(plant, seed=11)
     master = [plant.master] if stream is intake.check_arriving_requests else []
-    monkeypatch.setattr(stored, "FULL_COPY_INTERVAL", 2)
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
 
     def deliver(part):
         for table in tables:
@@ -57,3 +58,76 @@ def test_shuffled_batches_with_a_stop_after_a_write(plant, tmp_path, monkeypatch
     if stream is intake.check_arriving_requests:
         quarantined = stored.BatchTable(plant.spark, str(tmp_path / "out" / "quarantine")).read()
         assert quarantined.count() == result.where("error IS NOT NULL").count() > 0
+
+
+def test_intake_checks_valid_requests_and_leaves_the_findings_of_invalid_ones_null(plant):
+    plant.routing("2", "M1", production())
+    plant.bom("1")
+    for cells in ({}, {"resource": "M2"}, {"material": "999"}, {"dept": "QA"}):
+        plant.request(**cells)
+    assert by_row(plant.ask(streams.stream_request_intake), "error", "skip", "group_counter", "alt_bom_count") == [
+        (None, 1, "2", 1),
+        (None, 0, "", 1),
+        (None, 2, "", 0),
+        ("Dept 'QA' unknown (use MD, AS, PLT, STP)", None, None, None),
+    ]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_small_batch_reads_a_small_part_of_the_prepared_master_data(spark):
+    prepared = intake.store_by_material(spark.range(400_000).selectExpr("string(id) AS material"))
+    (near,) = intake.read_near(spark.sql("SELECT '4711' AS material"), prepared)
+    assert ("4711",) in near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_the_latest_capture_wins_and_a_deleted_one_removes_nothing(plant):
+    day = timedelta(days=1)
+    plant.detail("M1", "T1", ideal_cycle_time=2.0, hvr_change_time=START + day)
+    plant.detail("M1", "T1", ideal_cycle_time=1.0)
+    plant.detail("M1", "T1", ideal_cycle_time=3.0, hvr_change_time=START + 2 * day, hvr_is_deleted=1)
+    plant.detail("M1", None, ideal_cycle_time=4.0, hvr_change_time=None)
+    plant.detail("M1", None, ideal_cycle_time=5.0, hvr_change_time=None)
+    assert tuples(plant.ask(streams.stream_tool_plan_changes), "tool_plan", "detail_id", "ideal_cycle_time") == [
+        (None, "d0004", 5),
+        ("T1", "d0000", 2),
+    ]
+
+
+def test_an_hour_includes_its_start_and_counts_a_repeated_line_once(plant):
+    for seconds, status in [(0, "done"), (1, "Skipped"), (2, " "), (3, "Failed"), (3599, "redo"), (3600, "Done")]:
+        plant.log(1, "CreateRouting", status, logged_at=START + timedelta(seconds=seconds))
+    plant.rows["run_log"] *= 2
+    hours = plant.ask(streams.stream_hourly_outcomes).selectExpr("hour(hour_start)", "* EXCEPT (hour_start, step)")
+    assert tuples(hours) == [(0, 1, 1, 2, 0.5), (1, 1, 0, 0, 0)]
+
+
+def test_attempts_count_from_the_submission_to_a_day_later(plant):
+    for row_id, seconds in [(1, -1), (1, 90.9), (1, 86_400), (1, 86_401), (2, 0), (3, 86_401), (9, 5)]:
+        plant.log(row_id, "CreateRouting", None, logged_at=START + timedelta(seconds=seconds))
+    plant.rows["run_log"] *= 2
+    for _ in range(4):
+        plant.request()
+    assert by_row(plant.ask(streams.stream_request_turnaround), "wait_seconds", "attempts", "overdue") == [
+        (90, 2, False),
+        (0, 1, False),
+        (None, 0, True),
+        (None, 0, True),
+    ]
+
+
+def test_a_late_line_touches_only_its_own_request_in_a_long_history(plant, tmp_path):
+    for row_id in range(1, 5001):
+        plant.request()
+        plant.log(row_id, "CreateRouting", "Done", logged_at=START + timedelta(hours=2))
+    plant.log(1, "CreateRouting", "Failed", logged_at=START + timedelta(hours=1))
+    plant.log(5000, "CreateRouting", "Done", logged_at=START + timedelta(hours=3))
+    write_rows("change_requests", plant.rows["change_requests"], tmp_path / "change_requests" / "all.parquet")
+    for name, lines in {"history": slice(5000), "late": slice(5000, None)}.items():
+        write_rows("run_log", plant.rows["run_log"][lines], tmp_path / "run_log" / f"{name}.parquet")
+        arrivals = (read_arrivals(plant.spark, str(tmp_path / name), name) for name in ("change_requests", "run_log"))
+        result = run_monitor.track_turnaround(*arrivals, str(tmp_path / "out"))
+    late_batch = stored.BatchTable(plant.spark, str(tmp_path / "out" / "turnaround")).read_batches([1])
+    assert tuples(late_batch, "row_id", "wait_seconds", "attempts") == [(1, 3600, 2), (5000, 7200, 2)]
+    assert result.count() == 5000
