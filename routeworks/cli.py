@@ -30,19 +30,20 @@ from routeworks.plans.reports import protect_input, publish
 from routeworks.rules import ACTIONS, DEFAULT_PLANT
 from routeworks.session import build_session
 from routeworks.sources import files
-from routeworks.sources.master import MasterData, conform
-from routeworks.sources.schemas import SCHEMAS
-from routeworks.sources.sheets import read_files, read_sheet
+from routeworks.sources.master import MasterData, conform, empty_table
+from routeworks.sources.sheets import read_factors, read_files, read_sheet
 from routeworks.sources.sinks import FORMATS, Report
 
 log = logging.getLogger("routeworks")
 
 JOBS: tuple[Callable[..., Report], ...] = (
     intake.land_master_data,
+    intake.land_from_catalog,
     intake.bucket_master_data,
     intake.ingest_requests,
     intake.validate_requests,
     intake.extract_master_data,
+    intake.extract_mes_data,
     checks.check_routing_condition,
     checks.check_alt_bom_count,
     checks.preflight_requests,
@@ -66,8 +67,11 @@ JOBS: tuple[Callable[..., Report], ...] = (
     changes.build_change_sets,
     changes.apply_routing_changes,
     changes.apply_version_changes,
+    changes.change_capacities,
     runs.run_change_requests,
+    runs.resume_from_sheet,
     runs.merge_run_results,
+    runs.verify_run_results,
     release.release_changes_to_mes,
     listings.routings_at_operation,
     listings.plant_operations,
@@ -140,12 +144,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, float]:
     wanted = inspect.signature(arguments.job).parameters
     inputs = vars(arguments) | {"spark": spark}
     if "sheet" in wanted:
-        sheet = read_sheet(spark, arguments.input, file_format=arguments.input_format)
+        # A job that reads a log, or keeps tables of its own in the output, knows requests by their row id.
+        remembers = "run_log" in wanted or "output" in wanted
+        sheet = read_sheet(spark, arguments.input, file_format=arguments.input_format, allow_repeats=not remembers)
         inputs["sheet"] = protect_input(sheet, arguments.input, arguments.output)
     if "master" in wanted:
         inputs["master"] = _open_master(spark, arguments)
     if "run_log" in wanted:
         inputs["run_log"] = _open_log(spark, arguments)
+    if inputs.get("factors"):
+        inputs["factors"] = read_factors(spark, arguments.factors)
     if "selection" in wanted:
         inputs["selection"] = Selection(arguments.rows, arguments.only, tuple(arguments.phase or PHASES))
     report = arguments.job(**{name: inputs[name] for name in wanted})
@@ -174,6 +182,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Report]) -
     if "sheet" in wanted:
         command.add_argument("-i", "--input", required=True, help="request sheet: a file or a folder of files")
         command.add_argument("--input-format", choices=FORMATS, help="default: by file suffix")
+    if "feeds" in wanted:
+        command.add_argument("-i", "--input", dest="feeds", required=True, help="folder that holds the replica's feeds")
     command.add_argument("-o", "--output", required=True, help="folder for the job's tables")
     command.add_argument("--format", dest="file_format", choices=FORMATS, default="parquet")
     if "master" in wanted:
@@ -183,6 +193,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Report]) -
         command.add_argument("--plant", default=DEFAULT_PLANT, help="default: %(default)s")
     if "run_log" in wanted:
         command.add_argument("--log", required="master" not in wanted, help="log of this sheet's earlier runs")
+    if "factors" in wanted:
+        command.add_argument("--factors", help="efficiency sheet to use instead of the one in the master data")
     if "selection" in wanted:
         command.add_argument("--rows", type=row_ranges, default=(), help="row ids, such as 5-12,20")
         command.add_argument("--only", type=str.title, choices=ACTIONS, help="only requests with this action")
@@ -203,5 +215,5 @@ def _open_master(spark: SparkSession, arguments: argparse.Namespace) -> MasterDa
 def _open_log(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """A log belongs to one sheet's row ids, so it is never guessed: without --log there is none."""
     if not arguments.log:
-        return spark.createDataFrame([], SCHEMAS["run_log"]).limit(0)
+        return empty_table(spark, "run_log")
     return protect_input(conform(read_files(spark, arguments.log), "run_log"), arguments.log, arguments.output)

@@ -17,10 +17,19 @@ NO_ACTIVE_BOM = "no active alt BOM"
 # True if a request names an alternative that is not active; reads the columns of `with_wanted_boms`.
 WANTS_INACTIVE_BOM = f"alt_bom <> '{ALL_BOMS}' AND NOT coalesce(arrays_overlap(active_boms, wanted_boms), false)"
 
+# True if a request names an alternative that no integer column can hold. Its number is then null.
+WANTS_OVERSIZED_BOM = f"coalesce(alt_bom <> '{ALL_BOMS}' AND try_cast(alt_bom AS bigint) IS NULL, false)"
+OVERSIZED_BOM = "alt BOM number too large"
+
+
+def bom_label(number: str) -> str:
+    """One of a request's alternatives, printed like 'B3'. An oversized one is printed as it was requested."""
+    return f"concat('B', coalesce(string({number}), alt_bom))"
+
 
 def bom_labels(numbers: str) -> str:
-    """An array of alternatives, printed like 'B1, B3'."""
-    return listed(f"transform({numbers}, number -> concat('B', number))")
+    """An array of a request's alternatives, printed like 'B1, B3'."""
+    return listed(f"transform({numbers}, number -> {bom_label('number')})")
 
 
 def with_wanted_boms(requests: DataFrame) -> DataFrame:

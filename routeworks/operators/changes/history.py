@@ -1,23 +1,53 @@
-"""Reading the log of earlier runs back into the request sheet."""
+"""What earlier runs did, as their log and the sheet's own result cells tell it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from routeworks.functions.relational import aggregate
+from routeworks.functions.relational import aggregate, last_per_group
 from routeworks.functions.text import cleaned, is_blank, one_of, trimmed
 from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED, STEPS_OF_PHASE
-from routeworks.operators.requests import request_cells, typed_key
+from routeworks.operators.requests import MATERIAL, REQUEST_KEY, typed_key, validate_requests
+from routeworks.sources.schemas import RESULT_CELLS
+from routeworks.sources.sheets import with_all_cells
 
-RESULT_COLUMNS = tuple(f"result_{phase}" for phase in STEPS_OF_PHASE)
+KEY_CELLS = ("routing_group", "group_counter")
+
+
+def _spelled_out(status: str) -> str:
+    """Done, Skipped or Failed, however it is typed; null for any other text."""
+    cases = " ".join(f"WHEN '{word.lower()}' THEN '{word}'" for word in (DONE, SKIPPED, FAILED))
+    return f"CASE lower({trimmed(status)}) {cases} END"
+
+
+def cell_status(cell: str) -> str:
+    """The status in a result cell like 'Done: G/2 inactive'. Null if it is blank; other text is a failure."""
+    word = _spelled_out(f"substring_index({cell}, ':', 1)")
+    return f"CASE WHEN NOT {is_blank(cell)} THEN coalesce({word}, '{FAILED}') END"
+
+
+def cell_message(cell: str) -> str:
+    """What follows the status in a result cell, or the whole cell if it names none."""
+    return f"""CASE
+        WHEN {_spelled_out(f"substring_index({cell}, ':', 1)")} IS NULL THEN nullif({trimmed(cell)}, '')
+        ELSE {trimmed(f"get(split({cell}, ':', 2), 1)")}
+    END"""
 
 
 def logged_outcomes(run_log: DataFrame) -> DataFrame:
     """The lines that have a result, with `status` spelled out. Unknown text counts as a failure."""
-    status = f"""CASE lower({trimmed("status")})
-        WHEN 'done' THEN '{DONE}' WHEN 'skipped' THEN '{SKIPPED}' ELSE '{FAILED}'
-    END"""
+    status = f"coalesce({_spelled_out('status')}, '{FAILED}')"
     return run_log.where(f"NOT {is_blank('status')}").selectExpr("* EXCEPT (status)", f"{status} AS status")
 
 
+def done_steps(run_log: DataFrame) -> DataFrame:
+    """The latest line of each request and step, if it is Done, with the `routing_key` that it names."""
+    shown = ("status", "message", "material", *KEY_CELLS)
+    latest = last_per_group(logged_outcomes(run_log), ["row_id", "step"], ["log_id"], *shown)
+    return latest.where(f"status = '{DONE}'").selectExpr(
+        "row_id", "step", "log_id", f"{MATERIAL} AS material", f"{REQUEST_KEY} AS routing_key", "message"
+    )
+
+
 def request_history(run_log: DataFrame) -> DataFrame:
     """Per request: its latest result in each phase, `last_statuses` by step, `attempts` and `logged_key`.
 
@@ -46,27 +76,73 @@ def request_history(run_log: DataFrame) -> DataFrame:
     )
 
 
+def resumable_requests(sheet: DataFrame) -> DataFrame:
+    """`validate_requests`, with the `cell_statuses` that the sheet's result cells give each phase."""
+    statuses = ", ".join(f"{cell_status(f'result_{phase}')} AS {phase}" for phase in STEPS_OF_PHASE)
+    read = with_all_cells(sheet, RESULT_CELLS).withColumn("cell_statuses", F.expr(f"struct({statuses})"))
+    return validate_requests(read, "cell_statuses")
+
+
 def with_history(requests: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Add `last_statuses` to validated requests. The routing last worked on replaces a request's key."""
-    history = request_history(run_log).select("row_id", "last_statuses", "logged_key")
+    """Add `last_statuses` to `resumable_requests`. The routing last worked on replaces a request's key.
+
+    A result cell does not say which action wrote it, so it counts only where the log is silent on its phase.
+    """
+    statuses = ", ".join(
+        f"'{step}', if(result_{phase} IS NULL, cell_statuses.{phase}, last_statuses['{step}'])"
+        for phase, steps in STEPS_OF_PHASE.items()
+        for step in steps
+    )
     logged_key = typed_key("logged_key.routing_group", "logged_key.group_counter")
-    return requests.drop("last_statuses").join(history, "row_id", "left").selectExpr(
-        "* EXCEPT (request_key, logged_key)", f"if(logged_key IS NULL, request_key, {logged_key}) AS request_key"
+    own = requests.drop("last_statuses")
+    return own.join(request_history(run_log), "row_id", "left").selectExpr(
+        *(name for name in own.columns if name != "request_key"),
+        f"map({statuses}) AS last_statuses",
+        f"if(logged_key IS NULL, request_key, {logged_key}) AS request_key",
     )
 
 
-def merge_run_results(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Each request's result columns, routing key and number of attempts."""
-    key_cells = ["routing_group", "group_counter"]
-    merged = request_cells(sheet, text=key_cells).join(request_history(run_log), "row_id", "left")
-    return merged.selectExpr(
+def latest_results(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Each request's result cells, key cells and `attempts` by the log. Where it is silent, a cell stays as it is."""
+    cells = (*RESULT_CELLS, *KEY_CELLS)
+    own = with_all_cells(sheet, cells).select("row_id", F.struct(*cells).alias("own"))
+    return own.join(request_history(run_log), "row_id", "left").selectExpr(
         "row_id",
-        *RESULT_COLUMNS,
-        *(f"coalesce(logged_key.{name}, {name}) AS {name}" for name in key_cells),
+        *(f"coalesce({name}, own.{name}) AS {name}" for name in RESULT_CELLS),
+        *(f"coalesce(logged_key.{name}, own.{name}) AS {name}" for name in KEY_CELLS),
         "coalesce(attempts, 0) AS attempts",
     )
 
 
+def merge_run_results(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
+    """`latest_results`, with the requests' own key cells cleaned like those from the log."""
+    keys = {name: F.expr(cleaned(name)) for name in KEY_CELLS}
+    return latest_results(with_all_cells(sheet).withColumns(keys), run_log)
+
+
+def step_messages(results: DataFrame) -> DataFrame:
+    """For every step that a request could take, the `last_message` in the result cell of its phase."""
+    pairs = [f"'{step}', result_{phase}" for phase, steps in STEPS_OF_PHASE.items() for step in steps]
+    cells = results.selectExpr("row_id", f"stack({len(pairs)}, {', '.join(pairs)}) AS (step, cell)")
+    return cells.selectExpr("row_id", "step", f"{cell_message('cell')} AS last_message")
+
+
+def taken_counters(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The keys of the routings that earlier runs worked on, which the replica may not show yet."""
+    cells = with_all_cells(sheet, (*RESULT_CELLS, *KEY_CELLS)).where(f"{cell_status('result_routing')} = '{DONE}'")
+    keys = run_log.select(*KEY_CELLS).union(cells.select(*KEY_CELLS))
+    return keys.selectExpr(*(f"{cleaned(name)} AS {name}" for name in KEY_CELLS))
+
+
+def versions_in_cells(sheet: DataFrame) -> DataFrame:
+    """The versions that result cells like 'Done: 0002 (B1), 0003 (B3)' say were added."""
+    entry = r"(?<=Done: |, )([0-9]{4}) \(B([0-9]+)\)"
+    adding = sheet.where("result_version RLIKE '^Done: [0-9]'")
+    numbers, alternatives = (f"regexp_extract_all(result_version, r'{entry}', {group})" for group in (1, 2))
+    added = adding.selectExpr("row_id", "material", f"inline(arrays_zip({numbers}, {alternatives})) AS (verid, bom)")
+    return added.selectExpr("row_id", "try_cast(bom AS bigint) AS alt_bom", f"{MATERIAL} AS material", "verid")
+
+
 def step_statuses(run_log: DataFrame) -> DataFrame:
     """The latest status of every request and step that has one."""
     return aggregate(logged_outcomes(run_log), ["row_id", "step"], "max_by(status, log_id) AS status")

@@ -74,7 +74,7 @@ def routing_creations(decisions: DataFrame) -> DataFrame:
         "routing_group": "source.routing_group",
         "description": "description",
         "status": f"'{RELEASED_STATUS}'",
-        "alt_bom": "coalesce(get(wanted_boms, 0), 1)",
+        "alt_bom": "if(wanted_boms IS NULL, 1, wanted_boms[0])",
     }
     return decisions.where(f"action = '{ADD}'").selectExpr(
         "row_id",

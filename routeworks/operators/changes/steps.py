@@ -81,7 +81,7 @@ def with_steps(requests: DataFrame, phases: tuple[str, ...] = PHASES) -> DataFra
         unfinished = f"{step} IS NOT NULL AND coalesce({status} = '{FAILED}', true)"
         is_open = unfinished if phase in phases else "false"
         columns += [f"{step} AS {phase}_step", f"{status} AS {phase}_status", f"{is_open} AS {phase}_open"]
-    return requests.selectExpr("*", *columns).drop("last_statuses")
+    return requests.selectExpr("*", *columns).drop("last_statuses", "cell_statuses")
 
 
 def with_material_facts(requests: DataFrame, master: MasterData) -> DataFrame:
@@ -97,7 +97,7 @@ def with_material_facts(requests: DataFrame, master: MasterData) -> DataFrame:
 
 
 def with_states(decisions: DataFrame) -> DataFrame:
-    """Add each phase's `<phase>_state`. A step waits while an earlier one is being retried."""
+    """Add each phase's `<phase>_state`. A step waits if an earlier one has failed and is not retried first."""
     states, held_up = [], "false"
     for phase in PHASES:
         states.append(
@@ -109,7 +109,7 @@ def with_states(decisions: DataFrame) -> DataFrame:
                 ELSE '{PENDING}'
             END AS {phase}_state"""
         )
-        held_up += f" OR ({phase}_status = '{FAILED}' AND {phase}_skip IS NULL)"
+        held_up += f" OR ({phase}_status = '{FAILED}' AND NOT {phase}_open)"
     return decisions.selectExpr("*", *states)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from routeworks.functions.ordering import number_within
 from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.functions.text import digits_value, listed, message, trimmed
-from routeworks.operators.changes.components import NO_ACTIVE_BOM, bom_labels
+from routeworks.operators.changes.components import NO_ACTIVE_BOM, OVERSIZED_BOM, bom_label, bom_labels
 from routeworks.operators.erp.versions import live_versions, versions_by_routing
 from routeworks.rules import ADD, DELETE, TEXT_LIMIT
 from routeworks.sources.master import MasterData
@@ -23,6 +23,7 @@ OUTCOME_COLUMNS = (
     "request_key",
     "target_key",
     "target_description",
+    "alt_bom",
     "version_boms",
 )
 
@@ -35,13 +36,13 @@ _VERSION_KEY = f"if(action = '{DELETE}', coalesce(target_key, request_key), targ
 _MATERIAL_AFTER_HYPHEN = r"(?Us)^([^\x00]*)\x00(?:(.*?)\s*-\s*\1)?"
 
 
-def version_text(alt_bom: str) -> str:
-    """'<routing description> B<alt_bom>'. If too long, the description loses its first ' - <material>'."""
+def version_text(number: str) -> str:
+    """'<routing description> B<number>'. If too long, the description loses its first ' - <material>'."""
     shortened = trimmed(
         f"regexp_replace(concat(material, char(0), target_description), r'{_MATERIAL_AFTER_HYPHEN}', '$2')"
     )
-    full = f"concat(target_description, ' B', {alt_bom})"
-    return f"if(length({full}) > {TEXT_LIMIT}, concat({shortened}, ' B', {alt_bom}), {full})"
+    full = f"concat(target_description, ' ', {bom_label(number)})"
+    return f"if(length({full}) > {TEXT_LIMIT}, concat({shortened}, ' ', {bom_label(number)}), {full})"
 
 
 def decide_versions(requests: DataFrame, master: MasterData) -> DataFrame:
@@ -113,9 +114,9 @@ def version_inserts(
     `reserved` are the inserts of earlier runs, which the replica may not show yet. Their numbers are
     taken, and a step that is retried gets its own ones again, so that it cannot leave duplicates.
     """
-    wanted = decisions.selectExpr(
-        "row_id", "explode(version_boms) AS alt_bom", "material", "target_key", "target_description"
-    ).selectExpr("* EXCEPT (target_description)", f"{version_text('alt_bom')} AS version_text")
+    wanted = decisions.selectExpr("*", "explode(version_boms) AS number").selectExpr(
+        "row_id", "number AS alt_bom", "material", "target_key", f"{version_text('number')} AS version_text"
+    )
     held = _without(live_versions(master).selectExpr("material", f"{trimmed('verid')} AS verid"), deletes)
     if reserved is None:
         return _numbered(wanted, held)
@@ -150,13 +151,19 @@ def _numbered(wanted: DataFrame, held: DataFrame) -> DataFrame:
         f"max(number) FILTER (WHERE number < {VERSION_LIMIT}) AS highest",
         f"bool_or(number = {VERSION_LIMIT}) AS limit_taken",
     )
-    measured = wanted.selectExpr("*", f"length(version_text) > {TEXT_LIMIT} AS too_long")
-    numbered = number_within(measured, ["material", "too_long"], ["row_id", "alt_bom"], "offset")
+    measured = wanted.selectExpr(
+        "*",
+        f"""CASE
+            WHEN length(version_text) > {TEXT_LIMIT} THEN 'text too long'
+            WHEN alt_bom IS NULL THEN '{OVERSIZED_BOM}'
+        END AS fault""",
+    )
+    numbered = number_within(measured, ["material", "fault"], ["row_id", "alt_bom"], "offset")
     checked = lookup(numbered, in_use, ["material"]).selectExpr(
         "*",
         "coalesce(highest, 0) + offset AS number",
         f"""CASE
-            WHEN too_long THEN 'text too long'
+            WHEN fault IS NOT NULL THEN fault
             WHEN number > {VERSION_LIMIT} OR (number = {VERSION_LIMIT} AND limit_taken) THEN 'no free version number'
         END AS error""",
     )

@@ -1,7 +1,7 @@
 """Cutting the ERP tables down to the materials of one request sheet."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -26,27 +26,36 @@ def requested_materials(sheet: DataFrame) -> DataFrame:
     return distinct_questions(request_cells(sheet), ["material"])
 
 
-def keyed_scan(master: MasterData, materials: DataFrame, table: str) -> DataFrame:
-    """The plant's rows of an ERP table, unchanged, for a set of materials. Any other table stays whole.
+class Extract(MasterData):
+    """Master data whose ERP tables hold only the plant's rows, unchanged, of some materials.
 
-    A routing that several of the materials share brings its operations once.
+    The `materials` should come from a staged table, so that Spark knows their size. It filters by few keys
+    while it scans; by many it partitions a table the way that the grouping which follows would anyway.
     """
-    if table in MATERIAL_TABLES:
-        return master.at_plant(table).join(materials, "material", "left_semi").drop("material")
-    rows = master.table(table)
-    if table == "routing_operation":
-        used = stage(keyed_scan(master, materials, "routing_header").select(*ROUTING_ID))
-        return rows.join(used, ROUTING_ID, "left_semi").select(*rows.columns)
-    return rows
 
-
-def narrow(master: MasterData, materials: DataFrame) -> MasterData:
-    """Master data whose ERP tables hold only the `materials`, which should come from a staged table.
-
-    Spark then knows their size. It filters by few keys while it scans; by many it partitions a table the
-    way that the grouping which follows would anyway.
-    """
-    return MasterData(partial(keyed_scan, master, materials), master.plant, whole=master.whole)
+    def __init__(self, whole: MasterData, materials: DataFrame):
+        super().__init__(self._scan, whole.plant, whole)
+        self._materials = materials.select("material")
+
+    def at_plant(self, name: str) -> DataFrame:
+        return self._headers if name == "routing_header" else self._keyed(name)
+
+    @cached_property
+    def _headers(self) -> DataFrame:
+        """Staged, since they are in turn the keys of the operations."""
+        return stage(self._keyed("routing_header"))
+
+    def _keyed(self, name: str) -> DataFrame:
+        return self.whole.at_plant(name).join(self._materials, "material", "left_semi")
+
+    def _scan(self, name: str) -> DataFrame:
+        """A routing that several of the materials share brings its operations once."""
+        if name in MATERIAL_TABLES:
+            return self.at_plant(name).drop("material")
+        rows = self.whole.table(name)
+        if name == "routing_operation":
+            return rows.join(self._headers, ROUTING_ID, "left_semi").select(*rows.columns)
+        return rows
 
 
 def count_material_rows(master: MasterData, materials: DataFrame) -> DataFrame:

@@ -36,4 +36,4 @@ def discontinued_materials(master: MasterData) -> DataFrame:
 def of_usable_materials(rows: DataFrame, master: MasterData) -> DataFrame:
     """The rows whose material is, in some live row, neither discontinued nor marked for deletion."""
     usable = material_status(master).where(f"status <> '{DISCONTINUED_STATUS}' AND NOT marked_for_deletion")
-    return by_material(rows, usable.select("material").distinct(), "left_semi")
+    return rows.join(usable.where("material <> ''"), "material", "left_semi")

@@ -18,7 +18,7 @@ from routeworks.functions.erp import (
     names_trial,
     routing_key,
 )
-from routeworks.functions.relational import aggregate, flag_present, lookup
+from routeworks.functions.relational import aggregate, lookup
 from routeworks.functions.text import all_of, digits_value, is_blank, listed, trimmed, without_leading_zeros
 from routeworks.operators.erp.materials import by_material, of_usable_materials
 from routeworks.operators.erp.work_centers import work_centers
@@ -64,10 +64,13 @@ def routings(master: MasterData, *conditions: str) -> DataFrame:
     return rows.select(*ROUTING_NAME, *ROUTING_ID, "description", "status", "flagged").distinct()
 
 
-def operations(master: MasterData, *conditions: str) -> DataFrame:
-    """Operation rows with their work center; if that is unknown, its name is '' and the rest null."""
+def operations(master: MasterData, *conditions: str, centers: DataFrame | None = None) -> DataFrame:
+    """Operation rows with their work center; if that is unknown, its name is '' and the rest null.
+
+    `centers` are the `work_centers` with further columns, which then need no join of their own.
+    """
     rows = master.table("routing_operation").where(all_of(*conditions))
-    joined = rows.join(work_centers(master), "arbid", "left")
+    joined = rows.join(work_centers(master) if centers is None else centers, "arbid", "left")
     return joined.withColumns(
         {"center_known": F.expr("work_center IS NOT NULL"), "work_center": F.expr("coalesce(work_center, '')")}
     )
@@ -111,11 +114,13 @@ def production_work_centers(master: MasterData) -> DataFrame:
     return routings(master, UNDELETED, UNFLAGGED, IS_ROUTING).join(production, ROUTING_ID)
 
 
-def group_counters(master: MasterData) -> DataFrame:
-    """The distinct numeric counters of each usable material, over all its routing groups."""
-    rows = headers(master, UNDELETED, LINKED, IS_ROUTING)
+def group_counters(master: MasterData, materials: DataFrame | None = None) -> DataFrame:
+    """The distinct numeric counters of each usable material, or of just some `materials`, over all groups."""
+    rows = of_usable_materials(headers(master, UNDELETED, LINKED, IS_ROUTING), master)
+    if materials is not None:
+        rows = rows.join(materials, "material", "left_semi")
     counters = rows.selectExpr("material", f"try_cast({digits_value('group_counter')} AS int) AS counter")
-    return of_usable_materials(counters.distinct().where("counter IS NOT NULL"), master)
+    return counters.distinct().where("counter IS NOT NULL")
 
 
 def routings_at_operation(master: MasterData, operation: str = PRODUCTION_OPERATION) -> DataFrame:
@@ -164,9 +169,9 @@ def catalog_routings(master: MasterData) -> DataFrame:
     return rows.selectExpr("*", f"{routing_key('routing_group', 'group_counter')} AS routing_key")
 
 
-def catalog_operations(master: MasterData) -> DataFrame:
+def catalog_operations(master: MasterData, centers: DataFrame | None = None) -> DataFrame:
     """The numbered operations that belong to the catalog's routings; repeated rows are still there."""
-    rows = operations(master, LIVE, UNDELETED, IS_ROUTING, f"NOT {is_blank('vornr')}")
+    rows = operations(master, LIVE, UNDELETED, IS_ROUTING, f"NOT {is_blank('vornr')}", centers=centers)
     return rows.selectExpr("*", f"{trimmed('vornr')} AS number")
 
 
@@ -183,16 +188,15 @@ def routing_catalog(master: MasterData, searched: DataFrame | None = None) -> Da
     center, and the final operation is the last later one with the final control key. Without a
     production operation every operation counts as later.
 
-    The array `work_centers` tells which of the `searched` work center names the routing uses.
+    The array `work_centers` tells which of the distinct `searched` work center names the routing uses.
     """
-    steps = catalog_operations(master)
     if searched is None:
-        steps = steps.selectExpr("*", "false AS searched")
+        centers = work_centers(master).selectExpr("*", "false AS searched")
     else:
-        steps = flag_present(steps, work_centers(master, only=searched), ["arbid"], "searched")
+        centers = work_centers(master).join(searched.selectExpr("*", "true AS searched"), "work_center", "left")
     return (
         catalog_routings(master)
-        .join(_roles(steps), ROUTING_ID, "left")
+        .join(_roles(catalog_operations(master, centers)), ROUTING_ID, "left")
         .selectExpr(
             *ROUTING_NAME,
             "routing_key",
@@ -203,6 +207,7 @@ def routing_catalog(master: MasterData, searched: DataFrame | None = None) -> Da
             "flagged",
             f"{names_trial('description')} OR coalesce(on_trial_center, false) AS trial",
             "coalesce(centers, array()) AS work_centers",
+            "production.plnkn AS production_node",
             "production.work_center AS production_center",
             "production.bmsch AS production_qty",
             "production.umrez AS cavity",
@@ -210,6 +215,7 @@ def routing_catalog(master: MasterData, searched: DataFrame | None = None) -> Da
             "production.usr05 AS utilization",
             "sorting.number AS sorting_operation",
             "sorting.work_center AS sorting_center",
+            "final.plnkn AS final_node",
             "final.number AS final_operation",
             "final.bmsch AS final_qty",
         )

@@ -8,6 +8,8 @@ from routeworks.functions.text import cleaned, number, trimmed
 from routeworks.rules import SORTING_MARK
 from routeworks.sources.master import MasterData
 
+_FACTORS = ("efficiency", "utilization")
+
 
 def work_centers(master: MasterData, only: DataFrame | None = None) -> DataFrame:
     """One row per `arbid`, optionally `only` for some `work_center` names.
@@ -31,11 +33,14 @@ def machine_names(master: MasterData) -> DataFrame:
     return first_per_group(work_centers(master), ["work_center"], ["arbid"], "machine_name").drop("arbid")
 
 
-def efficiency_factors(master: MasterData) -> DataFrame:
-    """Efficiency and utilization from each work center's last line; unreadable cells are null."""
-    lines = master.table("work_center").where("factor_row IS NOT NULL")
-    lines = lines.selectExpr("*", f"{cleaned('arbpl')} AS work_center").where("work_center <> ''")
-    last = last_per_group(lines, ["work_center"], ["factor_row", "objid"], "efficiency", "utilization")
-    return last.selectExpr(
-        "work_center", f"{number('efficiency')} AS efficiency", f"{number('utilization')} AS utilization"
-    )
+def efficiency_factors(master: MasterData, lines: DataFrame | None = None) -> DataFrame:
+    """Efficiency and utilization from each work center's last line; unreadable cells are null.
+
+    The `lines` of `read_factors` take the place of the sheet that is stored with the work centers.
+    """
+    if lines is None:
+        stored = master.table("work_center").where("factor_row IS NOT NULL")
+        lines = stored.selectExpr("arbpl AS work_center", "struct(factor_row, objid) AS factor_row", *_FACTORS)
+    named = lines.selectExpr(f"{cleaned('work_center')} AS work_center", "factor_row", *_FACTORS)
+    last = last_per_group(named.where("work_center <> ''"), ["work_center"], ["factor_row"], *_FACTORS)
+    return last.selectExpr("work_center", *(f"{number(factor)} AS {factor}" for factor in _FACTORS))

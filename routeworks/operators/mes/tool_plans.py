@@ -1,8 +1,9 @@
 """Views of the tool plan matrix: per material, the machine and tool pairs with their rate and priority."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from routeworks.functions.relational import aggregate, union_all
+from routeworks.functions.relational import aggregate, lookup
 from routeworks.functions.text import cleaned, contains_any, trimmed
 from routeworks.operators.erp.materials import by_material
 from routeworks.sources.master import MasterData
@@ -19,13 +20,25 @@ DETAIL_COLUMNS = ["tool_plan", "spec", "resource", "ideal_cycle_time", "prod_ver
 # Words that mark a spec as a sorting or lubrication step.
 SORTING_SPEC_WORDS = ("sort", "lubrication")
 
-_MATRIX = ["matrix_id", "matrix_name"]
-_MATRIX_TEXTS = ("max(description) AS description", "max(notes) AS notes")
+MATRIX = ["matrix_id", "matrix_name"]
 
 
-def live_matrices(master: MasterData) -> DataFrame:
-    """The captured rows of the undeleted matrices."""
-    return master.table("tool_plan_matrix").where("matrix_is_deleted = 0")
+def of_materials(rows: DataFrame, materials: DataFrame) -> DataFrame:
+    """The rows, unchanged, of the matrices that are named after one of the `materials`."""
+    named = rows.selectExpr("*", f"{cleaned('matrix_name')} AS material")
+    return by_material(named, materials.select("material").distinct(), "left_semi").drop("material")
+
+
+def live_matrices(master: MasterData, materials: DataFrame | None = None) -> DataFrame:
+    """The captured rows of the undeleted matrices, of all `materials` or just some."""
+    rows = master.table("tool_plan_matrix").where("matrix_is_deleted = 0")
+    return rows if materials is None else of_materials(rows, materials)
+
+
+def with_texts(rows: DataFrame, master: MasterData) -> DataFrame:
+    """Add each matrix's `description` and `notes`. These can be long, so they join a result only at its end."""
+    texts = aggregate(live_matrices(master), MATRIX, "max(description) AS description", "max(notes) AS notes")
+    return lookup(rows, texts, MATRIX)
 
 
 def matrix_materials(master: MasterData) -> DataFrame:
@@ -40,35 +53,29 @@ def materials_with_details(master: MasterData) -> DataFrame:
     return details.selectExpr(f"{trimmed('matrix_name')} AS material").where("material <> ''").distinct()
 
 
-def tool_plan_listing(master: MasterData) -> DataFrame:
+def tool_plan_listing(master: MasterData, materials: DataFrame | None = None) -> DataFrame:
     """All undeleted details, superseded ones included. A matrix without any has one row of nulls."""
-    rows = live_matrices(master)
-    details = aggregate(rows.where(IS_DETAIL), [*_MATRIX, "detail_id", *DETAIL_COLUMNS], *_MATRIX_TEXTS)
-    return union_all(details, _empty_matrices(rows))
+    return _details_and_empty_matrices(live_matrices(master, materials), ["detail_id", *DETAIL_COLUMNS])
 
 
-def tool_plan_current(master: MasterData) -> DataFrame:
+def tool_plan_current(master: MasterData, materials: DataFrame | None = None) -> DataFrame:
     """The latest undeleted version of every detail. A matrix without any has one row of nulls."""
-    rows = live_matrices(master)
-    latest = aggregate(
-        rows.where(IS_DETAIL),
-        [*_MATRIX, *DETAIL_IDENTITY],
-        f"max(struct({', '.join(CAPTURE_ORDER)}, ideal_cycle_time, prod_version)) AS latest",
-        *_MATRIX_TEXTS,
+    capture = f"struct({', '.join(CAPTURE_ORDER)}, ideal_cycle_time, prod_version)"
+    latest = _details_and_empty_matrices(
+        live_matrices(master, materials), DETAIL_IDENTITY, f"max({capture}) FILTER (WHERE is_detail) AS latest"
     )
-    return union_all(latest.selectExpr("* EXCEPT (latest)", "latest.*"), _empty_matrices(rows))
+    return latest.selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-def requested_tool_plans(current: DataFrame, requests: DataFrame) -> DataFrame:
+def requested_tool_plans(master: MasterData, requests: DataFrame) -> DataFrame:
     """The current rows of the requests' materials, with the cleaned names that requests compare with."""
-    keyed = current.selectExpr(
+    return tool_plan_current(master, requests).selectExpr(
         "*",
         f"{cleaned('matrix_name')} AS material",
         f"{cleaned('resource')} AS resource_key",
         f"{cleaned('route_name')} AS route_key",
         f"{cleaned('tool_plan')} AS tool",
     )
-    return by_material(keyed, requests.select("material").distinct(), "left_semi")
 
 
 def captured_specs(master: MasterData) -> DataFrame:
@@ -96,6 +103,9 @@ def inherit_specs(current: DataFrame, by: str = "matrix_name") -> DataFrame:
     return aggregate(current, [by], *firsts)
 
 
-def _empty_matrices(rows: DataFrame) -> DataFrame:
-    matrices = aggregate(rows, _MATRIX, f"bool_or({IS_DETAIL}) AS has_details", *_MATRIX_TEXTS)
-    return matrices.where("NOT has_details").drop("has_details")
+def _details_and_empty_matrices(rows: DataFrame, identity: list[str], *measures: str) -> DataFrame:
+    """Group the details by `identity`. A second grouping set finds, in the same pass, the matrices without any."""
+    detail = [*MATRIX, *identity]
+    grouped = rows.selectExpr("*", f"{IS_DETAIL} AS is_detail").groupingSets([detail, MATRIX], *detail)
+    groups = grouped.agg(*map(F.expr, (*measures, "bool_or(is_detail) AS has_details", "grouping_id() > 0 AS whole")))
+    return groups.where("has_details <> whole").drop("has_details", "whole")

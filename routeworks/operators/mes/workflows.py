@@ -8,28 +8,45 @@ from routeworks.operators.mes.tool_plans import IS_DETAIL, live_matrices
 from routeworks.sources.master import MasterData
 
 IS_CURRENT = "workflow_id = rev_of_rcd_id"
+WORKFLOW_MATERIAL = "substring_index(workflow_name, '-', 1) AS material"
 
 # In a workflow, the production step follows the start step and the material issue.
 PRODUCTION_SEQUENCE = 3
 
 # A route id of all zeros means whichever revision of the route is current.
 _FOLLOWS_BASE = f"erp_route_id <=> '{'0' * 16}'"
-_ROUTE_POINTER = (
+ROUTE_POINTER = (
     f"{_FOLLOWS_BASE} AS by_base",
     f"if({_FOLLOWS_BASE}, erp_route_base_id, erp_route_id) AS route_id",
 )
-_POINTER = ["by_base", "route_id"]
+POINTER = ["by_base", "route_id"]
+# The two pointers that lead to a revision of a route, if every revision of a followed route counts.
+POINTERS_TO_ROUTE = "stack(2, false, erp_route_id, true, erp_route_base_id) AS (by_base, route_id)"
+
+
+def stored_revisions(master: MasterData, names: DataFrame | None = None) -> DataFrame:
+    """The revisions of all workflows, or of those in `names.workflow_name`."""
+    rows = master.table("workflow_revision")
+    return rows if names is None else rows.join(names.select("workflow_name").distinct(), "workflow_name", "left_semi")
 
 
 def current_workflow_names(master: MasterData) -> DataFrame:
-    return master.table("workflow_revision").where(IS_CURRENT).select("workflow_name").distinct()
+    return stored_revisions(master).where(IS_CURRENT).select("workflow_name").distinct()
 
 
-def current_workflows(master: MasterData) -> DataFrame:
-    """Each workflow's current revision; the highest id if several claim to be."""
-    columns = ("revision", "description", "erp_route_id", "erp_route_base_id", "steps")
+def current_workflows(master: MasterData, names: DataFrame | None = None) -> DataFrame:
+    """Each workflow's current revision without its steps; the highest id if several claim to be."""
+    columns = ("workflow_id", "revision", "description", "erp_route_id", "erp_route_base_id")
     latest = (f"max_by({name}, workflow_id) AS {name}" for name in columns)
-    return aggregate(master.table("workflow_revision").where(IS_CURRENT), ["workflow_name"], *latest)
+    return aggregate(stored_revisions(master, names).where(IS_CURRENT), ["workflow_name"], *latest)
+
+
+def with_step_lists(workflows: DataFrame, master: MasterData) -> DataFrame:
+    """Add the `steps` of each current `workflow_id`. They are most of a revision, so they are joined last.
+
+    If the workflows come from a staged table and are few, Spark picks their steps out as it scans.
+    """
+    return workflows.join(stored_revisions(master).where(IS_CURRENT).select("workflow_id", "steps"), "workflow_id")
 
 
 def with_routes(workflows: DataFrame, master: MasterData) -> DataFrame:
@@ -42,7 +59,7 @@ def with_routes(workflows: DataFrame, master: MasterData) -> DataFrame:
     directory = routes.selectExpr("false AS by_base", "erp_route_id AS route_id", *values).unionByName(
         current.selectExpr("true AS by_base", "erp_route_base_id AS route_id", *values)
     )
-    return lookup(workflows.selectExpr("*", *_ROUTE_POINTER), directory, _POINTER).drop(*_POINTER)
+    return lookup(workflows.selectExpr("*", *ROUTE_POINTER), directory, POINTER).drop(*POINTER)
 
 
 def ordered_steps(workflows: DataFrame) -> DataFrame:
@@ -63,13 +80,13 @@ def ordered_steps(workflows: DataFrame) -> DataFrame:
     )
 
 
-def workflow_steps(master: MasterData) -> DataFrame:
-    """The steps of every current workflow, with its material and ERP route."""
-    steps = ordered_steps(with_routes(current_workflows(master), master))
+def workflow_steps(master: MasterData, names: DataFrame | None = None) -> DataFrame:
+    """The steps of every current workflow, or of the named ones, with its material and ERP route."""
+    steps = ordered_steps(with_step_lists(with_routes(current_workflows(master, names), master), master))
     return steps.selectExpr(
         "workflow_name",
         "step_position",
-        "substring_index(workflow_name, '-', 1) AS material",
+        WORKFLOW_MATERIAL,
         "revision",
         "description",
         "step_sequence",
@@ -102,11 +119,10 @@ def duplicate_sequences(steps: DataFrame) -> DataFrame:
 
 def orders_by_workflow(master: MasterData, names: DataFrame) -> DataFrame:
     """The manufacturing orders on any stored revision of the workflows in `names.workflow_name`."""
-    revisions = master.table("workflow_revision").selectExpr(
+    revisions = stored_revisions(master, names).selectExpr(
         "workflow_id", "workflow_name", "revision", "workflow_id <=> rev_of_rcd_id AS is_current"
     )
-    wanted = lookup(revisions, names.select("workflow_name").distinct(), ["workflow_name"], "left_semi")
-    orders = master.table("mfg_order").join(wanted, "workflow_id")
+    orders = master.table("mfg_order").join(revisions, "workflow_id")
     return orders.select("mfg_order_id", "mfg_order_name", *revisions.columns)
 
 
@@ -117,16 +133,14 @@ def spec_misalignment(master: MasterData, sequence: int = PRODUCTION_SEQUENCE) -
     """
     step_names = f"filter(steps, step -> step.step_sequence = {sequence:d}).step_name"
     steps = master.table("workflow_revision").selectExpr(
-        "workflow_id", "workflow_name", *_ROUTE_POINTER, f"explode(array_distinct({step_names})) AS step_name"
-    )
-    route_names = master.table("erp_route").selectExpr(
-        "stack(2, false, erp_route_id, true, erp_route_base_id) AS (by_base, route_id)", "route_name"
+        "workflow_id", "workflow_name", *ROUTE_POINTER, f"explode(array_distinct({step_names})) AS step_name"
     )
-    on_routes = lookup(steps.where("step_name IS NOT NULL"), route_names.distinct(), _POINTER, "inner")
+    route_names = master.table("erp_route").selectExpr(POINTERS_TO_ROUTE, "route_name")
+    on_routes = lookup(steps.where("step_name IS NOT NULL"), route_names.distinct(), POINTER, "inner")
     details = live_matrices(master).where(f"{IS_DETAIL} AND spec IS NOT NULL")
     # Steps meet the few distinct specs of their route first, so only findings are ever paired with details.
     misaligned = (
-        on_routes.drop(*_POINTER)
+        on_routes.drop(*POINTER)
         .join(details.select("route_name", "spec").distinct(), "route_name")
         .where(f"spec <> step_name AND lower({trimmed('spec')}) <> lower({trimmed('step_name')})")
     )

@@ -6,15 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from routeworks.functions.erp import key_counter, key_group
-from routeworks.operators.changes import components, layouts, review, routings, steps, targets, versions
-from routeworks.operators.changes.history import with_history
+from routeworks.operators.changes import capacities, components, layouts, review, routings, steps, targets, versions
+from routeworks.operators.changes.history import resumable_requests, with_history
 from routeworks.operators.changes.steps import EVERYTHING, FAILED, Selection
-from routeworks.operators.erp.extracts import narrow
+from routeworks.operators.erp.extracts import Extract
 from routeworks.operators.erp.routings import catalog_routings, routing_catalog
 from routeworks.operators.erp.versions import versions_by_routing
 from routeworks.operators.requests import annotate, distinct_questions, requested_resources, validate_requests
 from routeworks.plans.reports import SUMMARY, count_by
-from routeworks.rules import PRODUCTION_BOM_USAGE, ROUTING_LIST_TYPE
+from routeworks.rules import ADD, PRODUCTION_BOM_USAGE, ROUTING_LIST_TYPE
 from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import concurrently, materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
@@ -39,7 +39,7 @@ class ChangePlan:
         run_log: DataFrame | None = None,
     ):
         self.sheet, self.phases = sheet, selection.phases
-        selected = selection.apply(validate_requests(sheet))
+        selected = selection.apply(validate_requests(sheet) if run_log is None else resumable_requests(sheet))
         self.requests, (self.master, self.catalog) = concurrently(
             sheet.sparkSession,
             lambda: materialize(selected if run_log is None else with_history(selected, run_log)),
@@ -51,7 +51,7 @@ class ChangePlan:
     def _load(self, requests: DataFrame, master: MasterData) -> tuple[MasterData, DataFrame]:
         """The master data of the requests' materials, and its catalog."""
         asked = stage(distinct_questions(requests, ["material", "resource"]))
-        narrowed = narrow(master, asked.select("material"))
+        narrowed = Extract(master, asked)
         catalog = routing_catalog(narrowed, searched=requested_resources(asked))
         return narrowed, materialize(catalog.select(*self.catalog_columns))
 
@@ -88,6 +88,12 @@ class ChangePlan:
         return {"plan": table.orderBy("row_id"), SHEET_TABLE: annotate(self.sheet, notes)}
 
 
+class CapacityPlan(ChangePlan):
+    """A plan whose catalog also knows the operations that a capacity is written to."""
+
+    catalog_columns = (*targets.PLANNING_COLUMNS, *capacities.CATALOG_COLUMNS)
+
+
 def plan_changes(sheet: DataFrame, master: MasterData, selection: Selection = EVERYTHING) -> Report:
     """Dry run: show each request's steps, source, target, skips and warnings. Earlier runs are ignored."""
     plan = ChangePlan(sheet, master, selection)
@@ -200,3 +206,30 @@ def apply_version_changes(sheet: DataFrame, master: MasterData, output: str) ->
     """Merge the planned version deletes and inserts into the stored table `<output>/versions`."""
     stored = store_version_changes(sheet, master, f"{output}/versions")
     return {SUMMARY: count_by(stored, "if(row_id IS NULL, 'kept', 'added')")}
+
+
+def change_capacities(sheet: DataFrame, master: MasterData, output: str, dry_run: bool = False) -> Report:
+    """Write the capacities of Adds into the routings that they match, in the stored table `<output>/operations`.
+
+    That table starts as a copy of the replica's operations. A dry run only reports what would change.
+    """
+    plan = CapacityPlan(sheet, master, Selection(action=ADD))
+    adds = plan.targets.select("row_id", "material", "capacity", "blocked", "best", "active_count", "match_problem")
+    adds = materialize(adds)
+    outcomes = materialize(capacities.quantity_outcomes(adds, plan.catalog))
+    shown = outcomes.select("row_id", "role", "routing_key", "plnkn", "old_qty", "new_qty", "outcome")
+    report = {
+        "outcomes": shown,
+        "conflicts": shown.where(f"outcome = '{capacities.CONFLICT}'").selectExpr(
+            "* EXCEPT (outcome)", "'other requests want another quantity for this operation' AS reason"
+        ),
+        "left_out": annotate(sheet, capacities.left_out(adds, plan.invalid, outcomes), "inner"),
+        SUMMARY: count_by(outcomes, "outcome"),
+    }
+    if dry_run:
+        return report
+    updates = capacities.quantity_updates(outcomes)
+    table = SnapshotTable(sheet.sparkSession, f"{output}/operations")
+    stored = table.read() if table.batches() else master.table("routing_operation")
+    table.commit(capacities.merge_quantities(stored, updates))
+    return {**report, "operation_updates": updates}

@@ -1,15 +1,20 @@
 """Jobs that bring a request sheet, and the master data it concerns, into the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.functions.relational import union_all
-from routeworks.operators import requests
-from routeworks.operators.erp.extracts import EXTRACTED_TABLES, count_material_rows, keyed_scan, requested_materials
+from routeworks.functions.text import one_of
+from routeworks.operators import landing, requests
+from routeworks.operators.erp.extracts import EXTRACTED_TABLES, Extract, count_material_rows, requested_materials
 from routeworks.operators.erp.routings import ROUTING_ID
+from routeworks.operators.mes.extracts import count_mes_rows, mes_extracts
 from routeworks.plans.reports import SUMMARY, count_by, count_where
 from routeworks.sources import replicas
-from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import materialize, stage
+from routeworks.sources.master import MasterData, conform, table_path
+from routeworks.sources.schemas import MASTER_TABLES
+from routeworks.sources.scratch import concurrently, materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
 from routeworks.sources.sinks import Report, save_bucketed, write_report
 
@@ -35,19 +40,55 @@ def extract_master_data(sheet: DataFrame, master: MasterData, output: str) -> Re
     That folder has the layout of a data folder and all work centers, so the sheet's ERP checks can run on it.
     """
     materials = stage(requested_materials(sheet))
-    folder = f"{output}/extract"
-    _write_data_folder({name: keyed_scan(master, materials, name) for name in EXTRACTED_TABLES}, folder)
-    stored = MasterData.from_folder(sheet.sparkSession, folder, master.plant, verify=False)
+    extract = Extract(master, materials)
+    tables = {name: extract.table(name) for name in EXTRACTED_TABLES}
+    stored = MasterData(_store_tables(tables, f"{output}/extract").get, master.plant)
     return {"row_counts": count_material_rows(stored, materials)}
 
 
-def land_master_data(spark: SparkSession, replica: str, output: str) -> Report:
-    """Join the raw tables of the ERP and MES replicas into the data folder `<output>/data`."""
-    folder = f"{output}/data"
-    tables = replicas.master_tables(lambda name: spark.table(f"{replica}.{name}"))
-    _write_data_folder(tables, folder)
-    landed = MasterData.from_folder(spark, folder, verify=False)
-    return {SUMMARY: union_all(*(count_where(landed.table(name), {name: "true"}) for name in tables))}
+def extract_mes_data(sheet: DataFrame, master: MasterData, output: str) -> Report:
+    """Store the tool plans, workflows, routes and orders of just the requested materials in `<output>/extract`.
+
+    With the ERP extract in the same output, that folder has all that the tool plan and workflow jobs read.
+    """
+    materials = stage(requested_materials(sheet))
+    stored = MasterData(_store_tables(mes_extracts(master, materials), f"{output}/extract").get, master.plant)
+    return {"mes_row_counts": count_mes_rows(stored, materials)}
+
+
+def land_master_data(spark: SparkSession, feeds: str, output: str) -> Report:
+    """Join the replica's feed files into master tables in `<output>/data`, and account for every raw row.
+
+    The raw rows that went into none of them are kept in `<output>/unused`. Every table is replaced as a
+    whole, so a stopped landing is finished by running it again.
+    """
+    counted = {feed: replicas.count_copies(rows, feed) for feed, rows in replicas.open_feeds(spark, feeds).items()}
+    staged = concurrently(spark, *(partial(stage, rows, "source_table") for rows in counted.values()))
+    distinct = dict(zip(counted, staged, strict=True))
+    raw = {name: replicas.raw_rows(distinct[feed], name) for name, feed in replicas.FEED_OF.items()}.get
+    stored = _store_tables({name: landing.landed(raw, name) for name in landing.BUILDERS}, f"{output}/data")
+    unused = _store_tables(landing.unused_rows(raw, stored.get), f"{output}/unused")
+    copies = union_all(*(rows.select("source_table", "copies") for rows in staged))
+    counts = materialize(landing.account_for_rows(copies, stored, unused))
+    summary = counts.where(one_of("table_name", stored)).selectExpr("table_name AS measure", "row_count AS count")
+    return {"row_counts": counts, SUMMARY: summary}
+
+
+def land_from_catalog(spark: SparkSession, replica: str, output: str) -> Report:
+    """Join the tables of the ERP and the MES, as a catalog shows them, into the whole data folder `<output>/data`."""
+
+    def table(name: str) -> DataFrame:
+        return spark.table(f"{replica}.{name}")
+
+    raw = replicas.from_catalog(table)
+    tables = {name: build(raw) for name, build in landing.BUILDERS.items()} | {
+        "material_plant": table("marc"),
+        "work_center": landing.work_center(table("crhd"), table("work_center_factors")),
+        "production_version": table("mkal"),
+        "mfg_order": table("mfg_order"),
+    }
+    stored = _store_tables({name: conform(rows, name) for name, rows in tables.items()}, f"{output}/data")
+    return {SUMMARY: union_all(*(count_where(rows, {name: "true"}) for name, rows in stored.items()))}
 
 
 def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024) -> Report:
@@ -56,7 +97,7 @@ def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024)
     The operations, by far the largest table, are bucketed by routing, so jobs group and join them
     where they lie. Tables with a plant are partitioned by it, so a job reads only its own.
     """
-    for name in replicas.BUILDERS:
+    for name in MASTER_TABLES:
         rows, table = master.table(name), f"{namespace}.{name}"
         if name == "routing_operation":
             save_bucketed(rows, table, ROUTING_ID, buckets)
@@ -66,5 +107,10 @@ def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024)
     return {}
 
 
-def _write_data_folder(tables: Report, folder: str) -> None:
+def _store_tables(tables: Report, folder: str) -> dict[str, DataFrame]:
+    """Write tables in the layout of a data folder, and return them as written."""
     write_report({f"{name}.parquet": rows for name, rows in tables.items()}, folder)
+    return {
+        name: rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+        for name, rows in tables.items()
+    }

@@ -38,9 +38,9 @@ def operation_values(master: MasterData) -> Report:
     return {"listing": routings.operation_values(master)}
 
 
-def efficiency_factors(master: MasterData) -> Report:
+def efficiency_factors(master: MasterData, factors: DataFrame | None = None) -> Report:
     """Reduce the efficiency sheet to one efficiency and utilization per work center."""
-    return {"factors": work_centers.efficiency_factors(master)}
+    return {"factors": work_centers.efficiency_factors(master, factors)}
 
 
 def orders_by_workflow(sheet: DataFrame, master: MasterData) -> Report:
@@ -59,12 +59,12 @@ def workflow_steps(master: MasterData) -> Report:
 
 def tool_plan_listing(master: MasterData) -> Report:
     """List all undeleted tool plan details, superseded ones included."""
-    return {"listing": _by_name_and_priority(tool_plans.tool_plan_listing(master))}
+    return {"listing": _by_name_and_priority(tool_plans.with_texts(tool_plans.tool_plan_listing(master), master))}
 
 
 def tool_plan_current(master: MasterData) -> Report:
     """List the current details of every tool plan matrix."""
-    return {"listing": _by_name_and_priority(tool_plans.tool_plan_current(master))}
+    return {"listing": _by_name_and_priority(tool_plans.with_texts(tool_plans.tool_plan_current(master), master))}
 
 
 def spec_misalignment(master: MasterData, sequence: int = workflows.PRODUCTION_SEQUENCE) -> Report:

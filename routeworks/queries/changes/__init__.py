@@ -10,10 +10,11 @@ from routeworks.operators.changes.steps import Selection
 from routeworks.operators.requests import validate_requests
 from routeworks.plans import changes, release, runs
 from routeworks.plans.changes import ChangePlan
-from routeworks.plans.reports import publish
-from routeworks.queries.inputs import open_inputs, open_log, open_sheet
+from routeworks.queries.inputs import open_inputs, open_log, open_master, open_sheet, publish_and_open
 from routeworks.rules import ADD, DELETE
+from routeworks.sources.schemas import RESULT_CELLS
 from routeworks.sources.scratch import materialize, scratch_folder
+from routeworks.sources.sheets import SHEET_TABLE
 
 
 def match_routings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +118,29 @@ def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state in which the next run finds each step: finished, skipped, waiting or pending."""
-    plan = ChangePlan(*open_inputs(spark, data_dir), run_log=open_log(spark, data_dir))
-    return runs.step_states(plan.decisions, plan.phases)
+    """Run the sheet: write its change sets, log and results. Tells whether a step was finished, skipped or pending."""
+    output = scratch_folder(spark, "run")
+    report = runs.run_change_requests(*open_inputs(spark, data_dir), open_log(spark, data_dir), output)
+    return publish_and_open(report, output, "steps")
 
 
 def merge_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's latest logged results and the routing it was last run on."""
-    return history.merge_run_results(open_sheet(spark, data_dir), open_log(spark, data_dir))
+    """Store the log and fold it into a copy of the sheet: each request's latest results and its routing."""
+    output = scratch_folder(spark, "merge")
+    report = runs.merge_run_results(open_sheet(spark, data_dir), open_log(spark, data_dir), output)
+    return publish_and_open(report, output, SHEET_TABLE).select("row_id", *RESULT_CELLS, *history.KEY_CELLS, "attempts")
+
+
+def verify_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ERP replica confirms each routing and version step that is logged as Done."""
+    report = runs.verify_run_results(open_log(spark, data_dir), open_master(spark, data_dir))
+    return publish_and_open(report, scratch_folder(spark, "verify"), "verdicts")
+
+
+def change_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the operations with the requested capacities, and tell what each Add did to its two base quantities."""
+    output = scratch_folder(spark, "capacities")
+    return publish_and_open(changes.change_capacities(*open_inputs(spark, data_dir), output), output, "outcomes")
 
 
 def apply_routing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +157,7 @@ def release_changes_to_mes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ERP change sets and the MES uploads, and tell how far each request got in both."""
     output = scratch_folder(spark, "release")
     report = release.release_changes_to_mes(*open_inputs(spark, data_dir), open_log(spark, data_dir), output)
-    publish(report, output)
-    return report["releases"]
+    return publish_and_open(report, output, "releases")
 
 
 def _plan(spark: SparkSession, data_dir: str, action: str | None = None) -> ChangePlan:

@@ -75,9 +75,6 @@ WITH last_results AS (
 SELECT row_id, step, last_status,
        CASE WHEN last_status IN ('Done', 'Skipped') THEN 'Finished'
             WHEN skip_reason IS NOT NULL THEN 'Skipped'
-            WHEN EXISTS (SELECT 1 FROM reasons e
-                         WHERE e.row_id = r.row_id AND e.phase < r.phase AND e.last_status = 'Failed'
-                           AND e.skip_reason IS NULL) THEN 'Not run'
             ELSE 'Pending' END AS state,
        skip_reason
-FROM reasons r
+FROM reasons

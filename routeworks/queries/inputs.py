@@ -1,10 +1,12 @@
-"""Opening the tables of a data folder."""
+"""Opening the tables of a data folder, and those that a job has written."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeworks.plans.reports import publish
 from routeworks.session import apply_defaults
 from routeworks.sources.master import MasterData, read_table, table_path
 from routeworks.sources.sheets import read_sheet
+from routeworks.sources.sinks import Report
 from routeworks.streaming.arrivals import read_arrivals
 
 
@@ -27,3 +29,9 @@ def open_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream. As a glob, the path may be a single file as well as a folder."""
     return read_arrivals(apply_defaults(spark), table_path(data_dir, "{" + table + "}"), table)
+
+
+def publish_and_open(report: Report, output: str, table: str) -> DataFrame:
+    """Write all tables of a job's report, and read one of them back."""
+    publish(report, output)
+    return report[table].sparkSession.read.schema(report[table].schema).parquet(f"{output}/{table}")

@@ -27,3 +27,8 @@ def request_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ERP rows of the requested materials, and count per material what was stored."""
     return intake.extract_master_data(*open_inputs(spark, data_dir), scratch_folder(spark, "extract"))["row_counts"]
+
+
+def extract_mes_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the MES rows of the requested materials, and count per material what was stored."""
+    return intake.extract_mes_data(*open_inputs(spark, data_dir), scratch_folder(spark, "extract"))["mes_row_counts"]

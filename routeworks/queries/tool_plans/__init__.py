@@ -10,6 +10,7 @@ from routeworks.operators.mes import tool_plan_edits, tool_plan_requests, tool_p
 from routeworks.operators.mes.tool_plans import DETAIL_COLUMNS, DETAIL_IDENTITY
 from routeworks.plans import tool_plans as jobs
 from routeworks.queries.inputs import open_inputs, open_master
+from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import materialize, scratch_folder
 
 _DETAIL = ("matrix_id", "matrix_name", "detail_id")
@@ -41,12 +42,13 @@ def ideal_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_plan_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cycle time requests reach the matrix, and why the others do not."""
-    return tool_plan_requests.tool_plan_triage(*open_inputs(spark, data_dir)).drop("priority")
+    return _triaged_rates(*open_inputs(spark, data_dir)).drop("priority")
 
 
 def sorting_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested sorting rates, with contradictory ones set aside."""
-    return tool_plan_requests.sorting_rate_requests(*open_inputs(spark, data_dir))
+    sheet, master = open_inputs(spark, data_dir)
+    return tool_plan_requests.sorting_rate_requests(sheet, tool_plans.matrix_materials(master))
 
 
 def priority_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,8 @@ def priority_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_tool_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete detail lists of the requested materials after upserting the requested rates."""
-    upload = tool_plan_edits.as_upload(jobs.RateUpsert.prepare(*open_inputs(spark, data_dir)).rows)
-    return upload.select("execute", "matrix_name", *DETAIL_COLUMNS, "row_type")
+    rows = jobs.RateUpsert.prepare(*open_inputs(spark, data_dir)).rows
+    return rows.selectExpr(tool_plan_edits.EXECUTE, "matrix_name", *DETAIL_COLUMNS, "row_type")
 
 
 def tool_plan_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +74,8 @@ def tool_plan_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_plan_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine and sorting rate requests that the upsert sets aside, with their reasons."""
-    sheet, master = open_inputs(spark, data_dir)
-    rates = tool_plan_requests.tool_plan_triage(sheet, master)
-    return tool_plan_requests.skipped_rate_requests(rates, tool_plan_requests.sorting_rate_requests(sheet, master))
+    rates = _triaged_rates(*open_inputs(spark, data_dir))
+    return tool_plan_requests.skipped_rate_requests(rates, sorting_rate_requests(spark, data_dir))
 
 
 def delete_tool_plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def tool_plan_delete_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delete requests that remove nothing: those with a blank key, and the first of each unknown pair."""
     sheet, master = open_inputs(spark, data_dir)
     requests = materialize(tool_plan_requests.delete_requests(sheet))
-    plans = tool_plans.requested_tool_plans(tool_plans.tool_plan_current(master), requests)
+    plans = tool_plans.requested_tool_plans(master, requests)
     rejects = union_all(tool_plan_requests.unmatched_deletes(requests, plans), requests.where("NOT has_key"))
     return rejects.selectExpr("row_id", "material", "resource", "if(NOT has_key, 'Blank key', 'Not Found') AS reason")
 
@@ -104,3 +105,8 @@ def update_tool_plan_priorities(spark: SparkSession, data_dir: str) -> DataFrame
 def apply_tool_plan_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the current details, after merging the rate upload into it."""
     return jobs.store_upload(*open_inputs(spark, data_dir), scratch_folder(spark, "tool-plans"))
+
+
+def _triaged_rates(sheet: DataFrame, master: MasterData) -> DataFrame:
+    requests = tool_plan_requests.rate_requests(sheet, master)
+    return tool_plan_requests.tool_plan_triage(requests, tool_plans.matrix_materials(master))

@@ -16,7 +16,8 @@ def workflow_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workflow_duplicate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that share a sequence number within a current workflow."""
-    current = workflows.current_workflows(open_master(spark, data_dir))
+    master = open_master(spark, data_dir)
+    current = workflows.with_step_lists(workflows.current_workflows(master), master)
     return workflows.duplicate_sequences(workflows.ordered_steps(current))
 
 
@@ -80,8 +81,7 @@ def workflow_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested workflow against its material's source, step by step."""
     sheet, master = open_inputs(spark, data_dir)
-    pairs = jobs.targets_to_compare(sheet, master).pairs
-    return workflow_clones.compare_steps(pairs, workflows.current_workflows(master))
+    return workflow_clones.compare_steps(jobs.targets_to_compare(sheet, master).pairs, master)
 
 
 def workflow_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +100,4 @@ def workflow_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cloned_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, master = open_inputs(spark, data_dir)
     wanted = jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master)
-    return jobs.cloned_steps(wanted.revisions, master)
+    return workflow_clones.clone_workflows(wanted.revisions, master)

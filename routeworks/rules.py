@@ -28,6 +28,7 @@ ACTIVE_BOM_STATUS = "01"
 
 # ERP field widths.
 MATERIAL_WIDTH = 18
+COUNTER_WIDTH = 2
 TEXT_LIMIT = 40
 
 # Setup, machine and labor time of a production operation; quantities are equal within the tolerance.

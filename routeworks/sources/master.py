@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, in a form that lets Spark drop the joins with them."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give a table its declared columns and types, such as doubles for a warehouse's decimals."""
     schema = StructType.fromDDL(SCHEMAS[name])

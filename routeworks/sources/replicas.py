@@ -1,119 +1,82 @@
-"""Joining the raw tables of the ERP and MES replicas into the master tables that the jobs read.
-
-A table that only adds flags or names to another is joined to it once, here, instead of in every job.
-Retired rows are kept with their marks, since the jobs disagree about which of them count.
-"""
+"""The raw, unjoined tables of the ERP and MES replicas, from feed files or from a catalog."""
 
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from routeworks.functions.relational import aggregate, first_per_group, last_per_group, lookup, union_all
-from routeworks.functions.text import cleaned, is_blank
-from routeworks.sources.master import conform
+from routeworks.functions.relational import aggregate, first_per_group
+from routeworks.functions.text import is_blank, one_of
+from routeworks.sources import files
+from routeworks.sources.master import conform, table_path
+from routeworks.sources.schemas import FEEDS, column_types
 
+# Opens a raw table by its name. Rows that were delivered more than once come once.
 Replica = Callable[[str], DataFrame]
 
-_LIST = ["mandt", "plnty", "plnnr"]
-_OBJECT = ["objty", "objid"]
-
-# The tables that name the ids of a tool plan detail, and the column that each fills.
-_DETAIL_NAMES = {"spec": "spec", "resource": "resource", "tool_plan": "tool_plan", "erp_route_base": "route_name"}
-
-
-def routing_header(raw: Replica) -> DataFrame:
-    """Material links (mapl) with their task list headers (plko)."""
-    links = _effective(raw("mapl"), ["matnr", "werks", *_LIST, "plnal"]).withColumnRenamed("loekz", "link_loekz")
-    headers = _effective(raw("plko"), [*_LIST, "plnal"], "ktext", "statu", "delkz")
-    return _joined(links, headers, [*_LIST, "plnal"])
-
-
-def routing_operation(raw: Replica) -> DataFrame:
-    """Sequence entries (plas) with their operations (plpo) and attached tools (plfh, crvm_a)."""
-    entries = _effective(raw("plas"), [*_LIST, "plnal", "plnkn"])
-    standard_values = [f"{field}0{place}" for place in "123" for field in ("vgw", "vge", "lar")]
-    values = ["vornr", "ltxa1", "steus", "arbid", "bmsch", "meinh", "umrez", "umren", "usr04", "usr05"]
-    operations = _effective(raw("plpo"), [*_LIST, "plnkn"], *values, *standard_values).drop("loekz")
-    attached = raw("plfh").select("plnnr", "plnkn", *_OBJECT, "loekz").join(raw("crvm_a"), _OBJECT)
-    tools = aggregate(attached, ["plnnr", "plnkn"], "sort_array(collect_set(struct(matnr, loekz))) AS tools")
-    return _joined(entries, operations, [*_LIST, "plnkn"]).join(tools, ["plnnr", "plnkn"], "left")
-
-
-def work_center(raw: Replica) -> DataFrame:
-    """Work centers (crhd) with their last line on the efficiency sheet (work_center_factors)."""
-    sheet = raw("work_center_factors").selectExpr("*", f"{cleaned('work_center')} AS name")
-    lines = last_per_group(sheet, ["name"], ["factor_row"], "efficiency", "utilization")
-    return lookup(raw("crhd").selectExpr("*", f"{cleaned('arbpl')} AS name"), lines, ["name"])
-
-
-def material_bom(raw: Replica) -> DataFrame:
-    """Material links (mast) with their BOM headers (stko) and component lists (bom_component)."""
-    alternative = ["stlnr", "stlal"]
-    links = first_per_group(raw("mast"), ["matnr", "werks", "stlan", *alternative], ["dw_soft_delete_flag"])
-    headers = first_per_group(raw("stko"), alternative, ["dw_soft_delete_flag"], "stlst")
-    entry = "struct(int(item) AS item, idnrk, description, vornr)"
-    lists = aggregate(raw("bom_component"), alternative, f"sort_array(collect_set({entry})) AS components")
-    return lookup(_joined(links, headers, alternative), lists, alternative)
-
-
-def tool_plan_matrix(raw: Replica) -> DataFrame:
-    """Matrix headers (tpm_header) with their captured details (tpm_detail), whose ids become names."""
-    details = raw("tpm_detail")
-    for table, name in _DETAIL_NAMES.items():
-        names = aggregate(raw(table).where("hvr_is_deleted = 0"), [f"{table}_id"], f"max(name) AS {name}")
-        details = lookup(details, names, [f"{table}_id"])
-    headers = raw("tpm_header").selectExpr(
-        "matrix_id", "name AS matrix_name", "description", "notes", "hvr_is_deleted AS matrix_is_deleted"
-    )
-    # Spark can split a large matrix in an inner join, but not on the optional side of an outer one.
-    empty = headers.join(raw("tpm_detail").select("matrix_id").distinct(), "matrix_id", "left_anti")
-    return union_all(details.join(headers, "matrix_id"), empty)
-
-
-def workflow_revision(raw: Replica) -> DataFrame:
-    """Revisions (workflow) with their name (workflow_base) and steps (workflow_step, route_step)."""
-    route_steps = raw("route_step").selectExpr("route_step_id", "name AS route_step")
-    step = "struct(step_sequence, step_name, route_step, x_location, y_location, is_last_step)"
-    named = raw("workflow_step").join(route_steps, "route_step_id", "left")
-    steps = aggregate(named, ["workflow_id"], f"sort_array(collect_list({step})) AS steps")
-    bases = raw("workflow_base").selectExpr("workflow_base_id", "name AS workflow_name", "rev_of_rcd_id")
-    return raw("workflow").join(bases, "workflow_base_id").join(steps, "workflow_id", "left")
-
-
-def erp_route(raw: Replica) -> DataFrame:
-    """Route revisions (erp_route) with their name (erp_route_base)."""
-    bases = raw("erp_route_base").selectExpr("erp_route_base_id", "name AS route_name", "rev_of_rcd_id")
-    return raw("erp_route").join(bases, "erp_route_base_id")
-
-
-BUILDERS: dict[str, Callable[[Replica], DataFrame]] = {
-    "material_plant": lambda raw: raw("marc"),
-    "routing_header": routing_header,
-    "routing_operation": routing_operation,
-    "work_center": work_center,
-    "material_bom": material_bom,
-    "production_version": lambda raw: raw("mkal"),
-    "tool_plan_matrix": tool_plan_matrix,
-    "workflow_revision": workflow_revision,
-    "erp_route": erp_route,
-    "mfg_order": lambda raw: raw("mfg_order"),
+FEED_OF = {name: feed for feed, tables in FEEDS.items() for name in tables}
+RAW_COLUMNS = {name: list(column_types(FEEDS[feed][name])) for name, feed in FEED_OF.items()}
+
+# What the ERP itself calls its tables, with the key under which history rows lie beside the live one.
+# The other tables are found under their name without `raw_`.
+_ERP_TABLES = {
+    "raw_material_routing": ("mapl", ["matnr", "werks", "plnty", "plnnr", "plnal"]),
+    "raw_routing_header": ("plko", ["plnty", "plnnr", "plnal"]),
+    "raw_routing_sequence": ("plas", ["plnty", "plnnr", "plnal", "plnkn"]),
+    "raw_routing_operation": ("plpo", ["plnty", "plnnr", "plnkn"]),
+    "raw_operation_tool": ("plfh", None),
+    "raw_tool_material": ("crvm_a", None),
+    "raw_material_bom": ("mast", ["matnr", "werks", "stlan", "stlnr", "stlal"]),
+    "raw_bom_header": ("stko", ["stlnr", "stlal"]),
 }
 
+# What takes the place of a column that a catalog table lacks. The MES calls every name just that.
+_NAMES = ("matrix_name", "tool_plan", "spec", "resource", "route_name", "workflow_name", "route_step")
+_STAND_INS = dict.fromkeys(_NAMES, "name") | {"item": "int(NULL)", "step_id": "bigint(NULL)"}
+
+
+def open_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The feeds in a folder with their declared types. A missing feed or column is an error."""
+    if missing := [feed for feed in FEEDS if not files.exists(spark, table_path(folder, feed))]:
+        raise FileNotFoundError(f"{folder} is missing required feeds: {', '.join(missing)}")
+    return {feed: conform(spark.read.parquet(table_path(folder, feed)), feed) for feed in FEEDS}
+
+
+def raw_rows(feed: DataFrame, name: str) -> DataFrame:
+    """The rows and columns of one raw table in its feed."""
+    return feed.where(f"source_table = '{name}'").select(*RAW_COLUMNS[name])
+
+
+def count_copies(rows: DataFrame, feed: str) -> DataFrame:
+    """The distinct rows of all raw tables of a feed, with their number of `copies`, in one shuffle."""
+    tables = FEEDS[feed]
+
+    def if_listed(column: str) -> str:
+        listed = one_of("source_table", (name for name in tables if column in RAW_COLUMNS[name]))
+        return f"CASE WHEN {listed} THEN {column} END AS {column}"
+
+    known = rows.where(one_of("source_table", tables))
+    own = known.selectExpr("source_table", *map(if_listed, column_types(*tables.values())))
+    return aggregate(own, own.columns, "count(*) AS copies")
+
 
-def master_tables(raw: Replica) -> dict[str, DataFrame]:
-    """All master tables, with their declared schemas, from a function that opens a raw table by name."""
-    return {name: conform(build(raw), name) for name, build in BUILDERS.items()}
+def from_catalog(table: Callable[[str], DataFrame]) -> Replica:
+    """The raw tables of one client, given a function that opens a table by the name that its system uses."""
 
+    @cache
+    def raw(name: str) -> DataFrame:
+        stored_as, key = _ERP_TABLES.get(name, (name.removeprefix("raw_"), None))
+        rows = table(stored_as)
+        present = {column.lower() for column in rows.columns}
+        stand_ins = {column: value for column, value in _STAND_INS.items() if column not in present}
+        rows = rows.selectExpr(*(f"{stand_ins.get(column, column)} AS {column}" for column in RAW_COLUMNS[name]))
+        return _effective(rows, key) if key else rows.distinct()
 
-def _effective(rows: DataFrame, key: list[str], *values: str) -> DataFrame:
-    """One row per key, where the replica keeps history beside it: live before gone, then undeleted first."""
-    ranked = rows.selectExpr("*", f"NOT {is_blank('loekz')} AS deleted")
-    return first_per_group(ranked, key, ["dw_soft_delete_flag", "deleted"], "loekz", *values).drop("deleted")
+    return raw
 
 
-def _joined(rows: DataFrame, details: DataFrame, on: list[str]) -> DataFrame:
-    """An inner join whose rows are live only if both parts are."""
-    both = lookup(rows, details.withColumnRenamed("dw_soft_delete_flag", "detail_gone"), on, "inner")
-    return both.selectExpr(
-        "* EXCEPT (dw_soft_delete_flag)", "greatest(dw_soft_delete_flag, detail_gone) AS dw_soft_delete_flag"
-    )
+def _effective(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key: a live one before a gone one, and then an undeleted one."""
+    deleted = f"NOT {is_blank('loekz')}" if "loekz" in rows.columns else "false"
+    ranked = rows.selectExpr("*", f"struct(dw_soft_delete_flag, {deleted} AS deleted) AS standing")
+    return first_per_group(ranked, key, ["standing"], *rows.drop(*key).columns).select(*rows.columns)

@@ -31,6 +31,9 @@ REQUEST_CELLS = (
     "remark",
 )
 
+# The cells in which a run reports on each of its phases.
+RESULT_CELLS = ("result_routing", "result_components", "result_version")
+
 SCHEMAS = {
     "change_requests": "row_id bigint, submitted_at timestamp, "
     + ", ".join(f"{cell} string" for cell in REQUEST_CELLS),
@@ -72,6 +75,67 @@ SCHEMAS = {
         revision string, status int""",
     "mfg_order": "mfg_order_id string, mfg_order_name string, workflow_id string",
 }
+MASTER_TABLES = tuple(name for name in SCHEMAS if name not in ("change_requests", "run_log"))
+
+# The replica's feeds and the raw tables that each carries. A feed's `source_table` says which a row belongs to.
+FEEDS = {
+    "feed_erp": {
+        "raw_material_routing": """
+            matnr string, werks string, plnty string, plnnr string, plnal string, loekz string,
+            dw_soft_delete_flag int""",
+        "raw_routing_header": """
+            plnnr string, plnal string, plnty string, ktext string, statu string, delkz string, loekz string,
+            dw_soft_delete_flag int""",
+        "raw_routing_sequence": """
+            plnnr string, plnal string, plnty string, plnkn bigint, loekz string, dw_soft_delete_flag int""",
+        "raw_routing_operation": """
+            plnnr string, plnty string, plnkn bigint, vornr string, ltxa1 string, steus string, arbid bigint,
+            bmsch double, meinh string, umrez double, umren double, vgw01 double, vge01 string, lar01 string,
+            vgw02 double, vge02 string, lar02 string, vgw03 double, vge03 string, lar03 string,
+            usr04 double, usr05 double, dw_soft_delete_flag int""",
+        "raw_operation_tool": "plnnr string, plnkn bigint, item int, objty string, objid bigint, loekz string",
+        "raw_material_bom": """
+            matnr string, werks string, stlnr string, stlal string, stlan string, dw_soft_delete_flag int""",
+        "raw_bom_header": "stlnr string, stlal string, stlst string, dw_soft_delete_flag int",
+        "raw_bom_component": "stlnr string, stlal string, item int, idnrk string, description string, vornr string",
+    },
+    "feed_names": {
+        "raw_tool_material": "objid bigint, objty string, matnr string",
+        "raw_tool_plan": "tool_plan_id bigint, tool_plan string, hvr_is_deleted int",
+        "raw_spec": "spec_id bigint, spec string, hvr_is_deleted int",
+        "raw_resource": "resource_id bigint, resource string, hvr_is_deleted int",
+        "raw_erp_route_base": "erp_route_base_id string, route_name string, rev_of_rcd_id string, hvr_is_deleted int",
+        "raw_workflow_base": "workflow_base_id bigint, workflow_name string, rev_of_rcd_id string",
+        "raw_route_step": "route_step_id bigint, route_step string",
+    },
+    "feed_mes_headers": {
+        "raw_tpm_header": "matrix_id string, matrix_name string, description string, notes string, hvr_is_deleted int",
+        "raw_workflow": """
+            workflow_id string, workflow_base_id bigint, revision string, description string,
+            erp_route_id string, erp_route_base_id string""",
+    },
+    "feed_mes_details": {
+        "raw_tpm_detail": """
+            detail_id string, matrix_id string, tool_plan_id bigint, spec_id bigint, resource_id bigint,
+            erp_route_base_id string, ideal_cycle_time double, prod_version string, priority bigint,
+            hvr_change_time timestamp, hvr_is_deleted int""",
+        "raw_erp_route": "erp_route_id string, erp_route_base_id string, revision string, status int",
+        "raw_workflow_step": """
+            step_id bigint, workflow_id string, step_sequence int, step_name string, route_step_id bigint,
+            x_location int, y_location int, is_last_step int""",
+    },
+}
+
+
+def column_types(*schemas: str) -> dict[str, str]:
+    """The type of each column that some of these flat schemas have."""
+    return dict(column.split() for schema in schemas for column in schema.split(","))
+
+
+SCHEMAS |= {
+    feed: ", ".join(map(" ".join, column_types("source_table string", *tables.values()).items()))
+    for feed, tables in FEEDS.items()
+}
 
 
 class MissingColumnsError(ValueError):

@@ -1,14 +1,18 @@
-"""Loading request sheets from CSV, JSON lines or Parquet files."""
+"""Loading request sheets and the efficiency sheet from CSV, JSON lines or Parquet files."""
 
 import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from routeworks.functions.ordering import number_rows
+from routeworks.functions.relational import aggregate, lookup
+from routeworks.functions.text import cleaned, is_blank
 from routeworks.sources import files
-from routeworks.sources.schemas import REQUEST_CELLS, require_columns
+from routeworks.sources.schemas import REQUEST_CELLS, RESULT_CELLS, require_columns
+from routeworks.sources.scratch import materialize
 from routeworks.sources.sinks import CSV_DIALECT
 
 # The table of a job's output that holds the annotated sheet.
@@ -25,9 +29,14 @@ HEADER_ALIASES = {
     "capacity_pcs": ("Capacity(Pcs/hr)",),
     "routing_group": ("group",),
     "group_counter": ("counter",),
+    "result_components": ("RESULT_COMPALLOC",),
+    "result_version": ("RESULT_MM02",),
 }
 
-_COLUMN_TYPES = {"row_id": "bigint", "submitted_at": "timestamp"} | dict.fromkeys(REQUEST_CELLS, "string")
+FACTOR_COLUMNS = ("work_center", "efficiency", "utilization")
+
+_TEXT_COLUMNS = dict.fromkeys((*REQUEST_CELLS, *RESULT_CELLS), "string")
+_COLUMN_TYPES = {"row_id": "bigint", "submitted_at": "timestamp"} | _TEXT_COLUMNS
 _FORMAT_OF_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
 
 
@@ -37,28 +46,40 @@ def read_sheet(
     required: Iterable[str] = (),
     file_format: str | None = None,
     verify_ids: bool = True,
+    allow_repeats: bool = False,
 ) -> DataFrame:
     """Read a sheet, given as one file or a folder of files, with every cell as text.
 
     Known headers get their canonical names and unknown columns pass through. A job's output folder
     stands for the sheet that the job wrote into it.
 
-    Rows keep their `row_id`. If the files have none, rows are numbered once, by file name and then by
-    line. With `verify_ids` that also happens if ids are unreadable, or repeat as they do after a check
-    that lists several lines per request; the old ones are kept as `source_row_id`.
+    Logs refer to rows by their `row_id`, so an id is never changed. Rows without one are numbered after
+    the highest, by file name and then by line. An unreadable id is an error, and so is a repeated one
+    unless `allow_repeats`: a check may list several lines per request, of which the later ones then get
+    new ids beside their `source_row_id`. Without `verify_ids` the ids are trusted, which saves a pass.
     """
     raw = read_files(spark, path, file_format)
     names = canonical_headers(raw.columns)
     sheet = raw.toDF(*names)
     require_columns(sheet, required, "The request sheet")
-    if "row_id" in names and verify_ids and not _ids_are_unique(sheet):
-        sheet = sheet.drop("source_row_id").withColumnRenamed("row_id", "source_row_id")
-    if "row_id" not in sheet.columns:
-        sheet = _numbered(sheet)
+    if "row_id" not in names:
+        sheet = number_rows(_in_file_order(sheet), ["position"], "row_id", FIRST_ROW).select("row_id", "cells.*")
+    elif verify_ids:
+        sheet = _with_all_ids(sheet, allow_repeats)
     row_id_first = sorted(sheet.dtypes, key=lambda column: column[0] != "row_id")
     return sheet.selectExpr(*(_typed(name, stored_type) for name, stored_type in row_id_first))
 
 
+def read_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Read the hand-kept efficiency sheet: the `FACTOR_COLUMNS` as typed, and each line's `factor_row`."""
+    raw = read_files(spark, path)
+    wanted = {_spelling(column): column for column in FACTOR_COLUMNS}
+    lines = raw.toDF(*(wanted.pop(_spelling(header), f"other_{place}") for place, header in enumerate(raw.columns)))
+    require_columns(lines, FACTOR_COLUMNS, "The efficiency sheet")
+    lines = lines.selectExpr(*(f"string({column}) AS {column}" for column in FACTOR_COLUMNS))
+    return number_rows(_in_file_order(lines), ["position"], "factor_row", FIRST_ROW).select("factor_row", "cells.*")
+
+
 def read_files(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Read CSV, JSON lines or Parquet, told apart by suffix. Text formats are never given inferred types."""
     if not file_format:
@@ -70,10 +91,10 @@ def read_files(spark: SparkSession, path: str, file_format: str | None = None) -
     return spark.read.parquet(path)
 
 
-def with_all_cells(sheet: DataFrame) -> DataFrame:
+def with_all_cells(sheet: DataFrame, cells: Sequence[str] = REQUEST_CELLS) -> DataFrame:
     """Add the optional cells that a sheet lacks, as nulls."""
     present = {name.lower() for name in sheet.columns}
-    absent = [f"string(NULL) AS {cell}" for cell in REQUEST_CELLS if cell not in present]
+    absent = [f"string(NULL) AS {cell}" for cell in cells if cell not in present]
     return sheet.selectExpr("*", *absent) if absent else sheet
 
 
@@ -137,19 +158,38 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     checked = all(first_line) and len({header.lower() for header in first_line}) == len(first_line)
     if not checked:
         schema = StructType([StructField(name, StringType()) for name in canonical_headers(schema.names)])
-    return spark.read.options(**CSV_DIALECT, enforceSchema=not checked).schema(schema).csv(path)
-
-
-def _ids_are_unique(sheet: DataFrame) -> bool:
-    uses = sheet.selectExpr("try_cast(row_id AS bigint) AS row_id").groupBy("row_id").count()
-    return uses.where("count > 1 OR row_id IS NULL").isEmpty()
-
-
-def _numbered(sheet: DataFrame) -> DataFrame:
-    position = {
-        "_file": "input_file_name()",
-        "_block": "input_file_block_start()",
-        "_line": "monotonically_increasing_id()",
-    }
-    packed = sheet.selectExpr("struct(*) AS cells", *(f"{sql} AS {name}" for name, sql in position.items()))
-    return number_rows(packed, list(position), "row_id", FIRST_ROW).select("row_id", "cells.*")
+    # So must a line with another number of cells, such as one with an unquoted 1,200.
+    return spark.read.options(**CSV_DIALECT, enforceSchema=not checked, mode="FAILFAST").schema(schema).csv(path)
+
+
+def _with_all_ids(sheet: DataFrame, allow_repeats: bool) -> DataFrame:
+    given = f"coalesce(try_cast(row_id AS bigint), try_cast({cleaned('string(row_id)')} AS bigint))"
+    unreadable = f"CASE WHEN given IS NULL AND NOT {is_blank('string(row_id)')} THEN string(row_id) END"
+    ids = sheet.select("row_id").selectExpr(f"{given} AS given", f"{unreadable} AS unreadable")
+    uses = aggregate(ids, ["given"], "count(*) AS lines", "min(unreadable) AS unreadable")
+    highest, some_blank, repeated, unreadable = uses.selectExpr(
+        "max(given)", "bool_or(given IS NULL)", "min(given) FILTER (WHERE lines > 1)", "min(unreadable)"
+    ).first()
+    if unreadable is not None:
+        raise ValueError(f"The request sheet has the row_id {unreadable!r}, which is not a whole number")
+    if repeated is not None and not allow_repeats:
+        raise ValueError(f"The request sheet has row_id {repeated} more than once; leave the id of a new row blank")
+    sheet = sheet.withColumn("row_id", F.expr(given))
+    if repeated is not None:
+        sheet = sheet.withColumn("source_row_id", F.col("row_id"))
+    elif not some_blank:
+        return sheet
+
+    lines = materialize(_in_file_order(sheet).selectExpr("*", "cells.row_id"))
+    owners = aggregate(lines.where("row_id IS NOT NULL"), ["row_id"], "min(position) AS owner")
+    lines = lookup(lines, owners, ["row_id"])
+    start = FIRST_ROW if highest is None else highest + 1
+    numbered = number_rows(lines.where("NOT position <=> owner"), ["position"], "row_id", start)
+    lines = lines.where("position = owner").unionByName(numbered)
+    return lines.select(F.col("cells").withField("row_id", F.col("row_id")).alias("cells")).select("cells.*")
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Each row that was just read as its `cells`, with a `position` that sorts by file name and then by line."""
+    position = "input_file_name() AS file, input_file_block_start() AS block, monotonically_increasing_id() AS line"
+    return rows.selectExpr("struct(*) AS cells", f"struct({position}) AS position")

@@ -4,6 +4,7 @@ from datetime import timedelta
 from random import Random
 
 from routeworks.operators.changes.steps import STEPS_OF_PHASE
+from routeworks.sources.schemas import FEEDS, column_types
 from tests.plant import START, ZERO_ID, Plant
 
 MATERIALS = [*(str(number) for number in range(701, 721)), "7(2+1", "123456789012345678"]
@@ -16,6 +17,26 @@ QUANTITIES = [1000.0, 1000.0, 1000.0, 8000.0, 1000.0005, 2.5, 0.0, 1e6, -1.0, No
 SPECS = ["Production", " production ", "Sorting", "Production Sort", "LUBRICATION", "Production.0", "", None]
 STEPS = [step for steps in STEPS_OF_PHASE.values() for step in steps]
 
+# The raw tables whose key is more than their first column, with the number of its columns.
+RAW_KEY_WIDTHS = {
+    "raw_material_routing": 5,
+    "raw_routing_header": 3,
+    "raw_routing_sequence": 4,
+    "raw_routing_operation": 3,
+    "raw_operation_tool": 3,
+    "raw_material_bom": 5,
+    "raw_bom_header": 2,
+    "raw_bom_component": 3,
+    "raw_tool_material": 2,
+}
+RAW_VALUES = {
+    "string": ["a", "A", "", "a "],
+    "bigint": [1, 2, 3, 4],
+    "int": [0, 0, 1],
+    "double": [0.5, 2.0],
+    "timestamp": [START],
+}
+
 
 class Dice(Random):
     def mostly(self, usual, *others):
@@ -57,6 +78,7 @@ def fill(plant: Plant, seed: int) -> Plant:
     for _ in range(2500):
         _request(plant, dice, dice.choice([*MATERIALS, *MATERIALS[:1] * 10, "999", "0"]))
     _repeat_rows(plant, dice)
+    _feeds(plant, dice)
     return plant
 
 
@@ -229,3 +251,17 @@ def _repeat_rows(plant: Plant, dice: Dice) -> None:
         if table not in unique:
             rows.extend(dice.sample(rows, len(rows) // 8))
         dice.shuffle(rows)
+
+
+def _feeds(plant: Plant, dice: Dice) -> None:
+    """Raw rows whose references often meet, often lead nowhere and are sometimes null."""
+    for feed, tables in FEEDS.items():
+        for name, schema in tables.items():
+            types, width = column_types(schema), RAW_KEY_WIDTHS.get(name, 1)
+            drawn = (
+                {column: dice.mostly(dice.choice(RAW_VALUES[kind]), None) for column, kind in types.items()}
+                for _ in range(5 * width**2)
+            )
+            rows = list({tuple(row.values())[:width]: row for row in drawn}.values())
+            plant.rows[feed] += [{"source_table": name, **row} for row in rows + rows[::3]]
+        plant.rows[feed].append(plant.rows[feed][0] | {"source_table": "raw_unknown"})

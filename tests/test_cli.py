@@ -80,6 +80,39 @@ def test_a_first_run_needs_no_log_and_continues_from_its_own(plant, tmp_path, ca
     assert by_row(read_sheet(plant.spark, output), "result_routing", "attempts") == [("Done: G/1 inactive", "2")]
 
 
+def test_a_row_appended_between_two_runs_is_handed_over_once_and_so_are_the_others(plant, tmp_path, capsys):
+    plant.routing("1", "M1", production())
+    header, first = ["row_id", "Action", "Dept", "Material", "Resource", "Capacity"], [3, "Add", "PLT", "700", "M3", 9]
+    appended = ["Add", "PLT", "700", "M4", 9]
+    command = ["run-change-requests", "--data", plant.folder, "-o", str(tmp_path / "out"), "-i"]
+
+    assert cli.main([*command, write_sheet(tmp_path / "first", header, first)]) == 0
+    assert cli.main([*command, write_sheet(tmp_path / "second", header, first, [None, *appended])]) == 0
+    inserts = plant.spark.read.parquet(str(tmp_path / "out" / "changes" / "run=*" / "2_routing_inserts"))
+    assert tuples(inserts, "row_id", "group_counter", "description") == [(3, "2", "M3 - 700"), (4, "3", "M4 - 700")]
+    written = read_sheet(plant.spark, str(tmp_path / "out"))
+    assert by_row(written, "result_routing") == ["Done: G/2 copied from G/1", "Done: G/3 copied from G/1"]
+
+    assert cli.main([*command, write_sheet(tmp_path / "repeated", header, first, [3, *appended])]) == 1
+    assert "row_id 3 more than once" in capsys.readouterr().err
+    assert cli.main([*command, write_sheet(tmp_path / "moved", header, [3, *appended])]) == 1
+    assert "Row 3 was run for 700 on M3, but now asks for 700 on M4" in capsys.readouterr().err
+
+
+def test_an_efficiency_sheet_overrides_the_stored_factors(plant, tmp_path, capsys):
+    plant.center("M1", factor_row=1, efficiency="0.9", utilization="0.9")
+    plant.detail("M1", "T1")
+    plant.request()
+    sheet, output = f"{plant.folder}/change_requests.parquet", str(tmp_path / "out")
+    command = ["add-tool-plans", "--data", plant.folder, "-i", sheet, "-o", output, "--factors"]
+    header = ["Work Center", "Owner", "Efficiency", "Utilization"]
+    assert cli.main([*command, write_sheet(tmp_path / "new", header, ["M1", "", 1, 0.7], [" M1", "", 1, 0.5])]) == 0
+    assert tuples(plant.spark.read.parquet(f"{output}/upload"), "ideal_cycle_time") == [(500,)]
+    assert tuples(plant.spark.read.parquet(f"{output}/calculation_audit"), "final_utilization") == [(0.5,)]
+    assert cli.main([*command, write_sheet(tmp_path / "short", header[:3], ["M1", "", 1])]) == 1
+    assert "efficiency sheet is missing required columns: utilization" in capsys.readouterr().err
+
+
 def test_selection_options():
     options = ["--rows", "5-7,10", "--only", "assign components", "--phase", "version", "--dry-run"]
     parsed = cli.build_parser().parse_args(["run-change-requests", "-i", "a", "-o", "b", "--data", "c", *options])
@@ -92,6 +125,7 @@ def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
     options = {
         "sheet": ["--input", data / "change_requests.parquet"],
         "master": ["--data", data],
+        "feeds": ["--input", data],
         "run_log": ["--log", data / "run_log.parquet"],
     }
     for name, table in ARRIVALS.items():
@@ -105,7 +139,7 @@ def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
         command = [job.__name__.replace("_", "-"), "--output", output, "--format", "csv", *given]
         return cli.main(list(map(str, command))) == 0 and any(output.glob("*/*.csv"))
 
-    reporting = [job for job in cli.JOBS if job not in (intake.land_master_data, intake.bucket_master_data)]
+    reporting = [job for job in cli.JOBS if job not in (intake.land_from_catalog, intake.bucket_master_data)]
     with ThreadPoolExecutor(5) as pool:
         outcomes = dict(zip(reporting, pool.map(succeeds, reporting), strict=True))
     assert [job.__name__ for job, succeeded in outcomes.items() if not succeeded] == []

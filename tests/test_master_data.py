@@ -10,11 +10,11 @@ from routeworks.operators.checks.routings import check_routing_condition
 from routeworks.operators.checks.summary import check_summary
 from routeworks.operators.erp import extracts
 from routeworks.operators.erp.routings import routing_catalog
-from routeworks.plans import changes, intake
+from routeworks.plans import changes, intake, tool_plans, workflows
 from routeworks.queries import sql
-from routeworks.sources import replicas
+from routeworks.sources.schemas import MASTER_TABLES
 from tests import messy_plant
-from tests.plant import START, production
+from tests.plant import START, ZERO_ID, production
 from tests.results import assert_same_rows, physical_plan, run_sql, tuples
 
 MATNR = "700".zfill(18)
@@ -80,7 +80,7 @@ RAW_TABLES = {
 def test_raw_tables_land_as_the_master_tables(plant, tmp_path):
     for name, rows in RAW_TABLES.items():
         plant.spark.createDataFrame(rows).createOrReplaceGlobalTempView(name)
-    report = intake.land_master_data(plant.spark, "global_temp", str(tmp_path / "landed"))
+    report = intake.land_from_catalog(plant.spark, "global_temp", str(tmp_path / "landed"))
 
     plant.status()
     plant.center("M1", factor_row=3, efficiency="0.3", utilization="1")
@@ -94,7 +94,7 @@ def test_raw_tables_land_as_the_master_tables(plant, tmp_path):
     plant.rows["erp_route"] = [RAW_TABLES["erp_route"][0] | {"route_name": "700", "rev_of_rcd_id": "r"}]
     plant.rows["mfg_order"] = RAW_TABLES["mfg_order"]
     landed = MasterData.from_folder(plant.spark, str(tmp_path / "landed" / "data"))
-    for name in replicas.BUILDERS:
+    for name in MASTER_TABLES:
         assert tuples(landed.table(name)) == tuples(plant.master.table(name)), name
     assert dict(tuples(report["summary"]))["routing_header"] == 2
 
@@ -142,6 +142,32 @@ def test_the_erp_checks_give_the_same_rows_on_an_extract(partly_requested, tmp_p
         assert tuples(check(plant.sheet, extract)) == tuples(check(plant.sheet, plant.master))
 
 
+def test_the_mes_jobs_give_the_same_uploads_on_both_extracts(partly_requested, tmp_path):
+    plant = partly_requested
+    for extract in (intake.extract_master_data, intake.extract_mes_data):
+        extract(plant.sheet, plant.master, str(tmp_path))
+    extracted = MasterData.from_folder(plant.spark, str(tmp_path / "extract"))
+    for job in (tool_plans.add_tool_plans, workflows.add_workflows):
+        assert tuples(job(plant.sheet, extracted)["upload"]) == tuples(job(plant.sheet, plant.master)["upload"])
+
+
+def test_a_route_that_two_materials_reach_counts_for_both_and_is_stored_once(plant, tmp_path):
+    plant.rows["erp_route"] = [{"erp_route_id": own, "erp_route_base_id": own[0]} for own in ("a1", "a2", "b1")]
+    plant.workflow("700", erp_route_id=ZERO_ID, erp_route_base_id="a")
+    plant.workflow("700-2", erp_route_id="a1", current=False)
+    plant.workflow("701-2", erp_route_id="a1", erp_route_base_id="b")
+    plant.workflow("7000", erp_route_id="b1")
+    plant.rows["mfg_order"] = [{"workflow_id": workflow} for workflow in ("w0001", "w0001", "w0003", None)]
+    plant.detail("M1", "T1", matrix_name="700.0 ", matrix_is_deleted=1)
+    plant.detail("M1", "T1", material="7000")
+    for material in ("700", "0700", "701", "999", " "):
+        plant.request(material=material)
+    counts = intake.extract_mes_data(plant.sheet, plant.master, str(tmp_path))["mes_row_counts"]
+    assert tuples(counts) == [("700", 1, 2, 2, 2), ("701", 0, 1, 1, 0), ("999", 0, 0, 0, 0)]
+    routes = plant.spark.read.parquet(str(tmp_path / "extract" / "erp_route.parquet"))
+    assert tuples(routes) == tuples(plant.master.table("erp_route"))[:2]
+
+
 def test_a_sheet_without_materials_replaces_the_extracts_with_empty_ones(plant, tmp_path):
     plant.routing("1", "any", production())
     plant.request()

@@ -4,7 +4,7 @@ import pytest
 
 from routeworks.operators.changes.steps import Selection
 from routeworks.plans import changes as jobs
-from routeworks.queries import changes
+from routeworks.queries import changes, requests
 from tests.plant import final, operation, production
 from tests.results import by_row, tuples
 
@@ -12,6 +12,184 @@ MOULDING = {"dept": "MD", "tool": "T1", "tool_cavity": "8", "capacity": "900"}
 SORTING = {"sorting": "YMHI-1", "sorting_capacity": "5000"}
 
 
+def test_a_request_gets_its_first_error_and_nothing_else(plant):
+    errors = {
+        "Action 'Move' unknown (use Add, Delete, Assign Components)": {"action": " Move", "dept": "QA"},
+        "Dept '' unknown (use MD, AS, PLT, STP)": {"dept": None, "material": None},
+        "Material or Resource missing": {"material": "000", "capacity": None},
+        "Sorting/ Lubricant Capacity missing": {"sorting": "YMHI", "sorting_capacity": "5,000", "capacity": None},
+        "Capacity missing": {"capacity": "NaN", "alt_bom": "x"},
+        "Alt Bom 'B0' is not a number or ALL BOM": {"action": "Assign Components", "capacity": None, "alt_bom": "B0"},
+    }
+    for cells in errors.values():
+        plant.request(**cells)
+    found = [row[1:] for row in tuples(plant.ask(requests.validate_requests))]
+    assert found == [(error, *[None] * 9) for error in errors]
+
+
+def test_a_valid_request_keeps_only_the_values_of_its_action(plant):
+    plant.request(action="create", dept="md", material=" 0700.0", tool="none", tool_cavity="8.9", alt_bom="b02")
+    plant.request(tool="T1", tool_cavity="0.9", capacity=" 1e3", **SORTING)
+    plant.request(action="DELETE", sorting="YMHI", alt_bom="x", tool_cavity="8")
+    plant.request(action="assign components", sorting="YMHI", alt_bom="all bom")
+    assert tuples(plant.ask(requests.validate_requests)) == [
+        (1, None, "Add", "MD", "700", "M1", "", "", "2", 1000, 8),
+        (2, None, "Add", "AS", "700", "M1", "T1", "YMHI-1", "1", 1000, None),
+        (3, None, "Delete", "AS", "700", "M1", "", "", None, None, None),
+        (4, None, "Assign Components", "AS", "700", "M1", "", "YMHI", "ALL BOM", None, None),
+    ]
+
+
+def test_layouts_with_their_descriptions_and_both_problems(plant):
+    plant.request(tool="T1")
+    plant.request(dept="PLT")
+    plant.request(**MOULDING, **SORTING)
+    plant.request(dept="STP", resource="M" * 40, **SORTING)
+    plant.request(dept="MD", tool="T1", tool_cavity="0")
+    plant.request(resource="M" * 34)
+    plant.request(resource="M" * 35)
+    plant.request(action="Delete")
+    assert by_row(plant.ask(changes.assign_layouts), "layout", "description", "problem") == [
+        ("AS", "M1 - 700", None),
+        ("PLT", "M1 - 700", None),
+        ("MD_SORTING", "M1 - T1 - YMHI-1", None),
+        ("STP", "M" * 40 + " - 700", "missing Tool, Tool Cavity for layout STP"),
+        ("MD", "M1 - 700 - T1", "missing Tool Cavity for layout MD"),
+        ("AS", "M" * 34 + " - 700", None),
+        ("AS", "M" * 35 + " - 700", f"Routing description longer than 40: '{'M' * 35} - 700'"),
+    ]
+
+
+def test_every_reason_why_there_is_nothing_to_copy(plant):
+    plant.routing("1", "inactive", production(), statu="1")
+    plant.request(**MOULDING, **SORTING)
+    plant.request(resource="Trial-2")
+    plant.request(copy_from_group="G", copy_from_gc="02")
+    plant.request(copy_from_group="G", copy_from_gc="1")
+    assert by_row(plant.ask(changes.select_copy_source), "problem") == [
+        "no normal (not TRIAL) routing of this material to copy from with a YMHI sorting step (status 4, not flagged)",
+        "no trial routing of this material to copy from without a YMHI sorting step (status 4, not flagged)",
+        "COPY_FROM G/2 not found",
+        "COPY_FROM G/1 must be a normal (not TRIAL) routing, status 4, not flagged",
+    ]
+
+
+def test_all_six_warnings(plant):
+    plant.routing("1", "only sorts", operation("0030", "YMHI"))
+    plant.routing("1", "sound", production("M2"), final(), group="H", material="701")
+    plant.status("E3", material="702")
+    plant.bom("1")
+    plant.bom("3")
+    plant.request(alt_bom="2", **SORTING)
+    plant.request(material="701", resource="M2")
+    plant.request(material="701", alt_bom="ALL BOM")
+    plant.request(material="702")
+    assert tuples(plant.ask(changes.plan_warnings)) == [
+        (1, 1, "copy source G/1: name and operations disagree about YMHI ('only sorts'); the operations were used"),
+        (1, 2, "copy source G/1 has no production operation 0020"),
+        (1, 3, "copy source G/1 has a YMHI sorting operation, layout AS expects none"),
+        (1, 4, "copy source G/1 has no final step (PP94)"),
+        (1, 5, "layout AS not verified on ERP yet"),
+        (1, 6, "alt BOM 2 is not an active alt BOM ([1, 3])"),
+        (2, 6, "alt BOM 1 is not an active alt BOM (none)"),
+        (3, 5, "layout AS not verified on ERP yet"),
+    ]
+
+
+def test_every_reason_to_skip_an_allocation(plant):
+    plant.routing("1", "active", production("M1"), final())
+    plant.routing("2", "flagged", production("M2"), delkz="X")
+    plant.routing("1", "without a BOM", production("M1"), group="H", material="701")
+    plant.status("E3", material="702")
+    plant.bom("1")
+    plant.bom("3")
+    assign = {"action": "Assign Components"}
+    cases = [
+        ({"alt_bom": "ALL BOM", **assign}, ("G/1", None, "B1, B3")),
+        ({"resource": "M2", "alt_bom": "3"}, ("G/2", None, "B3")),
+        ({"resource": "M3"}, (None, None, "B1")),
+        ({"material": "702"}, (None, "material status E3 (not active in this plant)", "")),
+        ({"resource": "M3", **assign}, (None, "routing not found", "")),
+        ({"resource": "M2", **assign}, (None, "routing inactive G/2", "")),
+        ({"resource": "M3", "dept": "STP"}, (None, "no routing to allocate components to", "")),
+        ({"material": "701", "alt_bom": "ALL BOM"}, ("H/1", "no active alt BOM", "")),
+        ({"material": "701"}, ("H/1", "alt BOM 1 not active (active: none)", "")),
+        ({"alt_bom": "2"}, ("G/1", "alt BOM 2 not active (active: 1, 3)", "")),
+    ]
+    for cells, _ in cases:
+        plant.request(**cells)
+    plant.request(dept="PLT")
+    plant.request(assign_components="No")
+    found = by_row(plant.ask(changes.component_alt_boms), "target_key", "skip_reason", "alt_boms")
+    assert found == [expected for _, expected in cases]
+
+
+def test_an_alternative_too_large_for_an_integer_never_becomes_the_first(plant):
+    huge = "9" * 20
+    plant.routing("1", "source", production("M2"), final())
+    plant.request(alt_bom=huge)
+    plant.request(alt_bom="ALL BOM")
+    plant.request(alt_bom="2")
+    assert by_row(plant.ask(changes.routing_creations), "alt_bom") == [None, 1, 2]
+    assert by_row(plant.ask(changes.missing_versions), "new_alt_boms") == [f"B{huge}", "", "B2"]
+    assert by_row(plant.ask(changes.version_inserts), "version_text", "verid", "error") == [
+        (f"M1 - 700 B{huge}", None, "alt BOM number too large"),
+        ("M1 - 700 B2", "0001", None),
+    ]
+
+
+def test_all_three_kinds_of_collision(plant):
+    plant.routing("1", "M1", production(), final())
+    for cells in [{"resource": "M2"}] * 3 + [{}] + [{"action": "Delete"}] * 2:
+        plant.request(**cells)
+    assert tuples(plant.ask(changes.request_collisions), "kind", "row_id", "others", "first_other") == [
+        ("Same new routing", 1, 2, 2),
+        ("Same new routing", 2, 2, 1),
+        ("Same new routing", 3, 2, 1),
+        *[("Source inactivated", row_id, 2, 5) for row_id in (1, 2, 3)],
+        ("Target inactivated", 4, 2, 5),
+    ]
+
+
+def test_capacities_change_only_the_base_quantities_that_requests_agree_on(plant, tmp_path):
+    plant.routing("1", "M1", production("M1", umrez=8.0), final(bmsch=None))
+    plant.routing("2", "M2", production("M2", umrez=0.0), final(bmsch=500.0))
+    plant.routing("2", "shared", material="701")
+    plant.routing("3", "flagged", production("M3"), delkz="X")
+    plant.routing("4", "prepares only", operation("0010", "M4"))
+    for resource in ("M1", "M1", "M2", "M3", "M4", "M5"):
+        plant.request(resource=resource, capacity="1000.0005")
+    plant.request(material="701", resource="M2", capacity="600")
+    plant.request(capacity=None)
+    plant.request(action="Delete", dept="QA")
+
+    assert "operation_updates" not in jobs.change_capacities(plant.sheet, plant.master, str(tmp_path), dry_run=True)
+    assert not (tmp_path / "operations").exists()
+    before = plant.master.table("routing_operation")
+    for batch in range(2):
+        report = jobs.change_capacities(plant.sheet, plant.master, str(tmp_path))
+        stored = plant.spark.read.parquet(str(tmp_path / "operations" / f"batch={batch}"))
+        assert tuples(stored) == tuples(before.fillna({"bmsch": 8000.004}))
+    assert tuples(report["outcomes"].drop("routing_key")) == [
+        (1, "final", 2, None, 8000.004, "Duplicate"),
+        (1, "production", 1, 1000, 1000.0005, "Duplicate"),
+        (2, "final", 2, None, 8000.004, "Update"),
+        (2, "production", 1, 1000, 1000.0005, "Unchanged"),
+        (3, "final", 4, 500, 1000.0005, "Conflict"),
+        (3, "production", 3, 1000, 1000.0005, "Conflict"),
+        (7, "final", 4, 500, 600, "Conflict"),
+        (7, "production", 3, 1000, 600, "Conflict"),
+    ]
+    assert tuples(report["operation_updates"]) == [(2, "N", "G", "01", 2, "final", None, 8000.004)]
+    assert report["conflicts"].count() == dict(tuples(report["summary"]))["Conflict"] == 4
+    assert tuples(report["left_out"], "row_id", "reason") == [
+        (4, "routing inactive G/3"),
+        (5, "routing G/4 has no production or final operation"),
+        (6, "routing not found"),
+        (8, "Capacity missing"),
+    ]
+
+
 def test_several_active_matches_are_never_guessed(plant):
     plant.routing("12", "TRIAL - T1", production())
     plant.routing("13", "T1", production())

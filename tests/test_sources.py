@@ -67,15 +67,34 @@ def test_numbers_of_a_converted_workbook_read_as_typed(spark, tmp_path):
     assert tuples(read_sheet(spark, str(tmp_path / "sheet"))) == [(1, "7000000001", "0.95"), (2, None, "NaN")]
 
 
-def test_repeated_row_ids_are_replaced(spark, tmp_path):
-    path = write_csv(tmp_path / "sheet.csv", ["row_id", "material"], [7, "a"], [7, "b"], [None, "c"])
-    assert tuples(read_sheet(spark, path), "row_id", "source_row_id", "material") == [
-        (2, "7", "a"),
-        (3, "7", "b"),
-        (4, None, "c"),
+def test_rows_keep_their_ids_and_blank_ones_follow_the_highest(spark, tmp_path):
+    path = write_csv(tmp_path / "sheet.csv", ["material", "Row ID"], ["a", None], ["b", "7.0"], ["c", " "], ["d", 3])
+    assert tuples(read_sheet(spark, path)) == [(3, "d"), (7, "b"), (8, "a"), (9, "c")]
+
+
+def test_a_repeated_id_is_refused_or_stays_with_its_first_line(spark, tmp_path):
+    path = write_csv(tmp_path / "sheet.csv", ["row_id", "material"], [7, "a"], [7, "b"], [None, "c"], [2, "d"])
+    with pytest.raises(ValueError, match="row_id 7 more than once"):
+        read_sheet(spark, path)
+    assert tuples(read_sheet(spark, path, allow_repeats=True), "row_id", "source_row_id", "material") == [
+        (2, 2, "d"),
+        (7, 7, "a"),
+        (8, 7, "b"),
+        (9, None, "c"),
     ]
 
 
+def test_an_unreadable_id_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="'7a', which is not a whole number"):
+        read_sheet(spark, write_csv(tmp_path / "sheet.csv", ["row_id", "material"], ["7a", "a"]))
+
+
+def test_surplus_cells_fail_the_read_whichever_columns_are_used(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("row_id,Material,Resource,Capacity\n2,700,M1,1,200\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_sheet(spark, str(tmp_path / "sheet.csv"), verify_ids=False).select("material").collect()
+
+
 def test_best_alias_wins_and_other_headers_stay_distinct():
     headers = ["Sorting/ Lubricant Capacity", "Sorting Capacity", "Tool Cavity", "Tool", "TOOL", ""]
     assert canonical_headers(headers) == [
@@ -142,8 +161,8 @@ def test_a_failed_commit_leaves_the_snapshot_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(1,), (2,)]
 
 
-def test_keyed_table_merges_batches_across_full_copies_and_replays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "FULL_COPY_INTERVAL", 2)
+def test_keyed_table_merges_batches_across_merges_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
     table = stored.KeyedTable(spark, str(tmp_path), ["key"])
     expected = {}
     for batch, changes in [(0, {"a": 9, None: 9}), (1, {"a": 1}), (2, {"b": 2}), (2, {"b": 2}), (3, {None: None})]:
@@ -151,3 +170,13 @@ def test_keyed_table_merges_batches_across_full_copies_and_replays(spark, tmp_pa
         expected |= changes
         assert dict(tuples(table.read())) == expected
         assert table.read().count() == len(expected)
+
+
+def test_a_merge_takes_in_only_the_batches_since_the_last_larger_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    table = stored.KeyedTable(spark, str(tmp_path), ["id"])
+    for batch in range(7):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    sizes = table.read_batches(table.batches()).groupBy("batch").count()
+    assert [size for _, size in tuples(sizes)] == [1, 2, 1, 4, 1, 2, 1]
+    assert tuples(table.read()) == [(batch,) for batch in range(7)]
