@@ -5,16 +5,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 
 from routeworks.llm.words import bounds_of, ranges
 
 # A task that has met more words, or more bytes of them, forgets them all and starts anew.
-MAX_WORDS = 1 << 20
+MAX_WORDS = 3 << 19
 MAX_WORD_BYTES = 1 << 25
 
 # Numbering hashes the known words anew, which only a large block of texts makes up for.
 BLOCK_BYTES = 1 << 24
 
+# How much stored input a task should get. Four times the text has only about twice the distinct words.
+TASK_BYTES = 1 << 27
+_MAX_TASKS = 2**31 - 1
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -23,6 +29,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def in_large_tasks(docs: DataFrame) -> DataFrame:
+    """Join small partitions up to `TASK_BYTES` by Spark's estimate, without a shuffle or an idle core."""
+    estimate = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, estimate // TASK_BYTES + 1)
+    return docs.coalesce(min(tasks, _MAX_TASKS))
+
+
 class Lexicon:
     """Numbers distinct words in the order in which they appear."""
 
@@ -35,6 +48,7 @@ class Lexicon:
         first_new = 0 if full else len(self._known)
         coded = pa.concat_arrays([self._known[:first_new], words]).dictionary_encode()
         self._known = coded.dictionary
+        pa.default_memory_pool().release_unused()
         return coded.indices[first_new:].to_numpy(), self._known[first_new:], first_new
 
 
@@ -45,7 +59,7 @@ class Codebook:
         self._ids = np.zeros(0, np.int32)
         self._bounds = np.zeros(1, np.int64)
 
-    def learn(self, first_new: int, ids: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, first_new: int, ids: np.ndarray, counts: ArrayLike) -> None:
         """Add the ids of new words, `counts` of them each. The words must come in the lexicon's order."""
         known = self._bounds[first_new]
         self._ids = np.concatenate([self._ids[:known], ids], dtype=np.int32)

@@ -9,11 +9,7 @@ coding. A corpus is a folder of three Parquet tables, which any store that Spark
 - `shards`: the `first_token` of each shard in the corpus. It is written last and marks the corpus complete.
 """
 
-import json
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from routeworks.llm import varbyte
-from routeworks.llm.documents import Columns, annotate, save_step, slices
-from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon
-from routeworks.llm.words import Words, binaries, bounds_of, ranges, raw_bytes
-
-_SPACING_PROBE = " Two  words,\ta line's\r\nend \v\f42 (and more) "
-_WORDS_PER_CALL = 256
+from routeworks.llm.documents import annotate, save_step, slices
+from routeworks.llm.lexicon import BLOCK_BYTES, in_large_tasks
+from routeworks.llm.tokenizing import Tokenize
+from routeworks.llm.words import binaries, bounds_of, ranges, raw_bytes
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str | Path, folder: str, end_id: int) -> None:
@@ -39,9 +32,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str | Path, folder: str,
     same id are ordered by the hash of their text, and those without an id come last. Other columns are
     left out. An empty table gives a corpus without documents.
     """
-    tokenize = _Tokenize(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
+    tokenize = Tokenize(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
     id_type, id_count = tokenize.id_type, tokenize.id_count
-    texts = docs.selectExpr("doc_id", "hash(text) AS text_hash", "text")
+    texts = in_large_tasks(docs).selectExpr("doc_id", "hash(text) AS text_hash", "text")
     tokenized = annotate(texts, tokenize, "ids binary", slice_bytes=BLOCK_BYTES).drop("text")
     # The serial number lets the range partitioner cut through a row that is repeated very often.
     tokenized = save_step(tokenized.withColumn("serial", F.monotonically_increasing_id()))
@@ -89,58 +82,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.mapInArrow(unpack, _extended(tokens.select("doc_id"), "start long, n_tokens long, ids binary"))
 
 
-@dataclass
-class _Tokenize:
-    """Turns texts into ids with the tokenizer that `definition` describes, which each task loads once."""
-
-    definition: str
-    end_id: int
-    lexicon: Lexicon = field(default_factory=Lexicon)
-    codebook: Codebook = field(default_factory=Codebook)
-
-    def __post_init__(self) -> None:
-        if self.end_id < 0:
-            raise ValueError("Token ids are not negative")
-        tokenizer = self._load()
-        self.id_count = max(self.end_id, *tokenizer.get_vocab().values()) + 1
-        self.id_type = np.min_scalar_type(self.id_count - 1)
-        # A tokenizer that marks word ends and drops the white space gives a word the same ids wherever it stands.
-        whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-        by_word = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        marks_word_ends = bool(json.loads(self.definition)["model"].get("end_of_word_suffix"))
-        self.words_stand_alone = marks_word_ends and whole.ids == by_word.ids
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    def __call__(self, texts: pa.Array) -> Columns:
-        ids, bounds = self._by_distinct_words(texts) if self.words_stand_alone else self._by_texts(texts)
-        ended = np.insert(ids.astype(self.id_type), bounds[1:], self.end_id)
-        return {"ids": binaries(ended, bounds + np.arange(len(bounds)))}
-
-    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.concatenate(ids), bounds_of([len(of_text) for of_text in ids])
-
-    def _by_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
-        numbers, new_words, first_new = self.lexicon.number(words.spellings())
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for some in batched(new_words.view(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self.codebook.learn(first_new, np.concatenate(ids), np.concatenate(counts))
-        return self.codebook.spell(numbers, words.bounds)
-
-
 def _ids_by_frequency(tokenized: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
     """All ids of the vocabulary, the commonest first and the lower first among equals."""
 

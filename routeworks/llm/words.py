@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,7 +22,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def bounds_of(counts: np.ndarray) -> np.ndarray:
+def bounds_of(counts: ArrayLike) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 

@@ -18,7 +18,7 @@ from routeworks.llm import (
     secret_scan,
     signals,
     substring_dedup,
-    token_files,
+    tokenizing,
 )
 from routeworks.llm.documents import slices
 from routeworks.llm.words import Words, window_hashes
@@ -65,7 +65,7 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         secret_scan._scan,
         signals.all_counts,
         substring_dedup._align,
-        token_files._Tokenize,
+        tokenizing.Tokenize,
     ]
     load = "import pickle, sys; sys.modules['routeworks'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task_code), cwd=tmp_path, check=True)

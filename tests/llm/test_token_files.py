@@ -60,7 +60,8 @@ def test_files_ascend_by_id_and_the_commonest_ids_get_the_lowest_ranks(spark, tm
 
 @pytest.mark.parametrize(("name", "end_id"), [(queries.WORD_TOKENIZER, 2), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_with_and_without_words_that_stand_alone(spark, tmp_path, name, end_id):
-    rows = [*odd_rows(), (9, "ΟΔΟΣ ΟΔΟΣ. it 's IT'S ́a \xa0 a<|endoftext|>b")]
+    rows = [*odd_rows(), (9, "ΟΔΟΣ ΟΔΟΣ. it 's IT'S \u0301a \xa0 a<|endoftext|>b")]
+    rows.append((10, " ".join(f"{character} a{character}, {character}B" for character in map(chr, range(0x400)))))
     docs = with_clashes(table(spark, rows), "ids", "shard", "start")
     token_files.write_token_files(docs, lexicon.tokenizer_file(name), str(tmp_path), end_id)
     doc_ids, texts = zip(*rows)
