@@ -8,7 +8,6 @@ Decoding looks the pieces up in a literal array and concatenates them.
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -22,17 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from routeworks.llm.documents import TEXT, let, slices
-from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon
-from routeworks.llm.words import bounds_of
+from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon, in_large_tasks
+from routeworks.llm.words import binaries, raw_bytes
 
 # Contractions, then runs of letters, digits or other marks with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLITTER = regex.compile(SPLIT_PATTERN)
+
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # The fold copies a word's pieces for every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
-# Spark searches a map from end to end, so the ranks are dealt into this many small maps by their hash.
-_RANK_MAPS = 1 << 15
+# Spark searches a map from end to end, so the ranks are dealt into this many small maps by their key.
+_RANK_MAPS = 32749
+
+# In the fold a piece is one number: the rank of its merge with the next piece, then its place, then its id.
+# The least number is thus the next merge. Spark slices and joins arrays far more slowly than it computes.
+_PLACE, _RANK = 1 << 20, 1 << 40
+_NO_MERGE = _PLACE * _RANK
 
 
 @dataclass(frozen=True)
@@ -40,17 +48,18 @@ class Vocabulary:
     """Byte strings by rank. A rank is both a token's id and the turn of the merge that makes it."""
 
     ranks: dict[bytes, int]
-    split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
+        if max(self.ranks.values()) >= _PLACE:
+            raise ValueError(f"Ranks must be below {_PLACE}")
 
     @classmethod
-    def load(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | Path) -> "Vocabulary":
         """Read a `.tiktoken` file: a token in base64 and its rank on each line."""
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split_pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -60,11 +69,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     doc_id = docs.select("doc_id").schema[0].dataType
     block = StructType.fromDDL(
-        f"doc_ids array<{doc_id.simpleString()}>, text_bounds binary, numbers binary, first_new int,"
-        " new_words array<struct<bytes: binary, ids: array<int>>>"
+        f"doc_ids array<{doc_id.simpleString()}>, text_bounds binary, numbers binary,"
+        " first_new int, new_words array<array<int>>"
     )
-    blocks = docs.selectExpr("doc_id", f"{TEXT} AS text").mapInArrow(lambda rows: _split(rows, vocabulary), block)
-    each_word = f"transform(new_words, word -> coalesce(word.ids, {_fold_merges('word.bytes')}))"
+    texts = in_large_tasks(docs).selectExpr("doc_id", f"{TEXT} AS text")
+    blocks = texts.mapInArrow(lambda rows: _split(rows, vocabulary), block)
+    each_word = f"transform(new_words, word -> IF(size(word) > {MAX_FOLDED_BYTES}, word, {_fold_merges('word')}))"
     merged = blocks.withColumn("new_words", F.expr(let("rank_maps", _rank_maps(vocabulary), each_word)))
     return merged.mapInArrow(_spell, StructType([StructField("doc_id", doc_id), *StructType.fromDDL("ids array<int>")]))
 
@@ -80,53 +90,46 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _rank_maps(vocabulary: Vocabulary) -> str:
-    """SQL that Catalyst folds into one literal: an array of maps from a piece in hex to its rank."""
-    maps: list[dict[str, int]] = [{} for _ in range(_RANK_MAPS)]
-    for piece, rank in vocabulary.ranks.items():
-        maps[zlib.crc32(piece) % _RANK_MAPS][piece.hex().upper()] = rank
-    return f"from_json('{json.dumps(maps, separators=(',', ':'))}', 'array<map<string, int>>')"
+    """SQL that Catalyst folds into one literal: maps from two ids to the rank of the token that they form."""
+    ranks = vocabulary.ranks
+    maps: list[dict[int, int]] = [{} for _ in range(_RANK_MAPS)]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = ranks[token[:cut]] * _PLACE + ranks[token[cut:]]
+                maps[pair % _RANK_MAPS][pair] = rank
+    listed = json.dumps(maps, separators=(",", ":"))
+    return f"CAST(from_json('{listed}', 'array<map<string, long>>') AS array<map<long, long>>)"
 
 
-def _rank(piece: str) -> str:
-    return f"rank_maps[int(crc32({piece}) % {_RANK_MAPS})][hex({piece})]"
+def _piece(token: str, place: str, next_token: str) -> str:
+    """SQL for the number that stands for a piece. The last one of a word has a null for its next token."""
+    pair = f"({token} * {_PLACE}L + {next_token})"
+    merge = f"coalesce(rank_maps[int({pair} % {_RANK_MAPS})][{pair}] * {_RANK}L, {_NO_MERGE}L)"
+    return f"{merge} + {place} * {_PLACE} + {token}"
 
 
 def _fold_merges(word: str) -> str:
-    """SQL for a word's ids: as long as two neighbouring pieces form a token, merge the lowest, leftmost pair.
+    """SQL for the ids of a word, given those of its bytes: merge the lowest, leftmost pair while there is one.
 
-    The state has the pieces between two null guards, and the rank of each pair of neighbours. A merge
-    changes only the two pairs beside it. A word of n bytes is done after fewer than n turns.
+    A merge changes only its own piece and the one before it. A word of n bytes is done within n turns.
     """
-    places = f"sequence(1, length({word}))"
-    start = f"""named_struct(
-        'pieces', concat(array(NULL), transform({places}, place -> substr({word}, place, 1)), array(NULL)),
-        'pairs', concat(
-            array(NULL),
-            transform(sequence(1, length({word}) - 1), place -> {_rank(f"substr({word}, place, 2)")}),
-            array(NULL)))"""
-    left, right = "state.pieces[best - 1]", "state.pieces[best]"
-    beside = f"array(concat(state.pieces[best - 2], {left}, {right}), concat({left}, {right}, state.pieces[best + 1]))"
-    merge = f"""named_struct(
-        'pieces', concat(
-            slice(state.pieces, 1, best - 1),
-            array(concat({left}, {right})),
-            slice(state.pieces, best + 2, {MAX_FOLDED_BYTES})),
-        'pairs', concat(
-            slice(state.pairs, 1, best - 2),
-            transform({beside}, pair -> {_rank("pair")}),
-            slice(state.pairs, best + 2, {MAX_FOLDED_BYTES})))"""
-    # The place rides in the low digits of the rank, since `array_position` alone would take most of the time.
-    lowest = f"array_min(transform(state.pairs, (rank, place) -> rank * {MAX_FOLDED_BYTES} + place))"
-    turn = let("best", f"{lowest} % {MAX_FOLDED_BYTES} + 1", f"IF(best IS NULL, state, {merge})")
-    finish = f"transform(array_compact(state.pieces), piece -> {_rank('piece')})"
-    fold = f"aggregate(sequence(2, length({word})), {start}, (state, turn) -> {turn}, state -> {finish})"
-    return f"IF({_rank(word)} IS NULL, {fold}, array({_rank(word)}))"
+    merged = f"(lowest DIV {_RANK}L)"
+    before, after = (f"(get(pieces, {place}) & {_PLACE - 1}L)" for place in ("prior", "prior + 3"))
+    one_fewer = f"""transform(array_repeat(0, size(pieces) - 1), (zero, place) ->
+        IF(place < prior, pieces[place],
+        IF(place > prior + 1, pieces[place + 1] - {_PLACE}L,
+        IF(place = prior, {_piece(before, "place", merged)}, {_piece(merged, "place", after)}))))"""
+    merge = let("prior", f"int(lowest % {_RANK}L DIV {_PLACE}L) - 1", one_fewer)
+    return f"""aggregate(
+        {word},
+        transform({word}, (byte, place) -> {_piece("byte", "place", f"get({word}, place + 1)")}),
+        (pieces, turn) -> {let("lowest", "array_min(pieces)", f"IF(lowest < {_NO_MERGE}L, {merge}, pieces)")},
+        pieces -> transform(pieces, piece -> int(piece & {_PLACE - 1}L)))"""
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """What `_fold_merges` computes, in n log n time. Pieces are known by where they start and end."""
-    if word in ranks:
-        return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     pairs: list[tuple[int, int, int]] = []
@@ -147,24 +150,56 @@ def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
+def _starting_ids(words: pa.Array, tokens: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """The ids of each word's bytes. A word that is one of the `tokens`, or too long to fold, starts out merged."""
+    data, bounds = raw_bytes(words)
+    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    by_byte = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), id_of_byte[data])
+    finished = pc.is_in(words, tokens).to_numpy(zero_copy_only=False) | (np.diff(bounds) > MAX_FOLDED_BYTES)
+    spellings = words.filter(finished).to_pylist()
+    merged = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in spellings]
+    choice = np.where(finished, len(words) + np.cumsum(finished) - 1, np.arange(len(words)))
+    return pa.concat_arrays([by_byte, pa.array(merged, by_byte.type)]).take(choice)
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where the pattern always would, before the last space ahead of a word, and give their bounds."""
+    data, text_bounds = raw_bytes(texts)
+    cuts = np.append((data[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE[data[1:]], [False, False])
+    cuts[text_bounds - 1] = False
+    cuts[text_bounds] = True
+    bounds = np.flatnonzero(cuts)
+    return binaries(data, bounds), bounds.searchsorted(text_bounds)
+
+
+def _words(chunks: pa.Array) -> tuple[pa.Array, list[int]]:
+    """The matches of the split pattern, and how many each chunk has."""
+    words, counts = [], []
+    for chunk in chunks.view(pa.string()).to_numpy(zero_copy_only=False):
+        words += (found := _SPLITTER.findall(chunk))
+        counts.append(len(found))
+    return pa.array(words, pa.binary()), counts
+
+
 def _split(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """One row per block of texts: their words as numbers, and the words that this task has not met yet."""
-    find_words = regex.compile(vocabulary.split_pattern).findall
-    lexicon = Lexicon()
+    lexicon, tokens = Lexicon(), pa.array(list(vocabulary.ranks))
     for block in (batch[part] for batch in batches for part in slices(batch["text"], BLOCK_BYTES)):
-        words = [pa.array(find_words(text.as_py(), concurrent=False), pa.binary()) for text in block["text"]]
-        numbers, new_words, first_new = lexicon.number(pa.concat_arrays(words))
-        ids: list[list[int] | None] = [None] * len(new_words)
-        for index in np.flatnonzero(pc.binary_length(new_words).to_numpy() > MAX_FOLDED_BYTES):
-            ids[index] = _merge_by_heap(new_words[index].as_py(), vocabulary.ranks)
-        new_words = pa.StructArray.from_arrays([new_words, pa.array(ids, pa.list_(pa.int32()))], ["bytes", "ids"])
+        chunks, text_bounds = _chunks(block["text"])
+        distinct = chunks.dictionary_encode()
+        words, counts = _words(distinct.dictionary)
+        numbers, new_words, first_new = lexicon.number(words)
+        words_of_chunks = Codebook()
+        words_of_chunks.learn(0, numbers, counts)
+        numbers, text_bounds = words_of_chunks.spell(distinct.indices.to_numpy(), text_bounds)
+        starting_ids = _starting_ids(new_words, tokens, vocabulary.ranks)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "text_bounds": [bounds_of([len(found) for found in words]).tobytes()],
+                "text_bounds": [text_bounds.tobytes()],
                 "numbers": [numbers.tobytes()],
                 "first_new": pa.array([first_new], pa.int32()),
-                "new_words": pa.ListArray.from_arrays([0, len(new_words)], new_words),
+                "new_words": pa.ListArray.from_arrays([0, len(new_words)], starting_ids),
             }
         )
 

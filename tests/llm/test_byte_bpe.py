@@ -19,8 +19,8 @@ def vocabulary():
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    rules = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **rules).encode_ordinary
 
 
 def assert_round_trip(docs, rows, vocabulary):
@@ -31,7 +31,8 @@ def assert_round_trip(docs, rows, vocabulary):
 
 def test_odd_rows_and_every_kind_of_character(spark, vocabulary):
     dice = Random(1)
-    fragments = [*" \n\t\r\x0b\x1c\x85\xa0 ​﻿", "  ", "'s", "'LL", "the", "Ünï", "²٣4", "日本", "👩‍👧", "́", "?!"]
+    fragments = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u200b\ufeff", "  ", "'s", "'LL"]
+    fragments += ["the", "Ünï", "²٣4", "日本", "👩\u200d👧", "\u0301", "?!"]
     texts = ["".join(dice.choices(fragments, k=dice.randrange(40))) for _ in range(300)]
     texts += ["".join(dice.choices("etaoinsh", k=byte_bpe.MAX_FOLDED_BYTES + more)) for more in (-1, 0, 1, 3000)]
     texts += ["<|endoftext|>", "=" * 255, " " * 700 + "x", "".join(map(chr, range(0x530)))]
@@ -39,9 +40,10 @@ def test_odd_rows_and_every_kind_of_character(spark, vocabulary):
     assert_round_trip(with_clashes(table(spark, rows), "ids", "new_words"), rows, vocabulary)
 
 
-def test_a_very_long_word_and_an_empty_table(spark):
+def test_a_very_long_word_only_empty_texts_and_an_empty_table(spark):
     doubling = byte_bpe.Vocabulary(SINGLE_BYTES | {b"xx": 256, b"xxxx": 257})
     assert tuples(byte_bpe.encode(table(spark, [(1, "x" * 200_003)]), doubling)) == [(1, [257] * 50_000 + [256, 120])]
+    assert tuples(byte_bpe.encode(table(spark, [(1, None), (2, "")]), doubling)) == [(1, []), (2, [])]
     assert byte_bpe.encode(table(spark, []), doubling).isEmpty()
 
 
