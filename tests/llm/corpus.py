@@ -57,7 +57,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\r\n\n\n\n"),
         (4, "12 + 3 = 15"),
-        (5, "Ø 日本語 😀 é İ\x00\x1c\x85\xa0 end"),
+        (5, "Ø 日本語 😀 e\u0301 İ\x00\x1c\x85\xa0\u2028end"),
         (6, repeated),
         (6, repeated),
         (7, author.prose()),

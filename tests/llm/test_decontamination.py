@@ -26,10 +26,8 @@ def test_bit_parallel_distances_match_the_table(pattern, text):
 def test_many_pairs_at_once_match_the_table():
     dice = np.random.default_rng(1)
     patterns, texts = [dice.integers(3, size=length) for length in range(1, 64)], dice.integers(3, size=(63, 80))
-    matches = [
-        [sum(1 << int(place) for place in np.flatnonzero(pattern == symbol)) for pattern, symbol in zip(patterns, column)]
-        for column in texts.T
-    ]
+    places = [[sum(1 << int(at) for at in np.flatnonzero(one == symbol)) for symbol in range(3)] for one in patterns]
+    matches = [[own[symbol] for own, symbol in zip(places, column)] for column in texts.T]
     rows = edit_distance.last_row(np.array(matches, np.uint64), np.arange(1, 64, dtype=np.uint64), anchored=False)
     assert np.min(list(rows), axis=0).tolist() == [levenshtein(*pair, anywhere=True) for pair in zip(patterns, texts)]
 

@@ -80,7 +80,8 @@ def test_a_crowd_of_near_copies_costs_one_link_each_and_the_threshold_itself_lin
     at_threshold, just_below = [numbers[:104], numbers[:84]], [numbers[150:255], numbers[150:234]]
     texts = [*map(" ".join, at_threshold + just_below), "Only  TWO", "only\ntwo", "É", "é", *map(" ".join, crowd)]
     found = jaccard_join.jaccard_join(table(spark, enumerate(texts)))
-    assert [row[1] for row in tuples(found.documents, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 4, 6, 7] + [8] * 1800
+    components = [component for _, component in tuples(found.documents, "doc_id", "component_id")]
+    assert components == [0, 0, 2, 3, 4, 4, 6, 7] + [8] * 1800
     assert found.links.count() <= 1501
 
 

@@ -55,7 +55,8 @@ def test_families_relatives_and_odd_rows(spark):
     asked = [(20, author.prose(15, "es").upper()), (21, french_after_a_preface), (22, "文字の日本語")]
     docs = with_clashes(table(spark, odd_rows() + asked), "lang_pred", "SCORE")
     rows = identify_languages(docs, model).collect()
-    assert [(row.family_pred, row.lang_pred) for row in rows[-3:]] == [("romance", "es"), ("romance", "fr"), ("ja", "ja")]
+    predicted = [(row.family_pred, row.lang_pred) for row in rows[-3:]]
+    assert predicted == [("romance", "es"), ("romance", "fr"), ("ja", "ja")]
     assert {(row.lang_pred, row.score) for row in rows if row.doc_id in (1, 2, 3, 4)} == {("und", 0)}
     assert [row.lang_pred for row in rows if row.doc_id in (6, 7, 8)] == ["en"] * 5
     assert all(0 <= row.score <= 1 for row in rows)

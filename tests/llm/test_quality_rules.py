@@ -13,6 +13,7 @@ from routeworks.llm.quality_rules import RULES, apply_quality_rules, estimate_ac
 from tests.llm.corpus import Author, assert_clashes_survive, odd_rows, table, with_clashes
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = ["a ", "a ", "b\n", "\n", "é#\t", "\xa0", "\r", "😀|"]
 
 
 def brute_force(text: str | None) -> tuple[int, ...]:
@@ -25,7 +26,7 @@ def brute_force(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b\n", "\n", "é#\t", "\xa0", "\r", "😀|"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @settings(deadline=None)
 def test_counts_match_brute_force(texts):
     counts = signals.all_counts(pa.array(texts))

@@ -66,10 +66,8 @@ def test_verbatim_edited_interrupted_and_swapped_passages(spark):
 def test_a_passage_in_a_third_of_the_texts_is_aligned_once_per_text(spark):
     author = Author(8)
     passage, spares = author.words(150), author.words(300)
-    texts = [
-        " ".join(author.words(60) + (author.edited(passage, doc_id % 8, spares) if doc_id % 3 == 0 else []) + author.words(9))
-        for doc_id in range(450)
-    ]
+    middles = ([] if doc_id % 3 else author.edited(passage, doc_id % 8, spares) for doc_id in range(450))
+    texts = [" ".join(author.words(60) + next(middles) + author.words(9)) for _ in range(450)]
     found = find_repeated_passages(table(spark, enumerate(texts))).collect()
     from_first = [row for row in found if row.source_id == 0]
     assert sorted(row.doc_id for row in from_first) == list(range(3, 450, 3))
