@@ -11,7 +11,7 @@ from routeworks.operators.erp.search import described_by
 from routeworks.queries import changes, checks, sql
 from tests import messy_plant
 from tests.plant import final, operation, production
-from tests.results import assert_same_rows, by_row, physical_plan, run_sql
+from tests.results import assert_same_rows, by_row, physical_plan, run_sql, tuples
 
 
 def test_routing_condition_codes_and_best_match(plant):
@@ -114,6 +114,61 @@ def test_machines_of_a_tool(plant):
     ]
 
 
+def test_delete_status_lists_every_routing_on_the_resource_with_every_status(plant):
+    plant.status()
+    plant.status()
+    plant.status("E3 ", dw_soft_delete_flag=1)
+    plant.routing("1", "deleted, but linked", production(loekz="X"), loekz="X")
+    plant.routing("2", "flagged", production(), delkz="X")
+    plant.routing("3", "unlinked", production(), link_loekz="X")
+    plant.routing("4", "only prepares there", operation("0010", "M1"))
+    plant.routing("1", "no status at the plant", production(), group="H", material="701")
+    for cells in ({}, {"resource": "m1"}, {"material": "701"}):
+        plant.request(**cells)
+    assert tuples(plant.ask(checks.check_delete_status)) == [
+        (1, "G", "1", False, ""),
+        (1, "G", "1", False, "E3"),
+        (1, "G", "2", True, ""),
+        (1, "G", "2", True, "E3"),
+        (2, None, None, False, ""),
+        (3, None, None, False, ""),
+    ]
+
+
+def test_a_tool_plan_is_found_even_if_deleted_but_not_if_it_never_had_a_detail(plant):
+    plant.detail("M1", "T1", matrix_name=" 700", matrix_is_deleted=1, hvr_is_deleted=1)
+    plant.detail("M2", "T1")
+    plant.detail(None, None, material="701", detail_id=None)
+    plant.detail("M1", "T1", material="")
+    for material in ("0700.0", "701", "999", None):
+        plant.request(material=material)
+    assert by_row(plant.ask(checks.check_tool_plan_exists), "material", "tpm_exist") == [
+        ("700", "Found"),
+        ("701", "Not Found"),
+        ("999", "Not Found"),
+        ("", "Not Found"),
+    ]
+
+
+def test_versions_are_counted_and_listed_once_whatever_their_type(plant):
+    for _ in range(2):
+        plant.version("0001", "2", "1", text1=" one ")
+    plant.version("0002", "2", "", alnal="2", plnty="Q", mksp="1")
+    plant.version("0003", "3", "1")
+    plant.version("0004", "2", "1", dw_soft_delete_flag=1)
+    plant.version("0005", "2", "1", werks="3615")
+    plant.request(routing_group="G", group_counter="002")
+    plant.request(routing_group="g", group_counter="2")
+    plant.request(material="999", routing_group="G")
+    assert by_row(plant.ask(checks.check_version_count), "version_count") == [3, 3, 0]
+    assert tuples(plant.ask(checks.lookup_versions_by_group)) == [
+        (1, "0001", "one", True),
+        (1, "0002", "", True),
+        (2, None, None, False),
+        (3, None, None, False),
+    ]
+
+
 def test_version_exists(plant):
     plant.version("0001", "34", "1")
     plant.version("0002", "25", "1")

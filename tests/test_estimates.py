@@ -61,12 +61,13 @@ def test_capacity_ignores_typing_errors_and_held_out_labels(plant):
     assert [row.predicted for row in plant.ask(predictions.predict_capacity).collect()] == pytest.approx([400] * 20)
 
 
-def test_failures_rank_above_successes(spark, sample):
-    held_out = predictions.predict_step_failure(spark, sample).where("held_out").collect()
+@pytest.mark.parametrize(("scale", "rows", "least_area"), [("sf0.01", 500, 0.65), ("sf0.1", 5000, 0.70)])
+def test_failures_rank_above_successes(spark, data_root, scale, rows, least_area):
+    held_out = predictions.predict_step_failure(spark, str(data_root / scale)).where("held_out").collect()
     failed, passed = ([row.risk for row in held_out if row.failed == outcome] for outcome in (True, False))
     area = sum((bad > good) + (bad == good) / 2 for bad in failed for good in passed) / (len(failed) * len(passed))
-    assert len(held_out) >= 500
-    assert area >= 0.65
+    assert len(held_out) >= rows
+    assert area >= least_area
 
 
 def test_component_operations_are_mostly_right(spark, sample):
