@@ -4,8 +4,8 @@
 2. A set with more segments of its own than its budget has no partner. That settles most of a corpus.
 3. The others are indexed by their segments and those segments less one shingle. Each probes the cheapest
    lists that, by the pigeonhole principle, still hold all of its partners (see `segments`).
-4. Each is verified against the most central set on its lists, its leader, so that a crowd of near copies
-   is tied together with one check per member.
+4. Each is verified against a leader, the central set that it shares the most segments with, so that a
+   crowd of near copies is tied together with one check per member.
 5. All remaining candidates are verified block against block, unless one leader already connects them.
 
 No step lists the pairs within a group, and no link that could join two classes goes unchecked.
@@ -144,10 +144,16 @@ def _allocate(index: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(suspects: DataFrame, probes: DataFrame, scheme: Segmentation) -> DataFrame:
-    """Each set that has candidates, with its `leader` and whether it is `attached` to that by a link."""
-    heads = aggregate(probes.where("whole"), ["signature"], "max(struct(centrality, set_id)) AS head")
-    on_lists = lookup(probes.where("chosen").select("set_id", "signature"), heads, ["signature"], "inner")
-    pairs = lookup(suspects, aggregate(on_lists, ["set_id"], "max(head).set_id AS leader"), ["set_id"], "inner")
+    """Each set that has candidates, with its `leader` and whether it is `attached` to that by a link.
+
+    The most central set on a list heads it, and the leader is whoever heads most of a set's lists. The lists
+    that it has not chosen vote too: they are the ones that a whole crowd has in common.
+    """
+    heads = aggregate(probes.where("whole"), ["signature"], "max(struct(centrality, set_id)).set_id AS head")
+    on_lists = lookup(probes.select("set_id", "signature", "chosen"), heads, ["signature"], "inner")
+    votes = aggregate(on_lists, ["set_id", "head"], "count(*) AS lists", "bool_or(chosen) AS chosen")
+    leaders = aggregate(votes, ["set_id"], "max(struct(lists, head)).head AS leader", "bool_or(chosen) AS probing")
+    pairs = lookup(suspects, leaders.where("probing").drop("probing"), ["set_id"], "inner")
     pairs = lookup(pairs, suspects.selectExpr("set_id AS leader", "text AS leader_text"), ["leader"], "inner")
 
     def overlap(texts: pa.Array, leader_texts: pa.Array) -> dict[str, list]:
@@ -180,7 +186,7 @@ def _block_pairs(followers: DataFrame, probes: DataFrame, suspects: DataFrame) -
     ).distinct()
     met = lookup(entries.where("chosen"), listed_clans, list_key, "inner").where("clan <> other.clan OR clan % 2 = 0")
     asked = met.selectExpr(f"struct({', '.join(block)}) AS asking", "other.*").distinct()
-    asked = asked.withColumn("place", F.expr("explode(sequence(0, n_blocks - 1))")).withColumn("asked", F.struct(*block))
+    asked = asked.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS place").withColumn("asked", F.struct(*block))
     unordered = asked.selectExpr("least(asking, asked) AS smaller", "greatest(asking, asked) AS larger")
     pairs = aggregate(unordered, ["smaller", "larger"], "count(*) AS sides").where("sides = 2 OR smaller = larger")
 
