@@ -34,13 +34,11 @@ _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # The fold copies a word's pieces for every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
-# Spark searches a map from end to end, so the ranks are dealt into this many small maps by their key.
-_RANK_MAPS = 32749
-
 # In the fold a piece is one number: the rank of its merge with the next piece, then its place, then its id.
-# The least number is thus the next merge. Spark slices and joins arrays far more slowly than it computes.
-_PLACE, _RANK = 1 << 20, 1 << 40
-_NO_MERGE = _PLACE * _RANK
+# The least number is thus the next merge. Spark slices and joins arrays far more slowly than it shifts bits.
+_FIELD_BITS = 20
+_ID_MASK, _PLACE_AND_ID_MASK = (1 << _FIELD_BITS) - 1, (1 << 2 * _FIELD_BITS) - 1
+_NO_MERGE = 1 << 3 * _FIELD_BITS
 
 
 @dataclass(frozen=True)
@@ -52,8 +50,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
-        if max(self.ranks.values()) >= _PLACE:
-            raise ValueError(f"Ranks must be below {_PLACE}")
+        if max(self.ranks.values()) > _ID_MASK:
+            raise ValueError(f"Ranks must not exceed {_ID_MASK}")
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -69,8 +67,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     doc_id = docs.select("doc_id").schema[0].dataType
     block = StructType.fromDDL(
-        f"doc_ids array<{doc_id.simpleString()}>, text_bounds binary, numbers binary,"
-        " first_new int, new_words array<array<int>>"
+        f"doc_ids array<{doc_id.simpleString()}>, numbers array<binary>, first_new int, new_words array<array<int>>"
     )
     texts = in_large_tasks(docs).selectExpr("doc_id", f"{TEXT} AS text")
     blocks = texts.mapInArrow(lambda rows: _split(rows, vocabulary), block)
@@ -90,23 +87,28 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _rank_maps(vocabulary: Vocabulary) -> str:
-    """SQL that Catalyst folds into one literal: maps from two ids to the rank of the token that they form."""
+    """SQL that Catalyst folds into one literal: for any two tokens that form another, the rank of that one.
+
+    Spark searches a map from end to end, so there is a small map for each exclusive or of two ids, keyed
+    by the left one. The ranks are already shifted to their field.
+    """
     ranks = vocabulary.ranks
-    maps: list[dict[int, int]] = [{} for _ in range(_RANK_MAPS)]
+    maps: list[dict[int, int]] = [{} for _ in range(1 << max(ranks.values()).bit_length())]
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                pair = ranks[token[:cut]] * _PLACE + ranks[token[cut:]]
-                maps[pair % _RANK_MAPS][pair] = rank
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                maps[left ^ right][left] = rank << 2 * _FIELD_BITS
     listed = json.dumps(maps, separators=(",", ":"))
-    return f"CAST(from_json('{listed}', 'array<map<string, long>>') AS array<map<long, long>>)"
+    return f"CAST(from_json('{listed}', 'array<map<string, long>>') AS array<map<int, long>>)"
 
 
-def _piece(token: str, place: str, next_token: str) -> str:
-    """SQL for the number that stands for a piece. The last one of a word has a null for its next token."""
-    pair = f"({token} * {_PLACE}L + {next_token})"
-    merge = f"coalesce(rank_maps[int({pair} % {_RANK_MAPS})][{pair}] * {_RANK}L, {_NO_MERGE}L)"
-    return f"{merge} + {place} * {_PLACE} + {token}"
+def _merge_rank(left: str, right: str) -> str:
+    """SQL for the rank field of a piece. The last piece of a word has a null to its right."""
+    return f"coalesce(rank_maps[{left} ^ {right}][{left}], {_NO_MERGE}L)"
+
+
+def _token(piece: str) -> str:
+    return f"int({piece} & {_ID_MASK}L)"
 
 
 def _fold_merges(word: str) -> str:
@@ -114,18 +116,21 @@ def _fold_merges(word: str) -> str:
 
     A merge changes only its own piece and the one before it. A word of n bytes is done within n turns.
     """
-    merged = f"(lowest DIV {_RANK}L)"
-    before, after = (f"(get(pieces, {place}) & {_PLACE - 1}L)" for place in ("prior", "prior + 3"))
-    one_fewer = f"""transform(array_repeat(0, size(pieces) - 1), (zero, place) ->
-        IF(place < prior, pieces[place],
-        IF(place > prior + 1, pieces[place + 1] - {_PLACE}L,
-        IF(place = prior, {_piece(before, "place", merged)}, {_piece(merged, "place", after)}))))"""
-    merge = let("prior", f"int(lowest % {_RANK}L DIV {_PLACE}L) - 1", one_fewer)
+    placed_token = f"(shiftleft(place, {_FIELD_BITS}) | token)"
+    merged = f"{_merge_rank('token', _token('get(pieces, place + 2)'))} | {placed_token}"
+    before = f"{_merge_rank(_token('pieces[place]'), 'token')} | (pieces[place] & {_PLACE_AND_ID_MASK}L)"
+    best = f"shiftright(int(lowest & {_PLACE_AND_ID_MASK}L), {_FIELD_BITS})"
+    one_fewer = f"""transform(array_repeat({best}, size(pieces) - 1), (best, place) ->
+        IF(place > best, pieces[place + 1] - {1 << _FIELD_BITS}L,
+        IF(place = best, {merged},
+        IF(place + 1 = best, {before},
+        pieces[place]))))"""
+    merge = let("token", f"int(shiftright(lowest, {2 * _FIELD_BITS}))", one_fewer)
     return f"""aggregate(
         {word},
-        transform({word}, (byte, place) -> {_piece("byte", "place", f"get({word}, place + 1)")}),
+        transform({word}, (token, place) -> {_merge_rank("token", f"get({word}, place + 1)")} | {placed_token}),
         (pieces, turn) -> {let("lowest", "array_min(pieces)", f"IF(lowest < {_NO_MERGE}L, {merge}, pieces)")},
-        pieces -> transform(pieces, piece -> int(piece & {_PLACE - 1}L)))"""
+        pieces -> transform(pieces, piece -> {_token("piece")}))"""
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -196,8 +201,7 @@ def _split(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "text_bounds": [text_bounds.tobytes()],
-                "numbers": [numbers.tobytes()],
+                "numbers": pa.ListArray.from_arrays([0, len(block)], binaries(numbers, text_bounds)),
                 "first_new": pa.array([first_new], pa.int32()),
                 "new_words": pa.ListArray.from_arrays([0, len(new_words)], starting_ids),
             }
@@ -210,8 +214,8 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         new_words = block["new_words"].values
         codebook.learn(block["first_new"].as_py(), new_words.flatten().to_numpy(), new_words.value_lengths().to_numpy())
-        ids, bounds = codebook.spell(
-            np.frombuffer(block["numbers"].as_py(), np.int32), np.frombuffer(block["text_bounds"].as_py(), np.int64)
-        )
-        spelled = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
-        yield pa.record_batch({"doc_id": block["doc_ids"].values, "ids": spelled})
+        for part in slices(texts := block["numbers"].values):
+            numbers, byte_bounds = raw_bytes(texts[part])
+            ids, bounds = codebook.spell(numbers.view(np.int32), byte_bounds // np.int32().itemsize)
+            spelled = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+            yield pa.record_batch({"doc_id": block["doc_ids"].values[part], "ids": spelled})

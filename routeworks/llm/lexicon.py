@@ -5,16 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from routeworks.llm.words import bounds_of, ranges
 
 # A task that has met more words, or more bytes of them, forgets them all and starts anew.
-MAX_WORDS = 3 << 19
+MAX_WORDS = 1 << 21
 MAX_WORD_BYTES = 1 << 25
 
-# Numbering hashes the known words anew, which only a large block of texts makes up for.
+# Numbering goes through all known words, which only a large block of texts makes up for.
 BLOCK_BYTES = 1 << 24
 
 # How much stored input a task should get. Four times the text has only about twice the distinct words.
@@ -40,16 +41,23 @@ class Lexicon:
     """Numbers distinct words in the order in which they appear."""
 
     def __init__(self) -> None:
-        self._known = pa.array([], pa.binary())
+        self._known: list[pa.Array] = []
 
     def number(self, words: pa.Array) -> tuple[np.ndarray, pa.Array, int]:
-        """The number of each word, the words that are new, and the number of the first of those."""
-        full = len(self._known) > MAX_WORDS or self._known.nbytes > MAX_WORD_BYTES
-        first_new = 0 if full else len(self._known)
-        coded = pa.concat_arrays([self._known[:first_new], words]).dictionary_encode()
-        self._known = coded.dictionary
-        pa.default_memory_pool().release_unused()
-        return coded.indices[first_new:].to_numpy(), self._known[first_new:], first_new
+        """The number of each word, the words that are new, and the number of the first of those.
+
+        The known words are looked up among the given ones, since those make the smaller hash table.
+        """
+        if sum(map(len, self._known)) > MAX_WORDS or sum(some.nbytes for some in self._known) > MAX_WORD_BYTES:
+            self._known.clear()
+        coded = words.dictionary_encode()
+        places = pc.index_in(pa.chunked_array(self._known, pa.binary()), coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(places) + np.arange(len(new))
+        self._known.append(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()], self._known[-1], len(places)
 
 
 class Codebook:
