@@ -26,12 +26,12 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     """
     texts = docs.select("doc_id", "text")
     pairs = save_step(_anchored_pairs(identified(docs), passages))
-    with_text = join_facts(texts, pairs, "inner").selectExpr(
-        "source.*", "struct(fact.doc_id, fact.text_hash) AS later", "text AS later_text", "anchors"
-    )
-    with_both = join_facts(texts, with_text, "inner").selectExpr(
-        "later.*", "fact.doc_id AS source_id", "later_text AS text", "text AS source_text", "anchors"
-    )
+    with_text = join_facts(texts, pairs, "inner").select("fact.*", "text")
+    # One text per source, or a row that is often repeated would multiply with all the documents that quote it.
+    quoted = join_facts(texts, pairs.select("source.*").distinct(), "left_semi")
+    sources = identified(quoted).selectExpr("struct(doc_id, text_hash) AS source", "text")
+    with_both = lookup(with_text, aggregate(sources, ["source"], "min(text) AS source_text"), ["source"], "inner")
+    with_both = with_both.selectExpr("* EXCEPT (source)", "source.doc_id AS source_id")
     fields = ", ".join(f"{name} int" for name in _SPAN)
     return expand(with_both, lambda *pair: _align(*pair, passages), fields, "source_text", "anchors").distinct()
 
