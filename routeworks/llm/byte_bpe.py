@@ -38,7 +38,7 @@ MAX_FOLDED_BYTES = 256
 # The least number is thus the next merge. Spark slices and joins arrays far more slowly than it shifts bits.
 _FIELD_BITS = 20
 _ID_MASK, _PLACE_AND_ID_MASK = (1 << _FIELD_BITS) - 1, (1 << 2 * _FIELD_BITS) - 1
-_NO_MERGE = 1 << 3 * _FIELD_BITS
+_NO_MERGE = 1 << _FIELD_BITS
 
 
 @dataclass(frozen=True)
@@ -90,21 +90,21 @@ def _rank_maps(vocabulary: Vocabulary) -> str:
     """SQL that Catalyst folds into one literal: for any two tokens that form another, the rank of that one.
 
     Spark searches a map from end to end, so there is a small map for each exclusive or of two ids, keyed
-    by the left one. The ranks are already shifted to their field.
+    by the left one.
     """
     ranks = vocabulary.ranks
     maps: list[dict[int, int]] = [{} for _ in range(1 << max(ranks.values()).bit_length())]
     for token, rank in ranks.items():
         for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
             if left is not None and right is not None:
-                maps[left ^ right][left] = rank << 2 * _FIELD_BITS
+                maps[left ^ right][left] = rank
     listed = json.dumps(maps, separators=(",", ":"))
     return f"CAST(from_json('{listed}', 'array<map<string, long>>') AS array<map<int, long>>)"
 
 
 def _merge_rank(left: str, right: str) -> str:
     """SQL for the rank field of a piece. The last piece of a word has a null to its right."""
-    return f"coalesce(rank_maps[{left} ^ {right}][{left}], {_NO_MERGE}L)"
+    return f"shiftleft(coalesce(rank_maps[{left} ^ {right}][{left}], {_NO_MERGE}L), {2 * _FIELD_BITS})"
 
 
 def _token(piece: str) -> str:
@@ -125,11 +125,11 @@ def _fold_merges(word: str) -> str:
         IF(place = best, {merged},
         IF(place + 1 = best, {before},
         pieces[place]))))"""
-    merge = let("token", f"int(shiftright(lowest, {2 * _FIELD_BITS}))", one_fewer)
+    merge = let("token", f"int(shiftright(lowest, {2 * _FIELD_BITS}))", f"IF(token < {_NO_MERGE}, {one_fewer}, pieces)")
     return f"""aggregate(
         {word},
         transform({word}, (token, place) -> {_merge_rank("token", f"get({word}, place + 1)")} | {placed_token}),
-        (pieces, turn) -> {let("lowest", "array_min(pieces)", f"IF(lowest < {_NO_MERGE}L, {merge}, pieces)")},
+        (pieces, turn) -> {let("lowest", "array_min(pieces)", merge)},
         pieces -> transform(pieces, piece -> {_token("piece")}))"""
 
 

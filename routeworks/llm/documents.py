@@ -31,16 +31,23 @@ TEXT = "coalesce(text, '')"
 SLICE_BYTES = 1 << 19
 _LEAST_ROW_BYTES = 1 << 9
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+CORPUS_DEFAULTS = {
+    # Texts can be long, so batches are bounded by their size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # The application keeps the plan of every past query as text, and a plan that holds a vocabulary is huge.
+    "spark.sql.maxPlanStringLength": "128k",
+    "spark.sql.ui.explainMode": "simple",
+}
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, ArrayLike]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Fill in the library's defaults, and bound Arrow batches by size, since texts can be long."""
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    """Fill in `CORPUS_DEFAULTS` and the library's own, leaving alone whatever the cluster has set."""
+    for key, value in CORPUS_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return apply_defaults(spark)
 
 

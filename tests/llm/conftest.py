@@ -1,7 +1,21 @@
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
+
+from routeworks.llm.documents import CORPUS_DEFAULTS
+from routeworks.session import STARTUP_SETTINGS
+
+
+@pytest.fixture(autouse=True)
+def without_lasting_defaults() -> Iterator[None]:
+    """A query fills in settings that would cut short the plans which later tests inspect."""
+    yield
+    if spark := SparkSession.getActiveSession():
+        for key in CORPUS_DEFAULTS.keys() - STARTUP_SETTINGS.keys():
+            spark.conf.unset(key)
 
 
 @pytest.fixture(scope="session")

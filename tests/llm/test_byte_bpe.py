@@ -82,4 +82,5 @@ def test_the_query_digests_the_library_ids_and_the_texts(spark, sample_dir, samp
         (doc_id, len(of_text), digest(",".join(map(str, of_text))), digest(text))
         for (doc_id, text), of_text in zip(sample_texts.items(), ids, strict=True)
     ]
-    assert "Exchange hashpartitioning" not in physical_plan(result)
+    spark.conf.unset("spark.sql.maxPlanStringLength")
+    assert "FileScan" in physical_plan(result) and "Exchange hashpartitioning" not in physical_plan(result)
