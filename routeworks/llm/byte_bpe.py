@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from routeworks.llm.documents import TEXT, let, slices
-from routeworks.llm.lexicon import BLOCK_BYTES, Codebook, Lexicon, in_large_tasks
+from routeworks.llm.documents import TEXT, let, release_memory, slices
+from routeworks.llm.lexicon import Codebook, Lexicon, in_large_tasks
 from routeworks.llm.words import binaries, raw_bytes
 
 # Contractions, then runs of letters, digits or other marks with one leading space, then white space.
@@ -31,6 +31,9 @@ _SPLITTER = regex.compile(SPLIT_PATTERN)
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Splitting a block of texts takes many times its size, and a task has two Python workers.
+BLOCK_BYTES = 9 << 19
+
 # The fold copies a word's pieces for every merge. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
@@ -190,22 +193,29 @@ def _split(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
     """One row per block of texts: their words as numbers, and the words that this task has not met yet."""
     lexicon, tokens = Lexicon(), pa.array(list(vocabulary.ranks))
     for block in (batch[part] for batch in batches for part in slices(batch["text"], BLOCK_BYTES)):
-        chunks, text_bounds = _chunks(block["text"])
-        distinct = chunks.dictionary_encode()
-        words, counts = _words(distinct.dictionary)
-        numbers, new_words, first_new = lexicon.number(words)
-        words_of_chunks = Codebook()
-        words_of_chunks.learn(0, numbers, counts)
-        numbers, text_bounds = words_of_chunks.spell(distinct.indices.to_numpy(), text_bounds)
-        starting_ids = _starting_ids(new_words, tokens, vocabulary.ranks)
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "numbers": pa.ListArray.from_arrays([0, len(block)], binaries(numbers, text_bounds)),
-                "first_new": pa.array([first_new], pa.int32()),
-                "new_words": pa.ListArray.from_arrays([0, len(new_words)], starting_ids),
-            }
-        )
+        row = _split_block(block, lexicon, tokens, vocabulary.ranks)
+        release_memory()
+        yield row
+    del lexicon
+    release_memory()
+
+
+def _split_block(block: pa.RecordBatch, lexicon: Lexicon, tokens: pa.Array, ranks: dict[bytes, int]) -> pa.RecordBatch:
+    chunks, text_bounds = _chunks(block["text"])
+    distinct = chunks.dictionary_encode()
+    words, counts = _words(distinct.dictionary)
+    numbers, new_words, first_new = lexicon.number(words)
+    words_of_chunks = Codebook()
+    words_of_chunks.learn(0, numbers, counts)
+    numbers, text_bounds = words_of_chunks.spell(distinct.indices.to_numpy(), text_bounds)
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
+            "numbers": pa.ListArray.from_arrays([0, len(block)], binaries(numbers, text_bounds)),
+            "first_new": pa.array([first_new], pa.int32()),
+            "new_words": pa.ListArray.from_arrays([0, len(new_words)], _starting_ids(new_words, tokens, ranks)),
+        }
+    )
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,3 +229,6 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, bounds = codebook.spell(numbers.view(np.int32), byte_bounds // np.int32().itemsize)
             spelled = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
             yield pa.record_batch({"doc_id": block["doc_ids"].values[part], "ids": spelled})
+        release_memory()
+    del codebook
+    release_memory()

@@ -74,6 +74,12 @@ def let(name: str, value: str, body: str) -> str:
     return f"aggregate(array(), {value}, (bound, nothing) -> bound, {name} -> {body})"
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows of about `max_bytes`. A text is never cut, and even an empty one takes room."""
     ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES))
@@ -94,7 +100,9 @@ def annotate(
 
     def measure_batch(*columns: pa.Array) -> pa.Array:
         parts = (measure(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes))
-        return pa.concat_arrays([pa.record_batch(dict(part), schema).to_struct_array() for part in parts])
+        results = pa.concat_arrays([pa.record_batch(dict(part), schema).to_struct_array() for part in parts])
+        release_memory()
+        return results
 
     # Spark would run a deterministic function a second time to push a filter on its result below it.
     measured = F.arrow_udf(measure_batch, struct).asNondeterministic()(*map(F.expr, (TEXT, *inputs)))
@@ -117,6 +125,7 @@ def expand(rows: DataFrame, produce: Callable[..., tuple[ArrayLike, Columns]], f
                 origins, columns = produce(*(batch[name][part] for name in ("text", *inputs)))
                 repeated = {name: batch[name][part].take(pa.array(origins, pa.int64())) for name in carried.names}
                 yield pa.record_batch(repeated | dict(columns), schema)
+        release_memory()
 
     return rows.mapInArrow(expand_partition, struct)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from routeworks.functions.graphs import connected_components
 from routeworks.functions.relational import aggregate, lookup, union_all
-from routeworks.llm.documents import IDENTITY, annotate, expand, identified, join_facts, save_step
+from routeworks.llm.documents import IDENTITY, annotate, expand, identified, join_facts, release_memory, save_step
 from routeworks.llm.segments import POSTING_FIELDS, SET_FIELDS, Segmentation
 
 # A block holds about this many shingles; a small set counts as `_LEAST_WEIGHT`, which bounds their number.
@@ -214,6 +214,7 @@ def _verify_blocks(batches: Iterator[pa.RecordBatch], scheme: Segmentation) -> I
                 if a != b:
                     links.append((a, b, shared[pair], union[pair]))
         yield pa.record_batch(dict(zip(_LINK, np.array(links, np.int64).reshape(-1, len(_LINK)).T)))
+    release_memory()
 
 
 def _incidence(sets: list[set], columns: dict) -> np.ndarray:
