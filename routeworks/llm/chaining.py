@@ -88,9 +88,14 @@ class Passages:
     def __post_init__(self) -> None:
         if min(self.seed_words, self.seed_spacing, self.words_per_edit - 1) < 1:
             raise ValueError("Seeds need a length and a spacing, and a passage more words than edits")
-        if self.seed_words + self.seed_spacing - 1 > self.min_words:
+        if self.window_words > self.min_words:
             raise ValueError("A passage of min_words could lie between two seeds")
 
+    @property
+    def window_words(self) -> int:
+        """So many words in a row always hold a seed."""
+        return self.seed_words + self.seed_spacing - 1
+
     @property
     def least_seed_spread(self) -> int:
         """How far apart the first and the last seed of an unedited passage begin, at least."""

@@ -2,19 +2,30 @@
 
 Every seed is joined to its first occurrence only, so a passage that a million documents share makes a
 million pairs rather than their square. The seeds of each pair are chained and aligned; see `chaining`.
+
+A short seed can lead to a document that has just a fragment of the passage. What is left uncovered that
+way is sought once more with seeds as long as a passage, whose first occurrence is always a source.
 """
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import aggregate, lookup
+from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.llm.chaining import Passages
 from routeworks.llm.documents import IDENTITY, Columns, attach, expand, identified, join_facts, save_step
-from routeworks.llm.words import Words, window_hashes
+from routeworks.llm.words import Words, bounds_of, ranges, window_hashes
 
 _SPAN = ("start", "end", "source_start", "source_end", "n_words", "edits")
+_ALIGNMENT = (*_SPAN, "first_word")
+_SEED_FIELDS = "place int, seed long"
+_LONG_SEED_FIELDS = f"{_SEED_FIELDS}, opener long"
+_ORIGIN = "min(struct(doc_id, text_hash, place)) AS origin"
+_ANCHORS = "collect_set(struct(place, source_place)) AS anchors"
 
 
 def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -22,18 +33,17 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
     Beside the document's `IDENTITY` come `start` and `end` in code points, the same for `source_id`, and
     the passage's `n_words` and word `edits`. Words lie between ASCII white space and compare exactly.
-    A verbatim passage is always found, unless parts of it first appear in still earlier documents.
+    The passages cover every run of `min_words` that an earlier document has verbatim.
     """
     texts = docs.select("doc_id", "text")
-    pairs = save_step(_anchored_pairs(identified(docs), passages))
-    with_text = join_facts(texts, pairs, "inner").select("fact.*", "text")
-    # One text per source, or a row that is often repeated would multiply with all the documents that quote it.
-    quoted = join_facts(texts, pairs.select("source.*").distinct(), "left_semi")
-    sources = identified(quoted).selectExpr("struct(doc_id, text_hash) AS source", "text")
-    with_both = lookup(with_text, aggregate(sources, ["source"], "min(text) AS source_text"), ["source"], "inner")
-    with_both = with_both.selectExpr("* EXCEPT (source)", "source.doc_id AS source_id")
-    fields = ", ".join(f"{name} int" for name in _SPAN)
-    return expand(with_both, lambda *pair: _align(*pair, passages), fields, "source_text", "anchors").distinct()
+    seeds = expand(identified(docs), partial(_seeds, passages=passages), _SEED_FIELDS)
+    pairs = save_step(_pairs_by_seeds(seeds))
+    found = save_step(_aligned(texts, pairs.where(f"spread >= {passages.least_seed_spread}").drop("spread"), passages))
+
+    uncovered = save_step(_uncovered_runs(texts, pairs, found, passages))
+    further_pairs = save_step(_pairs_by_runs(texts, seeds, uncovered, passages))
+    run_by_run = replace(passages, seed_words=passages.min_words, seed_spacing=1, max_gap=0)
+    return union_all(found, save_step(_aligned(texts, further_pairs, run_by_run))).drop("first_word")
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -62,40 +72,124 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     )
 
 
-def _anchored_pairs(texts: DataFrame, passages: Passages) -> DataFrame:
-    """Per document and earlier `source`, the `anchors` between them, if they spread wide enough for a passage."""
-    seeds = expand(texts, lambda batch: _seeds(batch, passages), "place int, seed long")
-    origins = aggregate(
-        seeds, ["seed"], "min(struct(doc_id, text_hash, place)) AS origin", "count(*) AS occurrences"
-    ).where("occurrences > 1")
+def _with_text(texts: DataFrame, facts: DataFrame) -> DataFrame:
+    return join_facts(texts, facts, "inner").select("fact.*", "text")
+
+
+def _anchors(seeds: DataFrame, origins: DataFrame) -> DataFrame:
+    """The seeds whose origin is in another document, the `source`."""
     anchors = lookup(seeds, origins, ["seed"], "inner").selectExpr(
         *IDENTITY, "struct(origin.doc_id, origin.text_hash) AS source", "place", "origin.place AS source_place"
     )
-    pairs = aggregate(
-        anchors.where("source <> struct(doc_id, text_hash)"),
-        [*IDENTITY, "source"],
-        "collect_set(struct(place, source_place)) AS anchors",
-        "max(place) - min(place) AS spread",
-    )
-    return pairs.where(f"spread >= {passages.least_seed_spread}").drop("spread")
+    return anchors.where("source <> struct(doc_id, text_hash)")
+
+
+def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
+    """Per document and earlier `source`, the `anchors` between them and how far they `spread`."""
+    origins = aggregate(seeds, ["seed"], _ORIGIN, "count(*) AS occurrences").where("occurrences > 1")
+    return aggregate(_anchors(seeds, origins), [*IDENTITY, "source"], _ANCHORS, "max(place) - min(place) AS spread")
+
+
+def _uncovered_runs(texts: DataFrame, pairs: DataFrame, found: DataFrame, passages: Passages) -> DataFrame:
+    """The runs of `min_words` that the passages `found` do not cover, though all their seeds appeared earlier."""
+    anchored = aggregate(pairs, IDENTITY, "flatten(collect_list(anchors.place)) AS anchored")
+    covered = aggregate(found, IDENTITY, "collect_set(struct(first_word, n_words)) AS covered")
+    rows = _with_text(texts, save_step(lookup(anchored, covered, IDENTITY)))
+    return expand(rows, partial(_runs_left, passages=passages), _LONG_SEED_FIELDS, "anchored", "covered")
+
+
+def _pairs_by_runs(texts: DataFrame, seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
+    """Per document and `source`, `anchors` that cover those of its `runs` which an earlier document has.
+
+    Equal runs open with the same seed, so the corpus offers only the runs that open like a wanted one.
+    """
+    openers = save_step(runs.selectExpr("opener AS seed").distinct())
+    holders = save_step(aggregate(lookup(seeds, openers, ["seed"], "left_semi"), IDENTITY, "collect_set(seed) AS held"))
+    offered = expand(_with_text(texts, holders), partial(_runs_opened, passages=passages), _LONG_SEED_FIELDS, "held")
+    anchors = _anchors(runs, aggregate(offered, ["seed"], _ORIGIN))
+
+    # Of the runs that begin within one run's length, the first and the last cover all the others.
+    anchor = "struct(place, source, source_place)"
+    stretches = anchors.selectExpr("*", f"place div {passages.min_words} AS stretch")
+    outermost = aggregate(stretches, [*IDENTITY, "stretch"], f"array(min({anchor}), max({anchor})) AS ends")
+    return aggregate(outermost.selectExpr(*IDENTITY, "inline(ends)"), [*IDENTITY, "source"], _ANCHORS)
+
+
+def _aligned(texts: DataFrame, pairs: DataFrame, passages: Passages) -> DataFrame:
+    """The `_ALIGNMENT` of each passage that the anchors of the pairs lead to."""
+    # One text per source, or a row that is often repeated would multiply with all the documents that quote it.
+    quoted = join_facts(texts, pairs.select("source.*").distinct(), "left_semi")
+    sources = identified(quoted).selectExpr("struct(doc_id, text_hash) AS source", "text")
+    sources = aggregate(sources, ["source"], "min(text) AS source_text")
+    with_both = lookup(_with_text(texts, pairs), sources, ["source"], "inner")
+    with_both = with_both.selectExpr("* EXCEPT (source)", "source.doc_id AS source_id")
+    fields = ", ".join(f"{name} int" for name in _ALIGNMENT)
+    return expand(with_both, partial(_align, passages=passages), fields, "source_text", "anchors").distinct()
+
+
+def _winnow(hashes: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, the hash of the seed from there on, and where the lowest of the next `seed_spacing` begins."""
+    seeds, spacing = window_hashes(hashes, passages.seed_words), passages.seed_spacing
+    padded = np.append(seeds, np.full(spacing, np.iinfo(np.uint64).max, np.uint64))
+    lowest = sliding_window_view(padded, spacing).argmin(axis=1)[:-1]
+    return seeds.view(np.int64), np.arange(len(seeds)) + lowest
 
 
 def _seeds(texts: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
     """Winnowing: the run of words with the lowest hash in every window, which equal passages agree on."""
     words, spacing = Words.of(texts), passages.seed_spacing
-    runs = window_hashes(words.hashes(), passages.seed_words)
+    candidates, picks = _winnow(words.hashes(), passages)
     long_enough = np.repeat(words.counts >= passages.min_words, words.counts)
-    windows = np.flatnonzero(words.opens_window(passages.seed_words + spacing - 1) & long_enough)
-    lowest = sliding_window_view(np.pad(runs, (0, spacing)), spacing).argmin(axis=1)
-    picked = windows + lowest[windows]
+    picked = picks[words.opens_window(passages.window_words) & long_enough]
     picked = picked[np.diff(picked, prepend=-1) != 0]
     rows = words.bounds.searchsorted(picked, "right") - 1
-    places, seeds = picked - words.bounds[rows], runs[picked].view(np.int64)
+    places, seeds = picked - words.bounds[rows], candidates[picked]
     # A word that repeats on and on would make a new seed in every window; one per `spacing` will do.
     new = np.diff([rows, places // spacing, seeds], prepend=-1).any(axis=0)
     return rows[new], {"place": places[new].astype(np.int32), "seed": seeds[new]}
 
 
+def _runs_left(
+    texts: pa.Array, anchored: pa.Array, covered: pa.Array, passages: Passages
+) -> tuple[np.ndarray, Columns]:
+    words = Words.of(texts)
+    hashes = words.hashes()
+    seeds, picks = _winnow(hashes, passages)
+
+    def among_all_words(lists: pa.Array, places: pa.Array) -> np.ndarray:
+        return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + places.to_numpy()
+
+    seen_before = np.isin(seeds[picks], seeds[among_all_words(anchored, anchored.flatten())])
+    first_words, lengths = covered.flatten().flatten()
+    in_passage = np.zeros(len(hashes), bool)
+    in_passage[ranges(among_all_words(covered, first_words), lengths.to_numpy())] = True
+    may_repeat = _all_ahead(seen_before, passages.min_words - passages.window_words + 1)
+    return _runs(words, hashes, seeds[picks], may_repeat & ~_all_ahead(in_passage, passages.min_words), passages)
+
+
+def _runs_opened(texts: pa.Array, openers: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
+    words = Words.of(texts)
+    hashes = words.hashes()
+    seeds, picks = _winnow(hashes, passages)
+    return _runs(words, hashes, seeds[picks], np.isin(seeds[picks], openers.flatten().to_numpy()), passages)
+
+
+def _runs(
+    words: Words, hashes: np.ndarray, openers: np.ndarray, wanted: np.ndarray, passages: Passages
+) -> tuple[np.ndarray, Columns]:
+    """The runs of `min_words` that begin at the `wanted` words, each as one long seed."""
+    starts = np.flatnonzero(wanted & words.opens_window(passages.min_words))
+    rows = words.bounds.searchsorted(starts, "right") - 1
+    seeds = window_hashes(hashes, passages.min_words)[starts].view(np.int64)
+    return rows, {"place": (starts - words.bounds[rows]).astype(np.int32), "seed": seeds, "opener": openers[starts]}
+
+
+def _all_ahead(flags: np.ndarray, width: int) -> np.ndarray:
+    """Whether the `width` flags from each one on are all set."""
+    totals = bounds_of(np.pad(flags, (0, width - 1)))
+    return totals[width:] - totals[:-width] == width
+
+
 def _align(texts: pa.Array, sources: pa.Array, anchors: pa.Array, passages: Passages) -> tuple[list[int], Columns]:
     words, source_words = Words.of(texts), Words.of(sources)
     hashes, source_hashes = (np.split(side.hashes(), side.bounds[1:-1]) for side in (words, source_words))
@@ -106,5 +200,5 @@ def _align(texts: pa.Array, sources: pa.Array, anchors: pa.Array, passages: Pass
             here = words.span(row, found.start, found.end)
             there = source_words.span(row, found.source_start, found.source_end)
             rows.append(row)
-            spans.append((*here, *there, found.end - found.start, found.edits))
-    return rows, dict(zip(_SPAN, np.array(spans, np.int32).reshape(-1, len(_SPAN)).T))
+            spans.append((*here, *there, found.end - found.start, found.edits, found.start))
+    return rows, dict(zip(_ALIGNMENT, np.array(spans, np.int32).reshape(-1, len(_ALIGNMENT)).T))

@@ -62,6 +62,35 @@ def test_verbatim_edited_interrupted_and_swapped_passages(spark):
     assert [(passage.source_id, passage.n_words, passage.edits) for passage in cut[3].passages] == [(0, 116, 4)]
 
 
+def test_a_passage_is_found_although_its_parts_first_appear_in_other_texts(spark):
+    passage, padding = unique_words("p", 50), unique_words("pad", 30)
+    texts = [passage[:49] + padding, padding + passage[1:], passage, ["before", *passage, "after"]]
+    texts += [["la"] * 30 + padding, ["la"] * 50, ["before", *["la"] * 5000, "after"]]
+    cut = remove_repeated_passages(table(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    assert [row.text.split() for row in cut] == [*texts[:3], ["before", "after"], *texts[4:6], ["before", "after"]]
+    assert [(found.source_id, found.n_words, found.edits) for found in cut[3].passages] == [(2, 50, 0)]
+    assert {found.source_id for found in cut[6].passages} == {5} and len(cut[6].passages) <= 2 * 5000 / 50
+
+
+def test_passages_cover_every_verbatim_repeat_in_a_patchwork(spark):
+    author = Author(7)
+    patches = [unique_words(f"patch{number}-", author.randrange(9, 45)) for number in range(8)]
+    patches += [["la"] * 17, ["tic", "tac"] * 11]
+    texts = [sum(author.choices(patches, k=author.randrange(1, 9)), []) for _ in range(300)]
+    covered = set()
+    for row in find_repeated_passages(table(spark, enumerate(map(" ".join, texts)))).collect():
+        first = " ".join(texts[row.doc_id]).count(" ", 0, row.start)
+        covered |= {(row.doc_id, place) for place in range(first, first + row.n_words)}
+        assert row.source_id < row.doc_id and row.n_words >= max(50, 5 * row.edits)
+
+    origins, repeated = {}, set()
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if origins.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id:
+                repeated |= {(doc_id, place) for place in range(start, start + 50)}
+    assert repeated and not repeated - covered
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_passage_in_a_third_of_the_texts_is_aligned_once_per_text(spark):
     author = Author(8)
