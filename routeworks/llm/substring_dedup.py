@@ -7,7 +7,6 @@ A short seed can lead to a document that has just a fragment of the passage. Wha
 way is sought once more with seeds as long as a passage, whose first occurrence is always a source.
 """
 
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -23,9 +22,8 @@ from routeworks.llm.words import Words, bounds_of, ranges, window_hashes
 _SPAN = ("start", "end", "source_start", "source_end", "n_words", "edits")
 _ALIGNMENT = (*_SPAN, "first_word")
 _SEED_FIELDS = "place int, seed long"
-_LONG_SEED_FIELDS = f"{_SEED_FIELDS}, opener long"
-_ORIGIN = "min(struct(doc_id, text_hash, place)) AS origin"
-_ANCHORS = "collect_set(struct(place, source_place)) AS anchors"
+_RUN_FIELDS = f"{_SEED_FIELDS}, opener long, start int, end int"
+_RUN_KEY = ["seed", "opener"]
 
 
 def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -33,7 +31,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
     Beside the document's `IDENTITY` come `start` and `end` in code points, the same for `source_id`, and
     the passage's `n_words` and word `edits`. Words lie between ASCII white space and compare exactly.
-    The passages cover every run of `min_words` that an earlier document has verbatim.
+    The passages may overlap. They cover every run of `min_words` that an earlier document has verbatim.
     """
     texts = docs.select("doc_id", "text")
     seeds = expand(identified(docs), partial(_seeds, passages=passages), _SEED_FIELDS)
@@ -41,9 +39,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     found = save_step(_aligned(texts, pairs.where(f"spread >= {passages.least_seed_spread}").drop("spread"), passages))
 
     uncovered = save_step(_uncovered_runs(texts, pairs, found, passages))
-    further_pairs = save_step(_pairs_by_runs(texts, seeds, uncovered, passages))
-    run_by_run = replace(passages, seed_words=passages.min_words, seed_spacing=1, max_gap=0)
-    return union_all(found, save_step(_aligned(texts, further_pairs, run_by_run))).drop("first_word")
+    return union_all(found.drop("first_word"), save_step(_repeated_runs(texts, seeds, uncovered, passages)))
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -76,18 +72,20 @@ def _with_text(texts: DataFrame, facts: DataFrame) -> DataFrame:
     return join_facts(texts, facts, "inner").select("fact.*", "text")
 
 
-def _anchors(seeds: DataFrame, origins: DataFrame) -> DataFrame:
-    """The seeds whose origin is in another document, the `source`."""
+def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
+    """Per document and earlier `source`, the `anchors` between them and how far they `spread`."""
+    origins = aggregate(
+        seeds, ["seed"], "min(struct(doc_id, text_hash, place)) AS origin", "count(*) AS occurrences"
+    ).where("occurrences > 1")
     anchors = lookup(seeds, origins, ["seed"], "inner").selectExpr(
         *IDENTITY, "struct(origin.doc_id, origin.text_hash) AS source", "place", "origin.place AS source_place"
     )
-    return anchors.where("source <> struct(doc_id, text_hash)")
-
-
-def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document and earlier `source`, the `anchors` between them and how far they `spread`."""
-    origins = aggregate(seeds, ["seed"], _ORIGIN, "count(*) AS occurrences").where("occurrences > 1")
-    return aggregate(_anchors(seeds, origins), [*IDENTITY, "source"], _ANCHORS, "max(place) - min(place) AS spread")
+    return aggregate(
+        anchors.where("source <> struct(doc_id, text_hash)"),
+        [*IDENTITY, "source"],
+        "collect_set(struct(place, source_place)) AS anchors",
+        "max(place) - min(place) AS spread",
+    )
 
 
 def _uncovered_runs(texts: DataFrame, pairs: DataFrame, found: DataFrame, passages: Passages) -> DataFrame:
@@ -95,24 +93,27 @@ def _uncovered_runs(texts: DataFrame, pairs: DataFrame, found: DataFrame, passag
     anchored = aggregate(pairs, IDENTITY, "flatten(collect_list(anchors.place)) AS anchored")
     covered = aggregate(found, IDENTITY, "collect_set(struct(first_word, n_words)) AS covered")
     rows = _with_text(texts, save_step(lookup(anchored, covered, IDENTITY)))
-    return expand(rows, partial(_runs_left, passages=passages), _LONG_SEED_FIELDS, "anchored", "covered")
+    return expand(rows, partial(_runs_left, passages=passages), _RUN_FIELDS, "anchored", "covered")
 
 
-def _pairs_by_runs(texts: DataFrame, seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
-    """Per document and `source`, `anchors` that cover those of its `runs` which an earlier document has.
+def _repeated_runs(texts: DataFrame, seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
+    """Verbatim passages of `min_words` that cover those of the `runs` which an earlier document has.
 
     Equal runs open with the same seed, so the corpus offers only the runs that open like a wanted one.
+    Runs are compared by their two hashes and need no alignment.
     """
     openers = save_step(runs.selectExpr("opener AS seed").distinct())
     holders = save_step(aggregate(lookup(seeds, openers, ["seed"], "left_semi"), IDENTITY, "collect_set(seed) AS held"))
-    offered = expand(_with_text(texts, holders), partial(_runs_opened, passages=passages), _LONG_SEED_FIELDS, "held")
-    anchors = _anchors(runs, aggregate(offered, ["seed"], _ORIGIN))
+    offered = expand(_with_text(texts, holders), partial(_runs_opened, passages=passages), _RUN_FIELDS, "held")
+    origins = aggregate(offered, _RUN_KEY, "min(struct(doc_id, text_hash, start, end)) AS origin")
+    repeated = lookup(runs, origins, _RUN_KEY, "inner")
+    repeated = repeated.where("struct(origin.doc_id, origin.text_hash) <> struct(doc_id, text_hash)")
 
     # Of the runs that begin within one run's length, the first and the last cover all the others.
-    anchor = "struct(place, source, source_place)"
-    stretches = anchors.selectExpr("*", f"place div {passages.min_words} AS stretch")
-    outermost = aggregate(stretches, [*IDENTITY, "stretch"], f"array(min({anchor}), max({anchor})) AS ends")
-    return aggregate(outermost.selectExpr(*IDENTITY, "inline(ends)"), [*IDENTITY, "source"], _ANCHORS)
+    run = "struct(start, end, origin.doc_id AS source_id, origin.start AS source_start, origin.end AS source_end)"
+    stretches = repeated.selectExpr("*", f"place div {passages.min_words} AS stretch")
+    outermost = aggregate(stretches, [*IDENTITY, "stretch"], f"array_distinct(array(min({run}), max({run}))) AS ends")
+    return outermost.selectExpr(*IDENTITY, "inline(ends)", f"{passages.min_words} AS n_words", "0 AS edits")
 
 
 def _aligned(texts: DataFrame, pairs: DataFrame, passages: Passages) -> DataFrame:
@@ -180,8 +181,15 @@ def _runs(
     """The runs of `min_words` that begin at the `wanted` words, each as one long seed."""
     starts = np.flatnonzero(wanted & words.opens_window(passages.min_words))
     rows = words.bounds.searchsorted(starts, "right") - 1
-    seeds = window_hashes(hashes, passages.min_words)[starts].view(np.int64)
-    return rows, {"place": (starts - words.bounds[rows]).astype(np.int32), "seed": seeds, "opener": openers[starts]}
+    code_points = bounds_of(words.data & 0xC0 != 0x80)
+    before = code_points[words.text_starts[rows]]
+    return rows, {
+        "place": (starts - words.bounds[rows]).astype(np.int32),
+        "seed": window_hashes(hashes, passages.min_words)[starts].view(np.int64),
+        "opener": openers[starts],
+        "start": (code_points[words.starts[starts]] - before).astype(np.int32),
+        "end": (code_points[words.ends[starts + passages.min_words - 1]] - before).astype(np.int32),
+    }
 
 
 def _all_ahead(flags: np.ndarray, width: int) -> np.ndarray:

@@ -63,7 +63,7 @@ def test_verbatim_edited_interrupted_and_swapped_passages(spark):
 
 
 def test_a_passage_is_found_although_its_parts_first_appear_in_other_texts(spark):
-    passage, padding = unique_words("p", 50), unique_words("pad", 30)
+    passage, padding = unique_words("é😀", 50), unique_words("pad", 30)
     texts = [passage[:49] + padding, padding + passage[1:], passage, ["before", *passage, "after"]]
     texts += [["la"] * 30 + padding, ["la"] * 50, ["before", *["la"] * 5000, "after"]]
     cut = remove_repeated_passages(table(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
