@@ -74,38 +74,34 @@ class Passages:
     """What counts as a repeated passage, and how it is sought.
 
     A passage has `min_words` or more and at most one edited word in `words_per_edit`. An alignment breaks
-    off where it has fallen `max_burst` edits behind that rate. Seeds are the `seed_words`-word runs with the
-    lowest hash among `seed_spacing` neighbours, and a chain gains from seeds up to `max_gap` words apart.
+    off where it has fallen `max_burst` edits behind that rate, and leaves out ends that do not beat it.
+    Every run of `seed_words` is a seed, and a chain gains from seeds up to `max_gap` words apart.
+
+    Each edit can spoil one of the `n // seed_words` seeds that lie side by side in `n` words, so with fewer
+    edits a seed is sure to survive. The settings must ensure that for one edit in `words_per_seeded_edit`.
+    A passage with more edits is found only if they leave a seed whole.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
     max_burst: int = 6
     seed_words: int = 8
-    seed_spacing: int = 16
+    words_per_seeded_edit: int = 10
     max_gap: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.seed_spacing, self.words_per_edit - 1) < 1:
-            raise ValueError("Seeds need a length and a spacing, and a passage more words than edits")
-        if self.window_words > self.min_words:
-            raise ValueError("A passage of min_words could lie between two seeds")
-
-    @property
-    def window_words(self) -> int:
-        """So many words in a row always hold a seed."""
-        return self.seed_words + self.seed_spacing - 1
-
-    @property
-    def least_seed_spread(self) -> int:
-        """How far apart the first and the last seed of an unedited passage begin, at least."""
-        return self.min_words - self.seed_words - 2 * (self.seed_spacing - 1)
+        if min(self.min_words, self.seed_words, self.words_per_edit - 1, self.words_per_seeded_edit - 1) < 1:
+            raise ValueError("Seeds need a length, and a passage more words than edits")
+        # A longer passage splits into such lengths, and one of its parts is edited no more densely than the whole.
+        lengths = range(self.min_words, 2 * self.min_words)
+        if any(length // self.seed_words <= length // self.words_per_seeded_edit for length in lengths):
+            raise ValueError("An edited passage of min_words could lie between two seeds")
 
     def align(self, text: list[int], source: list[int], anchors: Sequence[Anchor]) -> Iterator[Alignment]:
         """The passages of `text` that the anchors lead to. A chain within a known passage is not aligned again."""
         covered = bytearray(len(text))
         backwards = text[::-1], source[::-1]
-        for chain in collinear_chains(anchors, 2 * self.max_gap):
+        for chain in collinear_chains(self._side_by_side(anchors), 2 * self.max_gap):
             if covered.find(0, chain[0][0], chain[-1][0] + self.seed_words) < 0:
                 continue
             for (start, source_start), last, edits in self._close_stretches(text, source, chain):
@@ -116,6 +112,17 @@ class Passages:
                     covered[start:end] = b"\1" * (end - start)
                     yield Alignment(start, end, len(source) - source_back, source_end, edits)
 
+    def _side_by_side(self, anchors: Sequence[Anchor]) -> list[Anchor]:
+        """Of anchors that follow each other word by word in both texts, enough to cover the same words."""
+        known = set(anchors)
+        return [
+            (place, source)
+            for place, source in known
+            if place % self.seed_words == 0
+            or (place - 1, source - 1) not in known
+            or (place + 1, source + 1) not in known
+        ]
+
     def _close_stretches(
         self, text: list[int], source: list[int], chain: list[Anchor]
     ) -> Iterator[tuple[Anchor, Anchor, int]]:

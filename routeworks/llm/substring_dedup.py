@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import aggregate, lookup, union_all
@@ -34,9 +33,9 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     The passages may overlap. They cover every run of `min_words` that an earlier document has verbatim.
     """
     texts = docs.select("doc_id", "text")
-    seeds = expand(identified(docs), partial(_seeds, passages=passages), _SEED_FIELDS)
+    seeds = _repeated_seeds(docs, passages)
     pairs = save_step(_pairs_by_seeds(seeds))
-    found = save_step(_aligned(texts, pairs.where(f"spread >= {passages.least_seed_spread}").drop("spread"), passages))
+    found = save_step(_aligned(texts, pairs, passages))
 
     uncovered = save_step(_uncovered_runs(texts, pairs, found, passages))
     return union_all(found.drop("first_word"), save_step(_repeated_runs(texts, seeds, uncovered, passages)))
@@ -72,11 +71,16 @@ def _with_text(texts: DataFrame, facts: DataFrame) -> DataFrame:
     return join_facts(texts, facts, "inner").select("fact.*", "text")
 
 
+def _repeated_seeds(docs: DataFrame, passages: Passages) -> DataFrame:
+    """Each occurrence of the seeds that have several. Most have one, so the bare hashes are counted first."""
+    seeds = expand(identified(docs), partial(_seeds, passages=passages), _SEED_FIELDS)
+    repeated = save_step(aggregate(seeds, ["seed"], "count(*) AS occurrences").where("occurrences > 1").select("seed"))
+    return save_step(lookup(seeds, repeated, ["seed"], "left_semi"))
+
+
 def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document and earlier `source`, the `anchors` between them and how far they `spread`."""
-    origins = aggregate(
-        seeds, ["seed"], "min(struct(doc_id, text_hash, place)) AS origin", "count(*) AS occurrences"
-    ).where("occurrences > 1")
+    """Per document and `source` in which some of its seeds first occur, the `anchors` between them."""
+    origins = aggregate(seeds, ["seed"], "min(struct(doc_id, text_hash, place)) AS origin")
     anchors = lookup(seeds, origins, ["seed"], "inner").selectExpr(
         *IDENTITY, "struct(origin.doc_id, origin.text_hash) AS source", "place", "origin.place AS source_place"
     )
@@ -84,7 +88,6 @@ def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
         anchors.where("source <> struct(doc_id, text_hash)"),
         [*IDENTITY, "source"],
         "collect_set(struct(place, source_place)) AS anchors",
-        "max(place) - min(place) AS spread",
     )
 
 
@@ -128,26 +131,21 @@ def _aligned(texts: DataFrame, pairs: DataFrame, passages: Passages) -> DataFram
     return expand(with_both, partial(_align, passages=passages), fields, "source_text", "anchors").distinct()
 
 
-def _winnow(hashes: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the hash of the seed from there on, and where the lowest of the next `seed_spacing` begins."""
-    seeds, spacing = window_hashes(hashes, passages.seed_words), passages.seed_spacing
-    padded = np.append(seeds, np.full(spacing, np.iinfo(np.uint64).max, np.uint64))
-    lowest = sliding_window_view(padded, spacing).argmin(axis=1)[:-1]
-    return seeds.view(np.int64), np.arange(len(seeds)) + lowest
+def _seeds_from(hashes: np.ndarray, passages: Passages) -> np.ndarray:
+    """Per word, the hash of the seed from there on."""
+    return window_hashes(hashes, passages.seed_words).view(np.int64)
 
 
 def _seeds(texts: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
-    """Winnowing: the run of words with the lowest hash in every window, which equal passages agree on."""
-    words, spacing = Words.of(texts), passages.seed_spacing
-    candidates, picks = _winnow(words.hashes(), passages)
+    """Every run of `seed_words`, since any of them may be the only one that the edits of a passage have spared."""
+    words = Words.of(texts)
     long_enough = np.repeat(words.counts >= passages.min_words, words.counts)
-    picked = picks[words.opens_window(passages.window_words) & long_enough]
-    picked = picked[np.diff(picked, prepend=-1) != 0]
-    rows = words.bounds.searchsorted(picked, "right") - 1
-    places, seeds = picked - words.bounds[rows], candidates[picked]
-    # A word that repeats on and on would make a new seed in every window; one per `spacing` will do.
-    new = np.diff([rows, places // spacing, seeds], prepend=-1).any(axis=0)
-    return rows[new], {"place": places[new].astype(np.int32), "seed": seeds[new]}
+    starts = np.flatnonzero(words.opens_window(passages.seed_words) & long_enough)
+    rows = words.owners()[starts]
+    return rows, {
+        "place": (starts - words.bounds[rows]).astype(np.int32),
+        "seed": _seeds_from(words.hashes(), passages)[starts],
+    }
 
 
 def _runs_left(
@@ -155,24 +153,24 @@ def _runs_left(
 ) -> tuple[np.ndarray, Columns]:
     words = Words.of(texts)
     hashes = words.hashes()
-    seeds, picks = _winnow(hashes, passages)
+    seeds = _seeds_from(hashes, passages)
 
     def among_all_words(lists: pa.Array, places: pa.Array) -> np.ndarray:
         return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + places.to_numpy()
 
-    seen_before = np.isin(seeds[picks], seeds[among_all_words(anchored, anchored.flatten())])
+    seen_before = np.isin(seeds, seeds[among_all_words(anchored, anchored.flatten())])
     first_words, lengths = covered.flatten().flatten()
     in_passage = np.zeros(len(hashes), bool)
     in_passage[ranges(among_all_words(covered, first_words), lengths.to_numpy())] = True
-    may_repeat = _all_ahead(seen_before, passages.min_words - passages.window_words + 1)
-    return _runs(words, hashes, seeds[picks], may_repeat & ~_all_ahead(in_passage, passages.min_words), passages)
+    may_repeat = _all_ahead(seen_before, passages.min_words - passages.seed_words + 1)
+    return _runs(words, hashes, seeds, may_repeat & ~_all_ahead(in_passage, passages.min_words), passages)
 
 
 def _runs_opened(texts: pa.Array, openers: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
     words = Words.of(texts)
     hashes = words.hashes()
-    seeds, picks = _winnow(hashes, passages)
-    return _runs(words, hashes, seeds[picks], np.isin(seeds[picks], openers.flatten().to_numpy()), passages)
+    seeds = _seeds_from(hashes, passages)
+    return _runs(words, hashes, seeds, np.isin(seeds, openers.flatten().to_numpy()), passages)
 
 
 def _runs(

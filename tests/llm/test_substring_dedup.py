@@ -17,6 +17,36 @@ def unique_words(label: str, count: int) -> list[str]:
     return [f"{label}{number}" for number in range(count)]
 
 
+def best_stretch(text: list[str], source: list[str]) -> range:
+    """The words of the best local alignment, by the full table: a word earns one and an edit costs five."""
+    best, row = (0, 0, 0), [(0, 0)] * (len(source) + 1)
+    for end, word in enumerate(text, start=1):
+        above, row = row, [(0, end)]
+        for place, other in enumerate(source):
+            moves = (above[place], 1 if word == other else -4), (above[place + 1], -4), (row[place], -5)
+            row.append(max((0, end), *((score + gain, start) for (score, start), gain in moves)))
+        best = max(best, (*max(row), -end))
+    return range(best[1], -best[2])
+
+
+def edited_pairs(count: int, words_per_edit: int) -> list[list[str]]:
+    """Made-up texts with a passage of 50 to 100 words, each followed by one with a deliberately corrupted copy."""
+    author, texts = Author(words_per_edit), []
+    for number in range(count):
+        passage = unique_words(f"p{number}-", author.randint(50, 100))
+        edited = author.edited(passage, len(passage) // words_per_edit, unique_words("spare", 99))
+        texts += [[*author.words(9), *words, *author.words(9)] for words in (passage, edited)]
+    return texts
+
+
+def covered_words(spark, texts: list[list[str]], passages: Passages = Passages()) -> list[set[int]]:
+    covered = [set() for _ in texts]
+    for row in find_repeated_passages(table(spark, enumerate(map(" ".join, texts))), passages).collect():
+        first = " ".join(texts[row.doc_id]).count(" ", 0, row.start)
+        covered[row.doc_id].update(range(first, first + row.n_words))
+    return covered
+
+
 @given(st.sets(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=25), st.integers(1, 40))
 @settings(deadline=None)
 def test_the_first_chain_is_the_best_one_and_all_chains_ascend(anchors, reward):
@@ -62,6 +92,15 @@ def test_verbatim_edited_interrupted_and_swapped_passages(spark):
     assert [(passage.source_id, passage.n_words, passage.edits) for passage in cut[3].passages] == [(0, 116, 4)]
 
 
+def test_short_edited_passages_are_found_as_by_the_full_table(spark):
+    texts = edited_pairs(120, words_per_edit=10)
+    covered = covered_words(spark, texts)
+    best = {copy: best_stretch(texts[copy], texts[copy - 1]) for copy in range(1, len(texts), 2)}
+    wanted = [copy for copy, stretch in best.items() if len(stretch) >= 50]
+    assert len(wanted) > 80 and not any(covered[::2])
+    assert [copy for copy in wanted if not covered[copy].issuperset(best[copy])] == []
+
+
 def test_a_passage_is_found_although_its_parts_first_appear_in_other_texts(spark):
     passage, padding = unique_words("é😀", 50), unique_words("pad", 30)
     texts = [passage[:49] + padding, padding + passage[1:], passage, ["before", *passage, "after"]]
