@@ -5,6 +5,7 @@ million pairs rather than their square. The seeds of each pair are chained and a
 
 A short seed can lead to a document that has just a fragment of the passage. What is left uncovered that
 way is sought once more with seeds as long as a passage, whose first occurrence is always a source.
+That settles the verbatim passages; edited ones are then sought among the other `seed_holders`.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.llm.chaining import Passages
 from routeworks.llm.documents import IDENTITY, Columns, attach, expand, identified, join_facts, save_step
+from routeworks.llm.seed_holders import BLOCK_ROWS, pairs_by_holders
 from routeworks.llm.words import Words, bounds_of, ranges, window_hashes
 
 _SPAN = ("start", "end", "source_start", "source_end", "n_words", "edits")
@@ -23,22 +25,28 @@ _ALIGNMENT = (*_SPAN, "first_word")
 _SEED_FIELDS = "place int, seed long"
 _RUN_FIELDS = f"{_SEED_FIELDS}, opener long, start int, end int"
 _RUN_KEY = ["seed", "opener"]
+# Seeds take several times the room of their texts, so they are shuffled one share after the other.
+_SEED_SHARES = 3
 
 
-def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, passages: Passages = Passages(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per passage that a document shares with an earlier one, its source.
 
     Beside the document's `IDENTITY` come `start` and `end` in code points, the same for `source_id`, and
     the passage's `n_words` and word `edits`. Words lie between ASCII white space and compare exactly.
     The passages may overlap. They cover every run of `min_words` that an earlier document has verbatim.
+    `Passages` tells which edited ones are found. `block_rows` bounds the stretches that are compared at once.
     """
     texts = docs.select("doc_id", "text")
-    seeds = _repeated_seeds(docs, passages)
+    seeds = union_all(*(_repeated_seeds(docs, passages, share) for share in range(_SEED_SHARES)))
     pairs = save_step(_pairs_by_seeds(seeds))
     found = save_step(_aligned(texts, pairs, passages))
 
     uncovered = save_step(_uncovered_runs(texts, pairs, found, passages))
-    return union_all(found.drop("first_word"), save_step(_repeated_runs(texts, seeds, uncovered, passages)))
+    found = union_all(found, save_step(_repeated_runs(texts, seeds, uncovered, passages)))
+
+    further = save_step(pairs_by_holders(texts, pairs, save_step(_covered(found)), passages, block_rows))
+    return union_all(found, save_step(_aligned(texts, further, passages))).drop("first_word")
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -71,11 +79,15 @@ def _with_text(texts: DataFrame, facts: DataFrame) -> DataFrame:
     return join_facts(texts, facts, "inner").select("fact.*", "text")
 
 
-def _repeated_seeds(docs: DataFrame, passages: Passages) -> DataFrame:
+def _covered(found: DataFrame) -> DataFrame:
+    return aggregate(found, IDENTITY, "collect_set(struct(first_word, n_words)) AS covered")
+
+
+def _repeated_seeds(docs: DataFrame, passages: Passages, share: int) -> DataFrame:
     """Each occurrence of the seeds that have several. Most have one, so the bare hashes are counted first."""
-    seeds = expand(identified(docs), partial(_seeds, passages=passages), _SEED_FIELDS)
+    seeds = expand(identified(docs), partial(_seeds, passages=passages, share=share), _SEED_FIELDS)
     repeated = save_step(aggregate(seeds, ["seed"], "count(*) AS occurrences").where("occurrences > 1").select("seed"))
-    return save_step(lookup(seeds, repeated, ["seed"], "left_semi"))
+    return save_step(seeds.join(repeated, "seed", "left_semi"))
 
 
 def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
@@ -94,8 +106,7 @@ def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
 def _uncovered_runs(texts: DataFrame, pairs: DataFrame, found: DataFrame, passages: Passages) -> DataFrame:
     """The runs of `min_words` that the passages `found` do not cover, though all their seeds appeared earlier."""
     anchored = aggregate(pairs, IDENTITY, "flatten(collect_list(anchors.place)) AS anchored")
-    covered = aggregate(found, IDENTITY, "collect_set(struct(first_word, n_words)) AS covered")
-    rows = _with_text(texts, save_step(lookup(anchored, covered, IDENTITY)))
+    rows = _with_text(texts, save_step(lookup(anchored, _covered(found), IDENTITY)))
     return expand(rows, partial(_runs_left, passages=passages), _RUN_FIELDS, "anchored", "covered")
 
 
@@ -113,7 +124,8 @@ def _repeated_runs(texts: DataFrame, seeds: DataFrame, runs: DataFrame, passages
     repeated = repeated.where("struct(origin.doc_id, origin.text_hash) <> struct(doc_id, text_hash)")
 
     # Of the runs that begin within one run's length, the first and the last cover all the others.
-    run = "struct(start, end, origin.doc_id AS source_id, origin.start AS source_start, origin.end AS source_end)"
+    source = "origin.doc_id AS source_id, origin.start AS source_start, origin.end AS source_end"
+    run = f"struct(start, end, {source}, place AS first_word)"
     stretches = repeated.selectExpr("*", f"place div {passages.min_words} AS stretch")
     outermost = aggregate(stretches, [*IDENTITY, "stretch"], f"array_distinct(array(min({run}), max({run}))) AS ends")
     return outermost.selectExpr(*IDENTITY, "inline(ends)", f"{passages.min_words} AS n_words", "0 AS edits")
@@ -136,16 +148,14 @@ def _seeds_from(hashes: np.ndarray, passages: Passages) -> np.ndarray:
     return window_hashes(hashes, passages.seed_words).view(np.int64)
 
 
-def _seeds(texts: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
-    """Every run of `seed_words`, since any of them may be the only one that the edits of a passage have spared."""
+def _seeds(texts: pa.Array, passages: Passages, share: int) -> tuple[np.ndarray, Columns]:
+    """One share of all runs of `seed_words`. Any run may be the only one that the edits of a passage spare."""
     words = Words.of(texts)
+    seeds = _seeds_from(words.hashes(), passages)
     long_enough = np.repeat(words.counts >= passages.min_words, words.counts)
-    starts = np.flatnonzero(words.opens_window(passages.seed_words) & long_enough)
+    starts = np.flatnonzero(words.opens_window(passages.seed_words) & long_enough & (seeds % _SEED_SHARES == share))
     rows = words.owners()[starts]
-    return rows, {
-        "place": (starts - words.bounds[rows]).astype(np.int32),
-        "seed": _seeds_from(words.hashes(), passages)[starts],
-    }
+    return rows, {"place": (starts - words.bounds[rows]).astype(np.int32), "seed": seeds[starts]}
 
 
 def _runs_left(

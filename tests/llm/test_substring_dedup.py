@@ -39,9 +39,9 @@ def edited_pairs(count: int, words_per_edit: int) -> list[list[str]]:
     return texts
 
 
-def covered_words(spark, texts: list[list[str]], passages: Passages = Passages()) -> list[set[int]]:
+def covered_words(spark, texts: list[list[str]], **options) -> list[set[int]]:
     covered = [set() for _ in texts]
-    for row in find_repeated_passages(table(spark, enumerate(map(" ".join, texts))), passages).collect():
+    for row in find_repeated_passages(table(spark, enumerate(map(" ".join, texts))), **options).collect():
         first = " ".join(texts[row.doc_id]).count(" ", 0, row.start)
         covered[row.doc_id].update(range(first, first + row.n_words))
     return covered
@@ -110,6 +110,21 @@ def test_a_passage_is_found_although_its_parts_first_appear_in_other_texts(spark
     assert [(found.source_id, found.n_words, found.edits) for found in cut[3].passages] == [(2, 50, 0)]
     assert {found.source_id for found in cut[6].passages} == {5} and len(cut[6].passages) <= 2 * 5000 / 50
 
+    passage = unique_words("é😀", 60)
+    edited = [*passage[:30], "changed", *passage[31:]]
+    texts = [passage[:49] + padding, padding + passage[11:], passage, ["before", *edited, "after"]]
+    cut = remove_repeated_passages(table(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    assert [row.text.split() for row in cut] == [*texts[:3], ["before", "after"]]
+    assert [(found.source_id, found.n_words, found.edits) for found in cut[3].passages] == [(2, 60, 1)]
+
+
+def test_an_edited_passage_is_found_although_its_only_seeds_lie_in_a_common_line(spark):
+    line = unique_words("line", 10)
+    sources = [[*unique_words(f"a{number}-", 28), *line, *unique_words(f"b{number}-", 28)] for number in range(60)]
+    edits = {*range(6, 28, 7), *range(38, 66, 7)}
+    copies = [["changed" if place in edits else word for place, word in enumerate(words)] for words in sources]
+    assert covered_words(spark, sources + copies, block_rows=16) == [set()] * 60 + [set(range(66))] * 60
+
 
 def test_passages_cover_every_verbatim_repeat_in_a_patchwork(spark):
     author = Author(7)
