@@ -4,7 +4,7 @@ The rows are cut into consecutive ranges of the sort order, called slices. Each
 its own, and a summary with one row per slice carries the result across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -16,15 +16,18 @@ from routeworks.sources.scratch import materialize
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = 2**33 - 1
 
+# Computes a frame once and returns it as stored. It may leave out columns that were only needed for sorting.
+Store = Callable[[DataFrame], DataFrame]
 
-def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def sliced(rows: DataFrame, order: Sequence[str], store: Store = materialize) -> DataFrame:
     """Add `slice` and `place` (from 0 within the slice), which together follow `order`.
 
     The cuts come from a sample, so the result is stored: all readers, and all retries after a lost
     executor, must see the same ones.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
+    return store(
         ranges.selectExpr(
             "*", "spark_partition_id() AS slice", f"monotonically_increasing_id() & {_PLACE_MASK} AS place"
         )
@@ -37,9 +40,11 @@ def groups_at_cuts(slices: DataFrame, group: Sequence[str]) -> DataFrame:
     return lookup(slices, F.broadcast(one_row_per_slice), group, "left_semi")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number all rows without gaps, in an `order` that has no ties."""
-    slices = sliced(rows, order)
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, store: Store = materialize
+) -> DataFrame:
+    """Number all rows without gaps, in an `order` in which only equal rows tie."""
+    slices = sliced(rows, order, store)
     sizes = dict(slices.groupBy("slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     number = f"array({', '.join(f'{first}L' for first in starts)})[slice] + place"

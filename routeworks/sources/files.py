@@ -1,21 +1,24 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and small marker files, on any file system that Spark can reach."""
+
+import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, a file's own name, or nothing if the path does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -30,6 +33,35 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or lies below it, however the two are spelled."""
     inner, outer = (
         file_system.makeQualified(location).toString().rstrip("/") + "/"
-        for file_system, location in (_locate(spark, path), _locate(spark, folder))
+        for file_system, location in (locate(spark, path), locate(spark, folder))
     )
     return inner.startswith(outer)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a name that is not in use."""
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
+def write_marker(spark: SparkSession, path: str, content: dict | list) -> None:
+    """Create a small JSON file that appears whole or not at all. It is an error if the file exists."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | list:
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
