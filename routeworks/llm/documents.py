@@ -7,10 +7,15 @@ All operators share these rules:
 - "Earlier" means a lower `doc_id`. A null id is an id like any other and comes first; the hash of the
   text breaks ties.
 - A null text is read as an empty one, and an empty table gives an empty result with the usual columns.
+- A very long text is processed whole and by the same rules as any other. A task needs memory in proportion
+  to its longest text.
 - Other columns never affect the working columns. One that is named like an output is replaced by it.
 """
 
+import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routeworks.functions.ordering import Store
 from routeworks.session import apply_defaults
-from routeworks.sources.scratch import scratch_folder
+from routeworks.sources.scratch import scratch_folder, temporary_folder
 
 IDENTITY = ["doc_id", "text_hash"]
 TEXT = "coalesce(text, '')"
@@ -39,6 +45,9 @@ CORPUS_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: how many steps are being written, and the setting as the first of them found it.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_release_lock = threading.Lock()
 
 Columns = Mapping[str, ArrayLike]
 
@@ -136,12 +145,35 @@ def save_step(rows: DataFrame) -> DataFrame:
     The table outlives any executor. Without the release, the shuffles of all steps would stay on the
     executors' disks until a garbage collection happens to find them.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
+    return _write_step(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Store]:
+    """A `save_step` whose tables are removed when the block ends. What outlasts it must not read them any more."""
+    with temporary_folder(spark, "corpus") as folder:
+        yield lambda rows: _write_step(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_step(rows: DataFrame, folder: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session, so of steps that run side by side the last one restores it."""
+    with _release_lock:
+        writers, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES_SETTING))
+        _releasing[spark] = writers + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _release_lock:
+            writers, before = _releasing.pop(spark)
+            if writers > 1:
+                _releasing[spark] = writers - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)

@@ -33,6 +33,18 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of rows begins that are equal in all the columns."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(opens)
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, in its run of equal neighbours."""
+    return ranges(0, np.diff(run_starts(values), append=len(values)))
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())
@@ -67,9 +79,10 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, letters: np.ndarray | None = None) -> "Words":
+        """`letters` tells for each byte value whether it belongs to a word, if more than white space parts them."""
         data, text_bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
-        in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
+        in_word = (data != 0x20) & (data - np.uint8(0x09) > 4) if letters is None else letters.take(data)
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, starts, ends, text_bounds[:-1], np.searchsorted(starts, text_bounds))
 
