@@ -1,7 +1,7 @@
-"""One-call queries: each applies one operator to a whole corpus folder and reports per document.
+"""One-call queries: each applies one operator to a whole corpus folder.
 
-The folder holds `documents.parquet` and, for the queries that need them, `labels.parquet` and
-`benchmark.parquet`. Bulky outputs are reported as digests, so that two runs can be compared cheaply.
+The folder holds `documents.parquet` and, for the queries that need them, `labels.parquet`, `benchmark.parquet`
+and `embeddings.parquet`. Bulky outputs are reported as digests, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,11 @@ from routeworks.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    nearest_neighbours,
     quality_classifier,
     quality_rules,
     secret_scan,
+    source_divergence,
     substring_dedup,
     token_files,
 )
@@ -127,3 +129,14 @@ def weigh_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(open_table(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    vectors = open_table(spark, data_dir, "embeddings")
+    return nearest_neighbours.search(nearest_neighbours.build_index(vectors, k=5), vectors.where("vec_id % 50 = 0"))
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its language, and which stand out."""
+    return source_divergence.audit_sources(open_table(spark, data_dir))
