@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from routeworks.operators.changes.donors import Likeness
 from routeworks.operators.changes.steps import PHASES, Selection
 from routeworks.plans import (
     changes,
@@ -40,6 +41,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     intake.land_master_data,
     intake.land_from_catalog,
     intake.bucket_master_data,
+    intake.partition_master_data,
     intake.ingest_requests,
     intake.validate_requests,
     intake.extract_master_data,
@@ -63,13 +65,18 @@ JOBS: tuple[Callable[..., Report], ...] = (
     tool_plans.apply_tool_plan_upload,
     workflows.add_workflows,
     workflows.compare_workflows,
+    workflows.workflow_edit_script,
+    workflows.inactivate_workflows,
     changes.plan_changes,
     changes.build_change_sets,
     changes.apply_routing_changes,
     changes.apply_version_changes,
     changes.change_capacities,
+    changes.change_resources,
+    changes.suggest_donor_routings,
     runs.run_change_requests,
     runs.resume_from_sheet,
+    runs.reconcile_edited_sheet,
     runs.merge_run_results,
     runs.verify_run_results,
     release.release_changes_to_mes,
@@ -103,8 +110,15 @@ JOBS: tuple[Callable[..., Report], ...] = (
     streams.stream_tool_plan_changes,
     streams.stream_hourly_outcomes,
     streams.stream_request_turnaround,
+    streams.maintain_routing_catalog,
 )
 
+
+def likeness(text: str) -> Likeness:
+    """'4,2,1,2' as the weights of a tool, a machine and a sorting work center, and the least score."""
+    return Likeness(*map(int, text.split(",")))
+
+
 # Job parameters that are passed on as they are typed.
 PLAIN_OPTIONS = {
     "dry_run": {"action": "store_true", "help": "write the plan, but no change sets and no log"},
@@ -115,6 +129,11 @@ PLAIN_OPTIONS = {
     "replica": {"required": True, "help": "catalog namespace that holds the raw tables"},
     "namespace": {"required": True, "help": "catalog namespace to store the tables in"},
     "buckets": {"type": int, "help": "about one per 500 MB of operations (default: %(default)s)"},
+    "partitions": {"type": int, "help": "for a new stored table, about one per 500 MB (default: %(default)s)"},
+    "likeness": {"type": likeness, "help": "weights of tool, machine and sorter, and least score (default: 4,2,1,2)"},
+    "most": {"type": int, "help": "suggestions per request (default: %(default)s)"},
+    "header_folder": {"required": True, "help": "folder where routing header changes arrive"},
+    "operation_folder": {"required": True, "help": "folder where routing operation changes arrive"},
     "request_folder": {"required": True, "help": "folder where request files arrive"},
     "log_folder": {"required": True, "help": "folder where run log files arrive"},
     "change_folder": {"required": True, "help": "folder where captured tool plan changes arrive"},
@@ -148,6 +167,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, float]:
         remembers = "run_log" in wanted or "output" in wanted
         sheet = read_sheet(spark, arguments.input, file_format=arguments.input_format, allow_repeats=not remembers)
         inputs["sheet"] = protect_input(sheet, arguments.input, arguments.output)
+    if "earlier_sheet" in wanted:
+        inputs["earlier_sheet"] = protect_input(read_sheet(spark, arguments.earlier), arguments.earlier, arguments.output)
     if "master" in wanted:
         inputs["master"] = _open_master(spark, arguments)
     if "run_log" in wanted:
@@ -182,6 +203,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Report]) -
     if "sheet" in wanted:
         command.add_argument("-i", "--input", required=True, help="request sheet: a file or a folder of files")
         command.add_argument("--input-format", choices=FORMATS, help="default: by file suffix")
+    if "earlier_sheet" in wanted:
+        command.add_argument("--earlier", required=True, help="the sheet as it was when the log was written")
     if "feeds" in wanted:
         command.add_argument("-i", "--input", dest="feeds", required=True, help="folder that holds the replica's feeds")
     command.add_argument("-o", "--output", required=True, help="folder for the job's tables")

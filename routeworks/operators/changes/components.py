@@ -75,7 +75,8 @@ def component_alt_boms(decisions: DataFrame) -> DataFrame:
 def component_allocations(decisions: DataFrame, master: MasterData) -> DataFrame:
     """The operation for every unassigned component of each request's alternatives.
 
-    Packaging goes to the packing operation, and so does lubricant where that operation applies it.
+    Packaging goes to the packing operation, and so does lubricant where that operation applies it. The
+    `reason` says which of the two held, and is empty for a component that goes to production.
     """
     numbered = active_boms(master).where("alt_bom IS NOT NULL")
     boms = aggregate(numbered, ["material", "alt_bom"], "min_by(components, struct(stlnr, stlal)) AS components")
@@ -95,6 +96,11 @@ def component_allocations(decisions: DataFrame, master: MasterData) -> DataFrame
         "item",
         "description",
         f"if(packaging OR (lubricant AND lubricates), '{PACKING_OPERATION}', '{PRODUCTION_OPERATION}') AS operation",
+        f"""CASE
+            WHEN packaging THEN 'packaging'
+            WHEN lubricant AND lubricates THEN 'lubricant, op {PACKING_OPERATION} = ' || target_sorting
+            ELSE ''
+        END AS reason""",
     )
 
 
@@ -114,5 +120,5 @@ def allocation_tally(decisions: DataFrame, allocations: DataFrame) -> DataFrame:
 def _allocated_boms(decisions: DataFrame) -> DataFrame:
     lubricates = one_of("upper(target_sorting)", LUBRICATING_CENTERS)
     return decisions.selectExpr(
-        "row_id", "material", f"{lubricates} AS lubricates", "explode(component_boms) AS alt_bom"
+        "row_id", "material", "target_sorting", f"{lubricates} AS lubricates", "explode(component_boms) AS alt_bom"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routeworks.functions.relational import aggregate, last_per_group
 from routeworks.functions.text import cleaned, is_blank, one_of, trimmed
-from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED, STEPS_OF_PHASE
+from routeworks.operators.changes.steps import CREATE_VERSION, DONE, FAILED, SKIPPED, STEPS_OF_PHASE
 from routeworks.operators.requests import MATERIAL, REQUEST_KEY, typed_key, validate_requests
 from routeworks.sources.schemas import RESULT_CELLS
 from routeworks.sources.sheets import with_all_cells
@@ -39,6 +39,11 @@ def logged_outcomes(run_log: DataFrame) -> DataFrame:
     return run_log.where(f"NOT {is_blank('status')}").selectExpr("* EXCEPT (status)", f"{status} AS status")
 
 
+def finished_rows(run_log: DataFrame) -> DataFrame:
+    """The distinct ids of the requests that some line shows as done or skipped at a step."""
+    return logged_outcomes(run_log).where(f"status <> '{FAILED}'").select("row_id").distinct()
+
+
 def done_steps(run_log: DataFrame) -> DataFrame:
     """The latest line of each request and step, if it is Done, with the `routing_key` that it names."""
     shown = ("status", "message", "material", *KEY_CELLS)
@@ -143,6 +148,12 @@ def versions_in_cells(sheet: DataFrame) -> DataFrame:
     return added.selectExpr("row_id", "try_cast(bom AS bigint) AS alt_bom", f"{MATERIAL} AS material", "verid")
 
 
+def versions_in_log(run_log: DataFrame) -> DataFrame:
+    """The versions that the messages of a log say were added."""
+    lines = logged_outcomes(run_log.where(f"step = '{CREATE_VERSION}'"))
+    return versions_in_cells(lines.selectExpr("row_id", "material", "status || ': ' || message AS result_version"))
+
+
 def step_statuses(run_log: DataFrame) -> DataFrame:
     """The latest status of every request and step that has one."""
     return aggregate(logged_outcomes(run_log), ["row_id", "step"], "max_by(status, log_id) AS status")

@@ -21,6 +21,7 @@ from routeworks.rules import (
     TEXT_LIMIT,
 )
 from routeworks.sources.master import MasterData
+from routeworks.sources.scratch import stage
 
 # The columns of `decide_creations` that say what the routing phase does.
 OUTCOME_COLUMNS = ("row_id", "action", "material", "description", "source", "target_key", "creates", "inactivates")
@@ -134,10 +135,13 @@ def assign_counters(routings: DataFrame, master: MasterData, taken: DataFrame) -
     """Give new routings, in sheet order, the counters after the highest one of their group.
 
     Headers of every plant and state count, since the ERP never reuses a counter. `taken` lists further
-    (routing_group, group_counter) pairs that the replica may not show yet.
+    (routing_group, group_counter) pairs that the replica may not show yet. Only the groups of the new
+    routings are looked at; these are staged, so that Spark can pick a few of them out as it scans.
     """
+    routings = stage(routings)
     stored = master.whole.table("routing_header").selectExpr("plnnr AS routing_group", "plnal AS group_counter")
     used = stored.unionByName(taken.select("routing_group", "group_counter"))
+    used = used.join(routings.select("routing_group").distinct(), "routing_group", "left_semi")
     highest = aggregate(used, ["routing_group"], f"max({digits_value(counter('group_counter'))}) AS highest")
     numbered = number_within(routings, ["routing_group"], ["row_id"], "offset")
     return lookup(numbered, highest, ["routing_group"]).selectExpr(

@@ -37,7 +37,7 @@ _WRONG_KIND = "COPY_FROM {copy_key} must be a {kind}, status 4, not flagged"
 _WRONG_SHAPE = "COPY_FROM {copy_key} must be a routing {shape}"
 
 # Only moulding has a layout with a sorting slot.
-_LAYOUT_HAS_ROOM = "(sorting = '' OR dept = 'MD')"
+LAYOUT_HAS_ROOM = "(sorting = '' OR dept = 'MD')"
 _SOURCE = f"""struct(
     routing_key, routing_group, plnal, description, trial,
     {RELEASED} AS released,
@@ -103,7 +103,7 @@ def with_copy_source(requests: DataFrame, sources: DataFrame) -> DataFrame:
         END AS source_problem""",
         "CASE WHEN source_problem IS NULL THEN offer END AS source",
         f"""CASE WHEN source_problem IS NULL
-            THEN offer.produces AND offer.finishes AND {_LAYOUT_HAS_ROOM} END AS fits""",
+            THEN offer.produces AND offer.finishes AND {LAYOUT_HAS_ROOM} END AS fits""",
     )
 
 
@@ -126,7 +126,7 @@ def _best_sources(questions: DataFrame, eligible: DataFrame) -> DataFrame:
         "*",
         f"{names_trial('resource')} AS trial",
         "sorting <> '' AS sorts",
-        f"{_LAYOUT_HAS_ROOM} AS has_room",
+        f"{LAYOUT_HAS_ROOM} AS has_room",
         "explode(array(resource, NULL)) AS on_resource",
         "explode(array_distinct(array(nullif(sorting, ''), NULL))) AS on_sorting",
     )

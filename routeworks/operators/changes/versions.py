@@ -121,9 +121,9 @@ def version_inserts(
     if reserved is None:
         return _numbered(wanted, held)
     version = ["row_id", "alt_bom", "material"]
-    reserved = reserved.select(*version, "verid").distinct()
-    fresh = _numbered(wanted.join(reserved, version, "left_anti"), union_all(held, reserved))
-    return union_all(fresh, wanted.join(reserved, version))
+    own = aggregate(reserved, version, "max(verid) AS verid")
+    fresh = _numbered(wanted.join(own, version, "left_anti"), union_all(held, reserved.select("material", "verid")))
+    return union_all(fresh, wanted.join(own, version))
 
 
 def as_stored_versions(versions: DataFrame) -> DataFrame:

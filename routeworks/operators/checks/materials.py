@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import flag_present
 from routeworks.operators.erp.boms import alt_bom_counts
+from routeworks.operators.erp.extracts import Extract
 from routeworks.operators.erp.materials import by_material
 from routeworks.operators.erp.versions import version_counts
 from routeworks.operators.mes.tool_plans import materials_with_details
@@ -17,11 +18,13 @@ def with_count(rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def check_alt_bom_count(sheet: DataFrame, master: MasterData) -> DataFrame:
-    return with_count(request_cells(sheet), alt_bom_counts(master))
+    requests = request_cells(sheet)
+    return with_count(requests, alt_bom_counts(Extract.for_requests(master, requests)))
 
 
 def check_version_count(sheet: DataFrame, master: MasterData) -> DataFrame:
-    return with_count(request_cells(sheet), version_counts(master))
+    requests = request_cells(sheet)
+    return with_count(requests, version_counts(Extract.for_requests(master, requests)))
 
 
 def check_tool_plan_exists(sheet: DataFrame, master: MasterData) -> DataFrame:

@@ -6,6 +6,7 @@ from routeworks.functions.erp import AT_PRODUCTION, counter, routing_key
 from routeworks.functions.relational import aggregate, first_per_group, lookup
 from routeworks.functions.text import message, six_digits, three_decimals, trimmed
 from routeworks.operators.checks.routings import NO_ROUTING
+from routeworks.operators.erp.extracts import Extract
 from routeworks.operators.erp.routings import ROUTING_ID, auditable_routings, audited_operations
 from routeworks.operators.erp.search import find_routings
 from routeworks.operators.requests import distinct_questions, request_cells
@@ -18,6 +19,7 @@ from routeworks.rules import (
     TRIAL_CONTROL_KEY,
 )
 from routeworks.sources.master import MasterData
+from routeworks.sources.scratch import stage
 
 MATCH = "Match"
 MISMATCH = "Mismatch"
@@ -82,8 +84,9 @@ def _match_routings(sheet: DataFrame, master: MasterData) -> DataFrame:
         f"""CASE WHEN routing_group <> '' AND group_counter <> ''
             THEN {routing_key("routing_group", counter("group_counter"))} END AS request_key""",
     )
-    question = ["material", "request_key", "resource", "tool"]
-    matches = find_routings(distinct_questions(requests, question), _audit_profiles(master), ["tool"])
+    requests, question = stage(requests), ["material", "request_key", "resource", "tool"]
+    profiles = _audit_profiles(Extract.for_requests(master, requests))
+    matches = find_routings(distinct_questions(requests, question), profiles, ["tool"])
     profile = ["description", "production", "sorting", "final", "has_trial_step"]
     best = first_per_group(matches, question, ["group_counter", "routing_group"], *profile)
     return lookup(requests, best, question)

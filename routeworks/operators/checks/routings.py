@@ -6,6 +6,7 @@ from routeworks.functions.relational import aggregate, first_per_group, flag_pre
 from routeworks.functions.text import listed
 from routeworks.operators.checks.materials import with_count
 from routeworks.operators.erp.boms import alt_bom_counts
+from routeworks.operators.erp.extracts import Extract
 from routeworks.operators.erp.materials import materials_at_plant
 from routeworks.operators.erp.routings import (
     NEWEST_FIRST,
@@ -16,7 +17,7 @@ from routeworks.operators.erp.routings import (
 from routeworks.operators.erp.search import described_by
 from routeworks.operators.requests import distinct_questions, request_cells, requested_resources
 from routeworks.sources.master import MasterData
-from routeworks.sources.scratch import materialize
+from routeworks.sources.scratch import stage
 
 # The reason behind each skip code, from code 0 to code 3.
 SKIP_REASONS = ("Safe to add", "Routing already exists", "Material not at plant", "Inactive")
@@ -28,9 +29,10 @@ _DESCRIBING_CELLS = ["tool", "work_center_text", "sorting"]
 
 def check_routing_condition(sheet: DataFrame, master: MasterData) -> DataFrame:
     """Whether each request's routing exists, is inactive, is safe to add, or has no material here."""
-    requests = materialize(condition_requests(sheet))
-    resources = routing_resources(master, only=requested_resources(requests))
-    return routing_condition(requests, resources, materials_at_plant(master))
+    requests = stage(condition_requests(sheet))
+    extract = Extract.for_requests(master, requests)
+    resources = routing_resources(extract, only=requested_resources(requests))
+    return routing_condition(requests, resources, materials_at_plant(extract))
 
 
 def condition_requests(sheet: DataFrame) -> DataFrame:
@@ -63,14 +65,15 @@ def routing_condition(requests: DataFrame, resources: DataFrame, materials: Data
 
 def preflight(sheet: DataFrame, master: MasterData) -> DataFrame:
     """The routing condition and the number of alternative BOMs: what to know before any change."""
-    return with_count(check_routing_condition(sheet, master), alt_bom_counts(master))
+    conditions = check_routing_condition(sheet, master)
+    return with_count(conditions, alt_bom_counts(Extract.for_requests(master, request_cells(sheet))))
 
 
 def check_delete_status(sheet: DataFrame, master: MasterData) -> DataFrame:
     """One row per request, routing that produces its material on its resource, and material status."""
     requests = request_cells(sheet, required=["resource"], text=["resource"])
     producers = (
-        routing_delete_flags(master)
+        routing_delete_flags(Extract.for_requests(master, requests))
         .where("work_center <> ''")
         .withColumnRenamed("work_center", "resource")
         .drop("operation_deleted")
@@ -92,10 +95,10 @@ def find_machines(sheet: DataFrame, master: MasterData) -> DataFrame:
     of the material. The array has one entry per work center, so the work center table bounds it.
     """
     question = ["material", "tool"]
-    requests = request_cells(sheet, required=["tool"], text=["tool"])
-    matches = described_by(
-        distinct_questions(requests, question), production_work_centers(master), ["material"], ["tool"]
-    ).where("work_center <> tool")
+    requests = stage(request_cells(sheet, required=["tool"], text=["tool"]))
+    producers = production_work_centers(Extract.for_requests(master, requests))
+    matches = described_by(distinct_questions(requests, question), producers, ["material"], ["tool"])
+    matches = matches.where("work_center <> tool")
     first_use = first_per_group(matches, [*question, "work_center"], ["plnnr", "plnal", "plnkn"], "umrez")
     machine = "struct(work_center, coalesce(string(try_cast(umrez AS bigint)), '') AS cavity)"
     machines = aggregate(first_use, question, f"sort_array(collect_list({machine})) AS machines")

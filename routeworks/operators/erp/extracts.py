@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -29,33 +30,46 @@ def requested_materials(sheet: DataFrame) -> DataFrame:
 class Extract(MasterData):
     """Master data whose ERP tables hold only the plant's rows, unchanged, of some materials.
 
-    The `materials` should come from a staged table, so that Spark knows their size. It filters by few keys
-    while it scans; by many it partitions a table the way that the grouping which follows would anyway.
+    The `materials` should come from files or a staged table, so that Spark knows their size. It filters by few
+    keys while it scans; by many it partitions a table the way that the grouping which follows would anyway.
     """
 
+    # The table that leads from the materials to their operations, and the columns by which it does.
+    links, link_key = "routing_header", ROUTING_ID
+
     def __init__(self, whole: MasterData, materials: DataFrame):
         super().__init__(self._scan, whole.plant, whole)
         self._materials = materials.select("material")
 
+    @classmethod
+    def for_requests(cls, whole: MasterData, requests: DataFrame) -> Self:
+        """The extract for the materials of cleaned requests."""
+        return cls(whole, distinct_questions(requests, ["material"]))
+
     def at_plant(self, name: str) -> DataFrame:
-        return self._headers if name == "routing_header" else self._keyed(name)
+        return self._links if name == self.links else self._of_materials(name)
 
     @cached_property
-    def _headers(self) -> DataFrame:
+    def _links(self) -> DataFrame:
         """Staged, since they are in turn the keys of the operations."""
-        return stage(self._keyed("routing_header"))
+        return stage(self._of_materials(self.links))
 
-    def _keyed(self, name: str) -> DataFrame:
-        return self.whole.at_plant(name).join(self._materials, "material", "left_semi")
+    def _of_materials(self, name: str) -> DataFrame:
+        return self.whole.keyed(name, self._materials, ["material"])
 
     def _scan(self, name: str) -> DataFrame:
         """A routing that several of the materials share brings its operations once."""
         if name in MATERIAL_TABLES:
             return self.at_plant(name).drop("material")
-        rows = self.whole.table(name)
         if name == "routing_operation":
-            return rows.join(self._headers, ROUTING_ID, "left_semi").select(*rows.columns)
-        return rows
+            return self.whole.keyed(name, self._links, self.link_key)
+        return self.whole.table(name)
+
+
+class VersionExtract(Extract):
+    """An extract with the operations of the groups that the materials' versions name, linked to them or not."""
+
+    links, link_key = "production_version", ["plnty", "plnnr"]
 
 
 def count_material_rows(master: MasterData, materials: DataFrame) -> DataFrame:

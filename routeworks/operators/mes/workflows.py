@@ -10,6 +10,9 @@ from routeworks.sources.master import MasterData
 IS_CURRENT = "workflow_id = rev_of_rcd_id"
 WORKFLOW_MATERIAL = "substring_index(workflow_name, '-', 1) AS material"
 
+# A revision's steps by sequence, nulls first, and then as stored.
+STEPS_IN_ORDER = "sort_array(transform(steps, (step, place) -> struct(step.step_sequence, place, step))).step"
+
 # In a workflow, the production step follows the start step and the material issue.
 PRODUCTION_SEQUENCE = 3
 
@@ -67,8 +70,7 @@ def ordered_steps(workflows: DataFrame) -> DataFrame:
 
     A workflow's steps already share a row, so they are sorted there and need no shuffle.
     """
-    ranked = "transform(steps, (step, place) -> struct(step.step_sequence, place, step))"
-    ordered = workflows.selectExpr("* EXCEPT (steps)", f"sort_array({ranked}).step AS steps")
+    ordered = workflows.selectExpr("* EXCEPT (steps)", f"{STEPS_IN_ORDER} AS steps")
     rows = ordered.selectExpr(
         "* EXCEPT (steps)", "steps.step_name AS names", "posexplode_outer(steps) AS (index, step)"
     )

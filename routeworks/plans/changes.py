@@ -6,7 +6,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from routeworks.functions.erp import key_counter, key_group
-from routeworks.operators.changes import capacities, components, layouts, review, routings, steps, targets, versions
+from routeworks.operators.changes import (
+    capacities,
+    components,
+    donors,
+    layouts,
+    resources,
+    review,
+    routings,
+    steps,
+    targets,
+    versions,
+)
 from routeworks.operators.changes.history import resumable_requests, with_history
 from routeworks.operators.changes.steps import EVERYTHING, FAILED, Selection
 from routeworks.operators.erp.extracts import Extract
@@ -19,7 +30,16 @@ from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import concurrently, materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
 from routeworks.sources.sinks import Report
-from routeworks.sources.stored import SnapshotTable
+from routeworks.sources.stored import PARTITIONS, PartitionedTable, SnapshotTable
+
+# A replaced routing may be the source of its successor, so it is inactivated only after that has been copied.
+_REPLACEMENT_ORDER = {
+    "2_routing_inserts": "1_routing_inserts",
+    "3_setup_updates": "2_setup_updates",
+    "4_operation_updates": "3_operation_updates",
+    "5_component_allocations": "4_component_allocations",
+    "1_routing_updates": "5_routing_updates",
+}
 
 
 class ChangePlan:
@@ -30,6 +50,7 @@ class ChangePlan:
     """
 
     catalog_columns = targets.PLANNING_COLUMNS
+    validate = staticmethod(validate_requests)
 
     def __init__(
         self,
@@ -39,7 +60,7 @@ class ChangePlan:
         run_log: DataFrame | None = None,
     ):
         self.sheet, self.phases = sheet, selection.phases
-        selected = selection.apply(validate_requests(sheet) if run_log is None else resumable_requests(sheet))
+        selected = selection.apply(self.validate(sheet) if run_log is None else resumable_requests(sheet))
         self.requests, (self.master, self.catalog) = concurrently(
             sheet.sparkSession,
             lambda: materialize(selected if run_log is None else with_history(selected, run_log)),
@@ -94,6 +115,12 @@ class CapacityPlan(ChangePlan):
     catalog_columns = (*targets.PLANNING_COLUMNS, *capacities.CATALOG_COLUMNS)
 
 
+class ResourcePlan(ChangePlan):
+    """A plan of the routings that a sheet's Change Resource requests would add."""
+
+    validate = staticmethod(resources.validate_resource_changes)
+
+
 def plan_changes(sheet: DataFrame, master: MasterData, selection: Selection = EVERYTHING) -> Report:
     """Dry run: show each request's steps, source, target, skips and warnings. Earlier runs are ignored."""
     plan = ChangePlan(sheet, master, selection)
@@ -208,11 +235,17 @@ def apply_version_changes(sheet: DataFrame, master: MasterData, output: str) ->
     return {SUMMARY: count_by(stored, "if(row_id IS NULL, 'kept', 'added')")}
 
 
-def change_capacities(sheet: DataFrame, master: MasterData, output: str, dry_run: bool = False) -> Report:
+def change_capacities(
+    sheet: DataFrame, master: MasterData, output: str, dry_run: bool = False, partitions: int = PARTITIONS
+) -> Report:
     """Write the capacities of Adds into the routings that they match, in the stored table `<output>/operations`.
 
-    That table starts as a copy of the replica's operations. A dry run only reports what would change.
+    That table starts as a copy of the replica's operations and takes their place from then on, so that a request
+    is held against what is stored. A dry run only reports what would change.
     """
+    table = PartitionedTable(sheet.sparkSession, f"{output}/operations", "plnnr", partitions)
+    if table.exists():
+        master = master.with_table("routing_operation", table.read())
     plan = CapacityPlan(sheet, master, Selection(action=ADD))
     adds = plan.targets.select("row_id", "material", "capacity", "blocked", "best", "active_count", "match_problem")
     adds = materialize(adds)
@@ -229,7 +262,38 @@ def change_capacities(sheet: DataFrame, master: MasterData, output: str, dry_run
     if dry_run:
         return report
     updates = capacities.quantity_updates(outcomes)
-    table = SnapshotTable(sheet.sparkSession, f"{output}/operations")
-    stored = table.read() if table.batches() else master.table("routing_operation")
-    table.commit(capacities.merge_quantities(stored, updates))
+    table.create_if_absent(master.table("routing_operation"))
+    table.merge(updates, lambda stored: capacities.merge_quantities(stored, updates))
     return {**report, "operation_updates": updates}
+
+
+def change_resources(sheet: DataFrame, master: MasterData, dry_run: bool = False, run_date: date | None = None) -> Report:
+    """Move materials to other machines: each Change Resource request adds a routing and deletes one, or neither.
+
+    The change sets are numbered in the order of applying them, and refer to the rows of `request_pairs`.
+    Other requests of the sheet and earlier runs are ignored. A dry run writes no change sets.
+    """
+    plan = ResourcePlan(sheet, master)
+    decided = materialize(resources.decide_replacements(plan.decisions, plan.catalog, plan.master))
+    outcomes = resources.replacement_outcomes(decided, plan.invalid)
+    others = outcomes.where(f"NOT {resources.IS_REPLACED}").select("row_id", "outcome", "reason")
+    report = {
+        "outcomes": outcomes.drop("reason"),
+        "request_pairs": resources.as_request_pairs(sheet, decided).orderBy("row_id"),
+        "left_out": annotate(sheet, others, "inner"),
+        SUMMARY: count_by(outcomes, "outcome"),
+    }
+    if dry_run:
+        return report
+    changes = change_sets(resources.as_decision_pairs(decided), plan.master, run_date or date.today())
+    return report | {_REPLACEMENT_ORDER.get(name, name): rows for name, rows in changes.items()}
+
+
+def suggest_donor_routings(
+    sheet: DataFrame, master: MasterData, likeness: donors.Likeness = donors.Likeness(), most: int = 3
+) -> Report:
+    """Suggest routings of other materials to copy, for the Adds whose own material has none that qualifies."""
+    adds = ChangePlan(sheet, master, Selection(action=ADD)).routings
+    suggestions = materialize(donors.suggest_donors(adds, master, likeness, most))
+    served = "if(rank = 0, 'requests without a donor', 'requests with a donor')"
+    return {"suggestions": suggestions.orderBy("row_id", "rank"), SUMMARY: count_by(suggestions.where("rank <= 1"), served)}

@@ -12,7 +12,7 @@ from routeworks.operators.erp.routings import ROUTING_ID
 from routeworks.operators.mes.extracts import count_mes_rows, mes_extracts
 from routeworks.plans.reports import SUMMARY, count_by, count_where
 from routeworks.sources import replicas
-from routeworks.sources.master import MasterData, conform, table_path
+from routeworks.sources.master import TABLE_KEYS, MasterData, conform, table_path, with_key_bucket
 from routeworks.sources.schemas import MASTER_TABLES
 from routeworks.sources.scratch import concurrently, materialize, stage
 from routeworks.sources.sheets import SHEET_TABLE
@@ -107,9 +107,23 @@ def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024)
     return {}
 
 
-def _store_tables(tables: Report, folder: str) -> dict[str, DataFrame]:
+def partition_master_data(master: MasterData, output: str, buckets: int = 1024) -> Report:
+    """Copy the master tables to the data folder `<output>/data`, laid out for sheets that concern few materials.
+
+    Each ERP table is partitioned by a hash of its key: the operations by routing group, the others by material.
+    Checks and plans then open only the partitions that hold the sheet's materials.
+    """
+    if buckets < 1:
+        raise ValueError("There must be at least one bucket")
+    keyed = {name: with_key_bucket(master.table(name), name, buckets) for name in TABLE_KEYS}
+    (column,) = {rows.columns[-1] for rows in keyed.values()}
+    stored = _store_tables({name: master.table(name) for name in MASTER_TABLES} | keyed, f"{output}/data", column)
+    return {SUMMARY: union_all(*(count_where(rows, {name: "true"}) for name, rows in stored.items()))}
+
+
+def _store_tables(tables: Report, folder: str, partition_by: str | None = None) -> dict[str, DataFrame]:
     """Write tables in the layout of a data folder, and return them as written."""
-    write_report({f"{name}.parquet": rows for name, rows in tables.items()}, folder)
+    write_report({f"{name}.parquet": rows for name, rows in tables.items()}, folder, partition_by=partition_by)
     return {
         name: rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
         for name, rows in tables.items()

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from routeworks.plans.reports import SUMMARY, count_by
 from routeworks.sources.master import MasterData
 from routeworks.sources.sinks import Report
-from routeworks.streaming import intake, run_monitor, tool_plans
-from routeworks.streaming.arrivals import read_arrivals
+from routeworks.sources.stored import PARTITIONS
+from routeworks.streaming import catalog, intake, run_monitor, tool_plans
+from routeworks.streaming.arrivals import read_arrivals, read_changes
 
 
 def stream_request_intake(
@@ -43,3 +44,22 @@ def stream_request_turnaround(
     lines = read_arrivals(spark, log_folder, "run_log")
     turnaround = run_monitor.track_turnaround(requests, lines, output, interval)
     return {SUMMARY: count_by(turnaround, "if(overdue, 'overdue', 'picked up')")}
+
+
+def maintain_routing_catalog(
+    spark: SparkSession,
+    master: MasterData,
+    header_folder: str,
+    operation_folder: str,
+    output: str,
+    interval: str | None = None,
+    partitions: int = PARTITIONS,
+) -> Report:
+    """Keep the routing catalog in `<output>/catalog` current from header and operation changes.
+
+    A change is a whole row with a `change_no`. The master data supplies only the work centers.
+    """
+    headers = read_changes(spark, header_folder, "routing_header")
+    operations = read_changes(spark, operation_folder, "routing_operation")
+    stored = catalog.maintain_catalog(headers, operations, master, output, interval, partitions)
+    return {SUMMARY: count_by(stored, "if(withdrawn, 'withdrawn', 'in the catalog')")}

@@ -5,7 +5,7 @@ The single change sets are written together, by the jobs `build_change_sets` and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeworks.operators.changes import components, history, layouts, review, routings, targets, versions
+from routeworks.operators.changes import components, donors, history, layouts, review, routings, targets, versions
 from routeworks.operators.changes.steps import Selection
 from routeworks.operators.requests import validate_requests
 from routeworks.plans import changes, release, runs
@@ -79,7 +79,7 @@ def component_alt_boms(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation for each unassigned component of each request."""
     plan = _plan(spark, data_dir)
-    return components.component_allocations(plan.components, plan.master)
+    return components.component_allocations(plan.components, plan.master).drop("reason")
 
 
 def component_tally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,18 @@ def change_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_open(changes.change_capacities(*open_inputs(spark, data_dir), output), output, "outcomes")
 
 
+def change_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the change sets that move materials to other machines, and tell what became of each such request."""
+    report = changes.change_resources(*open_inputs(spark, data_dir))
+    return publish_and_open(report, scratch_folder(spark, "resources"), "outcomes")
+
+
+def suggest_donor_routings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three routings of other materials that are most like each Add that has nothing of its own to copy."""
+    plan = _plan(spark, data_dir, ADD)
+    return donors.suggest_donors(plan.routings, plan.master.whole)
+
+
 def apply_routing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored routing catalog, after merging the planned creations and inactivations into it."""
     return changes.store_routing_changes(*open_inputs(spark, data_dir), scratch_folder(spark, "routings"))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeworks.operators.mes import workflow_clones, workflow_requests, workflows
+from routeworks.operators.mes import workflow_clones, workflow_edits, workflow_requests, workflows
 from routeworks.operators.requests import IS_ACCEPTED
 from routeworks.plans import workflows as jobs
-from routeworks.queries.inputs import open_inputs, open_master
-from routeworks.sources.scratch import materialize
+from routeworks.queries.inputs import open_inputs, open_master, publish_and_open
+from routeworks.sources.scratch import materialize, scratch_folder
 
 
 def workflow_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,18 @@ def workflow_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow_clones.missing_workflows(pairs, workflows.current_workflow_names(master))
 
 
+def workflow_edit_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest step edits that turn its source into each requested workflow."""
+    sheet, master = open_inputs(spark, data_dir)
+    return workflow_edits.step_edits(jobs.targets_to_compare(sheet, master).pairs, master)
+
+
+def inactivate_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the upload that retires the workflows of deleted routings, and list each such workflow with its steps."""
+    report = jobs.inactivate_workflows(*open_inputs(spark, data_dir))
+    return publish_and_open(report, scratch_folder(spark, "workflows"), "workflows")
+
+
 def _cloned_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet, master = open_inputs(spark, data_dir)
     wanted = jobs.targets_to_clone(workflow_requests.workflow_targets(sheet), master)

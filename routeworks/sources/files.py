@@ -1,7 +1,10 @@
 """Paths and small marker files, on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from contextlib import closing
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -46,22 +49,27 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Cannot move {path} to {target}")
 
 
-def write_marker(spark: SparkSession, path: str, content: dict | list) -> None:
-    """Create a small JSON file that appears whole or not at all. It is an error if the file exists."""
-    draft = f"{path}-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
-
-
-def read_marker(spark: SparkSession, path: str) -> dict | list:
-    file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+@dataclass(frozen=True)
+class Markers:
+    """The files `0.json`, `1.json` and so on of a folder, each of which commits something that is written already."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> tuple[int, dict]:
+        """The highest number with its content; -1 and nothing before the first."""
+        names = (re.fullmatch(r"([0-9]+)\.json", name) for name in entries(self.spark, self.folder))
+        number = max((int(name[1]) for name in names if name), default=-1)
+        if number < 0:
+            return number, {}
+        file_system, location = locate(self.spark, f"{self.folder}/{number}.json")
+        with closing(file_system.open(location)) as stream:
+            return number, json.loads(stream.readAllBytes())
+
+    def write(self, number: int, content: dict) -> None:
+        """The file appears whole or not at all. If another writer has taken the number, this is an error."""
+        draft = f"{self.folder}/{number}-{uuid.uuid4().hex}.draft"
+        file_system, location = locate(self.spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(json.dumps(content).encode())
+        move(self.spark, draft, f"{self.folder}/{number}.json")

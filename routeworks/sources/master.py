@@ -1,16 +1,31 @@
 """Access to the ERP and MES tables of a plant."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeworks.functions.text import quoted, without_leading_zeros
 from routeworks.rules import DEFAULT_PLANT
 from routeworks.sources.schemas import SCHEMAS, require_columns
 
+# The ERP tables that can be read by key: what the key is called, and how a row spells it.
+_BY_MATERIAL = ("material", without_leading_zeros("matnr"))
+TABLE_KEYS = {
+    "material_plant": _BY_MATERIAL,
+    "routing_header": _BY_MATERIAL,
+    "material_bom": _BY_MATERIAL,
+    "production_version": _BY_MATERIAL,
+    "routing_operation": ("plnnr", "plnnr"),
+}
+
+# Such a table may be partitioned by a hash of its key. The name of that column tells the number of buckets.
+_BUCKET_COLUMN = re.compile(r"bucket_of_([0-9]+)")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,14 +42,28 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Give a table its declared columns and types, such as doubles for a warehouse's decimals."""
+    """Give a table its declared columns and types, such as doubles for a warehouse's decimals. A key bucket stays."""
     schema = StructType.fromDDL(SCHEMAS[name])
     require_columns(rows, schema.names, name)
     return rows.selectExpr(
-        *(f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        *(f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema), *_buckets(rows)
     )
 
 
+def with_key_bucket(rows: DataFrame, name: str, buckets: int) -> DataFrame:
+    """One of the `TABLE_KEYS` with a last column to partition it by, so that `MasterData.keyed` can skip data."""
+    return rows.selectExpr("*", _bucket(TABLE_KEYS[name][1], buckets))
+
+
+def _bucket(key: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64({key}), {buckets})) AS bucket_of_{buckets}"
+
+
+def _buckets(rows: DataFrame) -> dict[str, int]:
+    """The table's bucket column, if it has one, with the number of buckets."""
+    return {name: int(found[1]) for name in rows.columns if (found := _BUCKET_COLUMN.fullmatch(name))}
+
+
 class MasterData:
     """The master tables, opened on first use, and the plant that the jobs look at.
 
@@ -64,10 +93,31 @@ class MasterData:
         """Tables or views named `<namespace>.<name>` in any catalog the session knows."""
         return cls(lambda name: conform(spark.table(f"{namespace}.{name}"), name), plant)
 
+    def with_table(self, name: str, rows: DataFrame) -> "MasterData":
+        """The same master data with other rows for one table."""
+        return MasterData(lambda wanted: rows if wanted == name else self._load(wanted), self.plant)
+
     def table(self, name: str) -> DataFrame:
-        return self._load(name)
+        rows = self._load(name)
+        return rows.drop(*buckets) if (buckets := _buckets(rows)) else rows
 
     def at_plant(self, name: str) -> DataFrame:
         """The plant's rows of an ERP table, with `material` as requests and the MES write it."""
-        rows = self.table(name).where(f"werks = {quoted(self.plant)}")
-        return rows.selectExpr("*", f"{without_leading_zeros('matnr')} AS material")
+        return self._of_plant(self.table(name))
+
+    def keyed(self, name: str, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of one of the `TABLE_KEYS` that match some of `keys`; as `at_plant` if the table has a plant.
+
+        The columns `on` include the table's key. Of a table that is partitioned by key bucket, only the buckets of
+        these keys are opened: Spark prunes partitions by the broadcast of them, which has at most a row each.
+        """
+        rows = self._load(name)
+        for column, buckets in _buckets(rows).items():
+            wanted = keys.selectExpr(_bucket(TABLE_KEYS[name][0], buckets)).distinct()
+            # Spark prunes only by a side that has a filter, although this one lets every bucket pass.
+            rows = rows.join(F.broadcast(wanted.where(f"{column} >= 0")), column, "left_semi").drop(column)
+        rows = self._of_plant(rows) if "werks" in rows.columns else rows
+        return rows.join(keys, list(on), "left_semi").select(*rows.columns)
+
+    def _of_plant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"werks = {quoted(self.plant)}").selectExpr("*", f"{_BY_MATERIAL[1]} AS material")

@@ -13,7 +13,7 @@ from routeworks.functions.text import cleaned, is_blank
 from routeworks.sources import files
 from routeworks.sources.schemas import REQUEST_CELLS, RESULT_CELLS, require_columns
 from routeworks.sources.scratch import materialize
-from routeworks.sources.sinks import CSV_DIALECT
+from routeworks.sources.sinks import CSV_DIALECT, report_paths
 
 # The table of a job's output that holds the annotated sheet.
 SHEET_TABLE = "sheet"
@@ -35,6 +35,7 @@ HEADER_ALIASES = {
 
 FACTOR_COLUMNS = ("work_center", "efficiency", "utilization")
 
+_BY_POSITION = "by_position"
 _TEXT_COLUMNS = dict.fromkeys((*REQUEST_CELLS, *RESULT_CELLS), "string")
 _COLUMN_TYPES = {"row_id": "bigint", "submitted_at": "timestamp"} | _TEXT_COLUMNS
 _FORMAT_OF_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
@@ -67,7 +68,13 @@ def read_sheet(
     elif verify_ids:
         sheet = _with_all_ids(sheet, allow_repeats)
     row_id_first = sorted(sheet.dtypes, key=lambda column: column[0] != "row_id")
-    return sheet.selectExpr(*(_typed(name, stored_type) for name, stored_type in row_id_first))
+    sheet = sheet.selectExpr(*(_typed(name, stored_type) for name, stored_type in row_id_first))
+    return sheet if "row_id" in names else sheet.withMetadata("row_id", {_BY_POSITION: True})
+
+
+def is_numbered_by_position(sheet: DataFrame) -> bool:
+    """Whether the sheet's files have no row ids, so that an edit renumbers the rows below it."""
+    return any(field.name == "row_id" and _BY_POSITION in field.metadata for field in sheet.schema)
 
 
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
@@ -146,8 +153,9 @@ def _find_files(spark: SparkSession, path: str) -> tuple[str, str]:
     formats = set(filter(None, map(_format_of, names)))
     if len(formats) == 1:
         return path, formats.pop()
-    if not formats and SHEET_TABLE in names:
-        return _find_files(spark, f"{path}/{SHEET_TABLE}")
+    tables = {} if formats else {name: f"{path}/{name}" for name in names} | report_paths(spark, path)
+    if SHEET_TABLE in tables:
+        return _find_files(spark, tables[SHEET_TABLE])
     raise ValueError(f"Expected either CSV, JSON or Parquet files at {path}")
 
 

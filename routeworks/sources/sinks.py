@@ -1,10 +1,16 @@
-"""Writing result tables: one folder per table, replacing what an earlier run wrote there."""
+"""Writing result tables: one folder per table, and the tables of a report as one unit.
 
+A report is first written in full to a folder of its own below `_reports`. A numbered marker file then commits
+it, and its tables are renamed into place. The tables that they replace are kept in the report's own folder.
+"""
+
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from routeworks.sources import files
 from routeworks.sources.scratch import concurrently
 
 FORMATS = ("parquet", "csv", "json")
@@ -22,9 +28,13 @@ CSV_DIALECT = {
 Report = Mapping[str, DataFrame]
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
+    """If the table has the column `partition_by`, it gets a folder for each of its values."""
     options = {"csv": CSV_DIALECT, "json": {"ignoreNullFields": False}}.get(file_format, {})
-    rows.write.format(file_format).options(**options).mode("overwrite").save(path)
+    writer = rows.write
+    if partition_by in rows.columns:
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.format(file_format).options(**options).mode("overwrite").save(path)
 
 
 def save_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
@@ -36,9 +46,44 @@ def save_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int
     writer.saveAsTable(table, format="parquet", mode="overwrite")
 
 
-def write_report(tables: Report, folder: str, file_format: str = "parquet") -> None:
-    """Write each table to `<folder>/<name>`. Nothing else in the folder is touched."""
-    if tables:
-        spark = next(iter(tables.values())).sparkSession
-        writes = (partial(write_table, rows, f"{folder}/{name}", file_format) for name, rows in tables.items())
-        concurrently(spark, *writes)
+def write_report(tables: Report, folder: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
+    """Write each table to `<folder>/<name>`, all or none. Tables with other names are not touched.
+
+    A stop before the commit leaves the earlier report as it was. After it, `report_paths` finds every table of
+    the new one, and the next write finishes the renaming. Old and new tables never lie side by side.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    draft = f"_reports/{uuid.uuid4().hex}"
+    write = partial(write_table, file_format=file_format, partition_by=partition_by)
+    concurrently(spark, *(partial(write, rows, f"{folder}/{draft}/new/{name}") for name, rows in tables.items()))
+    commits = _commits(spark, folder)
+    number, earlier = commits.latest()
+    if earlier:
+        _put_in_place(spark, folder, earlier["draft"])
+    commits.write(number + 1, {"draft": draft, "tables": list(tables)})
+    _put_in_place(spark, folder, draft)
+
+
+def report_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each table of the folder's last committed report lies; nothing if there is none."""
+    _, report = _commits(spark, folder).latest()
+    if not report:
+        return {}
+    drafts = f"{folder}/{report['draft']}/new"
+    waiting = files.entries(spark, drafts)
+    return {name: f"{drafts if name in waiting else folder}/{name}" for name in report["tables"]}
+
+
+def _commits(spark: SparkSession, folder: str) -> files.Markers:
+    return files.Markers(spark, f"{folder}/_reports")
+
+
+def _put_in_place(spark: SparkSession, folder: str, draft: str) -> None:
+    """All old tables leave before the first new one comes. Doing this again goes on where it stopped."""
+    waiting = files.entries(spark, f"{folder}/{draft}/new")
+    for name in set(waiting).intersection(files.entries(spark, folder)):
+        files.move(spark, f"{folder}/{name}", f"{folder}/{draft}/replaced/{name}")
+    for name in waiting:
+        files.move(spark, f"{folder}/{draft}/new/{name}", f"{folder}/{name}")

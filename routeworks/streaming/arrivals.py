@@ -9,12 +9,21 @@ from routeworks.sources.schemas import SCHEMAS
 # Works off a long backlog in batches that each commit, rather than in one that a failure would undo.
 FILES_PER_BATCH = 10_000
 
+# Of the changes to one row, that with the highest number is the row's present state.
+CHANGE_NUMBER = "change_no"
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files in a folder, or those matching a glob, with a table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def read_changes(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream changes to a table: whole rows with their `CHANGE_NUMBER`. A deletion is a row with a delete mark."""
+    reader = spark.readStream.schema(f"{SCHEMAS[table]}, {CHANGE_NUMBER} bigint")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 def run_stream(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> None:

@@ -79,9 +79,18 @@ def fill(plant: Plant, seed: int) -> Plant:
         _request(plant, dice, dice.choice([*MATERIALS, *MATERIALS[:1] * 10, "999", "0"]))
     _repeat_rows(plant, dice)
     _feeds(plant, dice)
+    _resource_changes(plant, dice)
     return plant
 
 
+def _resource_changes(plant: Plant, dice: Dice) -> None:
+    """Some of the requests once more, now asking for another machine."""
+    rows = plant.rows["change_requests"]
+    for row in dice.choices(rows, k=600):
+        cells = {"action": dice.typed(["Change Resource", "change resource"]), "resource": dice.choice(["M1", "M7", "M7"])}
+        rows.append(row | cells | {"row_id": len(rows) + 1})
+
+
 def _groups(material: str) -> list[str]:
     place = MATERIALS.index(material) if material in MATERIALS else 0
     return [f"G{place}", f"G{place}", f"H{place}"]

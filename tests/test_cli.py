@@ -12,7 +12,13 @@ from routeworks.plans import intake
 from tests.plant import production
 from tests.results import by_row, tuples
 
-ARRIVALS = {"request_folder": "change_requests", "log_folder": "run_log", "change_folder": "tool_plan_matrix"}
+ARRIVALS = {
+    "request_folder": "change_requests",
+    "log_folder": "run_log",
+    "change_folder": "tool_plan_matrix",
+    "header_folder": "routing_header",
+    "operation_folder": "routing_operation",
+}
 
 
 def write_sheet(folder, *lines):
@@ -124,6 +130,7 @@ def test_every_job_writes_its_tables_as_csv(spark, data_root, tmp_path):
     data = data_root / "sf0.001"
     options = {
         "sheet": ["--input", data / "change_requests.parquet"],
+        "earlier_sheet": ["--earlier", data / "change_requests.parquet"],
         "master": ["--data", data],
         "feeds": ["--input", data],
         "run_log": ["--log", data / "run_log.parquet"],

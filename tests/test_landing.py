@@ -126,3 +126,30 @@ def test_a_detail_stays_when_its_name_is_deleted_and_an_empty_matrix_has_one_row
         ("a", "1", "Production", None, None),
         ("empty", None, None, None, None),
     ]
+
+
+def test_components_land_in_the_order_of_their_items_with_a_missing_one_first(plant):
+    bom = {"stlnr": "B", "stlal": "01"}
+    deliver(plant, "material_bom", {"matnr": "700", "werks": "1901", "stlan": "1", **bom, **LIVE})
+    deliver(plant, "bom_header", {**bom, "stlst": "01", **LIVE})
+    items = [(100, "A"), (None, "D"), (20, "B"), (3, "C")]
+    deliver(plant, "bom_component", *({**bom, "item": item, "idnrk": name} for item, name in items))
+    assert tuples(landed(plant, "material_bom"), "components.item", "components.idnrk") == [
+        ([None, 3, 20, 100], ["D", "C", "B", "A"])
+    ]
+
+
+def test_steps_land_by_sequence_with_a_missing_one_first_and_ties_by_step_id(plant):
+    deliver(plant, "workflow_base", {"workflow_base_id": 1, "workflow_name": "700"})
+    deliver(plant, "workflow", {"workflow_id": "w", "workflow_base_id": 1, "revision": "A"})
+    steps = [(1, 10, "A"), (10, 2, "B"), (9, 2, "C"), (20, None, "D")]
+    fields = ("step_id", "step_sequence", "step_name")
+    deliver(plant, "workflow_step", *({"workflow_id": "w", **dict(zip(fields, step))} for step in steps))
+    assert tuples(landed(plant, "workflow_revision"), "steps.step_sequence", "steps.step_name") == [
+        ([None, 2, 2, 10], ["D", "C", "B", "A"])
+    ]
+
+
+def landed(plant, table: str):
+    intake.land_master_data(plant.spark, plant.folder, str(plant.path.parent / "out"))
+    return plant.spark.read.parquet(str(plant.path.parent / "out" / "data" / f"{table}.parquet"))

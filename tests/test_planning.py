@@ -5,6 +5,7 @@ import pytest
 from routeworks.operators.changes.steps import Selection
 from routeworks.plans import changes as jobs
 from routeworks.queries import changes, requests
+from routeworks.sources.stored import PartitionedTable
 from tests.plant import final, operation, production
 from tests.results import by_row, tuples
 
@@ -151,6 +152,20 @@ def test_all_three_kinds_of_collision(plant):
     ]
 
 
+def stored_operations(plant, output):
+    return PartitionedTable(plant.spark, str(output / "operations"), "plnnr").read()
+
+
+def test_a_capacity_is_held_against_what_is_stored_and_not_against_the_replica(plant, tmp_path):
+    plant.routing("1", "M1", production(bmsch=1000.0))
+    plant.request(capacity="500")
+    plant.request(capacity="1000")
+    for row_id, old, new in [(1, 1000, 500), (2, 500, 1000)]:
+        report = jobs.change_capacities(plant.sheet.where(f"row_id = {row_id}"), plant.master, str(tmp_path))
+        assert tuples(report["outcomes"], "old_qty", "new_qty", "outcome") == [(old, new, "Update")]
+        assert tuples(stored_operations(plant, tmp_path), "bmsch") == [(new,)]
+
+
 def test_capacities_change_only_the_base_quantities_that_requests_agree_on(plant, tmp_path):
     plant.routing("1", "M1", production("M1", umrez=8.0), final(bmsch=None))
     plant.routing("2", "M2", production("M2", umrez=0.0), final(bmsch=500.0))
@@ -166,10 +181,12 @@ def test_capacities_change_only_the_base_quantities_that_requests_agree_on(plant
     assert "operation_updates" not in jobs.change_capacities(plant.sheet, plant.master, str(tmp_path), dry_run=True)
     assert not (tmp_path / "operations").exists()
     before = plant.master.table("routing_operation")
-    for batch in range(2):
-        report = jobs.change_capacities(plant.sheet, plant.master, str(tmp_path))
-        stored = plant.spark.read.parquet(str(tmp_path / "operations" / f"batch={batch}"))
-        assert tuples(stored) == tuples(before.fillna({"bmsch": 8000.004}))
+    reports = []
+    for _ in range(2):
+        reports.append(jobs.change_capacities(plant.sheet, plant.master, str(tmp_path)))
+        assert tuples(stored_operations(plant, tmp_path)) == tuples(before.fillna({"bmsch": 8000.004}))
+    report, again = reports
+    assert again["operation_updates"].isEmpty()
     assert tuples(report["outcomes"].drop("routing_key")) == [
         (1, "final", 2, None, 8000.004, "Duplicate"),
         (1, "production", 1, 1000, 1000.0005, "Duplicate"),

@@ -15,11 +15,11 @@ from tests.results import tuples
 
 # Per query: its exchanges by hash, before any are reused, and its scans of some tables.
 SHAPES = {
-    "check_routing_condition": (17, {"change_requests": 1}),
-    "check_operation_values": (13, {"change_requests": 2}),
-    "find_work_centers_by_tool": (13, {"change_requests": 2}),
-    "lookup_versions_by_attributes": (11, {"change_requests": 2}),
-    "lookup_versions_fallback": (14, {"change_requests": 1}),
+    "check_routing_condition": (21, {"change_requests": 1}),
+    "check_operation_values": (18, {"change_requests": 1}),
+    "find_work_centers_by_tool": (17, {"change_requests": 1}),
+    "lookup_versions_by_attributes": (15, {"change_requests": 1}),
+    "lookup_versions_fallback": (18, {"change_requests": 1}),
     "plan_changes": (38, {"change_requests": 2, "routing_operation": 1, "material_plant": 1, "material_bom": 1}),
     "tool_plan_current": (1, {"tool_plan_matrix": 1}),
     "add_tool_plans": (37, {"tool_plan_matrix": 1}),
