@@ -138,7 +138,9 @@ def _chunks(rows: DataFrame, chunk_rows: int, save: Store) -> DataFrame:
 
     # The origin spreads the copies of a hot row over the ranges.
     spread = rows.withColumn("origin", F.spark_partition_id())
-    lines = number_rows(spread, spread.columns, "line", 0, without_texts).selectExpr("*", f"line div {chunk_rows} AS cut")
+    lines = number_rows(
+        spread, spread.columns, "line", 0, without_texts
+    ).selectExpr("*", f"line div {chunk_rows} AS cut")
     judged = lookup(lines, aggregate(lines, ["content"], "min(line) AS first_line"), ["content"]).selectExpr(
         "*",
         """CASE
@@ -147,9 +149,13 @@ def _chunks(rows: DataFrame, chunk_rows: int, save: Store) -> DataFrame:
             WHEN ending NOT IN ('.', '!', '?') THEN 'truncated'
         END AS fault""",
     )
-    chunks = aggregate(judged, ["conv_id", "cut"], "sort_array(collect_list((line, turn, role, fault, content))) AS rows")
+    chunks = aggregate(
+        judged, ["conv_id", "cut"], "sort_array(collect_list((line, turn, role, fault, content))) AS rows"
+    )
     extents = aggregate(lines, ["conv_id"], "min(cut) AS first_cut", "max(cut) AS last_cut")
-    leading = lines.where(f"(line + 1) % {chunk_rows} = 0").selectExpr("conv_id", "cut + 1 AS cut", "role AS role_before")
+    leading = lines.where(f"(line + 1) % {chunk_rows} = 0").selectExpr(
+        "conv_id", "cut + 1 AS cut", "role AS role_before"
+    )
     initial = "if(left(row.role, 1) IN ('s', 'u', 'a'), left(row.role, 1), 'x')"
     symbol = f"if(row.fault IS NULL, {initial}, if(row.fault = 'truncated', upper({initial}), '{UNUSABLE}'))"
     return lookup(lookup(chunks, leading, ["conv_id", "cut"]), extents, ["conv_id"]).selectExpr(

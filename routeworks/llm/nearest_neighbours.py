@@ -216,7 +216,9 @@ def _nearest(queries: _Vectors, offered: pa.Table | pa.RecordBatch, k: int) -> p
         query, row = np.nonzero(allowed & (rough >= np.partition(rough, last, axis=1)[:, [last]] - 1e-9))
         query, row = query + start, contenders[row]
         parts = zip(*(np.array_split(side, len(row) * width // _NUMBERS_AT_ONCE + 1) for side in (query, row)))
-        dots = np.concatenate([_dots(queries.values[some, :width], rows.values[to, :width]).copy() for some, to in parts])
+        dots = np.concatenate(
+            [_dots(queries.values[some, :width], rows.values[to, :width]).copy() for some, to in parts]
+        )
         score = dots / (queries.norms[query] * rows.norms[row])
         order = np.lexsort((rows.ids[row], -score, query))
         best = order[places_in_runs(query[order]) < k]

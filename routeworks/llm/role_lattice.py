@@ -101,7 +101,9 @@ class Lattice:
             ]
             # Two insertions lead from any state to any that insertions can reach.
             for state, due in [*_DUE_AFTER.items()] * 2:
-                best[state] = min(best[state], (self.prices.insert + best[due][0], Move(INSERT, due, self.prices.insert)))
+                best[state] = min(
+                    best[state], (self.prices.insert + best[due][0], Move(INSERT, due, self.prices.insert))
+                )
             costs, moves = zip(*best)
             constant = min(costs) if min(costs) < inf else 0.0
             self._steps[symbol, after] = tuple(cost - constant for cost in costs), constant, list(moves)

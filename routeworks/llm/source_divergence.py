@@ -85,7 +85,9 @@ def _kept_counts(rows: DataFrame, min_documents: int) -> DataFrame:
         partial.repartition("lang", "term"), [*_GROUP, "term"], "sum(count) AS count", "sum(documents) AS documents"
     )
     in_lang = "OVER (PARTITION BY term, lang)"
-    totals = counts.selectExpr("*", f"sum(count) {in_lang} AS lang_count", f"sum(documents) {in_lang} AS lang_documents")
+    totals = counts.selectExpr(
+        "*", f"sum(count) {in_lang} AS lang_count", f"sum(documents) {in_lang} AS lang_documents"
+    )
     return totals.where(f"lang_documents >= {min_documents:d}").drop("documents", "lang_documents")
 
 
@@ -115,7 +117,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _groups(rows: DataFrame, counts: DataFrame, blocking: Blocking) -> DataFrame:
     """Each source with its `total`, the share of a term that is `absent` from it, and the sizes of its language."""
     totals = aggregate(union_all(rows.select(*_GROUP), counts), _GROUP, "coalesce(sum(count), 0) AS total")
-    languages = aggregate(totals, ["lang"], "sum(total) AS lang_total", f"ceil(count(*) / {blocking.sources}) AS n_panels")
+    languages = aggregate(
+        totals, ["lang"], "sum(total) AS lang_total", f"ceil(count(*) / {blocking.sources}) AS n_panels"
+    )
     vocabularies = aggregate(counts, ["lang"], "count(DISTINCT term) AS n_terms")
     return lookup(totals, lookup(languages, vocabularies, ["lang"]).fillna(0), ["lang"]).selectExpr(
         "*",
@@ -133,13 +137,17 @@ def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
         return met.selectExpr("lang", "block", "least(panel, met) AS down", "greatest(panel, met) AS across", *columns)
 
     levels = in_tiles(shares.selectExpr("*", "pmod(xxhash64(term), n_blocks) AS block"), "source", "term", "share")
-    rosters = in_tiles(groups.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block"), "source", "panel", "absent")
+    rosters = in_tiles(
+        groups.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block"), "source", "panel", "absent"
+    )
     priced = levels.groupBy(*_TILE).cogroup(rosters.groupBy(*_TILE))
     priced = priced.applyInArrow(_price_tile, "lang string, source string, item string, seen long, price long")
     sums = aggregate(priced, [*_GROUP, "item"], "sum(seen) AS seen", "sum(price) AS price").where("source <> item")
     others = groups.selectExpr("lang", "source AS item", "absent AS absent_there")
     both = lookup(lookup(sums, groups, _GROUP), others, ["lang", "item"])
-    return both.selectExpr(*_GROUP, "item", f"price + (n_terms - seen) * {_divergence('absent', 'absent_there')} AS value")
+    return both.selectExpr(
+        *_GROUP, "item", f"price + (n_terms - seen) * {_divergence('absent', 'absent_there')} AS value"
+    )
 
 
 def _price_tile(tile: tuple[pa.Scalar, ...], levels: pa.Table, roster: pa.Table) -> pa.Table:
@@ -154,7 +162,9 @@ def _price_tile(tile: tuple[pa.Scalar, ...], levels: pa.Table, roster: pa.Table)
     shares = shares[np.argsort(shares.sum(axis=1))]
     prices = np.zeros((len(roster), len(roster)), np.int64)
     for start in range(0, len(shares), _STRIP_TERMS):
-        for source, share, other, other_share, n_terms in _joint_tables(shares[start : start + _STRIP_TERMS], ours, theirs):
+        for source, share, other, other_share, n_terms in _joint_tables(
+            shares[start : start + _STRIP_TERMS], ours, theirs
+        ):
             squares = (share - other_share) ** 2
             np.add.at(prices, (source, other), n_terms * (squares // other_share))
             if down != across:

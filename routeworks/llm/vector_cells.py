@@ -68,7 +68,9 @@ class Router:
         features = np.column_stack([(points - centre) / scale, np.ones(len(points), points.dtype)])
         weights, momentum, energy = np.zeros((3, features.shape[1], shares.shape[1]), points.dtype)
         shuffler, n_batches = np.random.default_rng(0), min(len(points), 32)
-        batches = [rows for _ in range(_EPOCHS) for rows in np.array_split(shuffler.permutation(len(points)), n_batches)]
+        batches = [
+            rows for _ in range(_EPOCHS) for rows in np.array_split(shuffler.permutation(len(points)), n_batches)
+        ]
         for step, rows in enumerate(batches, start=1):
             logits = features[rows] @ weights
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))

@@ -39,7 +39,9 @@ def cheapest_repair(rows: list[tuple[str, str, str | None]]) -> tuple[int, str,
                 roles = [("K", 0, role or "?"), ("R", 1, "user"), ("R", 1, "assistant")]
                 edits += [(edit, price + 5 * bool(fault), 1, new, text) for edit, price, new in roles]
         for edit, price, taken, role, text in edits:
-            heapq.heappush(queue, (cost + price, audit + edit, used + taken, initials + role[0], (*lines, f"{role}:{text}")))
+            heapq.heappush(
+                queue, (cost + price, audit + edit, used + taken, initials + role[0], (*lines, f"{role}:{text}"))
+            )
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:

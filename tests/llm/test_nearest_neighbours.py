@@ -33,7 +33,9 @@ def brute_force(rows: dict[int, list[float]], asked, k: int = 5) -> list[tuple]:
     norms = {vec_id: math.sqrt(dot(vector, vector)) for vec_id, vector in rows.items()}
     found = []
     for query in asked:
-        scores = ((-dot(rows[query], rows[other]) / (norms[query] * norms[other]), other) for other in rows.keys() - {query})
+        scores = (
+            (-dot(rows[query], rows[other]) / (norms[query] * norms[other]), other) for other in rows.keys() - {query}
+        )
         found += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(found)
 

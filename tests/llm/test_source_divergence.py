@@ -60,7 +60,9 @@ def test_any_blocking_gives_the_exact_sums(spark, monkeypatch, blocking):
     monkeypatch.setattr(source_divergence, "_STRIP_COLUMNS", 16)
     author = Author(13)
     languages = author.choices(["en", "fr"], k=300)
-    rows = [(lang, f"s{max(author.randrange(-5, 11), 0)}", author.prose(author.randrange(150), lang)) for lang in languages]
+    rows = [
+        (lang, f"s{max(author.randrange(-5, 11), 0)}", author.prose(author.randrange(150), lang)) for lang in languages
+    ]
     assert tuples(audit_sources(documents(spark, rows), top_terms=7, blocking=blocking)) == brute_force(rows, 7)
 
 
@@ -76,7 +78,9 @@ def test_odd_rows(spark):
 def test_shares_stay_exact_for_counts_beyond_ten_billion(spark):
     count, total = 7 * 10**13 + 1, 9 * 10**14
     row = spark.sql(f"SELECT {count} AS count, {total} AS total, 5 AS n_terms")
-    assert row.selectExpr(source_divergence._share("count", "total")).first()[0] == 1 + 10**9 * (count + 1) // (total + 5)
+    assert row.selectExpr(
+        source_divergence._share("count", "total")
+    ).first()[0] == 1 + 10**9 * (count + 1) // (total + 5)
 
 
 def test_the_query_equals_the_sums_over_the_sample(spark, sample_dir):
