@@ -1,9 +1,10 @@
 """Co-training the two views of a document."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from routeworks.llm import learning, queries
+from routeworks.llm import learning, quality_classifier, queries
 from routeworks.llm.quality_classifier import CoTraining, fit_quality_model, score_quality
 from tests.llm.corpus import Author, assert_clashes_survive, odd_rows, table, with_clashes
 from tests.results import tuples
@@ -24,6 +25,38 @@ def test_few_labels_and_pseudo_labels_give_held_out_accuracy(spark, sample_dir,
     assert np.mean((np.array([row.quality_score for row in held_out]) - good) ** 2) < 0.03
 
 
+def test_the_views_equal_those_of_a_plain_co_training_loop(spark):
+    author = Author(8)
+    texts = [
+        author.prose(60 + number) if number % 2 else author.junk(number // 2, 60 + number) for number in range(200)
+    ]
+    docs = table(spark, enumerate(texts))
+    # With one label per class, none is held out for calibration.
+    labels, confidence = {0: False, 1: True}, 0.7
+    described = quality_classifier._describe(pa.array(texts))
+    features = {view: learning.unpack(packed, len(packed[0].as_py())) for view, packed in described.items()}
+
+    def fit(view: str, known: dict[int, bool]) -> np.ndarray:
+        model = learning.fit_logistic(features[view][list(known)], np.array(list(known.values())), penalty=0.02)
+        return learning.sigmoid(model(features[view]))
+
+    lessons = {view: dict(labels) for view in features}
+    chances = untaught = {view: fit(view, labels) for view in features}
+    for _ in range(2):
+        for view, teacher in zip(features, reversed(features)):
+            sure = np.flatnonzero(np.maximum(chances[teacher], 1 - chances[teacher]) >= confidence)
+            lessons[view] |= {row: chances[teacher][row] > 0.5 for row in sure.tolist() if row not in labels}
+        chances = {view: fit(view, lessons[view]) for view in features}
+
+    given = spark.createDataFrame([(doc_id, int(good)) for doc_id, good in labels.items()], LABELS)
+    model = fit_quality_model(docs, given, CoTraining(exchanges=2, confidence=confidence), metadata_columns=())
+    scored = score_quality(docs, model).collect()
+    for view in features:
+        assert model.pseudo_labels_taken[view] == len(lessons[view]) - len(labels)
+        assert [row[f"{view}_score"] for row in scored] == pytest.approx(chances[view], abs=1e-3)
+        assert np.abs(chances[view] - untaught[view]).max() > 0.1
+
+
 def test_the_query_scores_every_document(spark, sample_dir, sample_texts, sample_quality):
     kept = dict(tuples(queries.classify_quality(spark, sample_dir), "doc_id", "kept"))
     assert kept.keys() == sample_texts.keys()

@@ -1,5 +1,6 @@
 """Counting over texts, and weighing the votes of rules."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -58,6 +59,32 @@ def test_junk_goes_but_one_failed_rule_does_not_decide(spark):
     assert rows[-1].base_failed and rows[-1].quality_probability > 0.5
 
 
+def test_the_posterior_equals_expectation_maximisation_row_by_row(spark):
+    author = Author(5)
+    texts = [f"{author.prose()} {author.junk(kind, author.choice([0, 0, 20, 90]))}" for kind in range(80)]
+    texts += [author.junk(kind) for kind in range(40)]
+    rows = apply_quality_rules(table(spark, enumerate(texts))).collect()
+
+    def likelihoods(weights: list[float], right: int) -> list[float]:
+        share = (sum(weights) + 1) / (len(rows) + 2)
+        accuracies = [
+            (sum(weight for weight, vote in zip(weights, votes) if vote == right) + 8)
+            / (sum(weight for weight, vote in zip(weights, votes) if vote) + 10)
+            for votes in zip(*(row.votes for row in rows))
+        ]
+        return [
+            share * math.prod(hit if vote == right else 1 - hit for vote, hit in zip(row.votes, accuracies) if vote)
+            for row in rows
+        ]
+
+    chances = [0.5 ** row.votes.count(-1) for row in rows]
+    for _ in range(500):
+        as_good, as_bad = likelihoods(chances, 1), likelihoods([1 - chance for chance in chances], -1)
+        chances = [good / (good + bad) for good, bad in zip(as_good, as_bad)]
+    assert [row.quality_probability for row in rows] == pytest.approx(chances, abs=1e-6)
+    assert min(chances) < 0.1 and max(chances) > 0.9
+
+
 def test_the_query_counts_exactly_and_agrees_with_labels_it_never_saw(spark, sample_dir, sample_texts, sample_quality):
     rows = queries.weigh_quality_rules(spark, sample_dir).collect()
     assert {row.doc_id: tuple(row[name] for name in BASE) for row in rows} == {
