@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, tokenize.
 
 A stage takes the session, what the stage before it kept, and the corpus folder with the `labels` and the
-`benchmark`. All but the last return `COLUMNS`, those of `documents`. Null and empty texts, repeated
-rows, null ids, extra columns and empty tables are treated as `routeworks.llm.documents` describes.
+`benchmark`. All but the last return `COLUMNS`, those of `documents`. Null, empty and very long texts,
+repeated rows, null ids, extra columns and empty tables are treated as `routeworks.llm.documents` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies and near copies (80% of 5-word shingles), keep one row of the earliest document."""
-    prepare(spark)
-    return jaccard_join.drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
+    """Of copies and near copies (80% of 5-word shingles), keep one row of the earliest document.
+
+    Texts count both as they are and as they were before lines were cut, which would disguise a near copy.
+    """
+    originals = open_table(spark, sf_dir)
+    return jaccard_join.drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8, originals=originals)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@
    lists that, by the pigeonhole principle, still hold all of its partners (see `segments`).
 4. Each is verified against a leader, the central set that it shares the most segments with, so that a
    crowd of near copies is tied together with one check per member.
-5. All remaining candidates are verified block against block, unless one leader already connects them.
+5. All remaining candidates are verified block against block, unless one leader already connects them, or both
+   have too many shingles that no other set has, as the pages of one template do.
 
 No step lists the pairs within a group, and no link that could join two classes goes unchecked.
 """
@@ -22,14 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeworks.functions.graphs import connected_components
+from routeworks.functions.ordering import Store
 from routeworks.functions.relational import aggregate, lookup, union_all
-from routeworks.llm.documents import IDENTITY, annotate, expand, identified, join_facts, release_memory, save_step
+from routeworks.llm.documents import (
+    IDENTITY,
+    annotate,
+    expand,
+    identified,
+    interim_steps,
+    join_facts,
+    release_memory,
+    save_step,
+)
 from routeworks.llm.segments import POSTING_FIELDS, SET_FIELDS, Segmentation
 
 # A block holds about this many shingles; a small set counts as `_LEAST_WEIGHT`, which bounds their number.
 BLOCK_SHINGLES = 1 << 15
 _LEAST_WEIGHT = 128
 
+# The two low bits of a clan's number; the others are its leader.
+_ATTACHED, _ALOOF = 1, 2
+
 _LINK = ("a", "b", "n_shared", "n_union")
 
 
@@ -56,27 +70,39 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     texts = identified(docs)
     rows = save_step(annotate(texts, scheme.describe, SET_FIELDS).drop("text"))
     sets = save_step(_distinct_sets(rows))
-    suspects = save_step(_suspects(sets, texts, scheme))
-    probes = save_step(_allocate(save_step(_index(suspects, scheme))))
-    followers = save_step(_follow_leaders(suspects, probes, scheme))
-    between_blocks = _block_pairs(followers, probes, suspects).mapInArrow(
-        partial(_verify_blocks, scheme=scheme), ", ".join(f"{name} long" for name in _LINK)
-    )
-    to_leaders = followers.where("attached AND set_id <> leader").selectExpr("set_id AS a", "leader AS b", *_LINK[2:])
-    links = save_step(union_all(to_leaders, between_blocks))
+    with interim_steps(docs.sparkSession) as save:
+        suspects = save(_suspects(sets, texts, scheme))
+        probes = save(_allocate(save(_index(suspects, scheme))))
+        followers = save(_follow_leaders(suspects, probes, scheme))
+        between_blocks = _block_pairs(save(_clans(followers, suspects, scheme)), probes, suspects, save).mapInArrow(
+            partial(_verify_blocks, scheme=scheme), ", ".join(f"{name} long" for name in _LINK)
+        )
+        led = followers.where("attached AND set_id <> leader").selectExpr("set_id AS a", "leader AS b", *_LINK[2:])
+        links = save_step(union_all(led, between_blocks))
 
     named = lookup(links, sets.selectExpr("set_id AS a", "doc_id"), ["a"])
     named = lookup(named, sets.selectExpr("set_id AS b", "doc_id AS other_id"), ["b"])
     return SimilarityClasses(_classes(rows, sets, links), named.select("doc_id", "other_id", *_LINK[2:]))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, originals: DataFrame | None = None
+) -> DataFrame:
     """One row, unchanged, of each class of `jaccard_join`: that of its earliest document.
 
     Of several rows of that document, the one whose other columns come first as JSON stays.
+
+    An earlier step may have cut out of a near copy just the lines that show it to be one. With the `originals`
+    from before that step, a document also goes if its uncut text is in the class of an earlier one of `docs`.
     """
-    firsts = jaccard_join(docs, width, threshold).documents.where("is_first")
-    firsts = save_step(aggregate(firsts, IDENTITY, "count(*) > 1 AS repeated"))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    uncut = texts.limit(0) if originals is None else save_step(_uncut_texts(texts, originals))
+    classes = jaccard_join(texts.union(uncut), width, threshold).documents
+    classes = save_step(aggregate(classes, [*IDENTITY, "component_id", "is_first"], "count(*) > 1 AS repeated"))
+    two_texts = classes.join(uncut.select("doc_id"), "doc_id", "left_semi")
+    heads = aggregate(two_texts, ["doc_id", "component_id"], "bool_or(is_first) AS heads")
+    judged = lookup(classes, aggregate(heads, ["doc_id"], "every(heads) AS heads_both"), ["doc_id"])
+    firsts = save_step(judged.where("coalesce(heads_both, is_first)").select(*IDENTITY, "repeated"))
     single = join_facts(docs, firsts.where("NOT repeated"), "left_semi")
     if firsts.where("repeated").isEmpty():
         return single
@@ -85,6 +111,22 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return single.union(repeated.groupBy("row.doc_id", F.hash("row.text")).agg(picked).select("picked.*"))
 
 
+def _uncut_texts(texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals from which lines were cut. An id that is null or has several texts says nothing about that."""
+    sides = [
+        identified(side).selectExpr("*", f"{is_cut} AS is_cut") for side, is_cut in ((texts, True), (originals, False))
+    ]
+    versions = union_all(*sides).where("doc_id IS NOT NULL").select(*IDENTITY, "is_cut").distinct()
+    one_each = "count(*) = 2 AND count_if(is_cut) = 1 AND min(text_hash) <> max(text_hash)"
+    changed = save_step(aggregate(versions, ["doc_id"], f"{one_each} AS changed").where("changed").select("doc_id"))
+    cut, whole = (
+        aggregate(side.join(changed, "doc_id", "left_semi"), ["doc_id"], "min(text) AS text") for side in sides
+    )
+    lines = [rf"split({text}, '\n')" for text in ("cut_text", "text")]
+    pairs = whole.join(cut.withColumnRenamed("text", "cut_text"), "doc_id")
+    return pairs.where(f"size(array_except({', '.join(lines)})) = 0").select("doc_id", "text")
+
+
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     sets = aggregate(
         rows.where("n_shingles > 0"),
@@ -165,13 +207,27 @@ def _follow_leaders(suspects: DataFrame, probes: DataFrame, scheme: Segmentation
     return verified.drop("text", "leader_text")
 
 
-def _block_pairs(followers: DataFrame, probes: DataFrame, suspects: DataFrame) -> DataFrame:
+def _clans(followers: DataFrame, suspects: DataFrame, scheme: Segmentation) -> DataFrame:
+    """Each follower's `clan`: its leader, whether it is attached to that, and whether it is aloof.
+
+    A set is aloof if it has so many shingles of its own that it could not link with another one like itself.
+    Two aloof sets never link: each would need the other to have fewer such shingles than it has.
+    """
+    worded = suspects.join(followers.select("set_id"), "set_id", "left_semi").select("set_id", "text")
+    shingles = expand(worded, scheme.elements, "shingle long")
+    owners = aggregate(shingles, ["shingle"], "count(*) AS holders", "max(set_id) AS set_id").where("holders = 1")
+    counted = followers.join(aggregate(owners, ["set_id"], "count(*) AS n_own"), "set_id", "left").fillna({"n_own": 0})
+    shared, whole = scheme.threshold.as_integer_ratio()
+    aloof = f"(n_shingles - n_own) * {whole} < (n_shingles + n_own) * {shared}"
+    return counted.selectExpr("set_id", "n_shingles", f"4 * leader + {_ALOOF} * int({aloof}) + int(attached) AS clan")
+
+
+def _block_pairs(members: DataFrame, probes: DataFrame, suspects: DataFrame, save: Store) -> DataFrame:
     """The texts of each two blocks that still have candidates between them, as `ours` and `theirs`.
 
-    A clan is a leader's attached followers, or its other ones, and is cut into blocks. Only the first kind
-    is known to be connected. Partners find each other from both sides, so both blocks must ask for a pair.
+    Each clan is cut into blocks. Only the attached followers of one leader are known to be connected. Partners
+    find each other from both sides, so both blocks must ask for a pair.
     """
-    members = followers.selectExpr("set_id", "n_shingles", "2 * leader + int(attached) AS clan")
     weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
     clans = aggregate(members, ["clan"], f"int(least(count(*), ceil({weight} / {BLOCK_SHINGLES}))) AS n_blocks")
     members = lookup(members, clans, ["clan"], "inner").selectExpr(
@@ -180,11 +236,14 @@ def _block_pairs(followers: DataFrame, probes: DataFrame, suspects: DataFrame) -
 
     list_key, block = ["signature", "whole", "seeks_whole"], ["n_blocks", "clan", "place"]
     entries = lookup(probes.drop("centrality"), members, ["set_id"], "inner")
-    entries = save_step(aggregate(entries, [*list_key, *block], "bool_or(chosen) AS chosen"))
+    entries = save(aggregate(entries, [*list_key, *block], "bool_or(chosen) AS chosen"))
     listed_clans = entries.selectExpr(
         "signature", "seeks_whole AS whole", "whole AS seeks_whole", "struct(n_blocks, clan) AS other"
     ).distinct()
-    met = lookup(entries.where("chosen"), listed_clans, list_key, "inner").where("clan <> other.clan OR clan % 2 = 0")
+    in_both = "clan & other.clan"
+    connected = f"{in_both} & {_ATTACHED} > 0 AND clan div 4 = other.clan div 4"
+    met = lookup(entries.where("chosen"), listed_clans, list_key, "inner")
+    met = met.where(f"{in_both} & {_ALOOF} = 0 AND NOT ({connected})")
     asked = met.selectExpr(f"struct({', '.join(block)}) AS asking", "other.*").distinct()
     asked = asked.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS place").withColumn("asked", F.struct(*block))
     unordered = asked.selectExpr("least(asking, asked) AS smaller", "greatest(asking, asked) AS larger")

@@ -70,6 +70,11 @@ class Segmentation:
             "budgets": [self.budgets(len(shingles)) for shingles in sets],
         }
 
+    def elements(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
+        """The hash of every `shingle` of each set."""
+        sets = list(self._hashed_sets(texts))
+        return np.repeat(np.arange(len(sets)), list(map(len, sets))), {"shingle": np.concatenate(sets).view(np.int64)}
+
     def postings(self, texts: pa.Array, less_one: bool = False) -> tuple[np.ndarray, Columns]:
         """`POSTING_FIELDS` for every segment of each set or, if `less_one`, for its one-deletion neighbours.
 

@@ -1,6 +1,7 @@
 """The stages from raw documents to token ids, each on what the one before it kept."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 
@@ -39,7 +40,11 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     footer = "\n".join(author.prose(8) for _ in range(3))
     body = author.prose()
     clean[100] += f"\n{footer}"
+    # Line dedup cuts the first four lines out of this near copy, and with them most of what shows it to be one.
+    lines = [" ".join(author.prose(36).split()) for _ in range(12)]
+    clean[170] = "\n".join(lines)
     cases = {
+        304: "\n".join(line + " Thered." * (place in (4, 7, 10)) for place, line in enumerate(lines)),
         300: f"{body}\n{footer}",
         301: clean[100],
         302: clean[160] + " Thered.",
@@ -53,8 +58,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert all(list(output[0].asDict()) == corpus_pipeline.COLUMNS for output in filtered)
     survivors = [sorted(row.doc_id for row in output if row.doc_id in range(100, 400)) for output in stage_outputs]
     assert survivors == [
-        sorted([*clean, 101, 300, 301, 302, 303]),
-        sorted([*clean, 101, 300, 302, 303]),
+        sorted([*clean, 101, 300, 301, 302, 303, 304]),
+        sorted([*clean, 101, 300, 302, 303, 304]),
         [*clean, 300, 303],
         [*clean, 300],
         [*clean, 300],
@@ -73,5 +78,14 @@ def test_without_labels_and_benchmark_every_distinct_odd_row_is_tokenized(spark,
     assert {row.doc_id for row in tokenized if not row.n_tokens} == {None, 1, 2}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_copes_with_odd_rows_and_clashing_columns_on_its_own(spark, tmp_path, name, stage):
+    folder = write_corpus(spark, tmp_path, odd_rows(), [], [(1, QUESTION)])
+    kept = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = set(odd_rows()) if name == "jaccard_join" else odd_rows()
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(doc_id for doc_id, _ in expected)
+    assert name == "byte_bpe" or kept.columns == corpus_pipeline.COLUMNS
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()

@@ -72,6 +72,29 @@ def test_classes_and_links_match_brute_force_with_small_blocks(spark, monkeypatc
         assert percent * union <= 100 * shared < 100 * union
 
 
+def test_the_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    shipped, block_pairs = [], jaccard_join._block_pairs
+
+    def count_texts(*given):
+        pairs = block_pairs(*given)
+        shipped.append(pairs.selectExpr("ifnull(sum(size(ours) + size(theirs)), 0)").first()[0])
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(jaccard_join, "_block_pairs", count_texts)
+    template = Author(2).words(300)
+
+    def page(label: int, fields: int) -> str:
+        filled = range(10, 10 + 24 * fields, 24)
+        return " ".join(f"field{label}-{place}" if place in filled else word for place, word in enumerate(template))
+
+    texts = {doc_id: page(doc_id, 8 + doc_id % 5) for doc_id in range(400)}
+    texts |= {400: page(7, 9), 401: page(401, 0), 402: page(402, 2)}
+    found = jaccard_join.jaccard_join(table(spark, texts.items()), 4, 0.85)
+    assert tuples(found.documents, "doc_id", "n_shingles", "component_id") == brute_force(texts, 4, 85)
+    assert shipped[0] < 4 * len(texts)
+
+
 def test_a_crowd_of_near_copies_costs_one_link_each_and_the_threshold_itself_links(spark):
     author = Author(5)
     centre, spares = author.words(200), author.words(2000)
