@@ -168,7 +168,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, float]:
         sheet = read_sheet(spark, arguments.input, file_format=arguments.input_format, allow_repeats=not remembers)
         inputs["sheet"] = protect_input(sheet, arguments.input, arguments.output)
     if "earlier_sheet" in wanted:
-        inputs["earlier_sheet"] = protect_input(read_sheet(spark, arguments.earlier), arguments.earlier, arguments.output)
+        inputs["earlier_sheet"] = protect_input(
+            read_sheet(spark, arguments.earlier), arguments.earlier, arguments.output
+        )
     if "master" in wanted:
         inputs["master"] = _open_master(spark, arguments)
     if "run_log" in wanted:

@@ -59,7 +59,9 @@ def suggest_donors(adds: DataFrame, master: MasterData, likeness: Likeness = Lik
     sought = _listed(wishes, likeness)
 
     # A request's own material has no eligible routing, so it is on none of the lists that the request reads.
-    entries = lookup(_listed(_donors(master), likeness).drop("score"), sought.select(*_LIST).distinct(), _LIST, "left_semi")
+    entries = lookup(
+        _listed(_donors(master), likeness).drop("score"), sought.select(*_LIST).distinct(), _LIST, "left_semi"
+    )
     heads = _first(entries, _LIST, _TIE_BREAK, most).drop("rank")
     scored = aggregate(lookup(sought, heads, _LIST, "inner"), ["wish", *_DONOR], "max(score) AS score")
     best = _first(scored, ["wish"], f"score DESC, {_TIE_BREAK}", most)
@@ -73,7 +75,8 @@ def _donors(master: MasterData) -> DataFrame:
     attached = catalog_operations(master).selectExpr("plnnr AS routing_group", "plnal", "explode(tools) AS entry")
     tools = aggregate(attached, ["routing_group", "plnal"], f"collect_set({tool_name('entry')}) AS tools")
     routings = routing_catalog(master).where(RELEASED).join(tools, ["routing_group", "plnal"], "left")
-    return routings.selectExpr("*", "explode(array_distinct(array(true, sorting_center IS NULL))) AS has_room").selectExpr(
+    layouts = "explode(array_distinct(array(true, sorting_center IS NULL))) AS has_room"
+    return routings.selectExpr("*", layouts).selectExpr(
         "material AS source_material",
         "routing_key AS source_key",
         "production_center IS NOT NULL AND final_operation IS NOT NULL AND has_room AS fits",
@@ -93,9 +96,13 @@ def _listed(rows: DataFrame, likeness: Likeness) -> DataFrame:
         shared: sum(weight for weight, counts in zip(likeness.weights, shared, strict=True) if counts)
         for shared in product((True, False), repeat=len(_TRAITS))
     }
-    combinations = [", ".join(map(str, (*shared, score))) for shared, score in scores.items() if score >= likeness.least]
+    combinations = [
+        ", ".join(map(str, (*shared, score))) for shared, score in scores.items() if score >= likeness.least
+    ]
     stacked = f"stack({len(combinations)}, {', '.join(combinations)}) AS (by_tool, by_machine, by_sorter, score)"
-    combined = rows.selectExpr("*", stacked).where("(machine <> '' OR NOT by_machine) AND (sorter <> '' OR NOT by_sorter)")
+    combined = rows.selectExpr("*", stacked).where(
+        "(machine <> '' OR NOT by_machine) AND (sorter <> '' OR NOT by_sorter)"
+    )
     return combined.selectExpr(
         "* EXCEPT (tools, machine, sorter, by_tool, by_machine, by_sorter)",
         "explode(if(by_tool, array_remove(tools, ''), array(NULL))) AS tool",

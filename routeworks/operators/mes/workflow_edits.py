@@ -71,7 +71,9 @@ def retirement_verdicts(inactivations: DataFrame, master: MasterData) -> DataFra
     names = aggregate(targeted, ["workflow_name"], "min(row_id) AS row_id")
     active = catalog_routings(master).where("NOT flagged")
     active = active.selectExpr(*routing, f"{route_name('material', 'group_counter')} AS workflow_name")
-    staying = active.join(names, "workflow_name", "left_semi").join(targeted.select(*routing).distinct(), routing, "anti")
+    staying = active.join(names, "workflow_name", "left_semi").join(
+        targeted.select(*routing).distinct(), routing, "anti"
+    )
     users = aggregate(staying, ["workflow_name"], f"min({message('{routing_key} of {material}')}) AS needed_by")
     known = flag_present(names, current_workflows(master, names), ["workflow_name"], "found")
     return known.join(users, "workflow_name", "left").selectExpr(

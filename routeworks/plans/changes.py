@@ -267,7 +267,9 @@ def change_capacities(
     return {**report, "operation_updates": updates}
 
 
-def change_resources(sheet: DataFrame, master: MasterData, dry_run: bool = False, run_date: date | None = None) -> Report:
+def change_resources(
+    sheet: DataFrame, master: MasterData, dry_run: bool = False, run_date: date | None = None
+) -> Report:
     """Move materials to other machines: each Change Resource request adds a routing and deletes one, or neither.
 
     The change sets are numbered in the order of applying them, and refer to the rows of `request_pairs`.
@@ -296,4 +298,6 @@ def suggest_donor_routings(
     adds = ChangePlan(sheet, master, Selection(action=ADD)).routings
     suggestions = materialize(donors.suggest_donors(adds, master, likeness, most))
     served = "if(rank = 0, 'requests without a donor', 'requests with a donor')"
-    return {"suggestions": suggestions.orderBy("row_id", "rank"), SUMMARY: count_by(suggestions.where("rank <= 1"), served)}
+    return {
+        "suggestions": suggestions.orderBy("row_id", "rank"), SUMMARY: count_by(suggestions.where("rank <= 1"), served)
+    }

@@ -87,7 +87,9 @@ def _resource_changes(plant: Plant, dice: Dice) -> None:
     """Some of the requests once more, now asking for another machine."""
     rows = plant.rows["change_requests"]
     for row in dice.choices(rows, k=600):
-        cells = {"action": dice.typed(["Change Resource", "change resource"]), "resource": dice.choice(["M1", "M7", "M7"])}
+        cells = {
+            "action": dice.typed(["Change Resource", "change resource"]), "resource": dice.choice(["M1", "M7", "M7"])
+        }
         rows.append(row | cells | {"row_id": len(rows) + 1})
 
 

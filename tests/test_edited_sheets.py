@@ -31,7 +31,9 @@ def sheets(plant, tmp_path):
 
     def sheet(*rows: list, ids: list | None = None):
         lines = [HEADER, *rows]
-        lines = lines if ids is None else [[row_id, *line] for row_id, line in zip(["row_id", *ids], lines, strict=True)]
+        lines = lines if ids is None else [
+            [row_id, *line] for row_id, line in zip(["row_id", *ids], lines, strict=True)
+        ]
         return read_sheet(plant.spark, write_sheet(tmp_path / f"sheet{next(numbers)}", *lines))
 
     return sheet
@@ -104,7 +106,9 @@ def test_a_log_is_carried_over_to_an_edited_sheet_which_then_runs_only_what_is_o
     earlier = write_sheet(tmp_path / "earlier", HEADER, add("M2"), add("M3"), add("M4"))
     edited = write_sheet(tmp_path / "edited", HEADER, add("M5"), add("M3"), add(""), add("M2"))
     output, log = tmp_path / "out", f"{plant.folder}/run_log.parquet"
-    assert cli.main(["reconcile-edited-sheet", "--earlier", earlier, "-i", edited, "--log", log, "-o", str(output)]) == 0
+    assert cli.main(
+        ["reconcile-edited-sheet", "--earlier", earlier, "-i", edited, "--log", log, "-o", str(output)]
+    ) == 0
     assert capsys.readouterr().out.startswith("Continued: 2\nInvalid: 1\nNew: 1\nRemoved: 1\n")
 
     def written(name: str, *columns: str) -> list[tuple]:

@@ -95,7 +95,9 @@ def small_and_large(spark, tmp_path_factory) -> tuple[Plant, Plant]:
     """The same ten requests, amid ever more materials and with their own materials at ever more other plants."""
     plants = []
     for factor in (1, 3):
-        plant = stock(with_ten_requests(Plant(spark, tmp_path_factory.mktemp("plant"))), range(1000, 1000 + 6000 * factor))
+        plant = stock(
+            with_ten_requests(Plant(spark, tmp_path_factory.mktemp("plant"))), range(1000, 1000 + 6000 * factor)
+        )
         for other in range(20 * factor):
             stock(plant, range(700, 710), werks=f"P{other}")
         plants.append(plant)

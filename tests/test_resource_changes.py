@@ -18,7 +18,9 @@ def test_a_routing_is_replaced_as_a_whole_or_not_at_all(plant):
     plant.bom("2")
     plant.version("0001", "2", "1")
     plant.version("0002", "1", "1")
-    wishes = [("M5", "T1"), ("M5", "T1"), ("M1", "T1"), ("M3", "T1"), ("M5", ""), ("M5", "T9"), ("M5", "T2"), ("", "T1")]
+    wishes = [
+        ("M5", "T1"), ("M5", "T1"), ("M1", "T1"), ("M3", "T1"), ("M5", ""), ("M5", "T9"), ("M5", "T2"), ("", "T1")
+    ]
     for resource, tool in wishes:
         plant.request(action=" change RESOURCE", resource=resource, tool=tool, alt_bom="ALL BOM")
     plant.request(action="Change Resource", resource="M6", routing_group="G", group_counter="02")
@@ -43,7 +45,9 @@ def test_a_routing_is_replaced_as_a_whole_or_not_at_all(plant):
         (3, 2, "Add", "M5", None, None),
         (4, 2, "Delete", "M1", "G", "1"),
     ]
-    assert by_row(jobs.ChangePlan(pairs, plant.master).routings, "creates", "inactivates") == [(True, False), (False, True)]
+    assert by_row(
+        jobs.ChangePlan(pairs, plant.master).routings, "creates", "inactivates"
+    ) == [(True, False), (False, True)]
 
     assert [(name, set(by_row(rows, "row_id"))) for name, rows in sorted(report.items()) if name[0].isdigit()] == [
         ("1_routing_inserts", {3}),
@@ -56,7 +60,9 @@ def test_a_routing_is_replaced_as_a_whole_or_not_at_all(plant):
     ]
     assert tuples(report["5_routing_updates"]) == [(4, "700", "G", "1", "X", "1")]
     assert tuples(report["6_version_deletes"], "verid") == [("0002",)]
-    assert tuples(report["7_version_inserts"], "verid", "version_text") == [("0002", "M5 - 700 B1"), ("0003", "M5 - 700 B2")]
+    assert tuples(
+        report["7_version_inserts"], "verid", "version_text"
+    ) == [("0002", "M5 - 700 B1"), ("0003", "M5 - 700 B2")]
     assert not any(name[0].isdigit() for name in jobs.change_resources(plant.sheet, plant.master, dry_run=True))
 
 
@@ -65,7 +71,9 @@ def test_donors_rank_by_shared_traits_then_fit_then_age(plant):
     plant.routing("1", "tool only", production("M2", **tool), final(), group="A", material="801")
     plant.routing("1", "tool and machine, no final step", production("M1", **tool), group="B", material="802")
     plant.routing("1", "machine only", production("M1"), final(), group="C", material="803")
-    plant.routing("2", "newer", production("M1", tools=[{"matnr": "T1", "loekz": "X"}]), final(), group="D", material="804")
+    plant.routing(
+        "2", "newer", production("M1", tools=[{"matnr": "T1", "loekz": "X"}]), final(), group="D", material="804"
+    )
     plant.routing("3", "newest, but no final step", production("M1"), group="E", material="805")
     plant.routing("1", "TRIAL", production("M1", **tool), final(), group="F", material="806")
     plant.routing("1", "flagged", production("M9", **tool), final(), delkz="X")
@@ -101,7 +109,9 @@ def test_the_heads_of_the_index_give_what_scoring_every_pair_gives(plant, likene
         cells = dict(zip(("tool", "resource", "sorting"), wanted))
         plant.request(dept="MD", tool_cavity="1", sorting_capacity="1", **cells)
         ranking = sorted(
-            (-sum(weight for weight, one, other in zip(likeness.weights, wanted, has) if one == other), -fits, -counter, name)
+            (-sum(
+                weight for weight, one, other in zip(likeness.weights, wanted, has) if one == other
+            ), -fits, -counter, name)
             for name, counter, fits, has in donors
         )
         best = [(name, -score) for score, _, _, name in ranking[:5] if -score >= likeness.least]

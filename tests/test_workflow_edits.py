@@ -77,7 +77,9 @@ def test_the_query_equals_brute_force_on_messy_and_sample_data(plant, data_root)
                 here, there = (None, None) if digit == "3" else next(news), (None, None) if digit == "4" else next(olds)
                 entry = STATUSES[digit], here[0], there[0], here[1], there[1]
                 expected.append((target, entry_no, source, *entry, distance))
-        assert expected and tuples(assert_scalable(workflows.workflow_edit_script(plant.spark, folder))) == sorted(expected)
+        assert expected and tuples(
+            assert_scalable(workflows.workflow_edit_script(plant.spark, folder))
+        ) == sorted(expected)
 
 
 def test_a_workflow_is_retired_only_if_no_active_routing_is_left_to_use_it(plant):
