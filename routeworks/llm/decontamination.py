@@ -1,55 +1,62 @@
 """Find benchmark items in documents, even where they were lightly edited.
 
-An item that may have k errors is cut into k + 1 pieces, so every match contains one piece unchanged.
-One automaton finds all pieces in a single pass over a text. Most hits are chance. They are discarded
-many at a time by checking only the piece's group of neighbours, which fits a machine word: some group
-of g pieces has fewer than g errors (Navarro and Baeza-Yates, 1999). The whole item is checked last.
+An item that may have k errors is cut into k + 1 pieces, so every match contains one piece unchanged. The pieces
+stay a table. One pass over the corpus lists the places that a bit filter of fixed size takes for a piece, and
+these are joined to the table. Most hits are chance. They are discarded many at a time by checking only the
+piece's group of neighbours, which fits a machine word: some group of g pieces has fewer than g errors (Navarro
+and Baeza-Yates, 1999). The whole item is checked last, on a stretch of the text.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from itertools import batched
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import union_all
+from routeworks.functions.relational import aggregate, first_per_group, lookup
 from routeworks.llm import edit_distance
-from routeworks.llm.documents import IDENTITY, Columns, expand, identified, join_facts, save_step
-from routeworks.llm.words import bounds_of
-
-_FIELDS = {"item_id": "long", "item_chars": "int", "distance": "int", "passage": "string"}
-
+from routeworks.llm.documents import IDENTITY, Columns, expand, identified, interim_steps, join_facts, save_step
+from routeworks.llm.words import GOLDEN_RATIO, binaries, bounds_of, mix, ranges, raw_bytes
+
+_PIECE_FIELDS = {
+    "head": "long",
+    "key": "long",
+    "key_chars": "int",
+    "place_in_item": "int",
+    "group": "binary",
+    "place_in_group": "int",
+    "group_budget": "int",
+}
+
+# A piece is looked up by up to so many characters, after its head, which one machine word holds, has passed.
+_KEY_CHARS, _HEAD_CHARS = 12, 8
 _GROUP_CHARS = 63
-# The check of a group compares only the low bits of characters, which can let a hit pass but never lose one.
+# Keys and groups have only the low bits of characters, which can let a hit pass but never lose one.
 _ALPHABET = 128
-_HITS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match. Case and the kind and amount of white space never matter.
 
-    An item matches with up to `error_rate` edits per character. One with fewer than `min_chars` would be
-    found in innocent texts and is ignored. At most `shard_chars` of the benchmark, or one longer item, are
-    broadcast at a time; a larger benchmark takes one pass over the corpus per shard.
+    An item matches with up to `error_rate` edits per character, so a short one only as it is. The filter that is
+    broadcast has `2 ** filter_bits` bits, whatever the benchmark. With under a thousand per piece it lets many
+    places pass, which costs time and changes no result.
     """
 
     error_rate: float = 0.1
-    min_chars: int = 20
-    shard_chars: int = 4_000_000
+    filter_bits: int = 25
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 1 or self.min_chars < 1:
-            raise ValueError("The error rate must be from 0 to below 1, and min_chars at least 1")
+        if not 0 <= self.error_rate < 1 or not 6 <= self.filter_bits <= 32:
+            raise ValueError("The error rate must be from 0 to below 1, and filter_bits from 6 to 32")
 
     def budget(self, item: str) -> int:
-        return int(round(self.error_rate * len(item), 9))
+        return min(int(round(self.error_rate * len(item), 9)), len(item) - 1)
 
 
 def normalize(text: str) -> str:
@@ -60,13 +67,36 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """One row per document and item of `benchmark` (item_id, text) that it contains.
 
     Beside the document's `IDENTITY` come `item_id`, the item's length `item_chars`, the least `distance`,
-    and the first normalized `passage` with that distance. Null and empty texts match nothing on either
-    side, and repeated rows on either side count once. Only the matches are shuffled.
+    and the first normalized `passage` with that distance. Every item is sought, however short, but null and blank
+    texts match nothing on either side. Repeated rows on either side count once. The corpus is read twice,
+    whatever the size of the benchmark.
     """
-    context = docs.sparkSession.sparkContext
-    fields = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
-    searches = (_Search(context.broadcast(items), matching) for items in _shards(benchmark, matching))
-    return union_all(*(expand(identified(docs), search, fields) for search in searches)).distinct()
+    with interim_steps(docs.sparkSession) as save:
+        items = expand(
+            benchmark.selectExpr("bigint(item_id) AS item_id", "ifnull(text, '') AS text"), _normal, "normal string"
+        )
+        items = items.where("normal <> ''").distinct()
+        items = save(items.selectExpr("monotonically_increasing_id() AS item", "item_id", "normal AS wording"))
+        fields = ", ".join(map(" ".join, _PIECE_FIELDS.items()))
+        pieces = save(expand(items.selectExpr("item", "wording AS text"), partial(_cut, matching=matching), fields))
+
+        summary = docs.sparkSession.sparkContext.broadcast(_summarize(pieces, matching.filter_bits))
+        fields = "key long, place long, around binary"
+        hits = expand(identified(docs), lambda texts: _Scanner(*summary.value).hits(texts), fields)
+        close = hits.join(pieces.drop("head", "key_chars"), "key").mapInArrow(
+            _check_groups, "doc_id long, text_hash int, item long, beginning long"
+        )
+        suspects = save(close.distinct())
+        summary.unpersist()
+
+        texts = identified(
+            join_facts(docs.select("doc_id", "text"), save(suspects.select(*IDENTITY).distinct()), "left_semi")
+        )
+        stretches = _stretches(suspects.join(items, "item"), expand(texts.distinct(), _normal, "normal string"))
+        fields = "item_chars int, distance int, end long, passage string"
+        matches = expand(stretches, partial(_verify, matching=matching), fields, "wording", "opening")
+        closest = first_per_group(matches, [*IDENTITY, "item"], ["distance", "end"], "item_id", "item_chars", "passage")
+        return save_step(closest.select(*IDENTITY, "item_id", "item_chars", "distance", "passage"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -75,105 +105,129 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return join_facts(docs, contaminated, "left_anti")
 
 
-def _shards(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int, str]]]:
-    shard, size = [], 0
-    for item_id, text in benchmark.selectExpr("bigint(item_id)", "text").toLocalIterator():
-        if len(item := normalize(text or "")) < matching.min_chars:
-            continue
-        if shard and size + len(item) > matching.shard_chars:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, item))
-        size += len(item)
-    yield shard
-
-
-class _PieceIndex:
-    """The pieces of some items. Per piece: its item, its place there, its group and its place in that."""
-
-    def __init__(self, items: list[str], matching: Matching):
-        numbers: dict[str, list[int]] = defaultdict(list)
-        pieces, groups = [], []
-        for item, text in enumerate(items):
-            count = matching.budget(text) + 1
-            cuts = [len(text) * index // count for index in range(count + 1)]
-            for members in batched(range(count), max(_GROUP_CHARS // (len(text) // count + 1), 1)):
-                opening = cuts[members[0]]
-                for piece in members:
-                    numbers[text[cuts[piece] : cuts[piece + 1]]].append(len(pieces))
-                    pieces.append((item, cuts[piece], len(groups), cuts[piece] - opening))
-                groups.append((text[opening : cuts[members[-1] + 1]][:_GROUP_CHARS], len(members) - 1))
-
-        self.item, self.place_in_item, self.group, self.place_in_group = np.array(pieces).T
-        self.group_length, self.group_budget = np.array([(len(text), budget) for text, budget in groups]).T
-        self.group_places = np.zeros((len(groups), _ALPHABET), np.uint64)
-        for places, (text, _) in zip(self.group_places, groups):
-            np.bitwise_or.at(places, _symbols(text), 1 << np.arange(len(text), dtype=np.uint64))
-        self.automaton = ahocorasick.Automaton()
-        for piece, equal_pieces in numbers.items():
-            self.automaton.add_word(piece, (len(piece) - 1, equal_pieces))
-        self.automaton.make_automaton()
-
-    def candidates(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Each exact hit whose group is within its budget: where it is, the item, where that would begin."""
-        symbols = _symbols(text)
-        hits = ((last - span, piece) for last, (span, pieces) in self.automaton.iter(text) for piece in pieces)
-        for some in batched(hits, _HITS_AT_ONCE):
-            place, piece = np.array(some).T
-            group = self.group[piece]
-            length, budget = self.group_length[group], self.group_budget[group]
-            start, table = place - self.place_in_group[piece] - budget, group * _ALPHABET
-            matches = (
-                self.group_places.take(table + symbols.take(start + step, mode="clip"))
-                for step in range(np.max(length + 2 * budget))
-            )
-            close = np.min(list(edit_distance.last_row(matches, length.astype(np.uint64), False)), axis=0) <= budget
-            found = np.column_stack([place, self.item[piece], place - self.place_in_item[piece]])
-            yield from found[close].tolist()
-
-
-def _symbols(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] & _ALPHABET - 1
-
-
-@dataclass
-class _Search:
-    """Searches texts for one shard of the benchmark, which each task indexes once."""
-
-    shard: Broadcast
-    matching: Matching
-
-    @cached_property
-    def index(self) -> _PieceIndex:
-        return _PieceIndex([item for _, item in self.shard.value], self.matching)
-
-    def __call__(self, raw_texts: pa.Array) -> tuple[list[int], Columns]:
-        texts = [normalize(text) for text in raw_texts.to_pylist()]
-        bounds = bounds_of([len(text) + 1 for text in texts])
-        beginnings: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for place, item, beginning in self.index.candidates("\n".join(texts)) if self.shard.value else ():
-            row = int(bounds.searchsorted(place, "right")) - 1
-            beginnings[row, item].add(beginning - int(bounds[row]))
-
-        rows, matches = [], []
-        for (row, item), places in beginnings.items():
-            item_id, wording = self.shard.value[item]
-            if closest := _closest_passage(wording, texts[row], sorted(places), self.matching.budget(wording)):
+def _normal(texts: pa.Array) -> tuple[np.ndarray, Columns]:
+    return np.arange(len(texts)), {"normal": list(map(normalize, texts.to_pylist()))}
+
+
+def _symbols(text: str, padding: int = 0) -> np.ndarray:
+    """A byte per character, with `padding` before them and enough after them to read a key anywhere."""
+    return np.pad(np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] & _ALPHABET - 1, (padding, padding + 16))
+
+
+def _keys(symbols: np.ndarray, places: np.ndarray | slice, length: int) -> np.ndarray:
+    """A hash of the `length` symbols from each place on. Its high bits are the good ones."""
+    keys = np.uint64(length)
+    for skipped in range(0, length, 8):
+        eight_at = np.ndarray(len(symbols) - 15, "<u8", symbols, skipped, strides=1)
+        keys = (eight_at[places] & np.uint64(256 ** min(length - skipped, 8) - 1)) + mix(np.atleast_1d(keys))
+        keys *= GOLDEN_RATIO
+    return keys
+
+
+def _cut(items: pa.Array, matching: Matching) -> tuple[list[int], Columns]:
+    """The `_PIECE_FIELDS` of each piece."""
+    rows, pieces = [], []
+    for row, text in enumerate(items.to_pylist()):
+        count, symbols = matching.budget(text) + 1, _symbols(text)
+        cuts = [len(text) * index // count for index in range(count + 1)]
+        for members in batched(range(count), max(_GROUP_CHARS // (len(text) // count + 1), 1)):
+            opening = cuts[members[0]]
+            group = symbols[opening : cuts[members[-1] + 1]][:_GROUP_CHARS].tobytes()
+            for start, end in ((cuts[piece], cuts[piece + 1]) for piece in members):
+                lengths = min(end - start, _HEAD_CHARS), min(end - start, _KEY_CHARS)
+                head, key = (_keys(symbols, slice(start, start + 1), length).view(np.int64)[0] for length in lengths)
                 rows.append(row)
-                matches.append((item_id, len(wording), *closest))
-        return rows, {name: [match[field] for match in matches] for field, name in enumerate(_FIELDS)}
-
-
-def _closest_passage(item: str, text: str, beginnings: list[int], budget: int) -> tuple[int, str] | None:
-    """Check the stretches around the supposed beginnings, each character at most once."""
-    stretches: list[list[int]] = []
-    for beginning in beginnings:
-        if not stretches or beginning - budget > stretches[-1][1]:
-            stretches.append([max(beginning - budget, 0), 0])
-        stretches[-1][1] = beginning + len(item) + budget
-    closest = None
-    for opening, closing in stretches:
-        distance, start, end = edit_distance.best_match(item, text[opening:closing])
-        if distance <= budget:
-            closest, budget = (distance, text[opening + start : opening + end]), distance - 1
-    return closest
+                pieces.append((head, key, lengths[1], start, group, start - opening, len(members) - 1))
+    return rows, dict(zip(_PIECE_FIELDS, map(list, zip(*pieces))))
+
+
+def _summarize(pieces: DataFrame, filter_bits: int) -> tuple[np.ndarray, list[int], int]:
+    """The fields of a `_Scanner`, as plain values: a broadcast cannot carry a class to the executors."""
+    slots = pieces.selectExpr("explode(array(head, key)) AS hash")
+    slots = slots.selectExpr(f"shiftrightunsigned(hash, {64 - filter_bits}) AS slot", "slot div 64 AS word")
+    filled = aggregate(slots, ["word"], "bit_or(shiftleft(1L, int(slot % 64))) AS bits").toArrow()
+    words = np.zeros(1 << filter_bits - 6, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"]
+    lengths, budget = pieces.selectExpr("collect_set(key_chars)", "ifnull(max(group_budget), 0)").first()
+    return words.view(np.uint8), lengths, _GROUP_CHARS + budget
+
+
+@dataclass(frozen=True)
+class _Scanner:
+    """A bit for the head and the key of every piece, the `lengths` of the keys, and how far a group can `reach`."""
+
+    bits: np.ndarray
+    lengths: list[int]
+    reach: int
+
+    def hits(self, raw_texts: pa.Array) -> tuple[np.ndarray, Columns]:
+        """The `key` at each `place` that passes the filter, with the symbols `around` it."""
+        texts = list(map(normalize, raw_texts.to_pylist()))
+        bounds = bounds_of([len(text) + 1 for text in texts])
+        padded = _symbols("\n".join(texts), self.reach)
+        symbols, everywhere = padded[self.reach :], slice(bounds[-1] - 1)
+        heads = {min(length, _HEAD_CHARS) for length in self.lengths}
+        headed = {head: self._passing(_keys(symbols, everywhere, head)) for head in heads}
+        found = [np.zeros((2, 0), np.int64)]
+        for length in self.lengths:
+            places = headed[min(length, _HEAD_CHARS)]
+            keys = _keys(symbols, places, length)
+            found.append(np.stack([keys.view(np.int64), places])[:, self._passing(keys)])
+        keys, places = np.hstack(found)
+        rows = bounds.searchsorted(places, "right") - 1
+        around = sliding_window_view(padded, 2 * self.reach)[places]
+        around = binaries(around.ravel(), np.arange(len(places) + 1) * 2 * self.reach)
+        return rows, {"key": keys, "place": places - bounds[rows], "around": around}
+
+    def _passing(self, keys: np.ndarray) -> np.ndarray:
+        shift = 65 - len(self.bits).bit_length()
+        in_byte = self.bits.take((keys >> shift).view(np.int64))
+        maybe = np.flatnonzero(in_byte > 0)
+        return maybe[in_byte[maybe] >> (keys[maybe] >> shift - 3 & 7) & 1 > 0]
+
+
+def _check_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hits whose group is within its budget, each with the place where its item would begin."""
+    for batch in filter(len, batches):
+        groups = batch["group"].dictionary_encode()
+        symbols, bounds = raw_bytes(groups.dictionary)
+        lengths, group = np.diff(bounds), groups.indices.to_numpy()
+        places_of = np.zeros(len(lengths) * _ALPHABET, np.uint64)
+        cells = np.repeat(np.arange(len(lengths)) * _ALPHABET, lengths) + symbols
+        np.add.at(places_of, cells, 1 << ranges(0, lengths).astype(np.uint64))
+
+        around, edges = raw_bytes(batch["around"])
+        length, budget = lengths[group], batch["group_budget"].to_numpy()
+        start = (edges[:-1] + edges[1:]) // 2 - batch["place_in_group"].to_numpy() - budget
+        matches = (
+            places_of.take(group * _ALPHABET + around.take(start + step, mode="clip"))
+            for step in range(np.max(length + 2 * budget))
+        )
+        close = np.min(list(edit_distance.last_row(matches, length.astype(np.uint64), False)), axis=0) <= budget
+        beginning = batch["place"].to_numpy() - batch["place_in_item"].to_numpy()
+        yield batch.select([*IDENTITY, "item"]).append_column("beginning", pa.array(beginning)).filter(close)
+
+
+def _stretches(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `text` from `opening` on that holds any match with a suspected beginning. Close ones share a stretch."""
+    placed = suspects.selectExpr("*", "floor(beginning / length(wording)) AS section")
+    sections = aggregate(
+        placed,
+        [*IDENTITY, "item", "item_id", "wording", "section"],
+        "greatest(min(beginning) - length(wording), 0) AS opening",
+        "max(beginning) + 2 * length(wording) AS closing",
+    )
+    return lookup(sections, texts, IDENTITY, "inner").selectExpr(
+        *IDENTITY, "item", "item_id", "wording", "opening", "substr(normal, opening + 1, closing - opening) AS text"
+    )
+
+
+def _verify(texts: pa.Array, items: pa.Array, openings: pa.Array, matching: Matching) -> tuple[list[int], Columns]:
+    rows, matches = [], []
+    for row, (text, item, opening) in enumerate(zip(texts.to_pylist(), items.to_pylist(), openings.to_pylist())):
+        distance, start, end = edit_distance.best_match(item, text)
+        if distance <= matching.budget(item):
+            rows.append(row)
+            matches.append((len(item), distance, opening + end, text[start:end]))
+    names = ("item_chars", "distance", "end", "passage")
+    return rows, {name: [match[field] for match in matches] for field, name in enumerate(names)}

@@ -32,10 +32,10 @@ def test_many_pairs_at_once_match_the_table():
     assert np.min(list(rows), axis=0).tolist() == [levenshtein(*pair, anywhere=True) for pair in zip(patterns, texts)]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(0.25, shard_chars=400), Matching(0.0)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(0.25, filter_bits=6), Matching(0.0)])
 def test_every_match_within_the_budget_is_found_and_no_other(spark, matching):
     author = Author(6)
-    items = [normalize(author.prose(length)) for length in (5, 9, 14, 22, 40)]
+    items = [normalize(author.prose(length)) for length in (2, 5, 9, 14, 22, 40)]
     texts = []
     for item in items * 12:
         edits = author.choice([0, matching.budget(item), matching.budget(item) + 2, 2 * matching.budget(item)])
@@ -50,7 +50,7 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, matching):
     benchmark = spark.createDataFrame(enumerate(items), BENCHMARK)
     found = sorted(find_benchmark_items(table(spark, enumerate(texts)), benchmark, matching).collect())
     assert [(row.doc_id, row.item_id, row.distance) for row in found] == expected
-    assert 20 < len(expected) < len(texts)
+    assert 20 < len({doc_id for doc_id, _, _ in expected}) < len(texts)
     for row in found:
         assert row.passage in texts[row.doc_id] and levenshtein(items[row.item_id], row.passage) == row.distance
 
@@ -64,12 +64,32 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir, sam
     assert sum(row.contaminated for row in rows) <= 1.2 * len(quoting)
 
 
+def test_short_items_are_sought_like_any_other(spark):
+    items = ["Who wrote Hamlet?", "日本の首都はどこですか", "2+2=4", "ß"]
+    texts = ["so, who wrote hamlet ?", "問題:日本の首都はどこですか。", "2+2=4", "2+2=5 and who wrote Macbeth?", "GROSS"]
+    found = find_benchmark_items(table(spark, enumerate(texts)), spark.createDataFrame(enumerate(items), BENCHMARK))
+    assert tuples(found, "doc_id", "item_id", "distance") == [(0, 0, 1), (1, 1, 0), (2, 2, 0), (4, 3, 0)]
+
+
+def test_a_larger_benchmark_broadcasts_no_more(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: sizes.append(value[0].nbytes) or broadcast(value)
+    )
+    author = Author(5)
+    items = [(item_id, author.prose(30)) for item_id in range(3000)]
+    for count in (3, 3000):
+        found = find_benchmark_items(table(spark, items[::1000]), spark.createDataFrame(items[:count], BENCHMARK))
+        assert tuples(found, "doc_id", "item_id") == [(item_id, item_id) for item_id in range(0, count, 1000)]
+    assert sizes == [2 ** Matching().filter_bits // 8] * 2
+
+
 def test_odd_rows_and_odd_items(spark):
     item = "Which of the seven gears turns fastest, and why?"
     leaks = [(60, Author(7).prose(90_000) + " WHICH of the\n\nseven gear turns  fastest and why"), (None, item)] * 2
     across_two_documents = [(61, item[:25]), (62, item[25:])]
     docs = with_clashes(table(spark, odd_rows() + across_two_documents + leaks), "item_id", "distance")
-    benchmark = spark.createDataFrame([(None, item), (None, item), (1, None), (2, " "), (3, "th")], BENCHMARK)
+    benchmark = spark.createDataFrame([(None, item), (None, item), (1, None), (2, " ")], BENCHMARK)
     assert tuples(find_benchmark_items(docs, benchmark), "doc_id", "item_id", "distance") == [
         (None, None, 0),
         (60, None, 3),
