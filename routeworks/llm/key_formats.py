@@ -41,6 +41,14 @@ def opens_like_key(data: bytes) -> bool:
     return data.startswith(_OPENSSH_MAGIC) or bool(_DER_OPENING.match(data))
 
 
+def declared_size(data: bytes) -> int:
+    """How many bytes a key that `opens_like_key` has at least, by the lengths among these first ones."""
+    if data.startswith(_OPENSSH_MAGIC):
+        return _openssh_size(data)
+    further = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + further + (int.from_bytes(data[2 : 2 + further]) if further else data[1])
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The format and the length in bytes of a private key with which `data` begins."""
     try:
@@ -112,15 +120,23 @@ def _der_key(data: memoryview) -> tuple[str, int] | None:
     return None
 
 
-def _openssh_key(data: bytes) -> tuple[str, int]:
-    """After the magic come cipher, derivation and its options, a count, the public keys, the private part."""
+def _openssh_key(data: bytes) -> tuple[str, int] | None:
+    return ("openssh", size) if (size := _openssh_size(data)) <= len(data) else None
+
+
+def _openssh_size(data: bytes) -> int:
+    """After the magic come cipher, derivation and its options, a count, the public keys, the private part.
+
+    A string that lies beyond the data counts with the four bytes of its length.
+    """
+
+    def number_at(place: int) -> int:
+        return int.from_bytes(data[place : place + 4]) if place + 4 <= len(data) else 0
 
     def skip_strings(place: int, count: int) -> int:
-        for _ in range(count):
-            place += 4 + int.from_bytes(data[place : place + 4])
-            if place > len(data):
-                raise ValueError("The string is longer than the key")
-        return place
+        while count and place < len(data):
+            place, count = place + 4 + number_at(place), count - 1
+        return place + 4 * count
 
     place = skip_strings(len(_OPENSSH_MAGIC), 3)
-    return "openssh", skip_strings(place + 4, int.from_bytes(data[place : place + 4]) + 1)
+    return skip_strings(place + 4, number_at(place) + 1)

@@ -5,8 +5,7 @@ decodes to one whose nested lengths all add up, and as a token only if its heade
 """
 
 import re
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +35,6 @@ _KEY_ENCODINGS = (
     (r"(?:30|6[Ff]70)", r"[0-9A-Fa-f]", 4, key_formats.from_hex),
 )
 _DIGITS_AFTER_OPENING = 28
-# Room for 64 KiB in wrapped hex; a 16384-bit RSA key has 9.
-_LONGEST_KEY_TEXT = 1 << 18
 
 PATTERN_KINDS = tuple(_PATTERNS)
 KINDS = (*PATTERN_KINDS, *_PARSED, "private_key")
@@ -93,15 +90,30 @@ def _by_parsing(text: str) -> Iterator[Secret]:
 def _private_keys(text: str) -> Iterator[Secret]:
     """The span ends where the key's own lengths say, whatever follows it."""
     for opening, digit, bits, decode in _KEY_ENCODINGS:
-        wrapped = re.compile(f"{digit}+(?:{_LINE_BREAK}{digit}+)*")
         end = 0
         for candidate in re.finditer(f"{opening}(?=({digit}{{{_DIGITS_AFTER_OPENING}}}))", text):
             start = candidate.start()
-            if start < end or not key_formats.opens_like_key(decode(candidate[0] + candidate[1])):
+            if start < end or not key_formats.opens_like_key(data := decode(candidate[0] + candidate[1])):
                 continue
-            written = wrapped.match(text, start, start + _LONGEST_KEY_TEXT)[0]
-            if key := key_formats.private_key(decode(re.sub(_LINE_BREAK, "", written))):
-                name, size = key
-                digits = re.finditer(f"{_LINE_BREAK}?{digit}", written)
-                end = start + next(islice(digits, (8 * size - 1) // bits, None)).end()
-                yield Secret("private_key", start, end, name)
+            data, stop = _read_key(text, start, data, digit, bits, decode)
+            if key := key_formats.private_key(data):
+                end = stop
+                yield Secret("private_key", start, end, key[0])
+
+
+def _read_key(text: str, start: int, opening: bytes, digit: str, bits: int, decode: Callable) -> tuple[bytes, int]:
+    """As many bytes as the key at `start` declares, however they are spread over lines, and where they end."""
+    next_digits = re.compile(f"{_LINE_BREAK}?({digit}{{1,256}})")
+    digits, place, size = "", start, key_formats.declared_size(opening)
+    while (missing := -(-8 * size // bits) - len(digits)) <= len(text) - place:
+        if missing <= 0:
+            data = decode(digits)
+            if (size := key_formats.declared_size(data)) <= len(data):
+                return data, place
+        elif found := next_digits.match(text, place):
+            taken = found[1][:missing]
+            digits += taken
+            place = found.start(1) + len(taken)
+        else:
+            break
+    return b"", start
