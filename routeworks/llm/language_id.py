@@ -14,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeworks.functions.relational import aggregate, lookup
 from routeworks.llm import learning
-from routeworks.llm.documents import annotate
+from routeworks.llm.documents import annotate, interim_steps
 from routeworks.llm.learning import Linear
 from routeworks.llm.words import raw_bytes
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by family. Any other label forms a family of its own.
+# ISO 639-1 codes by family. The families of other labels are learnt.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -34,8 +35,8 @@ FAMILIES = {
     "austronesian": ("id", "jv", "ms", "tl"),
 }
 
-# Bounds the counts that are collected and the model, which has a machine for each pair of classes.
-MAX_LANGUAGES = 200
+# There is a machine for each pair of families, so other labels are grouped into at most so many.
+LEARNT_FAMILIES = 16
 
 _HASH_BITS = 12
 _WIDTH = 1 << _HASH_BITS
@@ -119,27 +120,42 @@ def fit_language_model(
     """Learn from the `text` and `lang` of at most `max_examples` distinct texts, shared evenly by the languages.
 
     Rows without a language or without a letter are ignored. Texts are drawn by their hash, so the model
-    depends neither on ids nor on row order, and a text with many copies counts once.
+    depends neither on ids nor on row order, and a text with many copies counts once. A language with fewer
+    texts than its share keeps them all. There may be any number of languages; each gets a text before any
+    gets a second.
     """
     usable = examples.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").selectExpr(
         "lang", "text", f"{learning.draw('text', 'lang')} AS draw"
     )
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"More than {MAX_LANGUAGES} languages")
-    rates = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, max_examples / len(sizes) / size)))
-    drawn = usable.where(F.col("draw") < rates[F.col("lang")]) if sizes else usable
-    profiled = annotate(drawn, lambda texts: {"profile": learning.pack(_profiles(texts))}, "profile binary")
-    sample = learning.lowest_draws(profiled.drop("text"), max_examples)
-
-    family_of = {language: family for family, members in families.items() for language in members}
+    with interim_steps(examples.sparkSession) as save:
+        draws = save(usable.select("lang", "draw").distinct())
+        sizes = aggregate(draws, ["lang"], "count(*) AS texts", "min(draw) AS lowest")
+        # Draws are spread evenly, so this is about a text's place among those of its language.
+        chosen = lookup(draws, sizes, ["lang"]).orderBy(F.expr("(draw - lowest) * texts"), "draw").limit(max_examples)
+        drawn = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+        profiled = annotate(drawn, lambda texts: {"profile": learning.pack(_profiles(texts))}, "profile binary")
+        sample = learning.lowest_draws(profiled.drop("text"), max_examples)
+
     features = learning.unpack([row.profile for row in sample], _WIDTH)
     language = np.array([row.lang for row in sample], object)
-    family = np.array([family_of.get(row.lang, row.lang) for row in sample], object)
+    family_of = {member: family for family, members in families.items() for member in members}
+    unlisted = {name: features[language == name].mean(axis=0) for name in sorted(set(language) - family_of.keys())}
+    family_of |= {member: min(members) for members in _kindred(unlisted, LEARNT_FAMILIES) for member in members}
+    family = np.array([family_of[name] for name in language], object)
     relatives = {name: Tournament.fit(features[family == name], language[family == name]) for name in set(family)}
     return LanguageModel(Tournament.fit(features, family), relatives)
 
 
+def _kindred(profiles: dict[str, np.ndarray], most: int) -> list[list[str]]:
+    """At most `most` groups of languages, by halving them along the direction in which their profiles differ most."""
+    if min(len(profiles), most) <= 1:
+        return [list(profiles)] if profiles else []
+    centred = np.array(list(profiles.values())) - np.mean(list(profiles.values()), axis=0)
+    names = [name for _, name in sorted(zip(np.linalg.eigh(centred @ centred.T).eigenvectors[:, -1], profiles))]
+    halves = names[: len(names) // 2], names[len(names) // 2 :]
+    return [group for half in halves for group in _kindred({name: profiles[name] for name in half}, most // 2)]
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with `lang_pred`, its probability `score`, and `family_pred`, from the whole text alone.
 

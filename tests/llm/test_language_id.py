@@ -1,10 +1,13 @@
 """Telling families, and then languages, apart."""
 
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from routeworks.llm import learning, queries
+from routeworks.llm import language_id, learning, queries
 from routeworks.llm.language_id import Tournament, fit_language_model, identify_languages
 from tests.llm.corpus import SYLLABLES, Author, assert_clashes_survive, odd_rows, table, with_clashes
 from tests.results import tuples
@@ -69,3 +72,61 @@ def test_no_language_and_a_single_one(spark):
     for examples, expected in (([], ("und", 0)), ([("fi", "jotain")], ("fi", 1))):
         model = fit_language_model(spark.createDataFrame(examples, EXAMPLES))
         assert tuples(identify_languages(docs, model), "lang_pred", "score") == [expected]
+
+
+def plain_winners(features: np.ndarray, labels: np.ndarray, asked: np.ndarray) -> list[str]:
+    """The class with the most won duels, each machine solved exactly on its support vectors."""
+    wins = [Counter() for _ in asked]
+    for first, second in combinations(sorted(set(labels)), 2):
+        playing = np.isin(labels, [first, second])
+        signs = np.where(labels[playing] == first, 1.0, -1.0)
+        signed = np.column_stack([features[playing], np.ones(playing.sum())]) * signs[:, None]
+        support = signed
+        for _ in range(20):
+            weights = np.linalg.solve(support @ support.T + np.eye(len(support)) / 4, np.ones(len(support))) @ support
+            support = signed[signed @ weights < 1]
+        for tally, margin in zip(wins, asked @ weights[:-1] + weights[-1]):
+            tally[first if margin >= 0 else second] += 1
+    return [tally.most_common(1)[0][0] for tally in wins]
+
+
+def test_the_hierarchy_decides_like_plain_pairwise_machines(spark):
+    author = Author(9)
+    examples = [(lang, author.prose(40, lang)) for lang in SYLLABLES for _ in range(30)]
+    mixed = [f"{author.prose(40, most)} {author.prose(10, some)}" for most in SYLLABLES for some in SYLLABLES]
+    features, asked = (language_id._profiles(pa.array(texts)) for texts in ([text for _, text in examples], mixed))
+    language = np.array([lang for lang, _ in examples])
+    family = np.where(np.isin(language, ["de", "en"]), "germanic", "romance")
+    within = {name: plain_winners(features[family == name], language[family == name], asked) for name in set(family)}
+    expected = [(row, name, within[name][row]) for row, name in enumerate(plain_winners(features, family, asked))]
+    model = fit_language_model(spark.createDataFrame(examples, EXAMPLES))
+    found = identify_languages(table(spark, enumerate(mixed)), model)
+    assert tuples(found, "doc_id", "family_pred", "lang_pred") == expected
+
+
+def test_a_circle_of_wins_goes_to_the_likeliest_class():
+    for margins, winner in [((1, 1, -3), "c"), ((3, 1, -1), "a"), ((1, 3, -1), "b")]:
+        pairs = zip([(0, 1), (1, 2), (0, 2)], margins)
+        tournament = Tournament(
+            np.array(list("abc")), {pair: learning.Linear(np.zeros(1), bias) for pair, bias in pairs}
+        )
+        assert tournament.play(np.zeros((1, 1)))[0] == [winner]
+
+
+def test_hundreds_of_languages_are_learnt_and_a_rare_one_keeps_its_texts(spark, monkeypatch):
+    author, samples, lowest_draws = Author(3), [], learning.lowest_draws
+    monkeypatch.setattr(learning, "lowest_draws", lambda *given: samples.append(lowest_draws(*given)) or samples[0])
+    vocabularies = {
+        f"x{number}": ["".join(author.choices("abcdefghiklmnoprstu", k=5)) for _ in range(9)] for number in range(210)
+    }
+
+    def text(lang: str) -> str:
+        return " ".join(author.choices(vocabularies[lang], k=25))
+
+    examples = [(lang, text(lang)) for lang in vocabularies for _ in range({"x0": 4, "x1": 2000}.get(lang, 30))]
+    model = fit_language_model(spark.createDataFrame(examples, EXAMPLES), max_examples=1260)
+    shares = Counter(row.lang for row in samples[0])
+    assert shares.total() == 1260 and len(shares) == 210 and shares["x0"] == 4 and shares["x1"] < 15
+    assert len(model.languages) == language_id.LEARNT_FAMILIES
+    found = tuples(identify_languages(table(spark, enumerate(map(text, vocabularies))), model), "doc_id", "lang_pred")
+    assert np.mean([lang == f"x{doc_id}" for doc_id, lang in found]) > 0.95
