@@ -6,7 +6,6 @@ Decoding looks the pieces up in a literal array and concatenates them.
 """
 
 import base64
-import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,15 +33,15 @@ _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Splitting a block of texts takes many times its size, and a task has two Python workers.
 BLOCK_BYTES = 9 << 19
 
-# The fold copies a word's pieces for every merge. Longer words get the same merges from a heap.
-MAX_FOLDED_BYTES = 256
-
 # In the fold a piece is one number: the rank of its merge with the next piece, then its place, then its id.
 # The least number is thus the next merge. Spark slices and joins arrays far more slowly than it shifts bits.
 _FIELD_BITS = 20
 _ID_MASK, _PLACE_AND_ID_MASK = (1 << _FIELD_BITS) - 1, (1 << 2 * _FIELD_BITS) - 1
 _NO_MERGE = 1 << _FIELD_BITS
 
+# Spark copies the pieces even in a turn that passes, so turns come in sets that can pass as one.
+_TURNS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -74,7 +73,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     texts = in_large_tasks(docs).selectExpr("doc_id", f"{TEXT} AS text")
     blocks = texts.mapInArrow(lambda rows: _split(rows, vocabulary), block)
-    each_word = f"transform(new_words, word -> IF(size(word) > {MAX_FOLDED_BYTES}, word, {_fold_merges('word')}))"
+    each_word = f"transform(new_words, word -> {_fold_merges('word')})"
     merged = blocks.withColumn("new_words", F.expr(let("rank_maps", _rank_maps(vocabulary), each_word)))
     return merged.mapInArrow(_spell, StructType([StructField("doc_id", doc_id), *StructType.fromDDL("ids array<int>")]))
 
@@ -114,58 +113,79 @@ def _token(piece: str) -> str:
     return f"int({piece} & {_ID_MASK}L)"
 
 
+def _rank(piece: str) -> str:
+    return f"int(shiftright({piece}, {2 * _FIELD_BITS}))"
+
+
+def _pieces(ids: str) -> str:
+    """SQL for the pieces of these ids. A place that overflows its field wraps; `_merge_each` reads none."""
+    placed = f"shiftleft(bigint(place & {_ID_MASK}), {_FIELD_BITS}) | id"
+    return f"transform({ids}, (id, place) -> {_merge_rank('id', f'get({ids}, place + 1)')} | {placed})"
+
+
 def _fold_merges(word: str) -> str:
     """SQL for the ids of a word, given those of its bytes: merge the lowest, leftmost pair while there is one.
 
-    A merge changes only its own piece and the one before it. A word of n bytes is done within n turns.
+    A turn takes all occurrences of that pair, so a long word needs about a turn per rank that occurs in it, and
+    never more than it has bytes. Finished pieces are inverted, which tells the remaining turns to pass.
     """
-    placed_token = f"(shiftleft(place, {_FIELD_BITS}) | token)"
+    occurs_again = f"token = {_rank('array_min(array_remove(pieces, lowest))')}"
+    merge = f"""CASE
+        WHEN token = {_NO_MERGE} THEN transform(pieces, piece -> ~piece)
+        WHEN {occurs_again} OR size(pieces) > {_ID_MASK} THEN {_merge_each()}
+        ELSE {_merge_one()}
+    END"""
+    turn = let("lowest", "array_min(pieces)", let("token", _rank("lowest"), merge))
+    turns = f"array_repeat(0, least(size(so_far), {_TURNS_AT_ONCE}))"
+    some_turns = f"aggregate({turns}, so_far, (pieces, turn) -> IF(pieces[0] < 0, pieces, {turn}))"
+    return f"""aggregate(
+        sequence(0, size({word}), {_TURNS_AT_ONCE}),
+        {_pieces(word)},
+        (so_far, taken) -> IF(so_far[0] < 0, so_far, {some_turns}),
+        pieces -> transform(pieces, piece -> {_token("~piece")}))"""
+
+
+def _merge_one() -> str:
+    """SQL for the `pieces` once the pair at the place of `lowest` is `token`. Only two ranks change."""
+    placed_token = f"shiftleft(bigint(place), {_FIELD_BITS}) | token"
     merged = f"{_merge_rank('token', _token('get(pieces, place + 2)'))} | {placed_token}"
     before = f"{_merge_rank(_token('pieces[place]'), 'token')} | (pieces[place] & {_PLACE_AND_ID_MASK}L)"
-    best = f"shiftright(int(lowest & {_PLACE_AND_ID_MASK}L), {_FIELD_BITS})"
-    one_fewer = f"""transform(array_repeat({best}, size(pieces) - 1), (best, place) ->
+    best = f"int(shiftright(lowest & {_PLACE_AND_ID_MASK}L, {_FIELD_BITS}))"
+    return f"""transform(array_repeat({best}, size(pieces) - 1), (best, place) ->
         IF(place > best, pieces[place + 1] - {1 << _FIELD_BITS}L,
         IF(place = best, {merged},
         IF(place + 1 = best, {before},
         pieces[place]))))"""
-    merge = let("token", f"int(shiftright(lowest, {2 * _FIELD_BITS}))", f"IF(token < {_NO_MERGE}, {one_fewer}, pieces)")
-    return f"""aggregate(
-        {word},
-        transform({word}, (token, place) -> {_merge_rank("token", f"get({word}, place + 1)")} | {placed_token}),
-        (pieces, turn) -> {let("lowest", "array_min(pieces)", merge)},
-        pieces -> transform(pieces, piece -> {_token("piece")}))"""
-
-
-def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """What `_fold_merges` computes, in n log n time. Pieces are known by where they start and end."""
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(start: int | None, end: int | None) -> None:
-        if start is not None and end is not None and (rank := ranks.get(word[start:end])) is not None:
-            heapq.heappush(pairs, (rank, start, end))
-
-    for start in range(len(word) - 1):
-        offer(start, start + 2)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        if end_of.get(middle := end_of.get(start)) == end:
-            del end_of[middle], start_of[middle]
-            end_of[start], start_of[end] = end, start
-            offer(start_of.get(start), end)
-            offer(start, end_of.get(end))
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+
+
+def _merge_each() -> str:
+    """SQL for the `pieces` once the pairs that form `token` are merged, from the left and without overlap.
+
+    A merge may make a pair of lower rank, whose turn then comes first. The turn ends with the first that could.
+    """
+    marks = f"array_join(transform(pieces, piece -> IF({_rank('piece')} = token, '1', '0')), '')"
+    neighbours = (_token("get(pieces, place - 1)"), "token"), ("token", "token"), (
+        "token", _token("get(pieces, place + 2)")
+    )
+    lower = f"{_rank(f'least({", ".join(_merge_rank(*pair) for pair in neighbours)})')} < token"
+    last = f"array_min(transform(picks, (pick, place) -> IF(pick = '1' AND {lower}, place, size(picks))))"
+    ids = f"""array_compact(transform(pieces, (piece, place) -> CASE
+        WHEN place <= last_merge AND picks[place] = '1' THEN token
+        WHEN place <= last_merge + 1 AND get(picks, place - 1) = '1' THEN NULL
+        ELSE {_token("piece")}
+    END))"""
+    return let(
+        "picks", f"split(replace({marks}, '11', '10'), '')", let("last_merge", last, let("ids", ids, _pieces("ids")))
+    )
 
 
 def _starting_ids(words: pa.Array, tokens: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
-    """The ids of each word's bytes. A word that is one of the `tokens`, or too long to fold, starts out merged."""
+    """The ids of each word's bytes. A word that is one of the `tokens` starts out as that, as in tiktoken."""
     data, bounds = raw_bytes(words)
     id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     by_byte = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), id_of_byte[data])
-    finished = pc.is_in(words, tokens).to_numpy(zero_copy_only=False) | (np.diff(bounds) > MAX_FOLDED_BYTES)
-    spellings = words.filter(finished).to_pylist()
-    merged = [[ranks[word]] if word in ranks else _merge_by_heap(word, ranks) for word in spellings]
+    finished = pc.is_in(words, tokens).to_numpy(zero_copy_only=False)
+    merged = [[ranks[word]] for word in words.filter(finished).to_pylist()]
     choice = np.where(finished, len(words) + np.cumsum(finished) - 1, np.arange(len(words)))
     return pa.concat_arrays([by_byte, pa.array(merged, by_byte.type)]).take(choice)
 

@@ -34,9 +34,9 @@ def test_odd_rows_and_every_kind_of_character(spark, vocabulary):
     fragments = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u200b\ufeff", "  ", "'s", "'LL"]
     fragments += ["the", "Ünï", "²٣4", "日本", "👩\u200d👧", "\u0301", "?!"]
     texts = ["".join(dice.choices(fragments, k=dice.randrange(40))) for _ in range(300)]
-    texts += ["".join(dice.choices("etaoinsh", k=byte_bpe.MAX_FOLDED_BYTES + more)) for more in (-1, 0, 1, 3000)]
+    texts += ["".join(dice.choices("etaoinsh", k=length)) for length in (255, 256, 257, 3256, 9000)]
     texts += ["<|endoftext|>", "=" * 255, " " * 700 + "x", "".join(map(chr, range(0x530)))]
-    rows = [row for row in odd_rows() if row[1] != "x" * 100_000] + list(enumerate(texts))
+    rows = odd_rows() + list(enumerate(texts))
     assert_round_trip(with_clashes(table(spark, rows), "ids", "new_words"), rows, vocabulary)
 
 
