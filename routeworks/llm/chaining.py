@@ -1,17 +1,38 @@
-"""From the seeds that two texts share to aligned passages. Texts are lists of word hashes here."""
+"""From the seeds that two texts share to aligned passages. Texts are arrays of word hashes here."""
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from routeworks.llm import edit_distance
+from routeworks.llm.words import run_starts, window_hashes
 
 # A shared seed: where it begins in the text and in the source.
 Anchor = tuple[int, int]
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """Some `words` of a text, how many were `skipped` before them, and whether the text `goes_on` after them."""
+
+    words: np.ndarray
+    skipped: int = 0
+    goes_on: bool = False
+
+    @cached_property
+    def forwards(self) -> list[int]:
+        return self.words.tolist()
+
+    @cached_property
+    def backwards(self) -> list[int]:
+        return self.forwards[::-1]
+
+
 class Alignment(NamedTuple):
     start: int
     end: int
@@ -97,66 +118,173 @@ class Passages:
         if any(length // self.seed_words <= length // self.words_per_seeded_edit for length in lengths):
             raise ValueError("An edited passage of min_words could lie between two seeds")
 
-    def align(self, text: list[int], source: list[int], anchors: Sequence[Anchor]) -> Iterator[Alignment]:
-        """The passages of `text` that the anchors lead to. A chain within a known passage is not aligned again."""
-        covered = bytearray(len(text))
-        backwards = text[::-1], source[::-1]
-        for chain in collinear_chains(self._side_by_side(anchors), 2 * self.max_gap):
-            if covered.find(0, chain[0][0], chain[-1][0] + self.seed_words) < 0:
-                continue
-            for (start, source_start), last, edits in self._close_stretches(text, source, chain):
-                back, source_back, before = self._extend(*backwards, len(text) - start, len(source) - source_start)
-                end, source_end, after = self._extend(text, source, *last)
-                start, edits = len(text) - back, before + edits + after
-                if end - start >= max(self.min_words, self.words_per_edit * edits) and covered.find(0, start, end) >= 0:
-                    covered[start:end] = b"\1" * (end - start)
-                    yield Alignment(start, end, len(source) - source_back, source_end, edits)
-
-    def _side_by_side(self, anchors: Sequence[Anchor]) -> list[Anchor]:
-        """Of anchors that follow each other word by word in both texts, enough to cover the same words."""
-        known = set(anchors)
-        return [
-            (place, source)
-            for place, source in known
-            if place % self.seed_words == 0
-            or (place - 1, source - 1) not in known
-            or (place + 1, source + 1) not in known
-        ]
-
-    def _close_stretches(
-        self, text: list[int], source: list[int], chain: list[Anchor]
-    ) -> Iterator[tuple[Anchor, Anchor, int]]:
+    def dying_words(self, width: int) -> int:
+        """Within so many words an alignment breaks off, if the texts share no `width` of them in a row."""
+        return width * (self.words_per_edit * self.max_burst // (self.words_per_edit - width) + 1) + 1
+
+    def seeds(self, words: np.ndarray) -> np.ndarray:
+        """The hash of each run of `seed_words`."""
+        return window_hashes(words.astype(np.uint64), self.seed_words)[: max(len(words) - self.seed_words + 1, 0)]
+
+
+def diagonal_runs(places: np.ndarray, source_places: np.ndarray) -> list[tuple[Anchor, Anchor]]:
+    """The first and the last of each series of anchors that follow each other word by word in both texts."""
+    order = np.lexsort((places, source_places - places))
+    anchors = np.column_stack([places, source_places])[order]
+    firsts = run_starts(*(anchors.T - np.arange(len(anchors))))
+    lasts = np.append(firsts, len(anchors))[1:] - 1
+    return list(zip(map(tuple, anchors[firsts].tolist()), map(tuple, anchors[lasts].tolist())))
+
+
+class Aligner:
+    """Aligns two excerpts. It is `cut_short` once an alignment was still alive where one of them breaks off."""
+
+    def __init__(self, text: Excerpt, source: Excerpt, passages: Passages):
+        self.rule, self.cut_short = passages, False
+        self._excerpts = text, source
+        self._text, self._source = text.forwards, source.forwards
+        self._forwards = text.forwards, source.forwards, text.goes_on, source.goes_on
+        self._backwards = text.backwards, source.backwards, text.skipped > 0, source.skipped > 0
+
+    def may_align(self, start: int, end: int, source_start: int, source_end: int) -> bool:
+        """False if the two texts lose touch too near these stretches for any seed in them to become a passage."""
+        rule, size, source_size = self.rule, len(self._text), len(self._source)
+        lengths = end - start, source_end - source_start
+        after = self._in_touch(self._forwards, start, source_start, *lengths)
+        before = after and self._in_touch(self._backwards, size - end, source_size - source_end, *lengths)
+        if not before:
+            return True
+        least_in_source = rule.min_words - rule.min_words // rule.words_per_edit
+        return after[0] + before[0] - size >= rule.min_words and after[1] + before[1] - source_size >= least_in_source
+
+    def passages(self, stretches: Sequence[int], hints: Sequence[Anchor] = ()) -> list[Alignment]:
+        """The passages that the seeds shared by two stretches lead to. Each covers words that the earlier do not.
+
+        Chains come first. A run that they leave uncovered is then aligned alone, and so is each of the `hints`.
+        """
+        rule, covered, found, tried = self.rule, bytearray(len(self._text)), [], set()
+
+        def is_open(first: Anchor, last: Anchor) -> bool:
+            return covered.find(0, first[0], last[0] + rule.seed_words) >= 0
+
+        def take(first: Anchor, last: Anchor, edits: int = 0) -> None:
+            passage = None if (first, last, edits) in tried else self.passage(first, last, edits)
+            tried.add((first, last, edits))
+            if passage and covered.find(0, passage.start, passage.end) >= 0:
+                covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                found.append(passage)
+
+        runs = self._shared_runs(*stretches) if self.may_align(*stretches) else []
+        side_by_side = {
+            (place + step, source + step)
+            for (place, source), (last, _) in runs
+            for step in (*range(0, last - place, rule.seed_words), last - place)
+        }
+        for chain in collinear_chains([*side_by_side.union(hints)], 2 * rule.max_gap):
+            for stretch in self._close_stretches(chain) if is_open(chain[0], chain[-1]) else ():
+                take(*stretch)
+        for run in runs:
+            if is_open(*run):
+                take(*run)
+        for hint in hints:
+            take(hint, hint)
+        return found
+
+    def passage(self, first: Anchor, last: Anchor, edits: int = 0) -> Alignment | None:
+        """Extend what lies between two anchors, with so many edits, in both directions. None if that is no passage."""
+        size, source_size = len(self._text), len(self._source)
+        back, source_back, before = self._extend(self._backwards, size - first[0], source_size - first[1])
+        end, source_end, after = self._extend(self._forwards, *last)
+        start, edits = size - back, before + edits + after
+        if end - start < max(self.rule.min_words, self.rule.words_per_edit * edits):
+            return None
+        return Alignment(start, end, source_size - source_back, source_end, edits)
+
+    def _shared_runs(self, start: int, end: int, source_start: int, source_end: int) -> list[tuple[Anchor, Anchor]]:
+        """Each seed of the text's stretch is anchored at its first and its last occurrence in the source's."""
+        text, source = self._excerpts
+        ours, theirs = self.rule.seeds(text.words[start:end]), self.rule.seeds(source.words[source_start:source_end])
+        order = np.argsort(theirs, kind="stable")
+        lows, highs = (theirs.searchsorted(ours, side, order) for side in ("left", "right"))
+        once, again = np.flatnonzero(highs > lows), np.flatnonzero(highs > lows + 1)
+        return diagonal_runs(
+            start + np.append(once, again), source_start + order[np.append(lows[once], highs[again] - 1)]
+        )
+
+    def _close_stretches(self, chain: list[Anchor]) -> Iterator[tuple[Anchor, Anchor, int]]:
         """Align the gaps of a chain and cut it where the texts part: first anchor, last anchor, edits."""
         first, edits = chain[0], 0
         for left, right in pairwise(chain):
-            in_gap = edit_distance.distance(text[left[0] : right[0]], source[left[1] : right[1]])
-            if in_gap > (right[0] - left[0]) / self.words_per_edit + self.max_burst:
+            in_gap = edit_distance.distance(self._text[left[0] : right[0]], self._source[left[1] : right[1]])
+            if in_gap > (right[0] - left[0]) / self.rule.words_per_edit + self.rule.max_burst:
                 yield first, left, edits
                 first, edits = right, 0
             else:
                 edits += in_gap
         yield first, chain[-1], edits
 
-    def _extend(self, text: list[int], source: list[int], start: int, source_start: int) -> tuple[int, int, int]:
+    def _in_touch(
+        self, direction: tuple, start: int, source_start: int, length: int, source_length: int
+    ) -> Anchor | None:
+        """How far any alignment from two stretches can go in each text; None if that is beyond the excerpts.
+
+        After a `burst` of words that the other text lacks so far, every alignment has broken off.
+        """
+        text, source, text_goes_on, source_goes_on = direction
+        burst, end, source_end = self.rule.dying_words(1), start + length, source_start + source_length
+        ours, theirs = set(text[start : end + burst]), set(source[source_start : source_end + burst])
+        while True:
+            if not theirs.isdisjoint(text[end : end + burst]):
+                end += burst
+                ours.update(text[end : end + burst])
+            elif not ours.isdisjoint(source[source_end : source_end + burst]):
+                source_end += burst
+                theirs.update(source[source_end : source_end + burst])
+            else:
+                break
+        if (text_goes_on and end + burst > len(text)) or (source_goes_on and source_end + burst > len(source)):
+            return None
+        end = min(end, len(text))
+        while end > start and text[end - 1] not in theirs:
+            end -= 1
+        return end, source_end
+
+    def _extend(self, direction: tuple, start: int, source_start: int) -> tuple[int, int, int]:
         """Align onwards while it pays (Zhang et al., 2000): the best end in each text, and the edits to there.
 
         For each number of edits, only the furthest place reached with each shift between the texts is kept.
         """
+        text, source, text_goes_on, source_goes_on = direction
+        size, source_size = len(text), len(source)
+        edit_cost, drop = self.rule.words_per_edit, self.rule.words_per_edit * self.rule.max_burst
         best_score, best = start, (start, source_start, 0)
         reached = {source_start - start: start}
         for edits in count():
             onward: dict[int, int] = {}
             for shift, place in reached.items():
-                limit = min(len(text), len(source) - shift)
+                limit = size if size + shift < source_size else source_size - shift
                 while place < limit and text[place] == source[place + shift]:
                     place += 1
-                score = place - self.words_per_edit * edits
-                if place > limit or score < best_score - self.words_per_edit * self.max_burst:
+                score = place - edit_cost * edits
+                if place > limit or score < best_score - drop:
                     continue
+                if place == limit:
+                    self.cut_short |= (text_goes_on and place == size) or (
+                        source_goes_on and place + shift == source_size
+                    )
                 if score > best_score:
                     best_score, best = score, (place, place + shift, edits)
                 for next_shift, next_place in ((shift, place + 1), (shift - 1, place + 1), (shift + 1, place)):
-                    onward[next_shift] = max(onward.get(next_shift, 0), next_place)
-            if not (reached := onward):
+                    if onward.get(next_shift, -1) < next_place:
+                        onward[next_shift] = next_place
+            if not (reached := onward) or (not edits and self._parts(text, source, *best[:2])):
                 break
         return best
+
+    def _parts(self, text: list[int], source: list[int], place: int, source_place: int) -> bool:
+        """Whether the texts share no two words in a row from here on for so long that no edit could pay."""
+        if self.rule.words_per_edit <= 2:
+            return False
+        ahead = self.rule.dying_words(2)
+        ours, theirs = text[place : place + ahead], source[source_place : source_place + ahead]
+        return len(ours) == len(theirs) == ahead and set(pairwise(ours)).isdisjoint(pairwise(theirs))

@@ -1,189 +1,277 @@
-"""Find the source of an edited passage among all earlier holders of its seeds.
+"""Find the source of a passage among all earlier holders of its seeds, if the first holders were not it.
 
-Stretches whose seeds first occur in the same part of the same document form a crowd, so the later holders
-of a seed all meet in one. Those with uncovered words are compared with one holder per distinct surrounding
-text, block against block. The copies of a common passage are covered already and seek nothing, so their
-crowd is linear; that of a common line, which stays uncovered, is quadratic in its number of blocks.
+Stretches whose seeds first occur in the same part of one document form a crowd, so the later holders of a seed
+all meet in one. A member with uncovered words is a seeker. Three steps, each on what the last one left:
+
+1. Each gram around a member is looked up among those of the crowd's earlier members. If all of them together
+   have too few for a passage (see `reach`), none is a source. That settles a common line, in linear time.
+2. The first holders of a seeker's grams are aligned with it. That settles a common passage.
+3. Any seeker that is left is compared with every earlier member, block against block.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from routeworks.functions.ordering import Store
 from routeworks.functions.relational import aggregate, first_per_group, lookup, union_all
-from routeworks.llm.chaining import Passages
-from routeworks.llm.documents import IDENTITY, Columns, expand, join_facts, save_step
-from routeworks.llm.words import Words, binaries, bounds_of, ranges, raw_bytes, window_hashes
+from routeworks.llm import reach
+from routeworks.llm.chaining import Aligner, Anchor, Excerpt, Passages, diagonal_runs
+from routeworks.llm.documents import interim_steps
+from routeworks.llm.excerpts import Excerpts, align_stretches, with_excerpts
+from routeworks.llm.first_holders import Entries, earliest, tell_blocks
+from routeworks.llm.words import bounds_of, ranges, run_starts, window_hashes
 
-BLOCK_ROWS = 4096
+# The seeds of a document make a crowd for every so many places, and so many members make a block.
+PART_WORDS = 64
+BLOCK_ROWS = 1024
 
-_CONTEXT_FIELDS = "crowd long, skipped int, context binary, uncovered array<int>"
-_ANCHOR_FIELDS = "doc_id long, text_hash int, source_id long, source_hash int, place int, source_place int"
-_HOLDER_BITS = np.uint64((1 << 24) - 1)
-_BIGRAM_SLOTS = 4096
+_MEMBER = ["crowd", "doc", "start", "end"]
+_SLOTS = 1 << 13
 
 
-def pairs_by_holders(
-    texts: DataFrame, pairs: DataFrame, covered: DataFrame, passages: Passages, block_rows: int
+def search_holders(
+    stretches: DataFrame, found: DataFrame, corpus: DataFrame, passages: Passages, block_rows: int, save: Store
 ) -> DataFrame:
-    """Per document and earlier `source`, the `anchors` of passages that add to what the `pairs` have `covered`."""
-    rows = join_facts(texts, save_step(_open_stretches(pairs, covered, passages)), "inner").select("fact.*", "text")
-    members = save_step(expand(rows, partial(_contexts, passages=passages), _CONTEXT_FIELDS, "stretches", "covered"))
-    struct = StructType.fromDDL(_ANCHOR_FIELDS)
-    schema = to_arrow_schema(struct)
-
-    def compare(block: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in _anchors(block, passages)], schema)
-
-    anchors = _blocks(members, block_rows).groupBy("crowd", "across", "down").applyInArrow(compare, struct)
-    anchors = anchors.selectExpr("*", "struct(source_id AS doc_id, source_hash AS text_hash) AS source")
-    return aggregate(anchors, [*IDENTITY, "source"], "collect_set(struct(place, source_place)) AS anchors")
-
-
-def _open_stretches(pairs: DataFrame, covered: DataFrame, passages: Passages) -> DataFrame:
-    """Per document, its anchored `stretches` in those crowds where one of them does not lie in a passage."""
-    part = passages.min_words
-    anchors = pairs.selectExpr(*IDENTITY, "source", "inline(anchors)").selectExpr(
-        *IDENTITY,
-        "place",
-        f"xxhash64(source, source_place div {part}) AS crowd",
-        f"(place - source_place % {part}) div {part} AS lane",
+    """The passages `found`, and those that cover further words of the `stretches` between seeds and first holders."""
+    members = save(_members(stretches, found, save))
+    leads = _screen(members, corpus, passages, block_rows, save)
+    slack = passages.seed_words
+    shifted = leads.selectExpr("*", f"start + shift - {slack} AS source_start", f"end + shift + {slack} AS source_end")
+    found = union_all(found, align_stretches(shifted, corpus, passages, save))
+
+    seekers = save(_with_open_words(leads.select(*_MEMBER).distinct(), found).where("open_start < open_end"))
+    hinted = _compare_all(seekers, members, corpus, passages, block_rows, save).selectExpr(
+        "*",
+        f"start + {passages.seed_words} AS end",
+        f"source_start + {passages.seed_words} AS source_end",
+        "array(array(start, source_start)) AS hints",
     )
-    stretches = aggregate(
-        anchors, [*IDENTITY, "crowd", "lane"], "min(place) AS start", f"max(place) + {passages.seed_words} AS end"
+    return union_all(found, align_stretches(hinted, corpus, passages, save))
+
+
+def _with_open_words(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Add `open_start` and `open_end`: what is left of each stretch without the passages that cover its ends."""
+    covered = aggregate(
+        found,
+        ["doc"],
+        "sort_array(collect_set(struct(start, end))) AS rising",
+        "sort_array(collect_set(struct(end, start)), false) AS falling",
     )
-    settled = "exists(covered, span -> span.first_word <= start AND end <= span.first_word + span.n_words) IS TRUE"
-    stretches = lookup(stretches, covered, IDENTITY).selectExpr("* EXCEPT (lane, covered)", f"{settled} AS settled")
-    stretches = save_step(stretches)
-    crowds = aggregate(stretches, ["crowd"], "count(*) > 1 AND NOT every(settled) AS is_open").where("is_open")
-    members = lookup(stretches, crowds, ["crowd"], "left_semi")
-    by_document = aggregate(members, IDENTITY, "collect_list(struct(crowd, start, end)) AS stretches")
-    return lookup(by_document, covered, IDENTITY)
-
-
-def _blocks(members: DataFrame, block_rows: int) -> DataFrame:
-    """Each seeker and each holder of a crowd meet in one block. Only the seekers have `uncovered` words."""
-    seekers = members.where("size(uncovered) > 0")
-    holders = save_step(first_per_group(members, ["crowd", "context"], IDENTITY, "skipped"))
-    blocks = f"int(ceil(count(*) / {block_rows}))"
-    grids = lookup(
-        aggregate(seekers, ["crowd"], f"{blocks} AS height"),
-        aggregate(holders, ["crowd"], f"{blocks} AS width"),
-        ["crowd"],
-        "inner",
+    forwards = "aggregate(rising, start, (place, span) -> if(span.start <= place, greatest(place, span.end), place))"
+    backwards = "aggregate(falling, end, (place, span) -> if(span.end >= place, least(place, span.start), place))"
+    return stretches.join(covered, "doc", "left").selectExpr(
+        *stretches.columns, f"coalesce({forwards}, start) AS open_start", f"coalesce({backwards}, end) AS open_end"
     )
-    draw = "hash(doc_id, text_hash, skipped)"
-    seekers, holders = (lookup(side, grids, ["crowd"], "inner") for side in (seekers, holders))
-    return union_all(
-        seekers.selectExpr("*", f"pmod({draw}, height) AS down", "explode(sequence(0, width - 1)) AS across"),
-        holders.selectExpr("*", f"pmod({draw}, width) AS across", "explode(sequence(0, height - 1)) AS down"),
-    ).drop("height", "width")
-
-
-def _contexts(
-    texts: pa.Array, stretches: pa.Array, covered: pa.Array, passages: Passages
-) -> tuple[np.ndarray, Columns]:
-    """Each stretch amid its surroundings, as 32-bit word hashes, and where in those its uncovered words are."""
-    words, margin = Words.of(texts), 2 * passages.min_words
-    rows, covered_rows = (
-        np.repeat(np.arange(len(texts)), lists.value_lengths().fill_null(0).to_numpy())
-        for lists in (stretches, covered)
+
+
+def _members(stretches: DataFrame, found: DataFrame, save: Store) -> DataFrame:
+    """The stretches that seek or precede a seeker in their crowd. What a text repeats from itself only offers."""
+    crowded = stretches.selectExpr("*", f"xxhash64(source, source_start div {PART_WORDS}) AS crowd")
+    opened = _with_open_words(crowded, found).selectExpr(
+        *_MEMBER, "open_start", "if(source < doc, open_end, 0) AS open_end"
     )
-    first_words, lengths = (field.to_numpy() for field in covered.flatten().flatten())
-    is_free = np.ones(len(words.starts), bool)
-    is_free[ranges(words.bounds[covered_rows] + first_words, lengths)] = False
-
-    crowds, starts, ends = (field.to_numpy() for field in stretches.flatten().flatten())
-    skipped = np.maximum(starts - margin, 0)
-    sizes = np.minimum(ends + margin, words.counts[rows]) - skipped
-    hashes = words.hashes().astype(np.uint32)[ranges(words.bounds[rows] + skipped, sizes)]
-    free = is_free[ranges(words.bounds[rows] + starts, ends - starts)]
-    places = ranges(starts - skipped, ends - starts)[free].astype(np.int32)
-    return rows, {
-        "crowd": crowds,
-        "skipped": skipped,
-        "context": binaries(hashes, bounds_of(sizes)),
-        "uncovered": pa.ListArray.from_arrays(bounds_of(free)[bounds_of(ends - starts)].astype(np.int32), places),
-    }
-
-
-def _anchors(block: pa.Table, passages: Passages) -> Iterator[tuple]:
-    """Align each seeker with the earlier holders, oldest first, until its stretch is covered or none is left."""
-    # A document's seekers come before its holders, so that it is never its own source.
-    rows = sorted(
-        block.to_pylist(),
-        key=lambda row: (row["doc_id"] is not None, row["doc_id"], row["text_hash"], not row["uncovered"]),
+    opened = save(opened)
+    last_seeker = "max(doc) FILTER (WHERE open_start < open_end) AS last_seeker"
+    crowds = aggregate(opened, ["crowd"], "min(doc) AS first_member", last_seeker).where("first_member < last_seeker")
+    return lookup(opened, crowds, ["crowd"], "inner").where("doc <= last_seeker").select(*opened.columns)
+
+
+def _screen(members: DataFrame, corpus: DataFrame, passages: Passages, block_rows: int, save: Store) -> DataFrame:
+    """The seekers that may have a source, each with the first holders of its grams: a `source` and its `shift`.
+
+    Small crowds share a block. A large one is spread over several, which tell each other about their grams.
+    """
+    margin, n_blocks = reach.telling_margin(passages), math.ceil(2 * (members.count() + 1) / block_rows)
+    pieces = aggregate(members, ["crowd"], f"ceil(count(*) / {block_rows}) AS pieces")
+    block = f"pmod(xxhash64(crowd, pmod(xxhash64(doc, start), pieces)), {n_blocks}) AS block"
+    placed = save(lookup(members, pieces, ["crowd"]).selectExpr("*", block))
+    with interim_steps(members.sparkSession) as save_for_now:
+        spread = with_excerpts(placed.where("pieces > 1"), corpus, margin)
+        spread = save_for_now(spread.repartition("block").sortWithinPartitions("block"))
+        told = tell_blocks(spread, lambda rows: _grams(rows, passages)[2], 2 * margin * spread.count(), save_for_now)
+        blocks = with_excerpts(placed, corpus, margin).groupBy("block").cogroup(told.groupBy("block"))
+        fields = ", ".join(f"{name} long" for name in (*_MEMBER, "source", "shift"))
+        return save(blocks.applyInArrow(lambda rows, heard: _leads(rows, heard, passages), fields))
+
+
+def _grams(members: pa.Table | pa.RecordBatch, passages: Passages) -> tuple[Excerpts, np.ndarray, Entries]:
+    excerpts = Excerpts.of(members["excerpt"])
+    return excerpts, *excerpts.entries(
+        reach.gram_words(passages), members["doc"].to_numpy(), members["crowd"].to_numpy()
+    )
+
+
+def _open_seeds(members: pa.Table, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Per member, the place of its first seed with an open word, and the number of such seeds."""
+    start, end, open_start, open_end = (members[name].to_numpy() for name in ("start", "end", "open_start", "open_end"))
+    first = np.maximum(start, open_start - passages.seed_words + 1)
+    return first, np.where(open_start < open_end, np.minimum(end - passages.seed_words + 1, open_end) - first, 0)
+
+
+def _leads(members: pa.Table, told: pa.Table, passages: Passages) -> pa.Table:
+    excerpts, starts, entries = _grams(members, passages)
+    _, holders, holder_places = earliest(entries, told)
+    marks = np.zeros(len(excerpts.words), bool)
+    marks[starts] = holders < entries[1]
+
+    width, (first, counts) = reach.gram_words(passages), _open_seeds(members, passages)
+    rows, seeds = np.repeat(np.arange(len(members)), counts), ranges(first + excerpts.offsets, counts)
+    held = np.all([marks[seeds + step] for step in range(passages.seed_words - width + 1)], axis=0)
+    rows, cores = rows[held], seeds[held] + [[0], [passages.seed_words]]
+    margin = reach.telling_margin(passages)
+    hopeful = np.unique(rows[reach.may_reach(marks, width, cores, excerpts.extents[:, rows], margin, passages)])
+
+    nearby = np.stack([first - passages.min_words, first + counts + passages.min_words]) + excerpts.offsets
+    low, high = starts.searchsorted(nearby.clip(*excerpts.extents)[:, hopeful])
+    rows, grams = np.repeat(hopeful, high - low), ranges(low, high - low)
+    leads = np.stack([rows, holders[grams], holder_places[grams] - entries[2][grams]])[:, marks[starts[grams]]]
+    _, distinct = np.unique(leads // [[1], [1], [passages.seed_words]], axis=1, return_index=True)
+    rows, sources, shifts = leads[:, distinct]
+    return pa.table({name: members[name].take(rows) for name in _MEMBER} | {"source": sources, "shift": shifts})
+
+
+def _compare_all(
+    seekers: DataFrame, members: DataFrame, corpus: DataFrame, passages: Passages, block_rows: int, save: Store
+) -> DataFrame:
+    """The seeds from which seekers align with earlier members.
+
+    The first of the members with equal surroundings stands for all. Only if an alignment leaves these undecided
+    do the others get that seed too, since they may go on differently.
+    """
+    margin = reach.telling_margin(passages)
+    offering = save(lookup(members, seekers.select("crowd").distinct(), ["crowd"], "left_semi"))
+    shape = "excerpt.skipped > 0, excerpt.goes_on, start - excerpt.skipped, end - start"
+    surroundings = f"xxhash64(crowd, excerpt.words, {shape})"
+    offering = save(with_excerpts(offering, corpus, margin).selectExpr("*", f"{surroundings} AS surroundings"))
+    first_of_kind = save(first_per_group(offering, ["crowd", "surroundings"], ["doc", "start"], "end", "excerpt"))
+    blocks = f"ceil(count(*) / {block_rows})"
+    heights = aggregate(seekers, ["crowd"], f"{blocks} AS height")
+    grids = lookup(heights, aggregate(first_of_kind, ["crowd"], f"{blocks} AS width"), ["crowd"])
+    seekers, holders = (
+        lookup(side, grids, ["crowd"]) for side in (with_excerpts(seekers, corpus, margin), first_of_kind)
     )
-    holders = [row for row in rows if not row["uncovered"]]
-    index = _HolderIndex([holder["context"] for holder in holders], passages)
-    for seeker, earlier in zip(rows, np.cumsum([not row["uncovered"] for row in rows])):
-        if not (seeker["uncovered"] and earlier):
-            continue
-        text, left = np.frombuffer(seeker["context"], np.uint32), seeker["uncovered"]
-        for number in index.candidates(text, left[0], left[-1], earlier):
-            holder, first = holders[number], max(left[0] - passages.seed_words + 1, 0)
-            source = np.frombuffer(holder["context"], np.uint32)
-            seeds = _run_hashes(text[first : left[-1] + passages.seed_words], passages.seed_words)
-            here, there = np.nonzero(seeds[:, None] == _run_hashes(source, passages.seed_words))
-            anchors, n_left = list(zip((here + first).tolist(), there.tolist())), len(left)
-            for found in passages.align(text.tolist(), source.tolist(), anchors):
-                left = [place for place in left if not found.start <= place < found.end]
-            if len(left) < n_left:
-                pair = [side[key] for side in (seeker, holder) for key in IDENTITY]
-                yield from ((*pair, place + seeker["skipped"], other + holder["skipped"]) for place, other in anchors)
-            if not left:
-                break
-
-
-def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    return window_hashes(words.astype(np.uint64), width)[: max(len(words) - width + 1, 0)]
-
-
-class _HolderIndex:
-    """Tells which contexts are worth an alignment. It rules out only those that cannot yield a passage."""
-
-    def __init__(self, contexts: list[bytes], passages: Passages):
-        data, bounds = raw_bytes(pa.array(contexts, pa.binary()))
-        words = data.view(np.uint32).astype(np.uint64)
-        owners = np.repeat(np.arange(len(contexts), dtype=np.uint64), np.diff(bounds) // 4)
-        self.passages = passages
-        # An alignment ends with a seed, or with enough equal words to pay for the edit before them.
-        self.end_words = min(passages.seed_words, passages.words_per_edit)
-        runs = np.sort(window_hashes(words, self.end_words) & ~_HOLDER_BITS | owners)
-        self.runs = np.delete(runs, np.flatnonzero(runs[1:] == runs[:-1]))
-        self.bigrams = np.zeros((len(contexts), _BIGRAM_SLOTS), bool)
-        self.bigrams[owners, window_hashes(words, 2) % _BIGRAM_SLOTS] = True
-
-    def candidates(self, text: np.ndarray, first: int, last: int, earlier: int) -> np.ndarray:
-        """Those of the `earlier` holders that may share a passage with some word from `first` to `last` in it."""
-        holders = self._sharing_an_end(text, earlier)
-        return holders[self._within_budget(text, first, last, holders)] if len(holders) else holders
-
-    def _sharing_an_end(self, text: np.ndarray, earlier: int) -> np.ndarray:
-        """The two ends of a passage lie far apart, so the most common shorter stretch need not be looked up."""
-        runs = _run_hashes(text, self.end_words) & ~_HOLDER_BITS
-        starts = self.runs.searchsorted(runs)
-        counts = self.runs.searchsorted(runs | np.uint64(earlier)) - starts
-        totals, apart = bounds_of(counts), self.passages.min_words - self.end_words
+    draw, tile = "xxhash64(doc, start)", ["crowd", "down", "across"]
+    seekers = seekers.selectExpr("*", f"pmod({draw}, height) AS down", "explode(sequence(0, width - 1)) AS across")
+    holders = holders.selectExpr("*", f"pmod({draw}, width) AS across", "explode(sequence(0, height - 1)) AS down")
+    names = ("doc", "start", "surroundings", "offset", "is_passage")
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        hints = np.array(list(_Holders(offered, passages).hints(asking)), np.int64).reshape(-1, len(names))
+        return pa.table(dict(zip(names, hints.T)))
+
+    tiles = seekers.drop("height", "width").groupBy(*tile).cogroup(holders.drop("height", "width").groupBy(*tile))
+    hints = tiles.applyInArrow(compare, ", ".join(f"{name} long" for name in names))
+    sources = union_all(first_of_kind.selectExpr("*", "1L AS is_passage"), offering.selectExpr("*", "0L AS is_passage"))
+    sources = sources.selectExpr("surroundings", "is_passage", "doc AS source", "start AS held_from")
+    met = lookup(hints, sources, ["surroundings", "is_passage"], "inner").where("source < doc")
+    return met.selectExpr("doc", "source", "start", "held_from + offset AS source_start")
+
+
+class _Holders:
+    """A block of members, indexed to tell which of them are worth an alignment."""
+
+    def __init__(self, members: pa.Table, passages: Passages):
+        members = members.sort_by([("doc", "ascending"), ("start", "ascending")])
+        self.rule, self.width = passages, reach.gram_words(passages)
+        self.excerpts, self.docs = Excerpts.of(members["excerpt"]), members["doc"].to_numpy()
+        self.stretches = (np.stack([members["start"], members["end"]]) - self.excerpts.skipped).T.tolist()
+        self.surroundings, numbers = members["surroundings"].to_numpy(), np.arange(len(members))
+        grams = self.excerpts.entries(self.width, numbers)[1]
+        grams = grams[:, run_starts(*grams[:2])]
+        self.grams, self.gram_holders, _ = grams[:, np.argsort(grams[0])]
+        self.bigrams = np.zeros((_SLOTS, len(members)), bool)
+        self.bigrams[self._bigram_slots(self.excerpts.words), self.excerpts.per_word(numbers)] = True
+        self.source, self.seeds = cache(self.excerpts.__getitem__), passages.seeds(self.excerpts.words)
+        burst, (starts, ends) = passages.dying_words(1), np.transpose(self.stretches) + self.excerpts.bounds[:-1]
+        self.before, self.within, self.after = map(
+            self._words_of, pairwise([starts - burst, starts, ends, ends + burst])
+        )
+
+    def hints(self, seekers: pa.Table) -> Iterator[tuple[int, ...]]:
+        """Align each seeker with the earlier holders, oldest first, until its open words are covered."""
+        excerpts, (firsts, counts) = Excerpts.of(seekers["excerpt"]), _open_seeds(seekers, self.rule)
+        for row, seeker in enumerate(seekers.select(["doc", "open_start", "open_end"]).to_pylist()):
+            text = excerpts[row]
+            start = int(firsts[row]) - text.skipped
+            end = start + int(counts[row]) + self.rule.seed_words - 1
+            seeds = self.rule.seeds(text.words[start:end])
+            left = set(range(seeker["open_start"] - text.skipped, seeker["open_end"] - text.skipped))
+            for number in self._candidates(text, start, end, seeker["doc"]):
+                for (here, there), is_passage in self._fruitful_seeds(text, start, seeds, number, left):
+                    offset = there - self.stretches[number][0]
+                    yield seeker["doc"], here + text.skipped, self.surroundings[number], offset, is_passage
+                if not left:
+                    break
+
+    def _fruitful_seeds(
+        self, text: Excerpt, start: int, seeds: np.ndarray, number: int, left: set[int]
+    ) -> Iterator[tuple[Anchor, bool]]:
+        """The seeds whose passage takes words from `left`, and those that only wider excerpts can judge."""
+        source_start, source_end = self.stretches[number]
+        theirs = self.seeds[self.excerpts.bounds[number] :][source_start : source_end - self.rule.seed_words + 1]
+        here, there = np.nonzero(seeds[:, None] == theirs)
+        longest_first = sorted(diagonal_runs(here + start, there + source_start), key=lambda run: run[0][0] - run[1][0])
+        for first, last in longest_first:
+            if left.isdisjoint(range(first[0], last[0] + self.rule.seed_words)):
+                continue
+            aligner = Aligner(text, self.source(number), self.rule)
+            if passage := aligner.passage(first, last):
+                left.difference_update(range(passage.start, passage.end))
+            if passage or aligner.cut_short:
+                yield first, passage is not None
+
+    def _candidates(self, text: Excerpt, start: int, end: int, doc: int) -> Iterator[int]:
+        """The earlier holders that no test rules out. They are tested in growing lots, since one often suffices."""
+        holders = self._leaving_the_stretch(text.words, start, end, self._sharing_an_end(text.words, doc))
+        width = min(2, self.width)
+        for lot in np.split(holders, [16, 128]):
+            close = [
+                number
+                for number in lot.tolist()
+                if Aligner(text, self.source(number), self.rule).may_align(start, end, *self.stretches[number])
+            ]
+            if close:
+                marks = self.bigrams[self._bigram_slots(text.words), np.array(close)[:, None]]
+                marks[:, len(text.words) - width + 1 :] = False
+                rows, margin = np.arange(len(close)) * len(text.words), reach.telling_margin(self.rule)
+                cores, extents = rows + [[start], [end]], rows + [[0], [len(text.words)]]
+                yield from compress(close, reach.may_reach(marks.ravel(), width, cores, extents, margin, self.rule))
+
+    def _sharing_an_end(self, words: np.ndarray, doc: int) -> np.ndarray:
+        """A passage has shared grams far apart, so the most common shorter stretch of them need not be looked up."""
+        grams = window_hashes(words.astype(np.uint64), self.width).view(np.int64)[: len(words) - self.width + 1]
+        lows = self.grams.searchsorted(grams)
+        counts = self.grams.searchsorted(grams, "right") - lows
+        totals, apart = bounds_of(counts), self.rule.min_words - self.width
         common = (totals[apart:] - totals[: len(totals) - apart]).argmax()
         counts[common : common + apart] = 0
-        return np.flatnonzero(np.bincount((self.runs[ranges(starts, counts)] & _HOLDER_BITS).astype(np.int64)))
-
-    def _within_budget(self, text: np.ndarray, first: int, last: int, holders: np.ndarray) -> np.ndarray:
-        """An edit spoils two bigrams at most, so one that a holder lacks costs half an edit. Scores are doubled."""
-        rule = self.passages
-        shared = self.bigrams[holders[:, None], _run_hashes(text, 2) % _BIGRAM_SLOTS]
-        gains = np.where(shared, 2, 2 - rule.words_per_edit)
-        burst = 2 * (rule.words_per_edit * (rule.max_burst + 1) + rule.seed_words)
-        for outwards in (gains[:, last:], gains[:, :first][:, ::-1]):
-            scores = outwards.cumsum(axis=1)
-            outwards[np.maximum.accumulate(scores, axis=1) - scores > burst] = -2 * len(text)
-        # Word `i` opens bigram `i`; a stretch has one word more than it has bigrams.
-        after = gains.cumsum(axis=1)
-        lowest, span = np.minimum.accumulate(after - gains, axis=1), max(rule.min_words - 2, 0)
-        return (after[:, span:] - lowest[:, : after.shape[1] - span] >= -2).any(axis=1)
+        distinct = run_starts(lows, counts)
+        listed = self.gram_holders[ranges(lows[distinct], counts[distinct])]
+        return np.flatnonzero(np.bincount(listed)[: self.docs.searchsorted(doc)])
+
+    def _leaving_the_stretch(self, words: np.ndarray, start: int, end: int, holders: np.ndarray) -> np.ndarray:
+        """The first step of `Aligner.may_align` for many holders at once: does either fringe have a shared word?"""
+        burst, slots = self.rule.dying_words(1), words % _SLOTS
+        before, within, after = (
+            slots[max(low, 0) : high] for low, high in pairwise([start - burst, start, end, end + burst])
+        )
+        met = [self.before[[*{*before, *within}]], self.within[[*{*before, *after}]], self.after[[*{*within, *after}]]]
+        return holders if end - start >= self.rule.min_words else holders[np.vstack(met).any(axis=0)[holders]]
+
+    def _words_of(self, spans: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Per slot and holder, whether a word of that slot lies in the holder's span."""
+        low, high = np.clip(spans, *self.excerpts.extents)
+        present = np.zeros((_SLOTS, len(low)), bool)
+        present[
+            self.excerpts.words[ranges(low, high - low)] % _SLOTS, np.repeat(np.arange(len(low)), high - low)
+        ] = True
+        return present
+
+    def _bigram_slots(self, words: np.ndarray) -> np.ndarray:
+        return window_hashes(words.astype(np.uint64), min(2, self.width)) % _SLOTS

@@ -1,52 +1,43 @@
 """Remove long passages that an earlier document has too, verbatim or lightly edited.
 
-Every seed is joined to its first occurrence only, so a passage that a million documents share makes a
-million pairs rather than their square. The seeds of each pair are chained and aligned; see `chaining`.
-
-A short seed can lead to a document that has just a fragment of the passage. What is left uncovered that
-way is sought once more with seeds as long as a passage, whose first occurrence is always a source.
-That settles the verbatim passages; edited ones are then sought among the other `seed_holders`.
+Every run of `seed_words` is a seed and is joined to its first occurrence (see `first_holders`), so a passage that
+a million documents share makes a million pairs rather than their square. The seeds of each pair are chained and
+aligned (see `chaining` and `excerpts`). A first holder may have just a fragment of the passage, so what is left
+uncovered is then sought among the other `seed_holders`.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routeworks.functions.relational import aggregate, lookup, union_all
+from routeworks.functions.ordering import Store
+from routeworks.functions.relational import aggregate
 from routeworks.llm.chaining import Passages
-from routeworks.llm.documents import IDENTITY, Columns, attach, expand, identified, join_facts, save_step
-from routeworks.llm.seed_holders import BLOCK_ROWS, pairs_by_holders
-from routeworks.llm.words import Words, bounds_of, ranges, window_hashes
+from routeworks.llm.documents import IDENTITY, Columns, attach, expand, interim_steps, join_facts, save_step
+from routeworks.llm.excerpts import STRETCH, STRETCH_FIELDS, Excerpts, align_stretches, hashed_corpus
+from routeworks.llm.first_holders import Entries, earliest, is_repeat, tell_blocks
+from routeworks.llm.seed_holders import BLOCK_ROWS, PART_WORDS, search_holders
+from routeworks.llm.words import Words, bounds_of
 
 _SPAN = ("start", "end", "source_start", "source_end", "n_words", "edits")
-_ALIGNMENT = (*_SPAN, "first_word")
-_SEED_FIELDS = "place int, seed long"
-_RUN_FIELDS = f"{_SEED_FIELDS}, opener long, start int, end int"
-_RUN_KEY = ["seed", "opener"]
-# Seeds take several times the room of their texts, so they are shuffled one share after the other.
-_SEED_SHARES = 3
 
 
 def find_repeated_passages(docs: DataFrame, passages: Passages = Passages(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per passage that a document shares with an earlier one, its source.
 
     Beside the document's `IDENTITY` come `start` and `end` in code points, the same for `source_id`, and
-    the passage's `n_words` and word `edits`. Words lie between ASCII white space and compare exactly.
-    The passages may overlap. They cover every run of `min_words` that an earlier document has verbatim.
-    `Passages` tells which edited ones are found. `block_rows` bounds the stretches that are compared at once.
-    """
-    texts = docs.select("doc_id", "text")
-    seeds = union_all(*(_repeated_seeds(docs, passages, share) for share in range(_SEED_SHARES)))
-    pairs = save_step(_pairs_by_seeds(seeds))
-    found = save_step(_aligned(texts, pairs, passages))
+    the passage's `n_words` and word `edits`. Words lie between ASCII white space and compare by a 32-bit hash.
 
-    uncovered = save_step(_uncovered_runs(texts, pairs, found, passages))
-    found = union_all(found, save_step(_repeated_runs(texts, seeds, uncovered, passages)))
-
-    further = save_step(pairs_by_holders(texts, pairs, save_step(_covered(found)), passages, block_rows))
-    return union_all(found, save_step(_aligned(texts, further, passages))).drop("first_word")
+    The passages may overlap. They cover every seed from which an alignment with any earlier document grows into
+    a passage, and so every run of `min_words` that one has verbatim; `Passages` tells which edits leave a seed.
+    A long text with many sources is never sent whole to each. `block_rows` bounds the stretches compared at once.
+    """
+    with interim_steps(docs.sparkSession) as save:
+        corpus = save(hashed_corpus(docs, passages.min_words))
+        stretches = _repeated_stretches(corpus, passages, save)
+        found = align_stretches(stretches.where("source < doc"), corpus, passages, save)
+        found = save(search_holders(stretches, found, corpus, passages, block_rows, save).distinct())
+        return save_step(_in_code_points(found, corpus, docs, save))
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -75,146 +66,58 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     )
 
 
-def _with_text(texts: DataFrame, facts: DataFrame) -> DataFrame:
-    return join_facts(texts, facts, "inner").select("fact.*", "text")
-
-
-def _covered(found: DataFrame) -> DataFrame:
-    return aggregate(found, IDENTITY, "collect_set(struct(first_word, n_words)) AS covered")
-
-
-def _repeated_seeds(docs: DataFrame, passages: Passages, share: int) -> DataFrame:
-    """Each occurrence of the seeds that have several. Most have one, so the bare hashes are counted first."""
-    seeds = expand(identified(docs), partial(_seeds, passages=passages, share=share), _SEED_FIELDS)
-    repeated = save_step(aggregate(seeds, ["seed"], "count(*) AS occurrences").where("occurrences > 1").select("seed"))
-    return save_step(seeds.join(repeated, "seed", "left_semi"))
-
-
-def _pairs_by_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document and `source` in which some of its seeds first occur, the `anchors` between them."""
-    origins = aggregate(seeds, ["seed"], "min(struct(doc_id, text_hash, place)) AS origin")
-    anchors = lookup(seeds, origins, ["seed"], "inner").selectExpr(
-        *IDENTITY, "struct(origin.doc_id, origin.text_hash) AS source", "place", "origin.place AS source_place"
-    )
-    return aggregate(
-        anchors.where("source <> struct(doc_id, text_hash)"),
-        [*IDENTITY, "source"],
-        "collect_set(struct(place, source_place)) AS anchors",
+def _repeated_stretches(corpus: DataFrame, passages: Passages, save: Store) -> DataFrame:
+    """The seeds that have occurred before, as stretches that each lead to one part of their first holder."""
+
+    def seeds(block: pa.Table | pa.RecordBatch) -> Entries:
+        return Excerpts.of(block["words"]).entries(passages.seed_words, block["doc"].to_numpy())[1]
+
+    def stretches(block: pa.Table, told: pa.Table) -> pa.Table:
+        firsts = earliest(entries := seeds(block), told)
+        repeats = np.flatnonzero(is_repeat(entries, firsts))
+        (_, doc, here), (_, source, there) = entries[:, repeats], firsts[:, repeats]
+        keys = {
+            "doc": doc, "source": source, "part": there // PART_WORDS, "lane": (here - there % PART_WORDS) // PART_WORDS
+        }
+        places = dict(zip(STRETCH[2:], (here, here + passages.seed_words, there, there + passages.seed_words)))
+        extremes = list(zip(places, ("min", "max", "min", "max")))
+        grouped = pa.table(keys | places).group_by(list(keys), use_threads=False).aggregate(extremes)
+        return grouped.select(["doc", "source", *map("_".join, extremes)]).rename_columns(STRETCH)
+
+    with interim_steps(corpus.sparkSession) as save_for_now:
+        blocks = corpus.select("block", "doc", "words")
+        told = tell_blocks(blocks, seeds, corpus.selectExpr("ifnull(sum(n_words), 0)").first()[0], save_for_now)
+        return save(blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(stretches, STRETCH_FIELDS))
+
+
+def _in_code_points(found: DataFrame, corpus: DataFrame, docs: DataFrame, save: Store) -> DataFrame:
+    """Name the documents of the passages, and look up where their first and last words lie. Each text is read once."""
+    edges = found.selectExpr(
+        "struct(*) AS passage",
+        """stack(4, 'start', doc, start, 'end', doc, end - 1,
+            'source_start', source, source_start, 'source_end', source, source_end - 1) AS (edge, holder, word)""",
     )
+    wanted = aggregate(edges, ["holder"], "collect_set(word) AS wanted")
+    wanted = save(wanted.join(corpus.selectExpr("doc AS holder", *IDENTITY), "holder"))
+    worded = join_facts(docs.select("doc_id", "text"), wanted, "inner").select("fact.*", "text")
+    places = save(expand(worded, _word_places, "word long, opens int, closes int", "wanted").distinct())
 
+    def at(edge: str, value: str, name: str) -> str:
+        return f"max({value}) FILTER (WHERE edge = '{edge}') AS {name}"
 
-def _uncovered_runs(texts: DataFrame, pairs: DataFrame, found: DataFrame, passages: Passages) -> DataFrame:
-    """The runs of `min_words` that the passages `found` do not cover, though all their seeds appeared earlier."""
-    anchored = aggregate(pairs, IDENTITY, "flatten(collect_list(anchors.place)) AS anchored")
-    rows = _with_text(texts, save_step(lookup(anchored, _covered(found), IDENTITY)))
-    return expand(rows, partial(_runs_left, passages=passages), _RUN_FIELDS, "anchored", "covered")
-
-
-def _repeated_runs(texts: DataFrame, seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
-    """Verbatim passages of `min_words` that cover those of the `runs` which an earlier document has.
-
-    Equal runs open with the same seed, so the corpus offers only the runs that open like a wanted one.
-    Runs are compared by their two hashes and need no alignment.
-    """
-    openers = save_step(runs.selectExpr("opener AS seed").distinct())
-    holders = save_step(aggregate(lookup(seeds, openers, ["seed"], "left_semi"), IDENTITY, "collect_set(seed) AS held"))
-    offered = expand(_with_text(texts, holders), partial(_runs_opened, passages=passages), _RUN_FIELDS, "held")
-    origins = aggregate(offered, _RUN_KEY, "min(struct(doc_id, text_hash, start, end)) AS origin")
-    repeated = lookup(runs, origins, _RUN_KEY, "inner")
-    repeated = repeated.where("struct(origin.doc_id, origin.text_hash) <> struct(doc_id, text_hash)")
-
-    # Of the runs that begin within one run's length, the first and the last cover all the others.
-    source = "origin.doc_id AS source_id, origin.start AS source_start, origin.end AS source_end"
-    run = f"struct(start, end, {source}, place AS first_word)"
-    stretches = repeated.selectExpr("*", f"place div {passages.min_words} AS stretch")
-    outermost = aggregate(stretches, [*IDENTITY, "stretch"], f"array_distinct(array(min({run}), max({run}))) AS ends")
-    return outermost.selectExpr(*IDENTITY, "inline(ends)", f"{passages.min_words} AS n_words", "0 AS edits")
-
-
-def _aligned(texts: DataFrame, pairs: DataFrame, passages: Passages) -> DataFrame:
-    """The `_ALIGNMENT` of each passage that the anchors of the pairs lead to."""
-    # One text per source, or a row that is often repeated would multiply with all the documents that quote it.
-    quoted = join_facts(texts, pairs.select("source.*").distinct(), "left_semi")
-    sources = identified(quoted).selectExpr("struct(doc_id, text_hash) AS source", "text")
-    sources = aggregate(sources, ["source"], "min(text) AS source_text")
-    with_both = lookup(_with_text(texts, pairs), sources, ["source"], "inner")
-    with_both = with_both.selectExpr("* EXCEPT (source)", "source.doc_id AS source_id")
-    fields = ", ".join(f"{name} int" for name in _ALIGNMENT)
-    return expand(with_both, partial(_align, passages=passages), fields, "source_text", "anchors").distinct()
-
-
-def _seeds_from(hashes: np.ndarray, passages: Passages) -> np.ndarray:
-    """Per word, the hash of the seed from there on."""
-    return window_hashes(hashes, passages.seed_words).view(np.int64)
-
-
-def _seeds(texts: pa.Array, passages: Passages, share: int) -> tuple[np.ndarray, Columns]:
-    """One share of all runs of `seed_words`. Any run may be the only one that the edits of a passage spare."""
-    words = Words.of(texts)
-    seeds = _seeds_from(words.hashes(), passages)
-    long_enough = np.repeat(words.counts >= passages.min_words, words.counts)
-    starts = np.flatnonzero(words.opens_window(passages.seed_words) & long_enough & (seeds % _SEED_SHARES == share))
-    rows = words.owners()[starts]
-    return rows, {"place": (starts - words.bounds[rows]).astype(np.int32), "seed": seeds[starts]}
-
-
-def _runs_left(
-    texts: pa.Array, anchored: pa.Array, covered: pa.Array, passages: Passages
-) -> tuple[np.ndarray, Columns]:
-    words = Words.of(texts)
-    hashes = words.hashes()
-    seeds = _seeds_from(hashes, passages)
-
-    def among_all_words(lists: pa.Array, places: pa.Array) -> np.ndarray:
-        return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy()) + places.to_numpy()
-
-    seen_before = np.isin(seeds, seeds[among_all_words(anchored, anchored.flatten())])
-    first_words, lengths = covered.flatten().flatten()
-    in_passage = np.zeros(len(hashes), bool)
-    in_passage[ranges(among_all_words(covered, first_words), lengths.to_numpy())] = True
-    may_repeat = _all_ahead(seen_before, passages.min_words - passages.seed_words + 1)
-    return _runs(words, hashes, seeds, may_repeat & ~_all_ahead(in_passage, passages.min_words), passages)
+    return aggregate(
+        edges.join(places, ["holder", "word"]),
+        ["passage"],
+        *(at("start", name, name) for name in IDENTITY),
+        at("source_start", "doc_id", "source_id"),
+        *(at(edge, "closes" if edge.endswith("end") else "opens", edge) for edge in STRETCH[2:]),
+    ).selectExpr("* EXCEPT (passage)", "int(passage.end - passage.start) AS n_words", "int(passage.edits) AS edits")
 
 
-def _runs_opened(texts: pa.Array, openers: pa.Array, passages: Passages) -> tuple[np.ndarray, Columns]:
+def _word_places(texts: pa.Array, wanted: pa.Array) -> tuple[np.ndarray, Columns]:
     words = Words.of(texts)
-    hashes = words.hashes()
-    seeds = _seeds_from(hashes, passages)
-    return _runs(words, hashes, seeds, np.isin(seeds, openers.flatten().to_numpy()), passages)
-
-
-def _runs(
-    words: Words, hashes: np.ndarray, openers: np.ndarray, wanted: np.ndarray, passages: Passages
-) -> tuple[np.ndarray, Columns]:
-    """The runs of `min_words` that begin at the `wanted` words, each as one long seed."""
-    starts = np.flatnonzero(wanted & words.opens_window(passages.min_words))
-    rows = words.bounds.searchsorted(starts, "right") - 1
-    code_points = bounds_of(words.data & 0xC0 != 0x80)
-    before = code_points[words.text_starts[rows]]
-    return rows, {
-        "place": (starts - words.bounds[rows]).astype(np.int32),
-        "seed": window_hashes(hashes, passages.min_words)[starts].view(np.int64),
-        "opener": openers[starts],
-        "start": (code_points[words.starts[starts]] - before).astype(np.int32),
-        "end": (code_points[words.ends[starts + passages.min_words - 1]] - before).astype(np.int32),
-    }
-
-
-def _all_ahead(flags: np.ndarray, width: int) -> np.ndarray:
-    """Whether the `width` flags from each one on are all set."""
-    totals = bounds_of(np.pad(flags, (0, width - 1)))
-    return totals[width:] - totals[:-width] == width
-
-
-def _align(texts: pa.Array, sources: pa.Array, anchors: pa.Array, passages: Passages) -> tuple[list[int], Columns]:
-    words, source_words = Words.of(texts), Words.of(sources)
-    hashes, source_hashes = (np.split(side.hashes(), side.bounds[1:-1]) for side in (words, source_words))
-    rows, spans = [], []
-    for row, shared in enumerate(anchors):
-        places = list(zip(*(side.to_numpy().tolist() for side in shared.values.flatten())))
-        for found in passages.align(hashes[row].tolist(), source_hashes[row].tolist(), places):
-            here = words.span(row, found.start, found.end)
-            there = source_words.span(row, found.source_start, found.source_end)
-            rows.append(row)
-            spans.append((*here, *there, found.end - found.start, found.edits, found.start))
-    return rows, dict(zip(_ALIGNMENT, np.array(spans, np.int32).reshape(-1, len(_ALIGNMENT)).T))
+    rows, numbers = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
+    code_points = bounds_of(words.data & 0xC0 != 0x80).astype(np.int32)
+    before, chosen = code_points[words.text_starts[rows]], words.bounds[rows] + numbers
+    opens, closes = (code_points[places[chosen]] - before for places in (words.starts, words.ends))
+    return rows, {"word": numbers, "opens": opens, "closes": closes}

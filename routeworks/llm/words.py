@@ -94,13 +94,6 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def span(self, text: int, first: int, end: int) -> tuple[int, int]:
-        """Where the words of a text from `first` up to `end` start and end in it, in code points."""
-        opening, before = self.text_starts[text], self.bounds[text]
-        places = self.starts[before + first], self.ends[before + end - 1]
-        start, stop = (len(self.data[opening:place].tobytes().decode()) for place in places)
-        return start, stop
-
     def spellings(self) -> pa.Array:
         """The bytes of each word."""
         words_and_gaps = binaries(self.data, np.append(np.stack([self.starts, self.ends], axis=1), len(self.data)))

@@ -12,11 +12,16 @@ from pyspark import cloudpickle
 from routeworks.llm import (
     byte_bpe,
     decontamination,
+    excerpts,
     jaccard_join,
     language_id,
+    nearest_neighbours,
     quality_classifier,
+    role_lattice,
     secret_scan,
+    seed_holders,
     signals,
+    source_divergence,
     substring_dedup,
     tokenizing,
 )
@@ -47,7 +52,8 @@ def test_every_byte_of_a_long_word_and_the_order_of_a_window_count():
 
 
 def test_spans_count_code_points():
-    assert Words.of(pa.array(["x", "é 😀😀  b c"])).span(1, 1, 3) == (2, 7)
+    _, places = substring_dedup._word_places(pa.array(["x", "é 😀😀  b c"]), pa.array([[], [1, 2]]))
+    assert (places["opens"][0], places["closes"][1]) == (2, 7)
 
 
 def test_slices_cover_all_rows_and_never_cut_a_text():
@@ -58,13 +64,17 @@ def test_slices_cover_all_rows_and_never_cut_a_text():
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     task_code = [
         byte_bpe._split,
-        decontamination._Search,
+        decontamination._Scanner,
         jaccard_join._verify_blocks,
         language_id.LanguageModel,
         quality_classifier.QualityModel,
         secret_scan._scan,
         signals.all_counts,
-        substring_dedup._align,
+        excerpts._align,
+        seed_holders._Holders,
+        nearest_neighbours._nearest,
+        role_lattice.Lattice,
+        source_divergence._price_tile,
         tokenizing.Tokenize,
     ]
     load = "import pickle, sys; sys.modules['routeworks'] = None; pickle.load(sys.stdin.buffer)"

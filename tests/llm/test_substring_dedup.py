@@ -1,13 +1,15 @@
 """Chaining seeds, aligning chains, and cutting the passages."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from routeworks.llm import queries
-from routeworks.llm.chaining import Passages, collinear_chains
+from routeworks.llm import excerpts, first_holders, queries, reach, seed_holders
+from routeworks.llm.chaining import Aligner, Excerpt, Passages, collinear_chains
 from routeworks.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import Author, assert_clashes_survive, levenshtein, odd_rows, table, with_clashes
 from tests.results import tuples
@@ -126,6 +128,91 @@ def test_an_edited_passage_is_found_although_its_only_seeds_lie_in_a_common_line
     assert covered_words(spark, sources + copies, block_rows=16) == [set()] * 60 + [set(range(66))] * 60
 
 
+def every(step: int, words: list[str]) -> list[str]:
+    return ["changed" if place % step == step - 1 else word for place, word in enumerate(words)]
+
+
+def test_an_alignment_that_only_pays_far_from_its_seed_is_followed_there(spark):
+    texts = []
+    for case, (level, decoy) in enumerate([(110, 0), (110, 10), (900, 10), (900, 600)]):
+        line, middle, rest = (unique_words(f"{case}{label}", size) for label, size in zip("abc", (10, level, 290)))
+        texts += [line[:decoy] + unique_words(f"{case}d", 60), (line + middle)[:decoy] + unique_words(f"{case}e", 60)]
+        texts += [line + middle + rest, line + every(5, middle) + every(8, rest)]
+    assert covered_words(spark, texts)[3::4] == [set(range(size)) for size in (407, 407, 1197, 1197)]
+
+
+def test_every_seed_that_grows_into_a_passage_with_any_earlier_text_is_covered(spark, monkeypatch):
+    monkeypatch.setattr(excerpts, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(first_holders, "BUCKET_ENTRIES", 2000)
+    author, lines = Author(4), [unique_words(f"line{number}-", 9 + 4 * number) for number in range(6)]
+    texts = [author.words(45) + author.choice(lines) + author.words(45) for _ in range(40)]
+    for _ in range(140):
+        model, step = author.choice(texts), author.choice([4, 5, 6, 7, 8, 12])
+        edited = [old if old.startswith("line") else new for old, new in zip(model, every(step, model))]
+        kept = edited[author.randrange(30) : len(edited) - author.randrange(30)]
+        texts.append(author.words(15) + author.edited(kept, author.randrange(3), author.words(9)) + author.words(15))
+    covered = covered_words(spark, texts, block_rows=8)
+
+    holders, from_later_holders = defaultdict(list), 0
+    for doc_id, words in enumerate(texts):
+        seeds = [tuple(words[place : place + 8]) for place in range(len(words) - 7)]
+        sources = defaultdict(list)
+        for place, seed in enumerate(seeds):
+            for source, there in holders[seed]:
+                sources[source].append(place)
+                if not covered[doc_id].issuperset(range(place, place + 8)):
+                    aligner = Aligner(Excerpt(np.array(words)), Excerpt(np.array(texts[source])), Passages())
+                    assert not aligner.passage((place, there), (place, there))
+        for source, places in sources.items():
+            stretch = best_stretch(words, texts[source]) if len(set(words) & set(texts[source])) > 25 else range(0)
+            within = [place for place in places if len(stretch) >= 50 and stretch.start <= place <= stretch.stop - 8]
+            assert all(covered[doc_id].issuperset(range(place, place + 8)) for place in within)
+            from_later_holders += bool(within) and all(holders[seeds[place]][0][0] != source for place in within)
+        for place, seed in enumerate(seeds):
+            holders[seed].append((doc_id, place))
+    assert from_later_holders > 15
+
+
+@given(st.randoms(), st.sampled_from([3, 4, 5, 6, 8]), st.sampled_from([2, 4]))
+@settings(deadline=None, max_examples=150)
+def test_no_passage_is_ruled_out_by_its_grams(random, step, width):
+    author = Author(random.random())
+    wings = [author.choices(range(50), k=author.randrange(60)) for _ in range(2)]
+    edited = [author.edited(wing, len(wing) // step, list(range(50))) for wing in wings]
+    source, text = ([*left, *range(100, 108), *right] for left, right in (wings, edited))
+    anchor = len(edited[0]), len(wings[0])
+    grams = {tuple(source[place : place + width]) for place in range(len(source) - width + 1)}
+    marks = np.array([tuple(text[place : place + width]) in grams for place in range(len(text))])
+    if found := Aligner(Excerpt(np.array(text)), Excerpt(np.array(source)), Passages()).passage(anchor, anchor):
+        just_enough = Passages(min_words=found.end - found.start)
+        core, extent = np.array([[anchor[0]], [anchor[0] + 8]]), np.array([[0], [len(text)]])
+        assert reach.may_reach(marks, width, core, extent, 1000, just_enough).all()
+
+
+def test_a_common_line_or_passage_leaves_nothing_to_compare_and_only_excerpts_travel(spark, monkeypatch):
+    left_over, sent = [], []
+    compare_all, with_both = seed_holders._compare_all, excerpts._with_both_excerpts
+
+    def measure_excerpts(*given):
+        pairs = with_both(*given)
+        sent.append(pairs.selectExpr("ifnull(sum(length(ours.words) + length(theirs.words)), 0) div 4").first()[0])
+        return pairs
+
+    monkeypatch.setattr(excerpts, "_with_both_excerpts", measure_excerpts)
+    monkeypatch.setattr(
+        seed_holders, "_compare_all", lambda *given: left_over.append(given[0].count()) or compare_all(*given)
+    )
+    author, line, passage = Author(6), unique_words("line", 10), unique_words("passage", 60)
+    texts = [author.words(200) + line + author.words(200) for _ in range(600)]
+    long_text = sum((words[50:60] + author.words(300) for words in texts), [])
+    texts += [long_text, passage[:49] + author.words(9), author.words(9) + passage[11:]]
+    texts += [[f"own{number}", *passage] for number in range(300)]
+    steps_before = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-*"))
+    assert covered_words(spark, texts, block_rows=64) == [set()] * 604 + [set(range(1, 61))] * 299
+    assert left_over[0] <= 2 and sum(sent) < 2 * sum(map(len, texts))
+    assert len(set(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-*")) - steps_before) == 1
+
+
 def test_passages_cover_every_verbatim_repeat_in_a_patchwork(spark):
     author = Author(7)
     patches = [unique_words(f"patch{number}-", author.randrange(9, 45)) for number in range(8)]
