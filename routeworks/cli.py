@@ -130,6 +130,7 @@ PLAIN_OPTIONS = {
     "namespace": {"required": True, "help": "catalog namespace to store the tables in"},
     "buckets": {"type": int, "help": "about one per 500 MB of operations (default: %(default)s)"},
     "partitions": {"type": int, "help": "for a new stored table, about one per 500 MB (default: %(default)s)"},
+    "lanes": {"type": int, "help": "for a new stream, tasks per request (default: %(default)s)"},
     "likeness": {"type": likeness, "help": "weights of tool, machine and sorter, and least score (default: 4,2,1,2)"},
     "most": {"type": int, "help": "suggestions per request (default: %(default)s)"},
     "header_folder": {"required": True, "help": "folder where routing header changes arrive"},

@@ -37,12 +37,17 @@ def stream_hourly_outcomes(spark: SparkSession, log_folder: str, output: str, in
 
 
 def stream_request_turnaround(
-    spark: SparkSession, request_folder: str, log_folder: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    request_folder: str,
+    log_folder: str,
+    output: str,
+    interval: str | None = None,
+    lanes: int = run_monitor.LANES,
 ) -> Report:
     """Show how soon each request was picked up, and which waited over a day."""
     requests = read_arrivals(spark, request_folder, "change_requests")
     lines = read_arrivals(spark, log_folder, "run_log")
-    turnaround = run_monitor.track_turnaround(requests, lines, output, interval)
+    turnaround = run_monitor.track_turnaround(requests, lines, output, interval, lanes)
     return {SUMMARY: count_by(turnaround, "if(overdue, 'overdue', 'picked up')")}
 
 

@@ -25,12 +25,16 @@ def read_changes(spark: SparkSession, path: str, table: str, files_per_batch: in
 
 
 def run_stream(
-    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+    stream: DataFrame,
+    store_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None,
+    mode: str = "update",
 ) -> None:
-    """Pass each batch's new or changed rows to `store_batch`.
+    """Pass each batch's new or changed rows to `store_batch`. A join of two streams needs the `mode` 'append'.
 
     With an `interval` such as '1 minute' this runs until it is stopped; without, until nothing is left.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(store_batch).trigger(**trigger).start().awaitTermination()

@@ -1,16 +1,22 @@
 """Watching runs through their log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from routeworks.functions.relational import aggregate, union_all
+from routeworks.functions.relational import aggregate, last_per_group, union_all
 from routeworks.operators.changes.history import logged_outcomes
 from routeworks.operators.changes.steps import DONE, FAILED, SKIPPED
-from routeworks.sources.stored import KeyedTable
+from routeworks.sources.files import Markers
+from routeworks.sources.stored import KeyedTable, SummaryTable
 from routeworks.streaming.arrivals import run_stream
 
 # A request is overdue if no run has touched it within this time.
 PICKUP_SECONDS = 24 * 3600
 
+# Over how many tasks the lines of one request can spread, unless the caller names a number.
+LANES = 8
+
+_SUBMISSION = ["row_id", "submitted_at"]
+
 
 def track_hourly_outcomes(lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the attempts per UTC hour, step and status in `<output>/hourly_outcomes`.
@@ -29,28 +35,61 @@ def track_hourly_outcomes(lines: DataFrame, output: str, interval: str | None =
     return table.read()
 
 
-def track_turnaround(requests: DataFrame, lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep each request's wait for its first attempt in `<output>/turnaround`.
+def track_turnaround(
+    requests: DataFrame, lines: DataFrame, output: str, interval: str | None = None, lanes: int = LANES
+) -> DataFrame:
+    """Keep each request's wait for its first attempt in `<output>/turnaround`, and return `stored_turnaround`.
 
-    Spark's outer join of two streams needs a watermark and would drop late rows. So the stream's state holds,
-    per request, its submission and the times of its attempts. A batch reads and writes only the requests
+    Spark's outer join of two streams needs a watermark and would drop late rows. The inner join needs none, so it
+    finds the attempts, and every request also counts once with none. A batch reads and writes only the requests
     that it mentions, however late a line is.
+
+    The state has one small row per line. The lines of a request are dealt over `lanes`, each with a copy of the
+    submission, so one that is retried without end spreads over as many tasks. The first run fixes their number.
     """
-    table = KeyedTable(requests.sparkSession, f"{output}/turnaround", ["row_id"])
-    arrivals = union_all(
-        requests.selectExpr("row_id", "struct(submitted_at) AS submission"),
-        lines.selectExpr("row_id", "struct(log_id, logged_at) AS line"),
+    spark = requests.sparkSession
+    lanes = _fixed_lanes(spark, output, lanes)
+    submissions = requests.select(*_SUBMISSION)
+    in_lanes = submissions.distinct().selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    dealt = lines.select("log_id", "row_id", "logged_at").dropDuplicates(["log_id"])
+    dealt = dealt.selectExpr("row_id", "logged_at", f"pmod(hash(log_id), {lanes}) AS lane")
+    in_time = f"{_waited('logged_at')} BETWEEN 0 AND {PICKUP_SECONDS * 10**6}"
+    attempts = in_lanes.join(dealt, ["row_id", "lane"]).where(in_time)
+    shares = union_all(
+        attempts.selectExpr(*_SUBMISSION, "logged_at AS first_logged_at", "1L AS attempts"),
+        submissions.selectExpr("*", "0L AS attempts"),
     )
-    known = aggregate(arrivals, ["row_id"], "max(submission) AS submission", "collect_set(line) AS lines")
-    waited = "(unix_micros({}) - unix_micros(submission.submitted_at))".format
-    in_time = f"filter(lines.logged_at, logged -> {waited('logged')} BETWEEN 0 AND {PICKUP_SECONDS * 10**6})"
-    turnaround = known.where("submission IS NOT NULL").selectExpr(
-        "row_id",
-        "submission.submitted_at",
-        f"array_min({in_time}) AS first_logged_at",
-        f"{waited('first_logged_at')} DIV 1000000 AS wait_seconds",
-        f"bigint(size({in_time})) AS attempts",
+    run_stream(shares, _attempts_table(spark, output).add, f"{output}/progress/turnaround", interval, "append")
+    return stored_turnaround(spark, output)
+
+
+def stored_turnaround(spark: SparkSession, output: str) -> DataFrame:
+    """One row per request that `track_turnaround` has seen so far. Of several submissions, the latest counts."""
+    totals = _attempts_table(spark, output).read()
+    return last_per_group(totals, ["row_id"], ["submitted_at"], "first_logged_at", "attempts").selectExpr(
+        *_SUBMISSION,
+        "first_logged_at",
+        f"{_waited('first_logged_at')} DIV 1000000 AS wait_seconds",
+        "attempts",
         "attempts = 0 AS overdue",
     )
-    run_stream(turnaround, table.upsert, f"{output}/progress/turnaround", interval)
-    return table.read()
+
+
+def _attempts_table(spark: SparkSession, output: str) -> SummaryTable:
+    return SummaryTable(spark, f"{output}/turnaround", _SUBMISSION, {"first_logged_at": "min", "attempts": "sum"})
+
+
+def _waited(until: str) -> str:
+    """SQL for the microseconds since the submission."""
+    return f"(unix_micros({until}) - unix_micros(submitted_at))"
+
+
+def _fixed_lanes(spark: SparkSession, output: str, lanes: int) -> int:
+    """With another number after a restart, new lines would miss the submissions that are in the state."""
+    if lanes < 1:
+        raise ValueError("A request needs at least one lane")
+    settings = Markers(spark, f"{output}/progress/turnaround_settings")
+    if stored := settings.latest()[1]:
+        return stored["lanes"]
+    settings.write(0, {"lanes": lanes})
+    return lanes

@@ -129,5 +129,49 @@ def test_a_late_line_touches_only_its_own_request_in_a_long_history(plant, tmp_p
         arrivals = (read_arrivals(plant.spark, str(tmp_path / name), name) for name in ("change_requests", "run_log"))
         result = run_monitor.track_turnaround(*arrivals, str(tmp_path / "out"))
     late_batch = stored.BatchTable(plant.spark, str(tmp_path / "out" / "turnaround")).read_batches([1])
-    assert tuples(late_batch, "row_id", "wait_seconds", "attempts") == [(1, 3600, 2), (5000, 7200, 2)]
+    assert tuples(late_batch, "row_id", "attempts") == [(1, 1), (5000, 1)]
+    changed = result.where("attempts <> 1 OR wait_seconds <> 7200")
+    assert tuples(changed, "row_id", "wait_seconds", "attempts") == [(1, 3600, 2), (5000, 7200, 2)]
     assert result.count() == 5000
+
+
+def deliver_and_track(plant, folder, name, **settings):
+    """Hand over the plant's requests and lines as one new file each, and work them off."""
+    arrivals = []
+    for table in ("change_requests", "run_log"):
+        write_rows(table, plant.rows[table], folder / table / f"{name}.parquet")
+        arrivals.append(read_arrivals(plant.spark, str(folder / table), table))
+    return run_monitor.track_turnaround(*arrivals, str(folder / "out"), **settings)
+
+
+def test_the_lines_of_a_request_that_is_retried_without_end_spread_over_the_tasks(plant, tmp_path):
+    for second in range(3000):
+        plant.log(1, "CreateRouting", "Failed", logged_at=START + timedelta(seconds=30 * second + 7))
+    assert deliver_and_track(plant, tmp_path, "lines first", lanes=64).isEmpty()
+    plant.request()
+    result = deliver_and_track(plant, tmp_path, "all again")
+    assert tuples(result, "row_id", "wait_seconds", "attempts") == [(1, 7, 2880)]
+    state = plant.spark.read.format("statestore").option("joinSide", "right")
+    lines = state.load(str(tmp_path / "out" / "progress" / "turnaround"))
+    per_task = [count for _, count in lines.groupBy("partition_id").count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 1500
+
+
+def test_a_restart_with_other_lanes_loses_no_line_and_the_latest_submission_counts(plant, tmp_path):
+    plant.request()
+    plant.request()
+    deliver_and_track(plant, tmp_path, "requests", lanes=2)
+    for hours in range(1, 21):
+        for row_id in (1, 2):
+            plant.log(row_id, "CreateRouting", "Failed", logged_at=START + timedelta(hours=hours))
+    plant.rows["change_requests"][1]["submitted_at"] = START + timedelta(hours=10.5)
+    result = deliver_and_track(plant, tmp_path, "lines", lanes=16)
+    assert tuples(result, "row_id", "wait_seconds", "attempts") == [(1, 3600, 20), (2, 1800, 10)]
+
+
+def test_a_summary_table_counts_each_batch_once_through_merges_and_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    table = stored.SummaryTable(spark, str(tmp_path), ["parity"], {"total": "sum", "first": "min"})
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        table.add(spark.range(3).selectExpr("id % 2 AS parity", "1L AS total", f"9 - {batch} + id AS first"), batch)
+        assert tuples(table.read()) == [(0, 2 * (batch + 1), 9 - batch), (1, batch + 1, 10 - batch)]
