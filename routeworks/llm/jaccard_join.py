@@ -66,10 +66,16 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Sim
     A text with fewer words is a single shingle. A null or wordless text has an empty set, links with
     nothing, and is a class of one. Repeated rows, null ids and extra columns follow `documents`.
     """
-    scheme = Segmentation(width, Fraction(str(threshold)))
+    return _join(docs, Segmentation(width, Fraction(str(threshold))))
+
+
+def _join(docs: DataFrame, scheme: Segmentation, revised: DataFrame | None = None) -> SimilarityClasses:
+    """Each `doc_id` in `revised` has two versions of one text. One that links only with the other may stay apart."""
     texts = identified(docs)
     rows = save_step(annotate(texts, scheme.describe, SET_FIELDS).drop("text"))
     sets = save_step(_distinct_sets(rows))
+    if revised is not None:
+        sets = save_step(_pair_versions(sets, revised))
     with interim_steps(docs.sparkSession) as save:
         suspects = save(_suspects(sets, texts, scheme))
         probes = save(_allocate(save(_index(suspects, scheme))))
@@ -97,9 +103,10 @@ def drop_near_duplicates(
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     uncut = texts.limit(0) if originals is None else save_step(_uncut_texts(texts, originals))
-    classes = jaccard_join(texts.union(uncut), width, threshold).documents
+    revised = uncut.select("doc_id")
+    classes = _join(texts.union(uncut), Segmentation(width, Fraction(str(threshold))), revised).documents
     classes = save_step(aggregate(classes, [*IDENTITY, "component_id", "is_first"], "count(*) > 1 AS repeated"))
-    two_texts = classes.join(uncut.select("doc_id"), "doc_id", "left_semi")
+    two_texts = classes.join(revised, "doc_id", "left_semi")
     heads = aggregate(two_texts, ["doc_id", "component_id"], "bool_or(is_first) AS heads")
     judged = lookup(classes, aggregate(heads, ["doc_id"], "every(heads) AS heads_both"), ["doc_id"])
     firsts = save_step(judged.where("coalesce(heads_both, is_first)").select(*IDENTITY, "repeated"))
@@ -135,15 +142,27 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
         "min(doc_id) AS lowest_id",
         "count(*) AS n_rows",
     )
-    return sets.selectExpr("monotonically_increasing_id() AS set_id", "digest", "earliest.*", "lowest_id", "n_rows")
+    return sets.selectExpr("2 * monotonically_increasing_id() AS set_id", "digest", "earliest.*", "lowest_id", "n_rows")
+
+
+def _pair_versions(sets: DataFrame, revised: DataFrame) -> DataFrame:
+    """Where a revised document is the earliest of two sets, the second gets the odd id after that of the first."""
+    versions = sets.join(revised, "doc_id", "left_semi")
+    pairs = aggregate(versions, ["doc_id"], "min(set_id) + 1 AS odd_id", "max(set_id) AS set_id")
+    renumbered = sets.join(pairs.where("odd_id < set_id").drop("doc_id"), "set_id", "left")
+    return renumbered.withColumn("set_id", F.coalesce("odd_id", "set_id")).drop("odd_id")
 
 
 def _suspects(sets: DataFrame, texts: DataFrame, scheme: Segmentation) -> DataFrame:
-    """The sets that may have a partner, with a text each. A segment that no other set has costs one difference."""
+    """The sets that may have a partner, with a text each. A segment that no other set has costs one difference.
+
+    The other version of the same document does not count, or nearly every revised one would be a suspect.
+    """
     worded = lookup(texts, sets.select(*IDENTITY, "set_id"), IDENTITY, "inner").select("set_id", "text")
     segments = expand(worded, scheme.postings, "band int, signature long")
-    owners = aggregate(segments, ["signature"], "count(*) AS holders", "max(set_id) AS set_id", "max(band) AS band")
-    unshared = aggregate(owners.where("holders = 1"), ["set_id", "band"], "count(*) AS unshared")
+    holders = aggregate(segments, ["signature"], "min(set_id) AS low", "max(set_id) AS high", "max(band) AS band")
+    owners = holders.where("low div 2 = high div 2").selectExpr("explode(sequence(low, high)) AS set_id", "band")
+    unshared = aggregate(owners, ["set_id", "band"], "count(*) AS unshared")
 
     budgets = sets.selectExpr(*IDENTITY, "set_id", "n_shingles", "inline(budgets) AS (band, budget)")
     within_budget = lookup(budgets, unshared, ["set_id", "band"]).where("coalesce(unshared, 0) <= budget")

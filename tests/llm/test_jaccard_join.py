@@ -2,7 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 
 import pytest
 from hypothesis import given
@@ -121,6 +121,35 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert_clashes_survive(kept)
 
 
+def test_cut_and_uncut_texts_together_drop_what_brute_force_drops(spark):
+    author = Author(8)
+    texts = families(author)
+    texts |= {doc_id + 10**6 * author.choice([-1, 1]): texts[doc_id] for doc_id in author.sample(sorted(texts), 40)}
+    lines = {doc_id: [*map(" ".join, batched(text.split(), 9))] for doc_id, text in texts.items()}
+    whole = {doc_id: "\n".join(own) for doc_id, own in lines.items()}
+    cut = {doc_id: "\n".join(own[author.choice([0, 1, len(own) // 2]) :] or own) for doc_id, own in lines.items()}
+    versions = {2 * doc_id + side: text for side, some in enumerate((cut, whole)) for doc_id, text in some.items()}
+    led = {version // 2 for version, _, first in brute_force(versions, 5, 80) if first // 2 != version // 2}
+    kept = jaccard_join.drop_near_duplicates(table(spark, cut.items()), originals=table(spark, whole.items()))
+    assert tuples(kept, "doc_id", "text") == sorted(row for row in cut.items() if row[0] not in led)
+
+
+def test_a_text_that_resembles_only_its_own_original_is_not_indexed(spark, monkeypatch):
+    indexed, index = [], jaccard_join._index
+
+    def count_sets(suspects, scheme):
+        indexed.append(suspects.count())
+        return index(suspects, scheme)
+
+    monkeypatch.setattr(jaccard_join, "_index", count_sets)
+    author = Author(3)
+    cut = {doc_id: " ".join(author.words(400)) for doc_id in range(100)}
+    whole = {doc_id: f"{text}\nAll rights reserved." for doc_id, text in cut.items()}
+    kept = jaccard_join.drop_near_duplicates(table(spark, cut.items()), originals=table(spark, whole.items()))
+    assert kept.count() == len(cut)
+    assert indexed == [0]
+
+
 def test_an_empty_table_has_no_classes(spark):
     found = jaccard_join.jaccard_join(table(spark, []))
     assert found.documents.isEmpty() and found.links.isEmpty()
