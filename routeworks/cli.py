@@ -79,6 +79,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     runs.reconcile_edited_sheet,
     runs.merge_run_results,
     runs.verify_run_results,
+    runs.roll_back_run,
     release.release_changes_to_mes,
     listings.routings_at_operation,
     listings.plant_operations,
@@ -123,6 +124,7 @@ def likeness(text: str) -> Likeness:
 PLAIN_OPTIONS = {
     "dry_run": {"action": "store_true", "help": "write the plan, but no change sets and no log"},
     "run_date": {"type": date.fromisoformat, "help": "first day of new versions (default: today)"},
+    "first_log_id": {"type": int, "help": "first log line to take back (default: the whole log)"},
     "operation": {"help": "operation number (default: %(default)s)"},
     "sequence": {"type": int, "help": "sequence number of the production step (default: %(default)s)"},
     "factor": {"type": float, "help": "how many times off the median stands out (default: %(default)s)"},

@@ -137,6 +137,12 @@ def verify_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_open(report, scratch_folder(spark, "verify"), "verdicts")
 
 
+def roll_back_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What takes back each routing and version that the logged runs changed, or why it has to stay."""
+    report = runs.roll_back_run(open_log(spark, data_dir), open_master(spark, data_dir))
+    return publish_and_open(report, scratch_folder(spark, "rollback"), "rollback")
+
+
 def change_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the operations with the requested capacities, and tell what each Add did to its two base quantities."""
     output = scratch_folder(spark, "capacities")
