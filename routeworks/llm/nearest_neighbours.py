@@ -1,42 +1,51 @@
 """Approximate nearest neighbours by learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 A classifier that has learnt a balanced cut of a sample's neighbour graph gives every row a cell, and sends
-every query to its most probable cells. There the rows are reranked by their exact cosine, in tiles of
-bounded size, so a crowded cell makes more tasks rather than larger ones.
+every query to its most probable cells. A cell that is still large is cut again in the same way, so the number of
+cells grows with the table. A `cell` is the list of the branches that lead to it. In the last ones the rows are
+reranked by their exact cosine, in tiles of bounded size, so a crowd of copies makes more tasks, not larger ones.
 
 Tables have a `vec_id` and an `embedding`; other columns are ignored. A row takes no part if its id is null,
 or if its vector is null, empty or zero, or has a null or non-finite component. Repeated rows count once,
 and of different vectors under one id the least does. A shorter vector is read as if it went on with zeros.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from routeworks.functions.relational import aggregate
+from routeworks.functions.ordering import Store
+from routeworks.functions.relational import aggregate, lookup, union_all
 from routeworks.llm import learning
-from routeworks.llm.documents import save_step
+from routeworks.llm.cosines import HIT_FIELDS, Vectors, nearest
+from routeworks.llm.documents import interim_steps, save_step
 from routeworks.llm.vector_cells import Router, learn_router
-from routeworks.llm.words import binaries, bounds_of, places_in_runs
+from routeworks.llm.words import bounds_of
 
-_HIT_FIELDS = "query_id long, vec_id long, score double, cell int"
-# How many numbers a task multiplies out or gathers at a time.
-_NUMBERS_AT_ONCE = 1 << 20
+_ROOT = "CAST(array() AS array<int>) AS cell"
+# A cell that kept more of its parent's vectors holds some that no classifier parts, and is not cut again.
+_GREATEST_SHARE = 0.75
+
+# From some rows, their rankings of a router's branches and that router's row: how many branches each one takes.
+Choice = Callable[[pa.Table, np.ndarray, pa.Table], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """How an index is learnt.
 
-    The graph links each of at most `sample_rows` vectors to its `degree` nearest, and is cut into cells of
-    `rows_per_cell` of them. At most `pilot_rows` vectors are then searched by brute force over all rows, and
-    queries probe as many cells as it takes to find `recall` of the pilots' neighbours. Only these two samples
-    reach the driver. Either side of a tile holds about `tile_numbers` components.
+    A cut links each of at most `sample_rows` vectors to its `degree` nearest, and parts that graph into cells of
+    `rows_per_cell` of them. The table is cut, and then every cell with more than `leaf_rows` distinct vectors.
+
+    At most `pilot_rows` vectors are searched by brute force over all rows, and queries probe as many branches as it
+    takes to find `recall` of the pilots' neighbours. Only the pilots reach the driver. Either side of a tile holds
+    about `tile_numbers` components.
     """
 
     sample_rows: int = 16_384
@@ -45,45 +54,51 @@ class Partitioning:
     pilot_rows: int = 512
     recall: float = 0.97
     tile_numbers: int = 1 << 20
+    leaf_rows: int = 2048
 
     def __post_init__(self) -> None:
-        sizes = self.sample_rows, self.rows_per_cell, self.degree, self.pilot_rows, self.tile_numbers
+        sizes = self.sample_rows, self.rows_per_cell, self.degree, self.pilot_rows, self.tile_numbers, self.leaf_rows
         if min(sizes) < 1 or not 0 < self.recall <= 1:
             raise ValueError("Sizes must be positive, and the recall above 0 and up to 1")
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `rows` with their `cell`, and the `sizes` of the cells.
+    """The stored `rows` with their `cell`, and for each level the `routers` of its cells that are cut.
 
-    Probing `probes` cells finds `pilot_recall` of the `k` true neighbours of the pilots.
+    A router has its `weights`, its `biases` and the `sizes` of its branches. Following a level's number of
+    `probes` from each router finds `pilot_recall` of the `k` true neighbours of the pilots.
     """
 
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    routers: list[DataFrame]
     k: int
-    probes: int
+    probes: list[int]
     pilot_recall: float
     tile_rows: int
 
 
 def build_index(vectors: DataFrame, k: int = 5, partitioning: Partitioning = Partitioning()) -> VectorIndex:
-    """Learn the cells from a sample, put every usable row into one, and measure how many a search has to probe."""
-    rows = _usable(vectors)
-    sample = _Vectors.of(_sample(rows, partitioning.sample_rows, "graph")).units()
-    router = learn_router(sample, max(len(sample) // partitioning.rows_per_cell, 1), partitioning.degree)
-
-    @F.arrow_udf("int")
-    def likeliest_cell(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
-        points = _Vectors.of({"vec_id": ids, "embedding": embeddings}).units()
-        return pa.array(router.logits(points).argmax(axis=1), pa.int32())
-
-    rows = save_step(rows.withColumn("cell", likeliest_cell("vec_id", "embedding")))
-    depths = _pilot_depths(rows, router, k, partitioning.pilot_rows)
-    probes = int(np.quantile(depths, partitioning.recall, method="higher"))
-    tile_rows = max(partitioning.tile_numbers // max(sample.shape[1], 1), 1)
-    return VectorIndex(rows, router, _cell_sizes(rows, router), k, probes, float(np.mean(depths <= probes)), tile_rows)
+    """Learn the cells from samples, put every usable row into one, and measure how many a search has to probe."""
+    with interim_steps(vectors.sparkSession) as save:
+        rows = save(_usable(vectors).selectExpr("*", _ROOT))
+        width = rows.selectExpr("ifnull(max(size(embedding)), 1)").first()[0]
+        tile_rows, settled, routers = max(partitioning.tile_numbers // width, 1), [], []
+        while not (learnt := save(_learn_routers(rows, len(routers), partitioning))).isEmpty():
+            settled.append(lookup(rows, learnt.select("cell"), ["cell"], "left_anti"))
+            rows = save(_one_level_down(_route(rows, learnt, _likeliest, tile_rows)))
+            routers.append(save_step(_with_sizes(learnt, rows)))
+        rows = save_step(union_all(*settled, rows))
+        depths = _pilot_depths(rows, routers, k, partitioning.pilot_rows, tile_rows, save)
+
+    # Each level may lose an equal share of the neighbours. One that no pilot has tried is probed in full.
+    kept = 1 - (1 - partitioning.recall) / max(len(routers), 1)
+    probes = [
+        int(np.quantile(level[level > 0], kept, method="higher")) if level.any() else partitioning.sample_rows
+        for level in depths
+    ]
+    found = (depths.T <= probes).all(axis=1)
+    return VectorIndex(rows, routers, k, probes, float(found.mean()) if found.size else 1.0, tile_rows)
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -93,28 +108,31 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     is no candidate. A query probes on until it has `k` candidates, so it gets fewer only from an index that
     small, and none from an empty one.
     """
-    router, sizes, k, probes = index.router, index.sizes, index.k, index.probes
-
-    @F.arrow_udf("array<int>")
-    def probable_cells(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
-        cells = router.ranking(_Vectors.of({"vec_id": ids, "embedding": embeddings}).units())
-        rows_before = sizes[cells].cumsum(axis=1) - sizes[cells]
-        probed = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[cells] > 0)
-        return pa.ListArray.from_arrays(bounds_of(probed.sum(axis=1)).astype(np.int32), cells[probed])
+    k, visits = index.k, probed_cells(index, queries)
 
     def rerank(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return pa.table(_nearest(_Vectors.of(asking), offered, k))
+        return pa.table(nearest(Vectors.of(asking), offered, k))
 
-    routed = save_step(_usable(queries).withColumn("cells", probable_cells("vec_id", "embedding")))
-    visits = routed.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
-    height, width = (_blocks_of_cell(counts, index.tile_rows) for counts in (_cell_sizes(visits, router), sizes))
-    asking = visits.selectExpr("*", f"{_own(height)} AS down", f"{_every(width)} AS across")
-    offered = index.rows.selectExpr("*", f"{_own(width)} AS across", f"{_every(height)} AS down")
+    heights, widths = _blocks(visits, index.tile_rows, "height"), _blocks(index.rows, index.tile_rows, "width")
+    grids = save_step(heights.join(widths, "cell"))
+    asking, offered = (lookup(side, grids, ["cell"], "inner") for side in (visits, index.rows))
+    asking = asking.selectExpr(*visits.columns, f"{_own('height')} AS down", f"{_every('width')} AS across")
+    offered = offered.selectExpr(*visits.columns, f"{_own('width')} AS across", f"{_every('height')} AS down")
     tile = ["cell", "across", "down"]
-    hits = asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(rerank, _HIT_FIELDS)
+    hits = asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(rerank, HIT_FIELDS)
     return _best(hits, k).select("query_id", "rank", "vec_id", "score")
 
 
+def probed_cells(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    """One row for each usable query and each `cell` whose rows it is compared with."""
+    visits, arrived = save_step(_usable(queries).selectExpr("*", _ROOT)), []
+    for routers, probes in zip(index.routers, index.probes, strict=True):
+        arrived.append(lookup(visits, routers.select("cell"), ["cell"], "left_anti"))
+        routed = _route(visits, routers, partial(_probable, probes=probes, k=index.k), index.tile_rows)
+        visits = _one_level_down(save_step(routed))
+    return union_all(*arrived, visits)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
     # Spark orders NaN above infinity.
@@ -124,34 +142,110 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return aggregate(usable, ["vec_id"], "min(embedding) AS embedding")
 
 
-def _sample(rows: DataFrame, most: int, purpose: str) -> pa.Table:
-    """At most `most` distinct vectors, drawn by their hash. Only the ids are sorted to find them."""
-    draw = f"{learning.draw(repr(purpose), 'embedding')} AS draw"
-    lowest = aggregate(rows.selectExpr("vec_id", draw), ["draw"], "min(vec_id) AS vec_id").orderBy("draw").limit(most)
-    return rows.join(F.broadcast(lowest), "vec_id").toArrow().sort_by("draw")
+def _draws(rows: DataFrame, purpose: str, *by: str) -> DataFrame:
+    """One `vec_id` for each distinct vector, with a `draw` from its hash."""
+    drawn = rows.selectExpr("vec_id", *by, f"{learning.draw(repr(purpose), 'embedding')} AS draw")
+    return aggregate(drawn, [*by, "draw"], "min(vec_id) AS vec_id")
+
+
+def _learn_routers(rows: DataFrame, level: int, partitioning: Partitioning) -> DataFrame:
+    """A router for each cell of these rows that is to be cut. Little more than its sample reaches its task."""
+    most = partitioning.sample_rows
+
+    def learn(sample: pa.Table) -> pa.Table:
+        points = Vectors.of(sample.sort_by("draw")[:most]).units()
+        router = learn_router(points, max(len(points) // partitioning.rows_per_cell, 1), partitioning.degree)
+        weights, biases = (numbers.astype(float).ravel() for numbers in (router.weights, router.biases))
+        return pa.table({"cell": sample["cell"][:1], "weights": [weights], "biases": [biases]})
+
+    draws = _draws(rows, "graph", "cell")
+    cells = aggregate(draws, ["cell"], "count(*) AS n_vectors")
+    if level:
+        share = f"n_vectors / sum(n_vectors) OVER (PARTITION BY slice(cell, 1, {level - 1})) AS share"
+        cells = cells.selectExpr("*", share).where(f"share <= {_GREATEST_SHARE}")
+        cells = cells.where(f"n_vectors > {partitioning.leaf_rows:d}")
+    drawn = lookup(draws, cells, ["cell"], "inner").where(f"draw * n_vectors < {1.1 * most + 20}")
+    samples = drawn.select("vec_id", "draw").join(rows, "vec_id").groupBy("cell")
+    return samples.applyInArrow(learn, "cell array<int>, weights array<double>, biases array<double>")
+
+
+def _with_sizes(routers: DataFrame, rows: DataFrame) -> DataFrame:
+    counts = aggregate(rows, ["cell"], "count(*) AS n_rows").selectExpr(
+        "slice(cell, 1, size(cell) - 1) AS cell", "element_at(cell, -1) AS branch", "n_rows"
+    )
+    sizes = aggregate(counts, ["cell"], "map_from_entries(collect_list((branch, n_rows))) AS sizes")
+    listed = F.expr("transform(biases, (bias, branch) -> ifnull(sizes[branch], 0))")
+    return routers.join(sizes, "cell").withColumn("sizes", listed)
+
 
+def _route(rows: DataFrame, routers: DataFrame, choose: Choice, tile_rows: int) -> DataFrame:
+    """The rows whose cell has a router, with the `branches` that they take from it, the most probable first."""
+    columns = rows.columns
 
-def _cell_sizes(rows: DataFrame, router: Router) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(len(router.biases))])
+    def route_block(block: pa.Table, stored: pa.Table) -> pa.Table:
+        weights, biases = (_numbers(stored, name) for name in ("weights", "biases"))
+        ranking = Router(weights.reshape(-1, len(biases)), biases).ranking(Vectors.of(block).units())
+        counts = choose(block, ranking, stored)
+        taken = ranking[np.arange(len(biases)) < counts[:, None]]
+        branches = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), taken)
+        return block.select(columns).append_column("branches", branches)
 
+    blocks = _blocks(rows, tile_rows, "blocks").join(routers, "cell", "left_semi")
+    dealt = lookup(rows, blocks, ["cell"], "inner").selectExpr(*columns, f"{_own('blocks')} AS block")
+    copies = lookup(routers, blocks, ["cell"], "inner").selectExpr("*", f"{_every('blocks')} AS block")
+    fields = StructType([*rows.schema.toNullable(), *StructType.fromDDL("branches array<int>")])
+    return dealt.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block")).applyInArrow(route_block, fields)
 
-def _pilot_depths(rows: DataFrame, router: Router, k: int, most: int) -> np.ndarray:
-    """For each true neighbour of each pilot, how many cells the pilot has to probe to meet it."""
-    pilots = _Vectors.of(_sample(rows, most, "pilot").sort_by("vec_id"))
+
+def _numbers(router: pa.Table, name: str) -> np.ndarray:
+    return router[name][0].values.to_numpy()
+
+
+def _likeliest(rows: pa.Table, ranking: np.ndarray, router: pa.Table) -> np.ndarray:
+    return np.ones(len(rows), int)
+
+
+def _probable(rows: pa.Table, ranking: np.ndarray, router: pa.Table, probes: int, k: int) -> np.ndarray:
+    """So many `probes`, and more while they hold too few rows for `k` neighbours besides the query itself."""
+    sizes = _numbers(router, "sizes")[ranking]
+    return (sizes.cumsum(axis=1) - sizes <= k).sum(axis=1).clip(min(probes, ranking.shape[1]))
+
+
+def _up_to_branch(rows: pa.Table, ranking: np.ndarray, router: pa.Table) -> np.ndarray:
+    return (ranking == rows["branch"].to_numpy()[:, None]).argmax(axis=1) + 1
+
+
+def _one_level_down(routed: DataFrame) -> DataFrame:
+    taken = routed.selectExpr("*", "explode(branches) AS branch")
+    return taken.selectExpr("vec_id", "embedding", "array_append(cell, branch) AS cell")
+
+
+def _pilot_depths(
+    rows: DataFrame, routers: list[DataFrame], k: int, most: int, tile_rows: int, save: Store
+) -> np.ndarray:
+    """Per level and true neighbour of a pilot: how many branches the pilot has to take, or 0 if it has arrived."""
+    lowest = _draws(rows, "pilot").orderBy("draw").limit(most)
+    pilots = save(rows.join(F.broadcast(lowest), "vec_id").select("vec_id", "embedding"))
+    asking = Vectors.of(pilots.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_nearest(pilots, batch, k) for batch in batches)
+        return (nearest(asking, batch, k) for batch in batches)
 
-    truth = _best(rows.mapInArrow(scan, _HIT_FIELDS), k).toArrow()
-    if not len(truth):
-        return np.ones(1, int)
-    depth_of_cell = router.ranking(pilots.units()).argsort(axis=1) + 1
-    return depth_of_cell[pilots.ids.searchsorted(truth["query_id"].to_numpy()), truth["cell"].to_numpy()]
+    truth = _best(rows.drop("cell").mapInArrow(scan, HIT_FIELDS), k)
+    homes = rows.join(F.broadcast(truth), "vec_id").selectExpr("query_id AS vec_id", "cell AS home")
+    pairs = save(homes.join(pilots, "vec_id").withColumn("pair", F.monotonically_increasing_id()))
+    numbers = np.sort(pairs.select("pair").toArrow()["pair"].to_numpy())
+    depths = np.zeros((len(routers), len(numbers)), int)
+    for level, of_level in enumerate(routers):
+        on_the_way = pairs.selectExpr("*", f"slice(home, 1, {level}) AS cell", f"get(home, {level}) AS branch")
+        routed = _route(on_the_way, of_level, _up_to_branch, tile_rows)
+        taken = routed.selectExpr("pair", "size(branches) AS depth").toArrow()
+        depths[level, numbers.searchsorted(taken["pair"].to_numpy())] = taken["depth"].to_numpy()
+    return depths
 
 
-def _blocks_of_cell(counts: np.ndarray, tile_rows: int) -> str:
-    return f"array({', '.join(str(math.ceil(count / tile_rows)) for count in counts)})[cell]"
+def _blocks(rows: DataFrame, tile_rows: int, name: str) -> DataFrame:
+    return aggregate(rows, ["cell"], f"ceil(count(*) / {tile_rows}) AS {name}")
 
 
 def _own(blocks: str) -> str:
@@ -159,70 +253,10 @@ def _own(blocks: str) -> str:
 
 
 def _every(blocks: str) -> str:
-    return f"explode(slice(sequence(0, {blocks}), 1, {blocks}))"
+    return f"explode(sequence(0, {blocks} - 1))"
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a query sends `k` rows per task."""
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return hits.selectExpr("*", rank).where(f"rank <= {k:d}")
-
-
-@dataclass(frozen=True)
-class _Vectors:
-    """Rows as doubles. Each is scaled by a power of two, which keeps its cosines exact and its square finite."""
-
-    ids: np.ndarray
-    values: np.ndarray
-    norms: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch | dict[str, pa.Array]) -> "_Vectors":
-        embeddings = pa.chunked_array(pa.table(rows)["embedding"]).combine_chunks()
-        lengths = embeddings.value_lengths().to_numpy()
-        values = np.zeros((len(lengths), lengths.max(initial=1)))
-        values[np.arange(values.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        return cls(rows["vec_id"].to_numpy(), values, np.sqrt(_dots(values, values)))
-
-    def units(self) -> np.ndarray:
-        return self.values / self.norms[:, None]
-
-    def first_copies(self, most: int) -> np.ndarray:
-        """The rows that are among the `most` lowest ids of their vector."""
-        spelled = binaries(self.values.ravel(), np.arange(len(self.ids) + 1) * self.values.shape[1])
-        kinds = spelled.dictionary_encode().indices.to_numpy()
-        order = np.lexsort((self.ids, kinds))
-        return order[places_in_runs(kinds[order]) < most]
-
-
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, summed from left to right, so that equal vectors tie in whatever tile they lie."""
-    return (left * right).cumsum(axis=1)[:, -1]
-
-
-def _nearest(queries: _Vectors, offered: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """`_HIT_FIELDS` of each query's `k` nearest. A matrix product picks the contenders, and `_dots` ranks them."""
-    rows = _Vectors.of(offered)
-    contenders = rows.first_copies(k + 1)
-    width = min(queries.values.shape[1], rows.values.shape[1])
-    units, others = queries.units()[:, :width], rows.units()[contenders, :width]
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    strip = max(_NUMBERS_AT_ONCE // max(len(contenders), 1), 1)
-    for start in range(0, len(units) if len(contenders) else 0, strip):
-        allowed = queries.ids[start : start + strip, None] != rows.ids[contenders]
-        rough = np.where(allowed, units[start : start + strip] @ others.T, -2)
-        last = -min(k, len(contenders))
-        query, row = np.nonzero(allowed & (rough >= np.partition(rough, last, axis=1)[:, [last]] - 1e-9))
-        query, row = query + start, contenders[row]
-        parts = zip(*(np.array_split(side, len(row) * width // _NUMBERS_AT_ONCE + 1) for side in (query, row)))
-        dots = np.concatenate(
-            [_dots(queries.values[some, :width], rows.values[to, :width]).copy() for some, to in parts]
-        )
-        score = dots / (queries.norms[query] * rows.norms[row])
-        order = np.lexsort((rows.ids[row], -score, query))
-        best = order[places_in_runs(query[order]) < k]
-        found.append((query[best], row[best], score[best]))
-    query, row, score = map(np.concatenate, zip(*found))
-    cell = offered["cell"].to_numpy()[row]
-    return pa.record_batch({"query_id": queries.ids[query], "vec_id": rows.ids[row], "score": score, "cell": cell})

@@ -1,13 +1,14 @@
 """Learned partitions against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from routeworks.llm import queries
-from routeworks.llm.nearest_neighbours import Partitioning, build_index, search
+from routeworks.llm.nearest_neighbours import Partitioning, build_index, probed_cells, search
 from routeworks.llm.vector_cells import balanced_cells, learn_router, neighbour_graph
 from tests.llm.corpus import with_clashes
 from tests.results import tuples
@@ -45,6 +46,10 @@ def recall(found: list[tuple], truth: list[tuple]) -> float:
     return len({(row[0], *row[2:]) for row in found} & {(row[0], *row[2:]) for row in truth}) / len(truth)
 
 
+def cell_sizes(rows) -> Counter:
+    return Counter(tuple(cell) for (cell,) in rows.select("cell").collect())
+
+
 def test_the_cut_is_balanced_keeps_neighbours_together_and_is_learnt():
     points = clustered(2048).astype(np.float32)
     graph = neighbour_graph(points, 10)
@@ -59,8 +64,9 @@ def test_a_few_cells_hold_the_neighbours_of_clustered_vectors_outside_the_sample
     rows = dict(enumerate(clustered(4000).tolist()))
     table = vectors(spark, rows.items())
     index = build_index(table, partitioning=Partitioning(sample_rows=1024, rows_per_cell=32))
-    assert index.sizes.sum() == len(rows) and len(index.sizes) == 32
-    assert index.probes <= 6 and index.pilot_recall >= 0.97
+    sizes, (probes,) = index.routers[0].first().sizes, index.probes
+    assert sum(sizes) == len(rows) and len(sizes) == 32
+    assert probes <= 6 and index.pilot_recall >= 0.97
     assert recall(tuples(search(index, table.where("vec_id % 20 = 0"))), brute_force(rows, range(0, 4000, 20))) > 0.93
 
 
@@ -70,7 +76,33 @@ def test_tiles_change_nothing_and_copies_tie_by_id(spark):
     rows = {vec_id: points[vec_id if vec_id % 3 else 0] for vec_id in range(600)}
     table = vectors(spark, rows.items())
     index = build_index(table, partitioning=Partitioning(recall=1, tile_numbers=24 * 40))
-    assert index.sizes.max() > 5 * index.tile_rows
+    assert max(cell_sizes(index.rows).values()) > 5 * index.tile_rows
+    assert tuples(search(index, table)) == brute_force(rows, rows)
+
+
+def test_large_cells_are_cut_again_so_that_a_query_meets_fewer_rows(spark):
+    rows = dict(enumerate(clustered(4000, clusters=128).tolist()))
+    table = vectors(spark, rows.items())
+    asked, small_cuts = table.where("vec_id % 20 = 0"), {"sample_rows": 256, "rows_per_cell": 32, "degree": 4}
+    flat, tree = (build_index(table, 5, Partitioning(leaf_rows=most, **small_cuts)) for most in (4000, 150))
+
+    def comparisons(index) -> int:
+        sizes = cell_sizes(index.rows)
+        return sum(sizes[cell] * visits for cell, visits in cell_sizes(probed_cells(index, asked)).items())
+
+    assert tuples(tree.rows, "vec_id") == [(vec_id,) for vec_id in rows]
+    assert max(cell_sizes(tree.rows).values()) <= 150 and len(flat.routers) == 1 < len(tree.routers)
+    assert comparisons(tree) < comparisons(flat) / 2 and tree.pilot_recall >= 0.97
+    assert recall(tuples(search(tree, asked)), brute_force(rows, range(0, 4000, 20))) > 0.93
+
+
+def test_cutting_stops_at_vectors_that_differ_only_in_length_and_uneven_levels_lose_no_row(spark):
+    points = clustered(300)
+    rows = {vec_id: (points[vec_id] if vec_id % 3 else points[0] * 2.0**vec_id).tolist() for vec_id in range(300)}
+    table = vectors(spark, rows.items())
+    index = build_index(table, 5, Partitioning(rows_per_cell=16, leaf_rows=60, recall=1))
+    sizes = cell_sizes(index.rows)
+    assert max(sizes.values()) >= 100 and len({*map(len, sizes)}) > 1 and len(index.routers) <= 4
     assert tuples(search(index, table)) == brute_force(rows, rows)
 
 
@@ -85,7 +117,7 @@ def test_odd_rows(spark):
 def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     table = vectors(spark, enumerate(clustered(40).tolist()))
     index = build_index(table, 7, Partitioning(rows_per_cell=2, recall=0.01))
-    assert index.probes == 1 and search(index, table).count() == 40 * 7
+    assert index.probes == [1] and search(index, table).count() == 40 * 7
 
 
 def test_extreme_magnitudes_a_single_row_and_an_empty_table(spark):
