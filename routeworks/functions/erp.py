@@ -44,3 +44,8 @@ def alt_bom_number(cell: str) -> str:
 
 def names_trial(text: str) -> str:
     return f"contains(upper({text}), '{TRIAL_MARK}')"
+
+
+def name_stem(name: str) -> str:
+    """A name up to its first hyphen. A material has it in common with all of its routes and workflows."""
+    return f"substring_index({name}, '-', 1)"

@@ -139,7 +139,8 @@ def assign_counters(routings: DataFrame, master: MasterData, taken: DataFrame) -
     routings are looked at; these are staged, so that Spark can pick a few of them out as it scans.
     """
     routings = stage(routings)
-    stored = master.whole.table("routing_header").selectExpr("plnnr AS routing_group", "plnal AS group_counter")
+    headers = master.whole.near(routings, plnnr="routing_group").table("routing_header")
+    stored = headers.selectExpr("plnnr AS routing_group", "plnal AS group_counter")
     used = stored.unionByName(taken.select("routing_group", "group_counter"))
     used = used.join(routings.select("routing_group").distinct(), "routing_group", "left_semi")
     highest = aggregate(used, ["routing_group"], f"max({digits_value(counter('group_counter'))}) AS highest")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from routeworks.functions.relational import flag_present
+from routeworks.functions.text import cleaned
 from routeworks.operators.erp.boms import alt_bom_counts
 from routeworks.operators.erp.extracts import Extract
 from routeworks.operators.erp.materials import by_material
@@ -29,5 +30,8 @@ def check_version_count(sheet: DataFrame, master: MasterData) -> DataFrame:
 
 def check_tool_plan_exists(sheet: DataFrame, master: MasterData) -> DataFrame:
     """Whether the MES has ever held a tool plan detail for the material."""
-    flagged = flag_present(request_cells(sheet), materials_with_details(master), ["material"], "found")
+    requests = request_cells(sheet)
+    # A matrix matches by its trimmed name here, but is stored under its cleaned one.
+    detailed = materials_with_details(master.near(requests, material=cleaned("material")))
+    flagged = flag_present(requests, detailed, ["material"], "found")
     return flagged.selectExpr("row_id", "material", "if(found, 'Found', 'Not Found') AS tpm_exist")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from routeworks.functions.erp import name_stem
 from routeworks.functions.relational import aggregate, lookup
-from routeworks.functions.text import cleaned
 from routeworks.operators.erp.extracts import add_up
-from routeworks.operators.mes.tool_plans import of_materials
-from routeworks.operators.mes.workflows import POINTER, POINTERS_TO_ROUTE, ROUTE_POINTER, WORKFLOW_MATERIAL
+from routeworks.operators.mes.tool_plans import MATRIX_MATERIAL, of_materials
+from routeworks.operators.mes.workflows import POINTER, POINTERS_TO_ROUTE, ROUTE_POINTER, WORKFLOW_MATERIAL, routes_near
 from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import stage
 
@@ -15,18 +15,28 @@ ROW_COUNTS = ("matrix_rows", "workflow_rows", "route_rows", "order_rows")
 
 def mes_extracts(master: MasterData, materials: DataFrame) -> dict[str, DataFrame]:
     """The unchanged rows of the materials' matrices and workflows, and of those workflows' routes and orders."""
-    revisions, routes, orders = map(master.table, ("workflow_revision", "erp_route", "mfg_order"))
+    nearby = master.near(materials, material="material", stem=name_stem("material"))
+    revisions = nearby.table("workflow_revision")
     workflows = revisions.selectExpr("*", WORKFLOW_MATERIAL).join(materials, "material", "left_semi")
     keys = stage(workflows.selectExpr("workflow_id", *ROUTE_POINTER))
-    reached = lookup(_pointers_to(routes), keys.select(*POINTER).distinct(), POINTER, "left_semi")
+    orders = master.near(keys, workflow_id="workflow_id").table("mfg_order")
     return {
-        "tool_plan_matrix": of_materials(master.table("tool_plan_matrix"), materials),
+        "tool_plan_matrix": of_materials(nearby.table("tool_plan_matrix"), materials),
         "workflow_revision": workflows.select(*revisions.columns),
-        "erp_route": routes.join(reached, "erp_route_id", "left_semi"),
+        "erp_route": _reached_routes(master, keys),
         "mfg_order": orders.join(keys, "workflow_id", "left_semi").select(*orders.columns),
     }
 
 
+def _reached_routes(master: MasterData, pointers: DataFrame) -> DataFrame:
+    """All revisions of the routes that are followed, and the other revisions that are named, each once."""
+    named, followed = routes_near(master, pointers)
+    bases = pointers.where("by_base").selectExpr("route_id AS erp_route_base_id").distinct()
+    ids = pointers.where("NOT by_base").selectExpr("route_id AS erp_route_id").distinct()
+    others = lookup(lookup(named, ids, ids.columns, "left_semi"), bases, bases.columns, "left_anti")
+    return lookup(followed, bases, bases.columns, "left_semi").unionByName(others)
+
+
 def count_mes_rows(master: MasterData, materials: DataFrame) -> DataFrame:
     """How many rows each of the materials has in each MES table. A route counts once per material."""
     workflows = master.table("workflow_revision").selectExpr("workflow_id", WORKFLOW_MATERIAL, *ROUTE_POINTER)
@@ -35,7 +45,7 @@ def count_mes_rows(master: MasterData, materials: DataFrame) -> DataFrame:
     return add_up(
         materials,
         ROW_COUNTS,
-        master.table("tool_plan_matrix").selectExpr(f"{cleaned('matrix_name')} AS material", "1L AS matrix_rows"),
+        master.table("tool_plan_matrix").selectExpr(MATRIX_MATERIAL, "1L AS matrix_rows"),
         workflows.selectExpr("material", "1L AS workflow_rows"),
         routes.distinct().selectExpr("material", "1L AS route_rows"),
         workflows.join(orders, "workflow_id").select("material", "order_rows"),

@@ -21,30 +21,35 @@ DETAIL_COLUMNS = ["tool_plan", "spec", "resource", "ideal_cycle_time", "prod_ver
 SORTING_SPEC_WORDS = ("sort", "lubrication")
 
 MATRIX = ["matrix_id", "matrix_name"]
+MATRIX_MATERIAL = f"{cleaned('matrix_name')} AS material"
 
 
 def of_materials(rows: DataFrame, materials: DataFrame) -> DataFrame:
     """The rows, unchanged, of the matrices that are named after one of the `materials`."""
-    named = rows.selectExpr("*", f"{cleaned('matrix_name')} AS material")
+    named = rows.selectExpr("*", MATRIX_MATERIAL)
     return by_material(named, materials.select("material").distinct(), "left_semi").drop("material")
 
 
 def live_matrices(master: MasterData, materials: DataFrame | None = None) -> DataFrame:
     """The captured rows of the undeleted matrices, of all `materials` or just some."""
-    rows = master.table("tool_plan_matrix").where("matrix_is_deleted = 0")
+    nearby = master if materials is None else master.near(materials, material="material")
+    rows = nearby.table("tool_plan_matrix").where("matrix_is_deleted = 0")
     return rows if materials is None else of_materials(rows, materials)
 
 
-def with_texts(rows: DataFrame, master: MasterData) -> DataFrame:
-    """Add each matrix's `description` and `notes`. These can be long, so they join a result only at its end."""
-    texts = aggregate(live_matrices(master), MATRIX, "max(description) AS description", "max(notes) AS notes")
-    return lookup(rows, texts, MATRIX)
+def with_texts(rows: DataFrame, master: MasterData, materials: DataFrame | None = None) -> DataFrame:
+    """Add each matrix's `description` and `notes`. These can be long, so they join a result only at its end.
+
+    If the rows are those of some `materials`, the texts of the others are left behind before any shuffle.
+    """
+    texts = ("max(description) AS description", "max(notes) AS notes")
+    return lookup(rows, aggregate(live_matrices(master, materials), MATRIX, *texts), MATRIX)
 
 
 def matrix_materials(master: MasterData) -> DataFrame:
     """The materials that have an undeleted matrix, even an empty one."""
     names = live_matrices(master).select("matrix_name").distinct()
-    return names.selectExpr(f"{cleaned('matrix_name')} AS material").where("material <> ''")
+    return names.selectExpr(MATRIX_MATERIAL).where("material <> ''")
 
 
 def materials_with_details(master: MasterData) -> DataFrame:
@@ -71,7 +76,7 @@ def requested_tool_plans(master: MasterData, requests: DataFrame) -> DataFrame:
     """The current rows of the requests' materials, with the cleaned names that requests compare with."""
     return tool_plan_current(master, requests).selectExpr(
         "*",
-        f"{cleaned('matrix_name')} AS material",
+        MATRIX_MATERIAL,
         f"{cleaned('resource')} AS resource_key",
         f"{cleaned('route_name')} AS route_key",
         f"{cleaned('tool_plan')} AS tool",

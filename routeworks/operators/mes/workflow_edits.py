@@ -8,7 +8,7 @@ from routeworks.functions.relational import aggregate, flag_present, lookup
 from routeworks.functions.text import cleaned, message
 from routeworks.operators.erp.routings import catalog_routings
 from routeworks.operators.mes.workflow_clones import MATCHED
-from routeworks.operators.mes.workflows import STEPS_IN_ORDER, current_workflows, with_step_lists
+from routeworks.operators.mes.workflows import STEPS_IN_ORDER, current_workflows, near_workflows, with_step_lists
 from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import stage
 
@@ -26,7 +26,7 @@ def step_edits(targets: DataFrame, master: MasterData) -> DataFrame:
     sides = targets.where("source_workflow IS NOT NULL").selectExpr(
         "target", "source_workflow", "stack(2, true, target, false, source_workflow) AS (is_target, workflow_name)"
     )
-    current = current_workflows(master).select("workflow_name", "workflow_id")
+    current = current_workflows(near_workflows(master, sides)).select("workflow_name", "workflow_id")
     lists = with_step_lists(stage(lookup(sides, current, ["workflow_name"], "inner")), master).selectExpr(
         "*", f"coalesce(transform({STEPS_IN_ORDER}.step_name, name -> {cleaned('name')}), array()) AS names"
     )
@@ -69,7 +69,10 @@ def retirement_verdicts(inactivations: DataFrame, master: MasterData) -> DataFra
         )
     )
     names = aggregate(targeted, ["workflow_name"], "min(row_id) AS row_id")
-    active = catalog_routings(master).where("NOT flagged")
+    # A material may have hyphens of its own, so the name may be that of any material with which it begins.
+    owners = targeted.selectExpr("workflow_name", "explode(sequence(1, size(split(workflow_name, '-')))) AS parts")
+    nearby = master.near(owners, material="substring_index(workflow_name, '-', parts)")
+    active = catalog_routings(nearby).where("NOT flagged")
     active = active.selectExpr(*routing, f"{route_name('material', 'group_counter')} AS workflow_name")
     staying = active.join(names, "workflow_name", "left_semi").join(
         targeted.select(*routing).distinct(), routing, "anti"

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from routeworks.functions.erp import name_stem
 from routeworks.functions.relational import aggregate, last_per_group, lookup
 from routeworks.functions.text import trimmed
 from routeworks.operators.mes.tool_plans import IS_DETAIL, live_matrices
 from routeworks.sources.master import MasterData
 
 IS_CURRENT = "workflow_id = rev_of_rcd_id"
-WORKFLOW_MATERIAL = "substring_index(workflow_name, '-', 1) AS material"
+WORKFLOW_MATERIAL = f"{name_stem('workflow_name')} AS material"
 
 # A revision's steps by sequence, nulls first, and then as stored.
 STEPS_IN_ORDER = "sort_array(transform(steps, (step, place) -> struct(step.step_sequence, place, step))).step"
@@ -27,10 +28,25 @@ POINTER = ["by_base", "route_id"]
 POINTERS_TO_ROUTE = "stack(2, false, erp_route_id, true, erp_route_base_id) AS (by_base, route_id)"
 
 
+def near_workflows(master: MasterData, rows: DataFrame, name: str = "workflow_name") -> MasterData:
+    """`MasterData.near` the workflows that a column of `rows` names, or all workflows of the materials in it."""
+    return master.near(rows, stem=name_stem(name))
+
+
+def routes_near(master: MasterData, pointers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The route revisions near those of the `POINTER` rows that name a revision, and near those that name a route."""
+    return (
+        master.near(pointers.where("NOT by_base"), erp_route_id="route_id").table("erp_route"),
+        master.near(pointers.where("by_base"), erp_route_base_id="route_id").table("erp_route"),
+    )
+
+
 def stored_revisions(master: MasterData, names: DataFrame | None = None) -> DataFrame:
     """The revisions of all workflows, or of those in `names.workflow_name`."""
-    rows = master.table("workflow_revision")
-    return rows if names is None else rows.join(names.select("workflow_name").distinct(), "workflow_name", "left_semi")
+    if names is None:
+        return master.table("workflow_revision")
+    rows = near_workflows(master, names).table("workflow_revision")
+    return rows.join(names.select("workflow_name").distinct(), "workflow_name", "left_semi")
 
 
 def current_workflow_names(master: MasterData) -> DataFrame:
@@ -44,25 +60,31 @@ def current_workflows(master: MasterData, names: DataFrame | None = None) -> Dat
     return aggregate(stored_revisions(master, names).where(IS_CURRENT), ["workflow_name"], *latest)
 
 
-def with_step_lists(workflows: DataFrame, master: MasterData) -> DataFrame:
-    """Add the `steps` of each current `workflow_id`. They are most of a revision, so they are joined last.
+def with_step_lists(workflows: DataFrame, master: MasterData, name: str = "workflow_name") -> DataFrame:
+    """Add the `steps` of each current `workflow_id`, whose workflow the column `name` names.
 
-    If the workflows come from a staged table and are few, Spark picks their steps out as it scans.
+    They are most of a revision, so they are joined last. If the workflows come from a staged table and are few,
+    Spark picks their steps out as it scans.
     """
-    return workflows.join(stored_revisions(master).where(IS_CURRENT).select("workflow_id", "steps"), "workflow_id")
+    revisions = stored_revisions(near_workflows(master, workflows, name))
+    return workflows.join(revisions.where(IS_CURRENT).select("workflow_id", "steps"), "workflow_id")
 
 
 def with_routes(workflows: DataFrame, master: MasterData) -> DataFrame:
     """Add name, revision and status of each workflow's ERP route; null if it cannot be found."""
-    routes = master.table("erp_route").withColumnsRenamed({"revision": "route_revision", "status": "route_status"})
+    pointing = workflows.selectExpr("*", *ROUTE_POINTER)
+    named, followed = (
+        routes.withColumnsRenamed({"revision": "route_revision", "status": "route_status"})
+        for routes in routes_near(master, pointing)
+    )
     values = ["route_name", "route_revision", "route_status"]
     current = last_per_group(
-        routes.where("erp_route_id = rev_of_rcd_id"), ["erp_route_base_id"], ["erp_route_id"], *values
+        followed.where("erp_route_id = rev_of_rcd_id"), ["erp_route_base_id"], ["erp_route_id"], *values
     )
-    directory = routes.selectExpr("false AS by_base", "erp_route_id AS route_id", *values).unionByName(
+    directory = named.selectExpr("false AS by_base", "erp_route_id AS route_id", *values).unionByName(
         current.selectExpr("true AS by_base", "erp_route_base_id AS route_id", *values)
     )
-    return lookup(workflows.selectExpr("*", *ROUTE_POINTER), directory, POINTER).drop(*POINTER)
+    return lookup(pointing, directory, POINTER).drop(*POINTER)
 
 
 def ordered_steps(workflows: DataFrame) -> DataFrame:
@@ -124,7 +146,7 @@ def orders_by_workflow(master: MasterData, names: DataFrame) -> DataFrame:
     revisions = stored_revisions(master, names).selectExpr(
         "workflow_id", "workflow_name", "revision", "workflow_id <=> rev_of_rcd_id AS is_current"
     )
-    orders = master.table("mfg_order").join(revisions, "workflow_id")
+    orders = master.near(revisions, workflow_id="workflow_id").table("mfg_order").join(revisions, "workflow_id")
     return orders.select("mfg_order_id", "mfg_order_name", *revisions.columns)
 
 

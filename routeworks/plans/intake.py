@@ -110,15 +110,16 @@ def bucket_master_data(master: MasterData, namespace: str, buckets: int = 1024)
 def partition_master_data(master: MasterData, output: str, buckets: int = 1024) -> Report:
     """Copy the master tables to the data folder `<output>/data`, laid out for sheets that concern few materials.
 
-    Each ERP table is partitioned by a hash of its key: the operations by routing group, the others by material.
-    Checks and plans then open only the partitions that hold the sheet's materials.
+    Each table is partitioned by a hash of its key, so checks, plans and uploads open only the partitions that their
+    materials lead to. Routing headers and routes are sought by two keys and stored twice; `MasterData` reads one copy.
     """
     if buckets < 1:
         raise ValueError("There must be at least one bucket")
     keyed = {name: with_key_bucket(master.table(name), name, buckets) for name in TABLE_KEYS}
     (column,) = {rows.columns[-1] for rows in keyed.values()}
     stored = _store_tables({name: master.table(name) for name in MASTER_TABLES} | keyed, f"{output}/data", column)
-    return {SUMMARY: union_all(*(count_where(rows, {name: "true"}) for name, rows in stored.items()))}
+    copy = MasterData(stored.get)
+    return {SUMMARY: union_all(*(count_where(copy.table(name), {name: "true"}) for name in stored))}
 
 
 def _store_tables(tables: Report, folder: str, partition_by: str | None = None) -> dict[str, DataFrame]:

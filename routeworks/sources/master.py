@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeworks.functions.text import quoted, without_leading_zeros
+from routeworks.functions.erp import name_stem
+from routeworks.functions.text import cleaned, quoted, without_leading_zeros
 from routeworks.rules import DEFAULT_PLANT
 from routeworks.sources.schemas import SCHEMAS, require_columns
 
-# The ERP tables that can be read by key: what the key is called, and how a row spells it.
-_BY_MATERIAL = ("material", without_leading_zeros("matnr"))
+# The tables that can be read by key: what each of their keys is called, and how a row spells it.
+_BY_MATERIAL = {"material": without_leading_zeros("matnr")}
 TABLE_KEYS = {
     "material_plant": _BY_MATERIAL,
-    "routing_header": _BY_MATERIAL,
+    "routing_header": _BY_MATERIAL | {"plnnr": "plnnr"},
     "material_bom": _BY_MATERIAL,
     "production_version": _BY_MATERIAL,
-    "routing_operation": ("plnnr", "plnnr"),
+    "routing_operation": {"plnnr": "plnnr"},
+    "tool_plan_matrix": {"material": cleaned("matrix_name")},
+    "workflow_revision": {"stem": name_stem("workflow_name")},
+    "erp_route": {"erp_route_id": "erp_route_id", "erp_route_base_id": "erp_route_base_id"},
+    "mfg_order": {"workflow_id": "workflow_id"},
 }
 
 # Such a table may be partitioned by a hash of its key. The name of that column tells the number of buckets.
+# A second key has as many buckets again, numbered after those of the first, with a copy of every row.
 _BUCKET_COLUMN = re.compile(r"bucket_of_([0-9]+)")
 
 
@@ -51,12 +57,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_key_bucket(rows: DataFrame, name: str, buckets: int) -> DataFrame:
-    """One of the `TABLE_KEYS` with a last column to partition it by, so that `MasterData.keyed` can skip data."""
-    return rows.selectExpr("*", _bucket(TABLE_KEYS[name][1], buckets))
+    """One of the `TABLE_KEYS`, once per key, with a last column to partition it by. See `MasterData.near`."""
+    homes = (_bucket(key, place, buckets) for place, key in enumerate(TABLE_KEYS[name].values()))
+    return rows.selectExpr("*", f"explode(array({', '.join(homes)})) AS bucket_of_{buckets}")
 
 
-def _bucket(key: str, buckets: int) -> str:
-    return f"int(pmod(xxhash64({key}), {buckets})) AS bucket_of_{buckets}"
+def _bucket(key: str, place: int, buckets: int) -> str:
+    return f"int(pmod(xxhash64({key}), {buckets})) + {place * buckets}"
 
 
 def _buckets(rows: DataFrame) -> dict[str, int]:
@@ -99,25 +106,44 @@ class MasterData:
 
     def table(self, name: str) -> DataFrame:
         rows = self._load(name)
-        return rows.drop(*buckets) if (buckets := _buckets(rows)) else rows
+        for column, buckets in _buckets(rows).items():
+            rows = rows.where(f"{column} < {buckets}").drop(column)
+        return rows
 
     def at_plant(self, name: str) -> DataFrame:
         """The plant's rows of an ERP table, with `material` as requests and the MES write it."""
         return self._of_plant(self.table(name))
 
+    def near(self, rows: DataFrame, **keys: str) -> "MasterData":
+        """Master data that has all rows with these keys, and may lack any other. Each key is SQL over `rows`.
+
+        Of a table that is partitioned by one of the keys, only their buckets are opened. Other tables stay whole,
+        and cost no look at `rows`. The buckets are fetched first, at most one row each, because Spark drops its
+        dynamic pruning without notice from any plan in which it cannot reuse a broadcast.
+        """
+
+        @cache
+        def wanted(key: str, place: int, buckets: int) -> list[int]:
+            return sorted(bucket for (bucket,) in rows.selectExpr(_bucket(key, place, buckets)).distinct().collect())
+
+        def open_buckets(name: str) -> DataFrame:
+            table = self._load(name)
+            usable = [(keys[key], place) for place, key in enumerate(TABLE_KEYS.get(name, ())) if key in keys]
+            if not (usable and _buckets(table)):
+                return table
+            ((column, buckets),) = _buckets(table).items()
+            return table.where(F.col(column).isin(wanted(*usable[0], buckets))).drop(column)
+
+        return MasterData(open_buckets, self.plant, self.whole)
+
     def keyed(self, name: str, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows of one of the `TABLE_KEYS` that match some of `keys`; as `at_plant` if the table has a plant.
+        """The rows of an ERP table that match some of `keys`; as `at_plant` if the table has a plant.
 
-        The columns `on` include the table's key. Of a table that is partitioned by key bucket, only the buckets of
-        these keys are opened: Spark prunes partitions by the broadcast of them, which has at most a row each.
+        The columns `on` include one of the table's keys, so only the partitions `near` them are read.
         """
-        rows = self._load(name)
-        for column, buckets in _buckets(rows).items():
-            wanted = keys.selectExpr(_bucket(TABLE_KEYS[name][0], buckets)).distinct()
-            # Spark prunes only by a side that has a filter, although this one lets every bucket pass.
-            rows = rows.join(F.broadcast(wanted.where(f"{column} >= 0")), column, "left_semi").drop(column)
+        rows = self.near(keys, **{column: column for column in on}).table(name)
         rows = self._of_plant(rows) if "werks" in rows.columns else rows
         return rows.join(keys, list(on), "left_semi").select(*rows.columns)
 
     def _of_plant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"werks = {quoted(self.plant)}").selectExpr("*", f"{_BY_MATERIAL[1]} AS material")
+        return rows.where(f"werks = {quoted(self.plant)}").selectExpr("*", f"{_BY_MATERIAL['material']} AS material")

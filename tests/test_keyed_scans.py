@@ -7,10 +7,9 @@ import pytest
 from routeworks import MasterData
 from routeworks.operators.checks import operations, routings, versions
 from routeworks.operators.checks.summary import check_summary
-from routeworks.operators.erp.extracts import Extract
+from routeworks.operators.erp.extracts import MATERIAL_TABLES, Extract
 from routeworks.operators.requests import request_cells
 from routeworks.plans import intake
-from routeworks.sources.master import TABLE_KEYS
 from routeworks.sources.schemas import MASTER_TABLES
 from tests import messy_plant
 from tests.plant import Plant, final, production
@@ -74,7 +73,7 @@ def test_ten_materials_read_a_small_share_of_partitioned_tables(plant, tmp_path)
     assert [row.check_0020 for row in audit] == ["Match"] * 10
     assert 20 <= work["routing_operation"] < 0.12 * len(plant.rows["routing_operation"])
     materials = request_cells(plant.sheet).select("material")
-    for name in TABLE_KEYS.keys() - {"routing_operation"}:
+    for name in MATERIAL_TABLES:
         rows, work = work_of(master.keyed(name, materials, ["material"]))
         assert len(rows) == 10 <= work[name] < 0.12 * len(plant.rows[name])
 
