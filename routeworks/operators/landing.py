@@ -3,6 +3,8 @@
 A table that only adds flags or names to another is joined to it once, here, instead of in every job.
 Retired rows are kept with their marks, since the jobs disagree about which of them count. Values are
 compared as they are stored, and a null refers to nothing.
+
+Every raw table grows with the replica, so none is broadcast; see `_shuffled`.
 """
 
 from collections.abc import Callable
@@ -53,24 +55,24 @@ def tool_plan_matrix(raw: Replica) -> DataFrame:
     """Each matrix with its captured details, whose ids become names unless those are deleted."""
     details = raw("raw_tpm_detail")
     for table, (key, name) in _DETAIL_NAMES.items():
-        details = details.join(raw(table).where("hvr_is_deleted = 0").select(key, name), key, "left")
+        details = details.join(_shuffled(raw(table).where("hvr_is_deleted = 0").select(key, name)), key, "left")
     headers = raw("raw_tpm_header").withColumnRenamed("hvr_is_deleted", "matrix_is_deleted")
     # Spark can split a large matrix in an inner join, but not on the optional side of an outer one.
     empty = _not_among(headers, raw("raw_tpm_detail").select("matrix_id"))
-    return union_all(details.join(headers, "matrix_id"), empty)
+    return union_all(details.join(_shuffled(headers), "matrix_id"), empty)
 
 
 def workflow_revision(raw: Replica) -> DataFrame:
     """Each revision of a known workflow with its name and its list of steps, by sequence."""
-    revisions = raw("raw_workflow").join(raw("raw_workflow_base"), "workflow_base_id")
-    steps = raw("raw_workflow_step").join(raw("raw_route_step"), "route_step_id", "left")
+    revisions = raw("raw_workflow").join(_shuffled(raw("raw_workflow_base")), "workflow_base_id")
+    steps = raw("raw_workflow_step").join(_shuffled(raw("raw_route_step")), "route_step_id", "left")
     fields = "step_sequence, step_name, route_step, x_location, y_location, is_last_step"
     return _with_list(revisions, "steps", steps, ["workflow_id"], "step_sequence, step_id", fields)
 
 
 def erp_route(raw: Replica) -> DataFrame:
     """Each revision of a known route with its name, even if the route is deleted."""
-    return raw("raw_erp_route").join(raw("raw_erp_route_base"), "erp_route_base_id")
+    return raw("raw_erp_route").join(_shuffled(raw("raw_erp_route_base")), "erp_route_base_id")
 
 
 BUILDERS = {
@@ -143,13 +145,22 @@ def account_for_rows(copies: DataFrame, stored: dict[str, DataFrame], unused: di
     return aggregate(shares, ["table_name"], *counts)
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """One side of a join that sorts and merges, whatever size Spark estimates for either side.
+
+    Ids and names take many times more room as a hash table than in Parquet, and a landing has dozens of joins
+    under way at once. Broadcasting all that look small would pile their tables up on the driver.
+    """
+    return side.hint("merge")
+
+
 def _known_tools(raw: Replica) -> DataFrame:
-    return raw("raw_operation_tool").join(raw("raw_tool_material"), _TOOL)
+    return raw("raw_operation_tool").join(_shuffled(raw("raw_tool_material")), _TOOL)
 
 
 def _joined(rows: DataFrame, details: DataFrame, on: list[str]) -> DataFrame:
     """An inner join whose rows are live only if both parts are."""
-    both = rows.join(details.withColumnRenamed("dw_soft_delete_flag", "detail_flag"), on)
+    both = rows.join(_shuffled(details.withColumnRenamed("dw_soft_delete_flag", "detail_flag")), on)
     return both.withColumn("dw_soft_delete_flag", F.expr("if(dw_soft_delete_flag = 0 AND detail_flag = 0, 0, 1)"))
 
 
@@ -157,12 +168,12 @@ def _with_list(rows: DataFrame, name: str, entries: DataFrame, on: list[str], or
     """Add the `fields` of each row's entries as an array, in `order` with nulls first; empty without any."""
     ordered = f"sort_array(collect_list(struct(struct({order}) AS rank, struct({fields}) AS entry))).entry AS {name}"
     lists = aggregate(entries.dropna(subset=on), on, ordered)
-    return lookup(rows, lists, on).withColumn(name, F.coalesce(name, F.array()))
+    return lookup(rows, _shuffled(lists), on).withColumn(name, F.coalesce(name, F.array()))
 
 
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys.dropna().distinct(), keys.columns, "left_semi")
+    return lookup(rows, _shuffled(keys.dropna().distinct()), keys.columns, "left_semi")
 
 
 def _not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys.dropna().distinct(), keys.columns, "left_anti")
+    return lookup(rows, _shuffled(keys.dropna().distinct()), keys.columns, "left_anti")

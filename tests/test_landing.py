@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from routeworks import cli
 from routeworks.plans import intake
@@ -12,7 +13,7 @@ from routeworks.sources.replicas import FEED_OF, RAW_COLUMNS
 from routeworks.sources.schemas import FEEDS
 from tests import messy_plant
 from tests.plant import arrow_schema
-from tests.results import tuples
+from tests.results import physical_plan, tuples
 
 LIVE = {"dw_soft_delete_flag": 0}
 
@@ -150,6 +151,20 @@ def test_steps_land_by_sequence_with_a_missing_one_first_and_ties_by_step_id(pla
     ]
 
 
+def test_no_raw_table_is_broadcast_however_small_its_files(plant, tmp_path, monkeypatch):
+    messy_plant.fill(plant, seed=1)
+    plans, save = [], DataFrameWriter.save
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record_and_write)
+    intake.land_master_data(plant.spark, plant.folder, str(tmp_path / "out"))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def landed(plant, table: str):
     intake.land_master_data(plant.spark, plant.folder, str(plant.path.parent / "out"))
     return plant.spark.read.parquet(str(plant.path.parent / "out" / "data" / f"{table}.parquet"))
