@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 
 from routeworks.operators.changes import history, outcomes
 from routeworks.operators.erp.routings import routing_catalog
+from routeworks.operators.requests import quarantine, validate_requests
 from routeworks.plans.changes import ChangePlan
 from routeworks.sources.scratch import materialize, stage
 from tests.plant import final, production
-from tests.results import physical_plan
+from tests.results import physical_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -44,3 +45,11 @@ def test_only_requests_that_create_a_routing_are_shuffled_to_get_a_key(plant):
     pending = outcomes.pending_work(materialize(plan.decisions), plan.master, taken)
     assert sum(shuffled_rows(pending, "routing_state")) == 0
     assert pending.count() == 3
+
+
+def test_only_rejected_rows_of_a_sheet_are_shuffled_into_the_quarantine(plant):
+    for action in ("Delete", "Delete", "Unheard of"):
+        plant.request(action=action)
+    rejected = quarantine(plant.sheet, materialize(validate_requests(plant.sheet)))
+    assert shuffled_rows(rejected, "resource") == [1]
+    assert tuples(rejected.drop("error")) == tuples(plant.sheet.where("action = 'Unheard of'"))
