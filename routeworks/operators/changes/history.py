@@ -54,7 +54,7 @@ def done_steps(run_log: DataFrame) -> DataFrame:
 
 
 def request_history(run_log: DataFrame) -> DataFrame:
-    """Per request: its latest result in each phase, `last_statuses` by step, `attempts` and `logged_key`.
+    """Per request: its latest result in each phase, `last_statuses` by step, and `logged_key`.
 
     Statuses are kept by step, so that an old creation does not make a later deletion look finished.
     """
@@ -76,7 +76,6 @@ def request_history(run_log: DataFrame) -> DataFrame:
             for phase, steps in STEPS_OF_PHASE.items()
         ),
         f"map({statuses}) AS last_statuses",
-        "count(DISTINCT log_id) AS attempts",
         "max_by(key, log_id) FILTER (WHERE key.routing_group <> '' AND key.group_counter <> '') AS logged_key",
     )
 
@@ -111,7 +110,9 @@ def latest_results(sheet: DataFrame, run_log: DataFrame) -> DataFrame:
     """Each request's result cells, key cells and `attempts` by the log. Where it is silent, a cell stays as it is."""
     cells = (*RESULT_CELLS, *KEY_CELLS)
     own = with_all_cells(sheet, cells).select("row_id", F.struct(*cells).alias("own"))
-    return own.join(request_history(run_log), "row_id", "left").selectExpr(
+    # Counted apart: a distinct count among the other aggregates would shuffle all their texts a second time.
+    attempts = aggregate(logged_outcomes(run_log), ["row_id"], "count(DISTINCT log_id) AS attempts")
+    return own.join(request_history(run_log), "row_id", "left").join(attempts, "row_id", "left").selectExpr(
         "row_id",
         *(f"coalesce({name}, own.{name}) AS {name}" for name in RESULT_CELLS),
         *(f"coalesce(logged_key.{name}, own.{name}) AS {name}" for name in KEY_CELLS),

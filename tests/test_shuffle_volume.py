@@ -53,3 +53,10 @@ def test_only_rejected_rows_of_a_sheet_are_shuffled_into_the_quarantine(plant):
     rejected = quarantine(plant.sheet, materialize(validate_requests(plant.sheet)))
     assert shuffled_rows(rejected, "resource") == [1]
     assert tuples(rejected.drop("error")) == tuples(plant.sheet.where("action = 'Unheard of'"))
+
+
+def test_counting_attempts_does_not_shuffle_the_logged_messages_again(plant):
+    plant.request()
+    plan = physical_plan(history.latest_results(plant.sheet, plant.run_log))
+    assert "partial_max_by" in plan
+    assert "merge_max_by" not in plan
