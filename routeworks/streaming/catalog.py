@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from routeworks.functions.erp import IS_ROUTING, counter
-from routeworks.functions.relational import last_per_group, lookup, union_all
+from routeworks.functions.relational import lookup, union_all
 from routeworks.functions.text import quoted
-from routeworks.operators.erp.routings import ROUTING_ID, ROUTING_NAME, catalog_listing
+from routeworks.operators.erp.routings import ROUTING_ID, ROUTING_NAME, catalog_listing, catalog_routings
 from routeworks.sources.master import MasterData
 from routeworks.sources.scratch import concurrently, stage
 from routeworks.sources.stored import PARTITIONS, KeyedTable, PartitionedTable
@@ -54,8 +54,13 @@ def maintain_catalog(
     def apply(arrived: DataFrame, batch: int) -> None:
         changes = stage(arrived)
         groups = changes.select("plnnr").distinct()
-        merged = concurrently(spark, *(partial(_merge, table, name, changes, groups) for name, table in latest.items()))
-        tables = dict(zip(latest, merged, strict=True)) | {"work_center": master.table("work_center")}
+        concurrently(spark, *(partial(_merge, table, name, changes) for name, table in latest.items()))
+        # Operations count only through a header, so those of other groups fall away once they are summed up.
+        tables = {
+            "routing_header": stage(latest["routing_header"].read_keys(groups)),
+            "routing_operation": latest["routing_operation"].read_partitions(groups),
+            "work_center": master.table("work_center"),
+        }
         catalog.upsert(_catalog_rows(MasterData(tables.get, master.plant)), batch)
 
     streams = {"routing_header": headers.where(f"werks = {quoted(master.plant)}"), "routing_operation": operations}
@@ -67,17 +72,17 @@ def maintain_catalog(
     return catalog.read()
 
 
-def _merge(table: PartitionedTable, name: str, changes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Merge one source table's changes into its latest rows, and return those of the `groups`."""
+def _merge(table: PartitionedTable, name: str, changes: DataFrame) -> None:
+    """Merge one source table's changes into its latest rows."""
     key, values = _SOURCES[name]
     own = changes.where(f"source_table = '{name}'").select(*key, CHANGE_NUMBER, *values)
     table.create_if_absent(own.limit(0))
-    table.merge(own, lambda stored: last_per_group(stored.unionByName(own), key, [CHANGE_NUMBER], *values))
-    return stage(table.read_keys(groups))
+    table.merge_latest(own, key, [CHANGE_NUMBER])
 
 
 def _catalog_rows(master: MasterData) -> DataFrame:
     headers = master.at_plant("routing_header")
     names = headers.selectExpr("material", "plnnr AS routing_group", f"{counter('plnal')} AS group_counter").distinct()
-    rows = lookup(names, catalog_listing(master), ROUTING_NAME)
+    withdrawn = lookup(names, catalog_routings(master).select(*ROUTING_NAME), ROUTING_NAME, "left_anti")
+    rows = union_all(catalog_listing(master), withdrawn)
     return rows.selectExpr(*ROUTING_NAME, "flagged IS NULL AS withdrawn", *_LISTED)

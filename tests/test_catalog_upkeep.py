@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from routeworks.plans import streams
 from routeworks.queries import sql
@@ -13,7 +14,7 @@ from routeworks.sources import stored
 from routeworks.streaming.catalog import stored_catalog
 from tests import messy_plant
 from tests.plant import Plant, arrow_schema, final, production
-from tests.results import assert_same_rows, run_sql, tuples
+from tests.results import assert_same_rows, physical_plan, run_sql, tuples
 
 KEYS = {
     "routing_header": ("matnr", "werks", "plnty", "plnnr", "plnal"),
@@ -91,5 +92,22 @@ def test_the_catalog_equals_a_rebuild_after_each_shuffled_batch_and_despite_a_st
         assert_same_rows(listed.toArrow(), run_sql(sql.statement("routing_catalog"), replica.folder))
 
 
+def test_a_batch_shuffles_the_operations_once_and_sums_them_up_once(plant, tmp_path, monkeypatch):
+    plant.routing("1", "first", production(), final())
+    deliver(tmp_path, 0, {table: [row | {"change_no": 0} for row in plant.rows[table]] for table in KEYS})
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, path, **options):
+        plans[path] = physical_plan(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    follow(plant, tmp_path)
+    (merge,) = (plan for path, plan in plans.items() if "/latest/routing_operation/1-" in path)
+    (listing,) = (plan for path, plan in plans.items() if "/catalog/batch=0" in path)
+    assert merge.count("Exchange") == 1
+    assert sum("FileScan" in line and "plnkn#" in line for line in listing.splitlines()) == 1
+
+
 def change_number(change: dict) -> int:
     return change["change_no"]
