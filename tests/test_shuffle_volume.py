@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from routeworks.operators.changes import history, outcomes
+from routeworks.operators.checks.summary import check_summary
 from routeworks.operators.erp.routings import routing_catalog
 from routeworks.operators.requests import quarantine, validate_requests
 from routeworks.plans.changes import ChangePlan
@@ -60,3 +61,13 @@ def test_counting_attempts_does_not_shuffle_the_logged_messages_again(plant):
     plan = physical_plan(history.latest_results(plant.sheet, plant.run_log))
     assert "partial_max_by" in plan
     assert "merge_max_by" not in plan
+
+
+def test_the_checks_of_a_summary_share_one_extract_of_headers_and_one_of_versions(plant, monkeypatch):
+    plant.routing("1", "any", production(), final())
+    plant.request()
+    master, narrowed = plant.master, []
+    keyed = master.keyed
+    monkeypatch.setattr(master, "keyed", lambda name, *keys: narrowed.append(name) or keyed(name, *keys))
+    check_summary(plant.sheet, master)
+    assert [narrowed.count(name) for name in ("routing_header", "production_version")] == [1, 1]
