@@ -82,8 +82,12 @@ def test_a_hand_worked_conversation(spark):
         (10, "D", 2, "truncated"),
     ]
     assert [row[2:] for row in tuples(repair.turns)] == [*said[:2], ("assistant", "Hello.")]
+    # Three changes of role cost 3, where an insertion and one change cost 6.
     keeping = repair_conversations(table, Prices(delete=20))
-    assert [row[2:] for row in tuples(keeping.turns)][2:] == [("assistant", ""), said[3], ("assistant", "So")]
+    reroled = [("user", "Be kind."), ("assistant", "Hi!"), said[3], ("assistant", "So")]
+    assert [row[2:] for row in tuples(keeping.turns)] == reroled
+    inserting = repair_conversations(table, Prices(rerole=4, delete=20))
+    assert [row[2:] for row in tuples(inserting.turns)][2:] == [("assistant", ""), said[3], ("assistant", "So")]
 
 
 @pytest.mark.parametrize("chunk_rows", [1, 5, 256])

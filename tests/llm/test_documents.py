@@ -72,7 +72,7 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         signals.all_counts,
         excerpts._align,
         seed_holders._Holders,
-        nearest_neighbours._nearest,
+        nearest_neighbours.nearest,
         role_lattice.Lattice,
         source_divergence._price_tile,
         tokenizing.Tokenize,
