@@ -136,11 +136,25 @@ def diagonal_runs(places: np.ndarray, source_places: np.ndarray) -> list[tuple[A
     return list(zip(map(tuple, anchors[firsts].tolist()), map(tuple, anchors[lasts].tolist())))
 
 
+def _slide(text: list[int], source: list[int], place: int, source_place: int) -> Anchor:
+    """Where the two texts first differ from these places on, or one of them ends."""
+    shift = source_place - place
+    limit = min(len(text), len(source) - shift)
+    while place < limit and text[place] == source[place + shift]:
+        place += 1
+    return place, place + shift
+
+
 class Aligner:
-    """Aligns two excerpts. It is `cut_short` once an alignment was still alive where one of them breaks off."""
+    """Aligns two excerpts. It is `cut_short` once an alignment was still alive where one of them breaks off.
+
+    `may_align` learns the `confines` of all alignments from two stretches, if these end within the excerpts:
+    a start and an end in the text, and the same in the source.
+    """
 
     def __init__(self, text: Excerpt, source: Excerpt, passages: Passages):
         self.rule, self.cut_short = passages, False
+        self.confines: tuple[int, int, int, int] | None = None
         self._excerpts = text, source
         self._text, self._source = text.forwards, source.forwards
         self._forwards = text.forwards, source.forwards, text.goes_on, source.goes_on
@@ -152,10 +166,12 @@ class Aligner:
         lengths = end - start, source_end - source_start
         after = self._in_touch(self._forwards, start, source_start, *lengths)
         before = after and self._in_touch(self._backwards, size - end, source_size - source_end, *lengths)
-        if not before:
+        self.confines = before and (size - before[0], after[0], source_size - before[1], after[1])
+        if not self.confines:
             return True
+        low, high, source_low, source_high = self.confines
         least_in_source = rule.min_words - rule.min_words // rule.words_per_edit
-        return after[0] + before[0] - size >= rule.min_words and after[1] + before[1] - source_size >= least_in_source
+        return high - low >= rule.min_words and source_high - source_low >= least_in_source
 
     def passages(self, stretches: Sequence[int], hints: Sequence[Anchor] = ()) -> list[Alignment]:
         """The passages that the seeds shared by two stretches lead to. Each covers words that the earlier do not.
@@ -175,6 +191,8 @@ class Aligner:
                 found.append(passage)
 
         runs = self._shared_runs(*stretches) if self.may_align(*stretches) else []
+        if len(runs) <= 1 and not hints:
+            return [passage for run in runs if (passage := self.passage(*run))]
         side_by_side = {
             (place + step, source + step)
             for (place, source), (last, _) in runs
@@ -193,12 +211,30 @@ class Aligner:
     def passage(self, first: Anchor, last: Anchor, edits: int = 0) -> Alignment | None:
         """Extend what lies between two anchors, with so many edits, in both directions. None if that is no passage."""
         size, source_size = len(self._text), len(self._source)
-        back, source_back, before = self._extend(self._backwards, size - first[0], source_size - first[1])
-        end, source_end, after = self._extend(self._forwards, *last)
-        start, edits = size - back, before + edits + after
-        if end - start < max(self.rule.min_words, self.rule.words_per_edit * edits):
+        back, source_back = _slide(*self._backwards[:2], size - first[0], source_size - first[1])
+        end, source_end = _slide(self._text, self._source, *last)
+        room_before = room_after = size + 1
+        if self.confines:
+            low, high, source_low, source_high = self.confines
+            if low <= first[0] and last[0] < high and source_low <= first[1] and last[1] < source_high:
+                room_before = self._most_gained(size - back - low, source_size - source_back - source_low)
+                room_after = self._most_gained(high - end, source_high - source_end)
+        if end + back - size + room_before + room_after < self.rule.min_words:
+            return None
+        if room_before:
+            back, source_back, before = self._extend(self._backwards, back, source_back)
+            edits += before
+        if room_after:
+            end, source_end, after = self._extend(self._forwards, end, source_end)
+            edits += after
+        if end + back - size < max(self.rule.min_words, self.rule.words_per_edit * edits):
             return None
-        return Alignment(start, end, source_size - source_back, source_end, edits)
+        return Alignment(size - back, end, source_size - source_back, source_end, edits)
+
+    def _most_gained(self, room: int, source_room: int) -> int:
+        """How many words an alignment can gain after a mismatch, with so many left in each text to pay for edits."""
+        cost = self.rule.words_per_edit
+        return 0 if room <= cost or source_room < cost else min(room, source_room + (source_room - 1) // (cost - 1))
 
     def _shared_runs(self, start: int, end: int, source_start: int, source_end: int) -> list[tuple[Anchor, Anchor]]:
         """Each seed of the text's stretch is anchored at its first and its last occurrence in the source's."""
@@ -228,25 +264,33 @@ class Aligner:
     ) -> Anchor | None:
         """How far any alignment from two stretches can go in each text; None if that is beyond the excerpts.
 
-        After a `burst` of words that the other text lacks so far, every alignment has broken off.
+        After a `burst` of words that the other text lacks so far, every alignment has broken off. Nor can one run
+        further ahead in either text than its edits allow, however long a few words are repeated there.
         """
         text, source, text_goes_on, source_goes_on = direction
         burst, end, source_end = self.rule.dying_words(1), start + length, source_start + source_length
         ours, theirs = set(text[start : end + burst]), set(source[source_start : source_end + burst])
+        cost, drop = self.rule.words_per_edit, self.rule.words_per_edit * self.rule.max_burst
         while True:
-            if not theirs.isdisjoint(text[end : end + burst]):
+            if (end - start - length) * (cost - 1) <= (source_end + burst - source_start) * cost + drop and (
+                not theirs.isdisjoint(text[end : end + burst])
+            ):
                 end += burst
                 ours.update(text[end : end + burst])
-            elif not ours.isdisjoint(source[source_end : source_end + burst]):
+            elif (source_end - source_start - source_length) * cost <= (end + burst - start) * (cost + 1) + drop and (
+                not ours.isdisjoint(source[source_end : source_end + burst])
+            ):
                 source_end += burst
                 theirs.update(source[source_end : source_end + burst])
             else:
                 break
         if (text_goes_on and end + burst > len(text)) or (source_goes_on and source_end + burst > len(source)):
             return None
-        end = min(end, len(text))
+        end, source_end = min(end, len(text)), min(source_end, len(source))
         while end > start and text[end - 1] not in theirs:
             end -= 1
+        while source_end > source_start and source[source_end - 1] not in ours:
+            source_end -= 1
         return end, source_end
 
     def _extend(self, direction: tuple, start: int, source_start: int) -> tuple[int, int, int]:

@@ -196,21 +196,25 @@ class _Holders:
     def hints(self, seekers: pa.Table) -> Iterator[tuple[int, ...]]:
         """Align each seeker with the earlier holders, oldest first, until its open words are covered."""
         excerpts, (firsts, counts) = Excerpts.of(seekers["excerpt"]), _open_seeds(seekers, self.rule)
+        all_seeds = self.rule.seeds(excerpts.words)
+        grams = window_hashes(excerpts.words.astype(np.uint64), self.width).view(np.int64)
         for row, seeker in enumerate(seekers.select(["doc", "open_start", "open_end"]).to_pylist()):
             text = excerpts[row]
             start = int(firsts[row]) - text.skipped
             end = start + int(counts[row]) + self.rule.seed_words - 1
-            seeds = self.rule.seeds(text.words[start:end])
+            seeds = all_seeds[excerpts.bounds[row] + start :][: counts[row]]
             left = set(range(seeker["open_start"] - text.skipped, seeker["open_end"] - text.skipped))
-            for number in self._candidates(text, start, end, seeker["doc"]):
-                for (here, there), is_passage in self._fruitful_seeds(text, start, seeds, number, left):
+            own_grams = grams[excerpts.bounds[row] : excerpts.bounds[row + 1] - self.width + 1]
+            holders = self._sharing_an_end(own_grams, seeker["doc"])
+            for number, aligner in self._candidates(text, start, end, holders) if len(holders) else ():
+                for (here, there), is_passage in self._fruitful_seeds(aligner, start, seeds, number, left):
                     offset = there - self.stretches[number][0]
                     yield seeker["doc"], here + text.skipped, self.surroundings[number], offset, is_passage
                 if not left:
                     break
 
     def _fruitful_seeds(
-        self, text: Excerpt, start: int, seeds: np.ndarray, number: int, left: set[int]
+        self, aligner: Aligner, start: int, seeds: np.ndarray, number: int, left: set[int]
     ) -> Iterator[tuple[Anchor, bool]]:
         """The seeds whose passage takes words from `left`, and those that only wider excerpts can judge."""
         source_start, source_end = self.stretches[number]
@@ -220,32 +224,47 @@ class _Holders:
         for first, last in longest_first:
             if left.isdisjoint(range(first[0], last[0] + self.rule.seed_words)):
                 continue
-            aligner = Aligner(text, self.source(number), self.rule)
+            aligner.cut_short = False
             if passage := aligner.passage(first, last):
                 left.difference_update(range(passage.start, passage.end))
             if passage or aligner.cut_short:
                 yield first, passage is not None
 
-    def _candidates(self, text: Excerpt, start: int, end: int, doc: int) -> Iterator[int]:
-        """The earlier holders that no test rules out. They are tested in growing lots, since one often suffices."""
-        holders = self._leaving_the_stretch(text.words, start, end, self._sharing_an_end(text.words, doc))
-        width = min(2, self.width)
-        for lot in np.split(holders, [16, 128]):
-            close = [
-                number
-                for number in lot.tolist()
-                if Aligner(text, self.source(number), self.rule).may_align(start, end, *self.stretches[number])
-            ]
-            if close:
-                marks = self.bigrams[self._bigram_slots(text.words), np.array(close)[:, None]]
-                marks[:, len(text.words) - width + 1 :] = False
-                rows, margin = np.arange(len(close)) * len(text.words), reach.telling_margin(self.rule)
-                cores, extents = rows + [[start], [end]], rows + [[0], [len(text.words)]]
-                yield from compress(close, reach.may_reach(marks.ravel(), width, cores, extents, margin, self.rule))
-
-    def _sharing_an_end(self, words: np.ndarray, doc: int) -> np.ndarray:
+    def _candidates(self, text: Excerpt, start: int, end: int, holders: np.ndarray) -> Iterator[tuple[int, Aligner]]:
+        """The holders that no test rules out. They are tested in growing lots, since one often suffices.
+
+        Of those that have the same words as far as any alignment with this text can go, only the first can add any.
+        """
+        holders, kinds = self._leaving_the_stretch(text.words, start, end, holders).tolist(), set()
+        for lot in (holders[:16], holders[16:128], holders[128:]):
+            close = {}
+            for number in lot:
+                source, (source_start, source_end) = self.source(number), self.stretches[number]
+                aligner = Aligner(text, source, self.rule)
+                if not aligner.may_align(start, end, source_start, source_end):
+                    continue
+                if aligner.confines:
+                    *ours, low, high = aligner.confines
+                    kind = *ours, source_start - low, source_end - low, source.words[low:high].tobytes()
+                    if kind in kinds:
+                        continue
+                    kinds.add(kind)
+                close[number] = aligner
+            if unconfined := [number for number, aligner in close.items() if not aligner.confines]:
+                for number in compress(unconfined, ~self._may_reach(text.words, start, end, unconfined)):
+                    del close[number]
+            yield from close.items()
+
+    def _may_reach(self, words: np.ndarray, start: int, end: int, holders: list[int]) -> np.ndarray:
+        width, margin = min(2, self.width), reach.telling_margin(self.rule)
+        marks = self.bigrams[self._bigram_slots(words), np.array(holders)[:, None]]
+        marks[:, len(words) - width + 1 :] = False
+        rows = np.arange(len(holders)) * len(words)
+        cores, extents = rows + [[start], [end]], rows + [[0], [len(words)]]
+        return reach.may_reach(marks.ravel(), width, cores, extents, margin, self.rule)
+
+    def _sharing_an_end(self, grams: np.ndarray, doc: int) -> np.ndarray:
         """A passage has shared grams far apart, so the most common shorter stretch of them need not be looked up."""
-        grams = window_hashes(words.astype(np.uint64), self.width).view(np.int64)[: len(words) - self.width + 1]
         lows = self.grams.searchsorted(grams)
         counts = self.grams.searchsorted(grams, "right") - lows
         totals, apart = bounds_of(counts), self.rule.min_words - self.width

@@ -189,6 +189,43 @@ def test_no_passage_is_ruled_out_by_its_grams(random, step, width):
         assert reach.may_reach(marks, width, core, extent, 1000, just_enough).all()
 
 
+@pytest.mark.parametrize(("length", "source_length"), [(70, 45), (45, 70), (400, 20), (49, 49)])
+def test_repeats_of_a_word_that_are_too_few_for_a_passage_need_no_alignment(monkeypatch, length, source_length):
+    extended, extend = [], Aligner._extend
+    monkeypatch.setattr(Aligner, "_extend", lambda *given: extended.append(given) or extend(*given))
+    text = np.array([*range(100, 200), *[1] * length, *range(200, 300)])
+    source = np.array([*range(300, 400), *[1] * source_length, *range(400, 500)])
+    aligner = Aligner(Excerpt(text[:400], goes_on=len(text) > 400), Excerpt(source), Passages())
+    assert aligner.passages((100, 100 + min(length, 70), 100, 100 + source_length)) == []
+    assert not aligner.cut_short and not extended
+
+
+@given(st.integers(0, 2**32), st.sampled_from([2, 3, 8, 40]), st.sampled_from([3, 12, 70]), st.sampled_from([3, 5]))
+@settings(deadline=None, max_examples=300)
+def test_the_confines_of_two_stretches_change_no_alignment(seed, vocabulary, longest, words_per_edit):
+    author, rule = Author(seed), Passages(words_per_edit=words_per_edit)
+
+    def stuttering() -> list[int]:
+        return sum(([author.randrange(vocabulary)] * author.randint(1, longest) for _ in range(12)), [])
+
+    wings = stuttering(), stuttering()
+    others = [
+        author.edited(wing, len(wing) // 9, list(range(90))) if author.random() < 0.5 else stuttering()
+        for wing in wings
+    ]
+    excerpts, stretches = [], []
+    for left, right in (wings, others):
+        words = np.array([*left, *[0] * (length := author.randint(8, 60)), *right])
+        excerpts.append(Excerpt(words, author.randrange(2), author.random() < 0.5))
+        stretches += [len(left), len(left) + length]
+    confined, free = Aligner(*excerpts, rule), Aligner(*excerpts, rule)
+    hopeful = confined.may_align(*stretches)
+    for _ in range(10):
+        anchor = author.randint(stretches[0], stretches[1] - 8), author.randint(stretches[2], stretches[3] - 8)
+        assert free.passage(anchor, anchor) == (confined.passage(anchor, anchor) if hopeful else None)
+        assert free.cut_short == confined.cut_short
+
+
 def test_a_common_line_or_passage_leaves_nothing_to_compare_and_only_excerpts_travel(spark, monkeypatch):
     left_over, sent = [], []
     compare_all, with_both = seed_holders._compare_all, excerpts._with_both_excerpts
