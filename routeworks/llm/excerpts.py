@@ -17,7 +17,7 @@ from routeworks.functions.ordering import Store
 from routeworks.functions.relational import aggregate, union_all
 from routeworks.llm import reach
 from routeworks.llm.chaining import Aligner, Excerpt, Passages
-from routeworks.llm.documents import IDENTITY, identified, release_memory, slices
+from routeworks.llm.documents import IDENTITY, identified, possibly_wanted, release_memory, slices
 from routeworks.llm.first_holders import Entries
 from routeworks.llm.words import Words, binaries, mix, raw_bytes, window_hashes
 
@@ -56,7 +56,8 @@ def with_excerpts(rows: DataFrame, corpus: DataFrame, margin: int) -> DataFrame:
     skipped, until = f"greatest(start - {margin}, 0)", f"least(end + {margin}, n_words)"
     words = f"substring(words, {_WORD_BYTES} * {skipped} + 1, {_WORD_BYTES} * ({until} - {skipped}))"
     excerpt = f"struct({words} AS words, {skipped} AS skipped, {until} < n_words AS goes_on) AS excerpt"
-    return rows.join(corpus.select("doc", "n_words", "words"), "doc").selectExpr(*rows.columns, excerpt)
+    texts = possibly_wanted(corpus.select("doc", "n_words", "words"), rows, "doc")
+    return rows.join(texts, "doc").selectExpr(*rows.columns, excerpt)
 
 
 @dataclass(frozen=True)

@@ -145,7 +145,8 @@ def _compare_all(
     do the others get that seed too, since they may go on differently.
     """
     margin = reach.telling_margin(passages)
-    offering = save(lookup(members, seekers.select("crowd").distinct(), ["crowd"], "left_semi"))
+    offering = lookup(members.select(*_MEMBER), seekers.select("crowd").distinct(), ["crowd"], "left_semi")
+    offering = save(offering.join(seekers, _MEMBER, "left"))
     shape = "excerpt.skipped > 0, excerpt.goes_on, start - excerpt.skipped, end - start"
     surroundings = f"xxhash64(crowd, excerpt.words, {shape})"
     offering = save(with_excerpts(offering, corpus, margin).selectExpr("*", f"{surroundings} AS surroundings"))
@@ -153,9 +154,8 @@ def _compare_all(
     blocks = f"ceil(count(*) / {block_rows})"
     heights = aggregate(seekers, ["crowd"], f"{blocks} AS height")
     grids = lookup(heights, aggregate(first_of_kind, ["crowd"], f"{blocks} AS width"), ["crowd"])
-    seekers, holders = (
-        lookup(side, grids, ["crowd"]) for side in (with_excerpts(seekers, corpus, margin), first_of_kind)
-    )
+    seekers = offering.where("open_start IS NOT NULL").drop("surroundings")
+    seekers, holders = (lookup(side, grids, ["crowd"]) for side in (seekers, first_of_kind))
     draw, tile = "xxhash64(doc, start)", ["crowd", "down", "across"]
     seekers = seekers.selectExpr("*", f"pmod({draw}, height) AS down", "explode(sequence(0, width - 1)) AS across")
     holders = holders.selectExpr("*", f"pmod({draw}, width) AS across", "explode(sequence(0, height - 1)) AS down")

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 from routeworks.functions.ordering import Store
 from routeworks.functions.relational import aggregate
 from routeworks.llm.chaining import Passages
-from routeworks.llm.documents import IDENTITY, Columns, attach, expand, interim_steps, join_facts, save_step
+from routeworks.llm.documents import (
+    IDENTITY,
+    Columns,
+    attach,
+    expand,
+    interim_steps,
+    join_facts,
+    possibly_wanted,
+    save_step,
+)
 from routeworks.llm.excerpts import STRETCH, STRETCH_FIELDS, Excerpts, align_stretches, hashed_corpus
 from routeworks.llm.first_holders import Entries, earliest, is_repeat, tell_blocks
 from routeworks.llm.seed_holders import BLOCK_ROWS, PART_WORDS, search_holders
@@ -99,7 +108,8 @@ def _in_code_points(found: DataFrame, corpus: DataFrame, docs: DataFrame, save:
     )
     wanted = aggregate(edges, ["holder"], "collect_set(word) AS wanted")
     wanted = save(wanted.join(corpus.selectExpr("doc AS holder", *IDENTITY), "holder"))
-    worded = join_facts(docs.select("doc_id", "text"), wanted, "inner").select("fact.*", "text")
+    texts = possibly_wanted(docs.select("doc_id", "text"), wanted, "bigint(doc_id)")
+    worded = join_facts(texts, wanted, "inner").select("fact.*", "text")
     places = save(expand(worded, _word_places, "word long, opens int, closes int", "wanted").distinct())
 
     def at(edge: str, value: str, name: str) -> str:

@@ -1,12 +1,16 @@
 """Chaining seeds, aligning chains, and cutting the passages."""
 
+import io
+import re
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from routeworks.llm import excerpts, first_holders, queries, reach, seed_holders
 from routeworks.llm.chaining import Aligner, Excerpt, Passages, collinear_chains
@@ -31,6 +35,12 @@ def best_stretch(text: list[str], source: list[str]) -> range:
     return range(best[1], -best[2])
 
 
+def explained(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def edited_pairs(count: int, words_per_edit: int) -> list[list[str]]:
     """Made-up texts with a passage of 50 to 100 words, each followed by one with a deliberately corrupted copy."""
     author, texts = Author(words_per_edit), []
@@ -250,6 +260,18 @@ def test_a_common_line_or_passage_leaves_nothing_to_compare_and_only_excerpts_tr
     assert len(set(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-*")) - steps_before) == 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_only_the_texts_that_are_asked_for_are_shuffled_for_their_excerpts(spark):
+    corpus = spark.range(5000).selectExpr("id AS doc", "3L AS n_words", "binary('aaaabbbbcccc') AS words")
+    asking = spark.range(0, 5000, 100).selectExpr("id AS doc", "1L AS start", "2L AS end")
+    fetched = excerpts.with_excerpts(asking, corpus, 0)
+    assert sorted((row.doc, row.excerpt.words) for row in fetched.collect()) == [
+        (doc, b"bbbb") for doc in range(0, 5000, 100)
+    ]
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", explained(fetched))
+    assert shuffled and max(map(float, shuffled)) < 100
+
+
 def test_passages_cover_every_verbatim_repeat_in_a_patchwork(spark):
     author = Author(7)
     patches = [unique_words(f"patch{number}-", author.randrange(9, 45)) for number in range(8)]
