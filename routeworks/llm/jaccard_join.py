@@ -245,13 +245,15 @@ def _block_pairs(members: DataFrame, probes: DataFrame, suspects: DataFrame, sav
     """The texts of each two blocks that still have candidates between them, as `ours` and `theirs`.
 
     Each clan is cut into blocks. Only the attached followers of one leader are known to be connected. Partners
-    find each other from both sides, so both blocks must ask for a pair.
+    find each other from both sides, so both blocks must ask for a pair. Blocks and pairs are stored, since
+    Spark plans a query anew after each of its stages, and one plan for all of this swells the driver's heap.
     """
     weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
     clans = aggregate(members, ["clan"], f"int(least(count(*), ceil({weight} / {BLOCK_SHINGLES}))) AS n_blocks")
     members = lookup(members, clans, ["clan"], "inner").selectExpr(
         "set_id", "n_blocks", "clan", "pmod(hash(set_id), n_blocks) AS place"
     )
+    members = save(members)
 
     list_key, block = ["signature", "whole", "seeks_whole"], ["n_blocks", "clan", "place"]
     entries = lookup(probes.drop("centrality"), members, ["set_id"], "inner")
@@ -269,8 +271,8 @@ def _block_pairs(members: DataFrame, probes: DataFrame, suspects: DataFrame, sav
     pairs = aggregate(unordered, ["smaller", "larger"], "count(*) AS sides").where("sides = 2 OR smaller = larger")
 
     worded = lookup(suspects, members, ["set_id"], "inner").select("set_id", "text", F.struct(*block).alias("block"))
-    blocks = aggregate(worded, ["block"], "collect_list(struct(set_id, text)) AS sets")
-    pairs = lookup(pairs, blocks.toDF("smaller", "ours"), ["smaller"], "inner")
+    blocks = save(aggregate(worded, ["block"], "collect_list(struct(set_id, text)) AS sets"))
+    pairs = lookup(save(pairs), blocks.toDF("smaller", "ours"), ["smaller"], "inner")
     return lookup(pairs, blocks.toDF("larger", "theirs"), ["larger"], "inner").select("ours", "theirs")
 
 

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from routeworks.llm import (
     byte_bpe,
     decontamination,
+    documents,
     excerpts,
     jaccard_join,
     language_id,
@@ -79,3 +80,11 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     ]
     load = "import pickle, sys; sys.modules['routeworks'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task_code), cwd=tmp_path, check=True)
+
+
+def test_the_driver_hands_back_freed_memory_after_each_step(spark, monkeypatch):
+    released, release = [], documents.release_driver_memory
+    monkeypatch.setattr(documents, "release_driver_memory", lambda session: released.append(release(session)))
+    with documents.interim_steps(spark) as save:
+        assert documents.save_step(save(spark.range(3))).count() == 3
+    assert released == [True, True]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from routeworks.llm import jaccard_join, queries
 from routeworks.llm.segments import Segmentation
 from tests.llm.corpus import Author, assert_clashes_survive, odd_rows, table, with_clashes
-from tests.results import tuples
+from tests.results import physical_plan, tuples
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -95,6 +95,21 @@ def test_the_pages_of_one_template_are_not_compared_with_each_other(spark, monke
     assert shipped[0] < 4 * len(texts)
 
 
+def test_the_blocks_are_verified_by_a_plan_of_their_own(spark, monkeypatch):
+    plans, block_pairs = [], jaccard_join._block_pairs
+
+    def record_plan(*given):
+        plans.append(physical_plan(pairs := block_pairs(*given)))
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_block_pairs", record_plan)
+    words = Author(3).words(100)
+    texts = {doc_id: " ".join([*words, f"own{doc_id}"]) for doc_id in range(5)}
+    found = jaccard_join.jaccard_join(table(spark, texts.items()), 4, 0.85)
+    assert tuples(found.documents, "doc_id", "n_shingles", "component_id") == brute_force(texts, 4, 85)
+    assert plans[0].count("Join") == 2 and "Aggregate" not in plans[0]
+
+
 def test_a_crowd_of_near_copies_costs_one_link_each_and_the_threshold_itself_links(spark):
     author = Author(5)
     centre, spares = author.words(200), author.words(2000)
