@@ -1,5 +1,6 @@
 """From the seeds that two texts share to aligned passages. Texts are arrays of word hashes here."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -10,11 +11,14 @@ from typing import NamedTuple
 import numpy as np
 
 from routeworks.llm import edit_distance
-from routeworks.llm.words import run_starts, window_hashes
+from routeworks.llm.words import window_hashes
 
 # A shared seed: where it begins in the text and in the source.
 Anchor = tuple[int, int]
 
+# Counting the words that two stretches have in common is quadratic, so longer ones are aligned without asking.
+_COUNTED_WORDS = 1024
+
 
 @dataclass(frozen=True)
 class Excerpt:
@@ -130,10 +134,11 @@ class Passages:
 def diagonal_runs(places: np.ndarray, source_places: np.ndarray) -> list[tuple[Anchor, Anchor]]:
     """The first and the last of each series of anchors that follow each other word by word in both texts."""
     order = np.lexsort((places, source_places - places))
-    anchors = np.column_stack([places, source_places])[order]
-    firsts = run_starts(*(anchors.T - np.arange(len(anchors))))
-    lasts = np.append(firsts, len(anchors))[1:] - 1
-    return list(zip(map(tuple, anchors[firsts].tolist()), map(tuple, anchors[lasts].tolist())))
+    here, there = places[order], source_places[order]
+    bounds = np.ones(len(order) + 1, bool)
+    bounds[1:-1] = (here[1:] - here[:-1] != 1) | (there[1:] - there[:-1] != 1)
+    firsts, lasts = (zip(here[edge].tolist(), there[edge].tolist()) for edge in (bounds[:-1], bounds[1:]))
+    return list(zip(firsts, lasts))
 
 
 def _slide(text: list[int], source: list[int], place: int, source_place: int) -> Anchor:
@@ -145,6 +150,27 @@ def _slide(text: list[int], source: list[int], place: int, source_place: int) ->
     return place, place + shift
 
 
+def _shared_extents(text: list[int], source: list[int], width: int) -> list[int]:
+    """In each text, where the first run of `width` words that the other has begins, and where the last one ends."""
+    sides = [list(zip(*(words[offset:] for offset in range(width)))) for words in (text, source)]
+    if not (shared := set(sides[0]).intersection(sides[1])):
+        return [0, 0, 0, 0]
+    marks = [bytes(map(shared.__contains__, grams)) for grams in sides]
+    return [place for marked in marks for place in (marked.find(1), marked.rfind(1) + width)]
+
+
+def _common_words(text: list[int], source: list[int]) -> int:
+    """The length of the longest common subsequence, with one bit per word of the source (Hyyrö, 2004)."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << place
+    unmatched = everywhere = (1 << len(source)) - 1
+    for held in filter(None, map(places.get, text)):
+        matched = unmatched & held
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return len(source) - (unmatched & everywhere).bit_count()
+
+
 class Aligner:
     """Aligns two excerpts. It is `cut_short` once an alignment was still alive where one of them breaks off.
 
@@ -155,6 +181,7 @@ class Aligner:
     def __init__(self, text: Excerpt, source: Excerpt, passages: Passages):
         self.rule, self.cut_short = passages, False
         self.confines: tuple[int, int, int, int] | None = None
+        self._ends: tuple[int, int, int, int] | None = None
         self._excerpts = text, source
         self._text, self._source = text.forwards, source.forwards
         self._forwards = text.forwards, source.forwards, text.goes_on, source.goes_on
@@ -167,11 +194,23 @@ class Aligner:
         after = self._in_touch(self._forwards, start, source_start, *lengths)
         before = after and self._in_touch(self._backwards, size - end, source_size - source_end, *lengths)
         self.confines = before and (size - before[0], after[0], source_size - before[1], after[1])
+        self._ends = self.confines
         if not self.confines:
             return True
         low, high, source_low, source_high = self.confines
-        least_in_source = rule.min_words - rule.min_words // rule.words_per_edit
-        return high - low >= rule.min_words and source_high - source_low >= least_in_source
+        least_equal = rule.min_words - rule.min_words // rule.words_per_edit
+        if high - low < rule.min_words or source_high - source_low < least_equal:
+            return False
+
+        # On either side an alignment ends with its seed, or with enough equal words to pay for the edit before them.
+        ours, theirs = self._text[low:high], self._source[source_low:source_high]
+        closing = min(rule.seed_words, rule.words_per_edit)
+        first, last, source_first, source_last = _shared_extents(ours, theirs, closing)
+        self._ends = low + first, low + last, source_low + source_first, source_low + source_last
+        ours, theirs = ours[first:last], theirs[source_first:source_last]
+        if len(ours) < rule.min_words or len(theirs) < least_equal:
+            return False
+        return len(theirs) > _COUNTED_WORDS or _common_words(ours, theirs) >= least_equal
 
     def passages(self, stretches: Sequence[int], hints: Sequence[Anchor] = ()) -> list[Alignment]:
         """The passages that the seeds shared by two stretches lead to. Each covers words that the earlier do not.
@@ -213,19 +252,21 @@ class Aligner:
         size, source_size = len(self._text), len(self._source)
         back, source_back = _slide(*self._backwards[:2], size - first[0], source_size - first[1])
         end, source_end = _slide(self._text, self._source, *last)
-        room_before = room_after = size + 1
-        if self.confines:
-            low, high, source_low, source_high = self.confines
+        room_before = room_after = math.inf
+        if self._ends:
+            low, high, source_low, source_high = self._ends
             if low <= first[0] and last[0] < high and source_low <= first[1] and last[1] < source_high:
                 room_before = self._most_gained(size - back - low, source_size - source_back - source_low)
                 room_after = self._most_gained(high - end, source_high - source_end)
         if end + back - size + room_before + room_after < self.rule.min_words:
             return None
         if room_before:
-            back, source_back, before = self._extend(self._backwards, back, source_back)
+            back, source_back, before = self._extend(self._backwards, back, source_back, room_before)
             edits += before
+        if end + back - size + room_after < self.rule.min_words:
+            return None
         if room_after:
-            end, source_end, after = self._extend(self._forwards, end, source_end)
+            end, source_end, after = self._extend(self._forwards, end, source_end, room_after)
             edits += after
         if end + back - size < max(self.rule.min_words, self.rule.words_per_edit * edits):
             return None
@@ -293,10 +334,11 @@ class Aligner:
             source_end -= 1
         return end, source_end
 
-    def _extend(self, direction: tuple, start: int, source_start: int) -> tuple[int, int, int]:
+    def _extend(self, direction: tuple, start: int, source_start: int, room: float) -> tuple[int, int, int]:
         """Align onwards while it pays (Zhang et al., 2000): the best end in each text, and the edits to there.
 
         For each number of edits, only the furthest place reached with each shift between the texts is kept.
+        No end lies more than `room` words on, so the search stops when even that one could not pay for another edit.
         """
         text, source, text_goes_on, source_goes_on = direction
         size, source_size = len(text), len(source)
@@ -318,9 +360,14 @@ class Aligner:
                     )
                 if score > best_score:
                     best_score, best = score, (place, place + shift, edits)
-                for next_shift, next_place in ((shift, place + 1), (shift - 1, place + 1), (shift + 1, place)):
-                    if onward.get(next_shift, -1) < next_place:
-                        onward[next_shift] = next_place
+                if onward.get(shift, -1) <= place:
+                    onward[shift] = place + 1
+                if onward.get(shift - 1, -1) <= place:
+                    onward[shift - 1] = place + 1
+                if onward.get(shift + 1, -1) < place:
+                    onward[shift + 1] = place
+            if start + room - edit_cost * (edits + 1) <= best_score:
+                break
             if not (reached := onward) or (not edits and self._parts(text, source, *best[:2])):
                 break
         return best

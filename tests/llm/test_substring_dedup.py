@@ -210,6 +210,24 @@ def test_repeats_of_a_word_that_are_too_few_for_a_passage_need_no_alignment(monk
     assert not aligner.cut_short and not extended
 
 
+@pytest.mark.parametrize(
+    ("middle", "source_middle"),
+    [
+        ([*[1] * 45, 7, 8, 9, 2, 6, 3], [*[1] * 45, 3, 4, 5, 2]),
+        ([*[1] * 15, *[2] * 45], [*[1] * 45, *[2] * 15]),
+    ],
+    ids=["stray shared words", "too few words in common"],
+)
+def test_repeats_that_cannot_make_a_passage_are_ruled_out_before_their_seeds_are_tried(middle, source_middle):
+    text = np.array([*range(100, 200), *middle, *range(200, 300)])
+    source = np.array([*range(300, 400), *source_middle, *range(400, 500)])
+    confined, free = (Aligner(Excerpt(text), Excerpt(source), Passages()) for _ in range(2))
+    ends = 100 + middle.count(1), 100 + source_middle.count(1)
+    assert not confined.may_align(100, ends[0], 100, ends[1])
+    anchors = [(here, there) for here in range(100, ends[0] - 7) for there in range(100, ends[1] - 7)]
+    assert not any(free.passage(anchor, anchor) for anchor in anchors)
+
+
 @given(st.integers(0, 2**32), st.sampled_from([2, 3, 8, 40]), st.sampled_from([3, 12, 70]), st.sampled_from([3, 5]))
 @settings(deadline=None, max_examples=300)
 def test_the_confines_of_two_stretches_change_no_alignment(seed, vocabulary, longest, words_per_edit):
